@@ -1,0 +1,146 @@
+"""Thresholds on order amounts, fitted by iteration."""
+
+from __future__ import annotations
+
+import math
+from bisect import bisect_right
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from ordermill.functions import rules
+from ordermill.functions.money import money_sum
+from ordermill.operators.extraction import with_country
+from ordermill.operators.joins import join_groups
+from ordermill.workspace import materialize
+
+
+def fit_size_bands(
+    orders: DataFrame,
+    start: Mapping[str, int] = rules.SIZE_BANDS,
+    max_steps: int = 50,
+    reach: int = 1000,
+) -> DataFrame:
+    """Refit the size bands: one-dimensional k-means on the logarithm of completed amounts.
+
+    Each step moves every bound to the geometric middle of its two bands, as a whole number. A
+    scan sums the amounts unit by unit within ``reach`` of a bound and in one lump per stretch
+    elsewhere. That small, bounded table serves every step until a bound leaves its reach, so the
+    fit is exact and usually needs one scan.
+    """
+    sold = orders.where(rules.is_completed() & (F.col("total_amount") > 0))
+    labels = sorted(start, key=start.get)
+    bounds = scanned_at = [start[label] for label in labels[1:]]
+    cells = _cells_around(sold, bounds, reach)
+    for _ in range(max_steps):
+        if any(abs(now - then) > reach for now, then in zip(bounds, scanned_at, strict=True)):
+            cells, scanned_at = _cells_around(sold, bounds, reach), bounds
+        if (moved := _moved_bounds(cells, bounds)) == bounds:
+            break
+        bounds = moved
+
+    bands = dict(zip(labels, [0, *bounds], strict=True))
+
+    def band(label: str) -> Column:
+        inside = F.col("label") == label
+        return F.struct(
+            F.lit(label).alias("order_size_label"),
+            F.lit(bands[label]).cast("bigint").alias("lower_bound"),
+            F.count_if(inside).alias("orders"),
+            money_sum(F.when(inside, F.col("total_amount"))).alias("revenue"),
+        )
+
+    labelled = sold.withColumn("label", rules.size_label("total_amount", bands))
+    return labelled.agg(F.array(*map(band, labels)).alias("bands")).select(F.inline("bands"))
+
+
+def _cells_around(sold: DataFrame, bounds: Sequence[int], reach: int) -> list[Row]:
+    """At most 2 * ``reach`` + 2 rows per bound, plus one, whatever the number of orders."""
+    whole = F.floor("total_amount").cast("bigint")
+    near = F.coalesce(*(F.when(F.abs(whole - bound) <= reach, whole) for bound in bounds))
+    stretch = sum((whole >= bound).cast("int") for bound in bounds)
+    cells = sold.groupBy(near, stretch).agg(
+        F.min(whole).alias("start"),
+        F.count("*").alias("orders"),
+        F.sum(F.log("total_amount")).alias("logs"),
+    )
+    return cells.collect()
+
+
+def _moved_bounds(cells: Sequence[Row], bounds: Sequence[int]) -> list[int]:
+    orders, logs = [0] * (len(bounds) + 1), [0.0] * (len(bounds) + 1)
+    for cell in cells:
+        band = bisect_right(bounds, cell.start)
+        orders[band] += cell.orders
+        logs[band] += cell.logs
+    means = [total / count if count else None for total, count in zip(logs, orders, strict=True)]
+    return [
+        bound if None in beside else math.floor(math.exp(sum(beside) / 2) + 0.5)
+        for bound, beside in zip(bounds, pairwise(means), strict=True)
+    ]
+
+
+def country_amount_limits(
+    orders: DataFrame, customers: DataFrame, deviations: int = 4, max_passes: int = 20
+) -> DataFrame:
+    """Each country's upper limit for ordinary amounts, by repeated sigma clipping.
+
+    A pass sets aside the amounts above the mean plus ``deviations`` standard deviations. The
+    orders are read once, into counts per amount. Each pass then subtracts only what it sets aside
+    from the country's exact sums.
+    """
+    cents = F.col("cents").cast("decimal(13,0)")
+    counts = (
+        with_country(orders.where(F.col("total_amount") > 0), customers)
+        .groupBy("country", "total_amount")
+        .count()
+        .select("country", (F.col("total_amount") * 100).cast("bigint").alias("cents"), "count")
+    )
+    counts = materialize(counts, "amount-counts")
+    sums = {"n": F.col("count"), "s": F.col("count") * cents, "q": F.col("count") * (cents * cents)}
+    limit = _upper_limit(deviations)
+
+    state = counts.groupBy("country").agg(
+        F.sum("count").alias("orders"),
+        F.max("cents").cast("double").alias("ceiling"),
+        *(F.sum(term).cast("decimal(38,0)").alias(name) for name, term in sums.items()),
+    )
+    state = materialize(state, "amount-limits")
+    for _ in range(max_passes):
+        moving = state.select("country", "ceiling", limit.alias("limit")).where("limit < ceiling")
+        if moving.isEmpty():
+            break
+        set_aside = (
+            join_groups(counts, moving, ["country"])
+            .where((F.col("cents") > F.col("limit")) & (F.col("cents") <= F.col("ceiling")))
+            .select("country", *((-term).alias(name) for name, term in sums.items()))
+        )
+        lowered = state.withColumn("ceiling", F.least("ceiling", limit))
+        state = lowered.unionByName(set_aside, allowMissingColumns=True).groupBy("country").agg(
+            *(F.sum(name).alias(name) for name in state.columns[1:])
+        )
+        state = materialize(state, "amount-limits")
+
+    return state.select(
+        "country",
+        "orders",
+        F.col("n").cast("bigint").alias("kept_orders"),
+        (F.col("s").cast("double") / F.col("n") / 100).alias("mean_amount"),
+        (limit / 100).alias("upper_limit"),
+    )
+
+
+def _upper_limit(deviations: int) -> Column:
+    """The limit in cents, from the count ``n``, sum ``s`` and sum of squares ``q`` of the cents.
+
+    The sums are centred on a whole number while they are still exact. An amount that lies right
+    on the limit, as when all amounts are equal, is then not lost to floating-point error.
+    """
+    n, s, q = F.col("n"), F.col("s"), F.col("q")
+    centre = F.call_function("div", s, n)
+    rest = s - centre * n
+    squares = (q - centre * (s + rest)).cast("double")
+    spread = F.sqrt(F.greatest(squares * n - rest.cast("double") ** 2, F.lit(0.0)))
+    return centre + (rest + spread * deviations) / n
