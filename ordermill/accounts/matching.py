@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.names import name_words, without
-from ordermill.models.learning import fit_log_odds, logistic
+from ordermill.models.learning import fit_chance
 from ordermill.operators.changes import latest_per_key
 from ordermill.workspace import materialize
 
@@ -47,7 +47,7 @@ def propose_merges(customers: DataFrame, links: DataFrame, threshold: float = 0.
         F.log("namesakes"),
         F.log("letters"),
     ]
-    linked = logistic(fit_log_odds(pairs, features, F.col("confirmed")))
+    linked = fit_chance(pairs, features, F.col("confirmed"))
     share_seen = pairs.where("confirmed").agg(F.avg(linked)).first()[0]
     log.info("estimated share of duplicate accounts that staff have linked: %s", share_seen)
     probability = F.least(linked / share_seen, F.lit(1.0)) if share_seen else F.lit(0.0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Collection, Mapping
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -76,11 +77,15 @@ def is_high_value(amount: ColumnOrName, above: int = HIGH_VALUE_ABOVE) -> Column
 
 
 def is_vip(
-    order_count: ColumnOrName,
-    mean_amount: ColumnOrName,
+    order_count: Column,
+    priced_orders: Column,
+    total_spent: Column,
     orders_above: int = VIP_ORDERS_ABOVE,
     mean_above: int = VIP_MEAN_ABOVE,
 ) -> Column:
-    """Whether a customer with these figures is a VIP; false without a mean."""
-    frequent = as_column(order_count) > orders_above
-    return F.coalesce(frequent & (as_column(mean_amount) > mean_above), F.lit(False))
+    """Whether a customer is a VIP, given their orders, those with an amount, and the amounts' sum.
+
+    The mean counts as rounded to cents, so it must exceed the threshold by half a cent.
+    """
+    least_total = priced_orders * (mean_above + Decimal("0.005"))
+    return (order_count > orders_above) & (priced_orders > 0) & (total_spent >= least_total)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import midnight
 from ordermill.functions.money import at_least_zero, money_sum
-from ordermill.models.learning import fit_linear, fit_log_odds, logistic
+from ordermill.models.learning import fit_chance, fit_linear
 from ordermill.operators.extraction import purchases
 from ordermill.workspace import materialize
 
@@ -27,7 +27,7 @@ _MAX_LOG_SPEND = 40.0
 def repeat_purchase_chance(orders: DataFrame, cutoff: date, days: int = HORIZON_DAYS) -> DataFrame:
     """Each past buyer's ``probability`` of buying again within ``days`` of the cutoff."""
     examples, current = _views(orders, cutoff, days)
-    probability = logistic(fit_log_odds(examples, _activity(), F.col("bought_again")))
+    probability = fit_chance(examples, _activity(), F.col("bought_again"))
     return current.select(
         "customer_id", "past_orders", "bought_again", probability.alias("probability")
     )
@@ -40,7 +40,7 @@ def spend_forecast(orders: DataFrame, cutoff: date, days: int = HORIZON_DAYS) ->
     do. It is thus a typical spend, and adding it up over customers understates total revenue.
     """
     examples, current = _views(orders, cutoff, days)
-    chance = logistic(fit_log_odds(examples, _activity(), F.col("bought_again")))
+    chance = fit_chance(examples, _activity(), F.col("bought_again"))
     features = [*_activity(), F.col("mean_log_amount")]
     if_buying = fit_linear(examples.where("bought_again"), features, F.log1p("actual_spend"))
     predicted = F.expm1(F.least(chance * at_least_zero(if_buying), F.lit(_MAX_LOG_SPEND)))

@@ -24,11 +24,6 @@ _RIDGE = 1e-3
 _COUNTRY_PRIOR_CUSTOMERS = 20
 
 
-def logistic(log_odds: Column) -> Column:
-    """The probability that corresponds to the log-odds."""
-    return 1 / (1 + F.exp(-log_odds))
-
-
 def as_vectors(rows: DataFrame, features: Sequence[Column], **other: Column) -> DataFrame:
     """The ``features`` vector that Spark ML expects, beside the ``other`` columns."""
     inputs = {f"feature_{i}": feature.cast("double") for i, feature in enumerate(features)}
@@ -37,9 +32,9 @@ def as_vectors(rows: DataFrame, features: Sequence[Column], **other: Column) ->
     return assembler.transform(table).select("features", *other)
 
 
-def fit_log_odds(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """Logistic regression: the log-odds that ``label`` is true."""
-    return _fit(examples, features, label, "binomial")
+def fit_chance(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
+    """Logistic regression: the probability that ``label`` is true."""
+    return 1 / (1 + F.exp(-_fit(examples, features, label, "binomial")))
 
 
 def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.functions import rules
 from ordermill.functions.dates import midnight
 from ordermill.functions.money import at_least_zero, or_zero
-from ordermill.models.learning import customer_effects, fit_log_odds, logistic
+from ordermill.models.learning import customer_effects, fit_chance
 
 _HOURS_PER_SHIFT = 3
 
@@ -18,7 +18,7 @@ _HOURS_PER_SHIFT = 3
 def cancellation_risk(orders: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
     """The ``risk`` of cancellation for each order from the cutoff on, learned from earlier ones.
 
-    Amount and time of day give a base risk, which the customer's own record then shifts.
+    Amount and time of day give a base risk, which the customer's own record then scales.
     """
     status = F.col("status")
     known = orders.where(status.isin(*rules.KNOWN_STATUSES)).withColumn(
@@ -30,18 +30,17 @@ def cancellation_risk(orders: DataFrame, customers: DataFrame, cutoff: date) ->
     amount = at_least_zero("total_amount")
     shift = F.floor(F.hour("ordered_at") / _HOURS_PER_SHIFT)
     shifts = [shift == number for number in range(1, 24 // _HOURS_PER_SHIFT)]
-    base = fit_log_odds(settled, [F.log1p(amount), amount == 0, *shifts], F.col("was_cancelled"))
+    base = fit_chance(settled, [F.log1p(amount), amount == 0, *shifts], F.col("was_cancelled"))
 
-    # The working residual and weight of logistic regression put the effects on the log-odds scale.
+    # Weighted like this, a customer's mean residual is their actual over expected count, less 1.
     expected = F.col("expected")
-    weight = F.greatest(expected * (1 - expected), F.lit(1e-6))
-    residual = (F.col("was_cancelled").cast("double") - expected) / weight
-    examples = settled.withColumn("expected", logistic(base))
-    effects = customer_effects(examples, customers, residual, weight)
+    residual = F.col("was_cancelled").cast("double") / expected - 1
+    effects = customer_effects(settled.withColumn("expected", base), customers, residual, expected)
+    risk = F.least(base * (1 + or_zero("effect")), F.lit(1.0))
     return (
         known.where(~before_cutoff)
         .join(effects, "customer_id", "left")
-        .select("order_id", "was_cancelled", logistic(base + or_zero("effect")).alias("risk"))
+        .select("order_id", "was_cancelled", at_least_zero(risk).alias("risk"))
     )
 
 

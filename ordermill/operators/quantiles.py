@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.split_window import SplitWindow, group_sum, running_sum
+from ordermill.workspace import materialize
 
 
 def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -20,7 +21,7 @@ def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
     ``copies`` counts the rows with that value, ``at_or_below`` those with at most that value, and
     ``group_rows`` all rows of the group.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("copies")), "counts")
     return (
         SplitWindow.over(counts, keys, [value])
         .with_columns(at_or_below=running_sum("copies"), group_rows=group_sum("copies"))

@@ -3,14 +3,14 @@
 ``Window.partitionBy("customer_id")`` sends all of an account's rows to one task, and a window
 without keys sends the whole table there. ``SplitWindow`` gives the same answers in three steps:
 
-1. The rows are range-partitioned by key *and* sort order into blocks of about equal size, so a
-   hot key spreads over as many consecutive blocks as it needs.
-2. An ordinary window runs per block and key.
-3. A key that crosses a block boundary gets one summary row per block. A window over those
-   summaries yields what each block inherits from the others, and that is joined back.
-
-Only a key that opens a block can cross a boundary. There are thus at most two summary rows per
-block, whatever the size of the table, which is what makes them safe to broadcast.
+1. A sample finds the oversized groups, and cut points in their sort order that divide each into
+   blocks. The sample only balances the work: any cut points give the same, exact result.
+2. An ordinary window runs per group and block. All other groups are a single block.
+3. Each block of a divided group is summed up in one row. A window over those rows yields what a
+   block inherits from the others, and that is joined back.
+
+The rows are shuffled once. The sample's size is tied to the number of shuffle partitions, so the
+cut points and the summaries are small enough to broadcast however large the table is.
 """
 
 from __future__ import annotations
@@ -26,10 +26,15 @@ from ordermill.functions.money import or_zero
 from ordermill.operators.joins import join_groups
 from ordermill.workspace import materialize
 
-_BLOCK, _PLACE = "_block", "_place"
+# Groups are not divided into blocks smaller than this session setting.
+MIN_BLOCK_ROWS = "spark.ordermill.splitWindow.minBlockRows"
+_DEFAULT_MIN_BLOCK_ROWS = "40000"
 
-# monotonically_increasing_id() keeps a row's number within its partition in the low 33 bits.
-_PLACE_MASK = (1 << 33) - 1
+_SAMPLES_PER_BLOCK = 16
+_BLOCKS_PER_PARTITION = 4
+
+# The number of a divided group, null in all others, and the number of a block within it.
+_GROUP, _BLOCK = "_divided_group", "_block"
 
 
 @dataclass(frozen=True)
@@ -37,7 +42,7 @@ class SplitFunction:
     """A window function, taken apart so that it can run block by block."""
 
     within_block: Callable[[WindowSpec], Column]
-    block_summary: Column
+    block_summary: Callable[[Column], Column]
     across_blocks: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
@@ -58,9 +63,9 @@ def running_sum(value: ColumnOrName) -> SplitFunction:
     """The sum up to and including the row, with nulls as 0."""
     return SplitFunction(
         lambda rows: F.sum(value).over(_through_row(rows)),
-        F.sum(value),
+        lambda position: F.sum(value),
         lambda summary, blocks: F.sum(summary).over(_before_row(blocks)),
-        lambda own, inherited: or_zero(F.coalesce(own + inherited, own, inherited)),
+        lambda own, inherited: or_zero(F.coalesce(inherited + own, own, inherited)),
     )
 
 
@@ -68,7 +73,7 @@ def group_sum(value: ColumnOrName) -> SplitFunction:
     """The sum over the row's whole group."""
     return SplitFunction(
         lambda rows: F.sum(value).over(_all_rows(rows)),
-        F.sum(value),
+        lambda position: F.sum(value),
         lambda summary, blocks: F.sum(summary).over(_all_rows(blocks)),
         lambda own, overall: F.coalesce(overall, own),
     )
@@ -78,7 +83,7 @@ def last_before(value: ColumnOrName) -> SplitFunction:
     """The last value that is not null in the rows before this one."""
     return SplitFunction(
         lambda rows: F.last(value, ignorenulls=True).over(_before_row(rows)),
-        F.max_by(value, F.when(as_column(value).isNotNull(), F.col(_PLACE))),
+        lambda position: F.max_by(value, F.when(as_column(value).isNotNull(), position)),
         lambda summary, blocks: F.last(summary, ignorenulls=True).over(_before_row(blocks)),
         F.coalesce,
     )
@@ -89,7 +94,7 @@ def _neighbour(value: ColumnOrName, shift: Callable, edge: Callable) -> SplitFun
     boxed = F.struct(as_column(value).alias("value"))
     return SplitFunction(
         lambda rows: shift(boxed).over(rows),
-        edge(boxed, _PLACE),
+        lambda position: edge(boxed, position),
         lambda summary, blocks: shift(summary).over(blocks),
         lambda own, inherited: F.coalesce(own, inherited)["value"],
     )
@@ -110,41 +115,51 @@ class SplitWindow:
     """Rows in groups and in order, on which window functions and filters can be chained."""
 
     rows: DataFrame
-    keys: tuple[str, ...]
-    opening_rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[ColumnOrName]
+    divided: bool
 
     @classmethod
     def over(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[ColumnOrName],
+        spread_like: DataFrame | None = None,
     ) -> SplitWindow:
-        """Group ``rows`` by ``keys`` and sort them by ``order``.
+        """Group ``rows`` by ``keys`` and sort them by ``order``, ascending with nulls first.
 
-        ``order`` should be unique within a group, because rows that tie cannot be split. The
-        blocks are stored, so a retried task finds every row in the block where it was before.
+        ``order`` should be unique within a group, because rows that tie cannot be divided. If
+        ``rows`` is an aggregate, give its input as ``spread_like``: sampling that saves a shuffle.
         """
-        place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-        blocks = materialize(
-            rows.repartitionByRange(*keys, *order)
-            .sortWithinPartitions(*keys, *order)
-            .withColumns({_BLOCK: F.spark_partition_id(), _PLACE: place}),
-            "blocks",
-        )
-        return cls(blocks, tuple(keys), blocks.where(F.col(_PLACE) == 0))
+        cuts = _cut_points(rows if spread_like is None else spread_like, keys, order)
+        longest = cuts.select(F.size("_cuts").alias("cuts")).orderBy(F.desc("cuts")).first()
+        if longest is None:
+            return cls(rows, keys, order, divided=False)
+        if keys:
+            rows = join_groups(rows, F.broadcast(cuts), keys, "left")
+        else:
+            rows = rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
+
+        # A binary search, unrolled so that it stays in generated code.
+        rows = rows.withColumn(_BLOCK, F.lit(0))
+        for bit in reversed(range(longest.cuts.bit_length())):
+            further = F.col(_BLOCK) + (1 << bit)
+            reached = F.get("_cuts", further - 1) <= _position(order)
+            rows = rows.withColumn(_BLOCK, F.when(reached, further).otherwise(F.col(_BLOCK)))
+        return cls(rows.drop("_cuts"), keys, order, divided=True)
 
     def with_columns(self, **functions: SplitFunction) -> SplitWindow:
         """Add one column per window function. Chained calls share one shuffle."""
-        in_block = Window.partitionBy(_BLOCK, *self.keys).orderBy(_PLACE)
-        own = self.rows.withColumns(
-            {name: function.within_block(in_block) for name, function in functions.items()}
-        )
-        inherited = F.broadcast(self._inherited(functions))
-        combined = join_groups(own, inherited, [_BLOCK, *self.keys], "left").withColumns(
-            {
-                name: function.combine(F.col(name), F.col(f"_inherited_{name}"))
-                for name, function in functions.items()
-            }
-        )
-        return replace(self, rows=combined.select(own.columns))
+        parts = [*self.keys, _GROUP, _BLOCK] if self.divided else self.keys
+        block = Window.partitionBy(*parts).orderBy(*self.order)
+        rows = self.rows.withColumns({name: f.within_block(block) for name, f in functions.items()})
+        columns, inherited = rows.columns, dict.fromkeys(functions, F.lit(None))
+        if self.divided:
+            rows = rows.join(F.broadcast(self._inheritance(functions)), [_GROUP, _BLOCK], "left")
+            inherited = {name: F.col(f"_inherited_{name}") for name in functions}
+        combined = {name: f.combine(F.col(name), inherited[name]) for name, f in functions.items()}
+        return replace(self, rows=rows.withColumns(combined).select(columns))
 
     def where(self, condition: Column) -> SplitWindow:
         """Keep some rows. Later window functions see only those."""
@@ -152,22 +167,51 @@ class SplitWindow:
 
     def to_frame(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.rows.drop(_BLOCK, _PLACE)
-
-    def _inherited(self, functions: dict[str, SplitFunction]) -> DataFrame:
-        crossing = self.rows
-        if self.keys:
-            opening_keys = F.broadcast(self.opening_rows.select(*self.keys))
-            crossing = join_groups(crossing, opening_keys, self.keys, "left_semi")
-        summaries = crossing.groupBy(_BLOCK, *self.keys).agg(
-            *(function.block_summary.alias(name) for name, function in functions.items())
-        )
-        blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK)
-        return summaries.select(
-            _BLOCK,
-            *self.keys,
-            *(
-                function.across_blocks(F.col(name), blocks).alias(f"_inherited_{name}")
-                for name, function in functions.items()
-            ),
+        return self.rows.drop(_GROUP, _BLOCK)
+
+    def _inheritance(self, functions: dict[str, SplitFunction]) -> DataFrame:
+        position = _position(self.order)
+        blocks = Window.partitionBy(_GROUP).orderBy(_BLOCK)
+        inherited = [
+            f.across_blocks(F.col(name), blocks).alias(f"_inherited_{name}")
+            for name, f in functions.items()
+        ]
+        return (
+            self.rows.where(F.col(_GROUP).isNotNull())
+            .groupBy(_GROUP, _BLOCK)
+            .agg(*(f.block_summary(position).alias(name) for name, f in functions.items()))
+            .select(_GROUP, _BLOCK, *inherited)
         )
+
+
+def _position(order: Sequence[ColumnOrName]) -> Column:
+    return F.struct(*(as_column(part).alias(f"part_{i}") for i, part in enumerate(order)))
+
+
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """One row per oversized group, with the sorted positions at which its blocks begin.
+
+    The table is stored, so a retried task puts every row in the block where it was before.
+    """
+    conf = rows.sparkSession.conf
+    rate = _SAMPLES_PER_BLOCK / int(conf.get(MIN_BLOCK_ROWS, _DEFAULT_MIN_BLOCK_ROWS))
+    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(adaptive or conf.get("spark.sql.shuffle.partitions"))
+    slots = partitions * _BLOCKS_PER_PARTITION * _SAMPLES_PER_BLOCK
+
+    # Keeping one sampled row per slot bounds the sample without knowing the table's size.
+    drawn = F.struct(*keys, _position(order).alias("_position"))
+    ticket = F.xxhash64(drawn)
+    positions = F.sort_array(F.collect_list("_position"))
+    every_block = F.filter(positions, lambda _, i: (i > 0) & (i % _SAMPLES_PER_BLOCK == 0))
+    cuts = (
+        rows.sample(min(rate, 1.0), seed=0)
+        .groupBy(F.pmod(ticket, slots))
+        .agg(F.min_by(drawn, ticket).alias("drawn"))
+        .select("drawn.*")
+        .groupBy(*keys)
+        .agg(every_block.alias("_cuts"))
+        .where(F.size("_cuts") > 0)
+        .withColumn(_GROUP, F.monotonically_increasing_id())
+    )
+    return materialize(cuts, "cut-points")

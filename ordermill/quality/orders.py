@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import rules
 from ordermill.functions.money import or_zero
 from ordermill.operators.extraction import dated
-from ordermill.operators.quantiles import cumulative_counts, percentile
 from ordermill.operators.series import fill_days
-from ordermill.operators.split_window import SplitWindow, last_before, previous
+from ordermill.operators.split_window import (
+    SplitWindow,
+    group_sum,
+    last_before,
+    previous,
+    running_sum,
+)
 from ordermill.schemas import MONEY
+from ordermill.workspace import materialize
 
 
 def _paid_orders(orders: DataFrame) -> DataFrame:
@@ -69,27 +75,24 @@ def double_submitted_orders(
 def order_amount_outliers(orders: DataFrame, min_orders: int = 8, spreads: int = 10) -> DataFrame:
     """Orders more than ``spreads`` median absolute deviations above their customer's median."""
     paid = _paid_orders(orders).select("order_id", "customer_id", "total_amount")
-    medians = (
-        cumulative_counts(paid, ["customer_id"], "total_amount")
-        .where(F.col("group_rows") >= min_orders)
-        .groupBy("customer_id")
-        .agg(percentile("total_amount", 50).alias("median_amount"))
-    )
     excess = F.col("total_amount") - F.col("median_amount")
-    deviations = paid.join(medians, "customer_id").withColumn("deviation", F.abs(excess).cast(MONEY))
-
-    # Grouping by a struct keeps Spark from reusing the join's partitions, hot account and all.
-    deviations = deviations.withColumn("buyer", F.struct("customer_id", "median_amount"))
-    usual = (
-        cumulative_counts(deviations, ["buyer"], "deviation")
-        .groupBy("buyer.customer_id", "buyer.median_amount")
-        .agg(percentile("deviation", 50).alias("median_deviation"))
-        .where(F.col("median_deviation") > 0)
-    )
+    centred = _with_median(paid, F.col("total_amount"), "median_amount", min_orders)
+    centred = materialize(centred, "customer-medians")
+    judged = _with_median(centred, F.abs(excess), "median_deviation", min_orders)
+    deviation = F.col("median_deviation")
+    return judged.where((deviation > 0) & (excess > deviation * spreads))
+
+
+def _with_median(orders: DataFrame, value: Column, name: str, min_orders: int) -> DataFrame:
+    """The orders of customers who have enough, with the lower median of the customer's values."""
+    is_middle = (F.col("place") * 2 - F.col("count")).between(0, 1)
     return (
-        paid.join(usual, "customer_id")
-        .where(excess > F.col("median_deviation") * spreads)
-        .select(*paid.columns, "median_amount", "median_deviation")
+        SplitWindow.over(orders, ["customer_id"], [value, "order_id"])
+        .with_columns(place=running_sum(F.lit(1)), count=group_sum(F.lit(1)))
+        .where(F.col("count") >= min_orders)
+        .with_columns(middle=group_sum(F.when(is_middle, value)))
+        .to_frame()
+        .select(*orders.columns, F.col("middle").cast(MONEY).alias(name))
     )
 
 

@@ -14,6 +14,7 @@ from ordermill.functions.dates import earliest_day, month_label, month_number, m
 from ordermill.functions.money import money_sum, or_zero
 from ordermill.operators.extraction import DEFAULT_DAYS_BACK, dated, with_customers
 from ordermill.plans.daily_export import Outcome
+from ordermill.schemas import WALL_CLOCK
 from ordermill.settings import DEFAULT_ENVIRONMENT, ENVIRONMENTS
 
 
@@ -91,31 +92,38 @@ def _is_runnable() -> Column:
 def _cells_of_runs(requests: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per request and cell in its window; ``published`` if it would write the cell."""
     start_day = F.to_date("started_at")
-    starts = requests.groupBy(start_day.alias("day")).agg(F.collect_set("started_at").alias("starts"))
-
-    # Windows open at midnight and close when a run starts, so cells are cut at just those points.
-    starts_passed = F.size(F.filter("starts", lambda start: start <= F.col("ordered_at")))
-    ready = rules.is_valid(F.col("total_amount")) & rules.is_completed()
-    cells = (
-        with_customers(dated(orders), customers)
-        .withColumn("day", F.to_date("ordered_at"))
-        .join(starts, "day", "left")
-        .groupBy("day", starts_passed.alias("part_of_day"), "country", ready.alias("ready"))
-        .agg(
-            F.max("ordered_at").alias("latest"),
-            F.count("*").alias("orders"),
-            F.sum("total_amount").alias("revenue"),
-        )
-        .withColumns({"month": month_start("day"), "month_number": month_number("day")})
-    )
-
     days_back = F.least("days_back", F.datediff(start_day, earliest_day()))
     months = F.sequence(month_number("first_day"), month_number("started_at"))
     windows = requests.withColumn("first_day", F.date_sub(start_day, days_back))
     unfiltered = F.col("countries").isNull() | (F.size("countries") == 0)
     wanted = unfiltered | F.array_contains("countries", F.col("country"))
     return (
-        cells.join(windows.withColumn("month_number", F.explode(months)), "month_number")
+        _cells(orders, customers, requests.select("started_at").distinct())
+        .withColumns({"month": month_start("day"), "month_number": month_number("day")})
+        .join(windows.withColumn("month_number", F.explode(months)), "month_number")
         .where((F.col("day") >= F.col("first_day")) & (F.col("latest") < F.col("started_at")))
         .withColumn("published", F.col("ready") & wanted)
     )
+
+
+def _cells(orders: DataFrame, customers: DataFrame, starts: DataFrame) -> DataFrame:
+    """Order totals by country, readiness and stretch of time.
+
+    Windows open at midnight and close when a run starts, so time is cut at just those points.
+    """
+    start_day, ordered_at = F.to_date("started_at"), F.col("ordered_at")
+    earlier_start = F.lag("started_at").over(Window.partitionBy(start_day).orderBy("started_at"))
+    stretches = starts.withColumn("since", F.coalesce(earlier_start, start_day.cast(WALL_CLOCK)))
+    inside = [F.col("day") == start_day, ordered_at >= F.col("since"), ordered_at < F.col("started_at")]
+    ready = rules.is_valid(F.col("total_amount")) & rules.is_completed()
+    return (
+        with_customers(dated(orders), customers)
+        .withColumn("day", F.to_date(ordered_at))
+        .join(stretches, inside, "left")
+        .groupBy("day", "since", "country", ready.alias("ready"))
+        .agg(
+            F.max(ordered_at).alias("latest"),
+            F.count("*").alias("orders"),
+            F.sum("total_amount").alias("revenue"),
+        )
+    )

@@ -45,11 +45,12 @@ def vip_customers(
     mean_above: int = rules.VIP_MEAN_ABOVE,
 ) -> DataFrame:
     """The known customers whose ``customer_totals`` make them VIPs."""
+    count, priced, spent = F.col("order_count"), F.col("priced_orders"), F.col("total_spent")
     return (
-        totals.withColumn("avg_order_value", mean_in_cents("total_spent", "priced_orders"))
-        .where(rules.is_vip("order_count", "avg_order_value", orders_above, mean_above))
+        totals.where(rules.is_vip(count, priced, spent, orders_above, mean_above))
         .join(customers, "customer_id")
-        .select(*CUSTOMERS.names, "order_count", "avg_order_value", "total_spent")
+        .withColumn("avg_order_value", mean_in_cents(spent, priced))
+        .select(*CUSTOMERS.names, count, "avg_order_value", spent)
     )
 
 
@@ -100,7 +101,7 @@ def customer_value_ranking(orders: DataFrame, customers: DataFrame) -> DataFrame
     ties = paying.groupBy("total_spent").agg(
         F.count("*").alias("tied"), F.sum("total_spent").alias("tied_spend")
     )
-    running = SplitWindow.over(ties, [], [F.desc("total_spent")]).with_columns(
+    running = SplitWindow.over(ties, [], [-F.col("total_spent")], spread_like=paying).with_columns(
         passed=running_sum("tied"), spend=running_sum("tied_spend"), overall=group_sum("tied_spend")
     )
     spend_above, overall = F.col("spend") - F.col("tied_spend"), F.col("overall")

@@ -30,7 +30,7 @@ def customer_history(customer_changes: DataFrame) -> DataFrame:
     instants = latest_per_key(log, ["customer_id", "changed_at"], ["change_id"]).drop("change_id")
     exists = F.col("values").isNotNull()
     return (
-        SplitWindow.over(instants, ["customer_id"], ["changed_at"])
+        SplitWindow.over(instants, ["customer_id"], ["changed_at"], spread_like=log)
         .with_columns(values_before=previous("values"))
         .where(~F.col("values").eqNullSafe(F.col("values_before")))
         .with_columns(

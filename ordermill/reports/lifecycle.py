@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_label, month_number, month_start
-from ordermill.functions.money import mean_in_cents, money_sum, or_zero
+from ordermill.functions.money import money_sum, or_zero
 from ordermill.functions.rules import is_vip
 from ordermill.operators.extraction import purchases
 from ordermill.operators.series import fill_days
@@ -134,14 +134,10 @@ def vip_periods(orders: DataFrame, customers: DataFrame) -> DataFrame:
         )
     )
     figures = ("orders", "priced", "spent")
-
-    def qualifies(order_count: Column, priced: Column, spent: Column) -> Column:
-        return is_vip(order_count, mean_in_cents(spent.cast(MONEY_TOTAL), priced))
-
-    vip_now = qualifies(*(F.col(f"{name}_so_far") for name in figures))
-    vip_before = qualifies(*(F.col(f"{name}_so_far") - F.col(name) for name in figures))
+    vip_now = is_vip(*(F.col(f"{name}_so_far") for name in figures))
+    vip_before = is_vip(*(F.col(f"{name}_so_far") - F.col(name) for name in figures))
     periods = (
-        SplitWindow.over(instants, ["customer_id"], ["ordered_at"])
+        SplitWindow.over(instants, ["customer_id"], ["ordered_at"], spread_like=purchases(orders))
         .with_columns(**{f"{name}_so_far": running_sum(name) for name in figures})
         .where(vip_now != vip_before)
         .with_columns(vip_to=following("ordered_at"))

@@ -87,9 +87,9 @@ def lookback_coverage(changes: DataFrame, choices: Sequence[int] = LOOKBACK_CHOI
 def status_transitions(changes: DataFrame) -> DataFrame:
     """How often orders move from one state to another, and how long they stayed before moving."""
     state = F.when(is_delete(), "(deleted)").otherwise(F.coalesce("status", F.lit("(none)")))
-    log = changes.select("order_id", *COMMIT_ORDER, state.alias("to_state")).distinct()
+    log = changes.select("order_id", *COMMIT_ORDER, state.alias("to_state"))
     moves = (
-        SplitWindow.over(log, ["order_id"], COMMIT_ORDER)
+        SplitWindow.over(log.distinct(), ["order_id"], COMMIT_ORDER, spread_like=log)
         .with_columns(from_state=previous("to_state"))
         .where(~F.col("from_state").eqNullSafe(F.col("to_state")))
         .with_columns(entered_at=previous("changed_at"))

@@ -14,6 +14,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Micro-batches and iterations repeat their plans; with room for them, each compiles once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression doubles the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
