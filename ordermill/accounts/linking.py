@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import money_sum, or_zero
 from ordermill.operators.components import connected_components
+from ordermill.operators.joins import join_totals
 from ordermill.reports.customers import customer_totals
 
 
@@ -32,14 +33,11 @@ def linked_account_value(links: DataFrame, orders: DataFrame, customers: DataFra
             money_sum("total_spent").alias("spent"),
         )
     )
-    return (
-        with_buyer(customers.select("customer_id"))
-        .join(buyers, "buyer_id", "left")
-        .select(
-            "customer_id",
-            "buyer_id",
-            (or_zero("followers") + 1).alias("accounts"),
-            or_zero("orders").alias("buyer_orders"),
-            or_zero("spent").alias("buyer_spent"),
-        )
+    accounts = with_buyer(customers.select("customer_id"))
+    return join_totals(accounts, buyers, "buyer_id", "left").select(
+        "customer_id",
+        "buyer_id",
+        (or_zero("followers") + 1).alias("accounts"),
+        or_zero("orders").alias("buyer_orders"),
+        or_zero("spent").alias("buyer_spent"),
     )

@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.names import name_words, without
 from ordermill.models.learning import fit_chance
 from ordermill.operators.changes import latest_per_key
+from ordermill.operators.joins import join_totals
 from ordermill.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -54,10 +55,9 @@ def propose_merges(customers: DataFrame, links: DataFrame, threshold: float = 0.
 
     likely = pairs.withColumn("match_probability", probability).where(probability >= threshold)
     preference = ["confirmed", "match_probability", -F.col("merge_into_id")]
-    return (
-        latest_per_key(likely, ["customer_id"], preference)
-        .where(~F.col("confirmed"))
-        .select("customer_id", "merge_into_id", "match_probability", "name_distance", "same_country")
+    best = latest_per_key(likely, ["customer_id"], preference)
+    return best.where(~F.col("confirmed")).select(
+        "customer_id", "merge_into_id", "match_probability", "name_distance", "same_country"
     )
 
 
@@ -88,15 +88,14 @@ def _candidate_pairs(profiles: DataFrame) -> DataFrame:
         .withColumn("block", F.xxhash64(without(spelling, F.col("cut"), width)))
         .select("block", "country", "customer_id")
     )
-    whole_block = Window.partitionBy("block")
-    blocks = (
-        members.groupBy("block", "country")
-        .agg(F.min("customer_id").alias("oldest_here"), F.max("customer_id").alias("newest_here"))
-        .withColumn("oldest", F.min("oldest_here").over(whole_block))
-        .where(F.col("oldest") < F.col("newest_here"))
-    )
+    # Most blocks have a single member. Dropping them first leaves little to shuffle.
+    oldest, newest = F.min("customer_id"), F.max("customer_id")
+    blocks = members.groupBy("block").agg(oldest.alias("oldest"), (oldest < newest).alias("shared"))
+    shared = materialize(blocks.where("shared").drop("shared"), "shared-blocks")
+    rivals = materialize(members.join(shared, "block"), "block-members")
+    local = rivals.groupBy("block", "country").agg(oldest.alias("oldest_here"))
     return (
-        members.join(blocks, ["block", "country"])
+        join_totals(rivals, local, ["block", "country"])
         .select("customer_id", F.explode(F.array("oldest_here", "oldest")).alias("merge_into_id"))
         .where(F.col("merge_into_id") < F.col("customer_id"))
         .distinct()
@@ -106,7 +105,7 @@ def _candidate_pairs(profiles: DataFrame) -> DataFrame:
 def _described(pairs: DataFrame, profiles: DataFrame, links: DataFrame) -> DataFrame:
     """The pairs with what the model may know of them, and whether staff ``confirmed`` them."""
     namesakes = profiles.groupBy("as_sorted").agg(F.count("*").alias("namesakes"))
-    known = profiles.join(namesakes, "as_sorted").select("customer_id", F.struct("*"))
+    known = join_totals(profiles, namesakes, "as_sorted").select("customer_id", F.struct("*"))
     confirmed = links.select(
         F.greatest("customer_id", "linked_customer_id").alias("customer_id"),
         F.least("customer_id", "linked_customer_id").alias("merge_into_id"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import or_zero
 from ordermill.functions.names import normalised_name, without
+from ordermill.operators.joins import join_totals
 from ordermill.workspace import materialize
 
 _DIGEST_LENGTH = 64
@@ -39,7 +40,7 @@ def similar_customer_names(customers: DataFrame) -> DataFrame:
     )
     equal = F.col("holders") - 1
     return (
-        everyone.join(_one_edit_away(names), "name_id", "left")
+        join_totals(everyone, _one_edit_away(names), "name_id", "left")
         .select(
             "customer_id",
             (equal + or_zero("near")).alias("matches"),
@@ -59,7 +60,8 @@ def _one_edit_away(names: DataFrame) -> DataFrame:
     position, name = F.col("position"), F.col("name")
     remainder = without(name, position)
     # Cutting either 'n' out of 'anna' gives 'ana'; only the first cut of such a run may count.
-    repeats = (position > 1) & (F.substring(name, position, 1) == F.substring(name, position - 1, 1))
+    letter, letter_before = (F.substring(name, position - back, 1) for back in (0, 1))
+    repeats = (position > 1) & (letter == letter_before)
     cuts = (
         _positions_to_cut(names)
         .select(
@@ -101,7 +103,7 @@ def _one_edit_away(names: DataFrame) -> DataFrame:
 
 
 def _positions_to_cut(names: DataFrame) -> DataFrame:
-    """One row per name and position at which it may differ from another name; 0 for the name itself.
+    """One row per name and position at which it may differ from another; 0 stands for no cut.
 
     Trying every position would cost a name its length squared. So a name is first divided into
     about sqrt(length) stretches, and a stretch is searched only if another name agrees on all text
@@ -120,7 +122,7 @@ def _positions_to_cut(names: DataFrame) -> DataFrame:
     shared = stretches.groupBy("context").count().where(F.col("count") > 1)
     positions = F.array_prepend(F.sequence(head + 1, F.length(name) - tail), 0)
     return (
-        stretches.join(shared, "context", "left_semi")
+        join_totals(stretches, shared, "context", "left_semi")
         .join(names, "name_id")
         .withColumn("position", F.explode(positions))
     )

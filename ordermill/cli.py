@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Sequence
@@ -22,7 +23,15 @@ from ordermill.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
+_LOG_LINE = "{asctime} {levelname} {name}: {message}"
 _SHOWN_ROWS = 50
+_VALUE_PARSERS = {
+    str: str,
+    int: int,
+    bool: json.loads,
+    date: date.fromisoformat,
+    tuple: lambda text: text.split(",") if text else [],
+}
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -47,7 +56,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
-    result = named_queries()[options.name](spark, options.tables)
+    result = named_queries()[options.name](spark, options.tables, **options.parameters)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -55,6 +64,16 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _query_parameters(name: str, assignments: Sequence[str]) -> dict[str, object]:
+    """Turn ``NAME=VALUE`` words into arguments, each of the type of the parameter's default."""
+    _spark, _tables, *optional = inspect.signature(named_queries()[name]).parameters.values()
+    parsers = {parameter.name: _VALUE_PARSERS[type(parameter.default)] for parameter in optional}
+    given = dict(assignment.partition("=")[::2] for assignment in assignments)
+    if not given.keys() <= parsers.keys():
+        raise ValueError(f"{name} takes {', '.join(parsers) or 'no parameters'}")
+    return {key: parsers[key](text) for key, text in given.items()}
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--env", choices=ENVIRONMENTS, default=DEFAULT_ENVIRONMENT)
@@ -85,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--tables", required=True, help="the folder that holds the tables")
     query.add_argument("--output", help="a new folder for the result; otherwise it is shown")
+    query.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="change defaults")
     return parser
 
 
@@ -92,17 +112,23 @@ def _log_to_console(level: str, also_to: str | None) -> None:
     handlers = [logging.StreamHandler(sys.stdout)]
     if also_to:
         handlers.append(logging.FileHandler(also_to, encoding="utf-8"))
-    logging.basicConfig(format="{asctime} {levelname} {name}: {message}", style="{", handlers=handlers)
+    logging.basicConfig(format=_LOG_LINE, style="{", handlers=handlers)
     logging.getLogger("ordermill").setLevel(level)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 0 for success, 1 for failure, 2 for bad usage."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query)}")
         return 0
+    if options.command == "query":
+        try:
+            options.parameters = _query_parameters(options.name, options.set)
+        except ValueError as problem:
+            parser.error(str(problem))
     _log_to_console(options.log_level, options.log_file)
     spark = build_session(Settings(options.env).spark_settings())
     try:

@@ -6,10 +6,10 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType
 
 from ordermill.functions import ColumnOrName, as_column
-from ordermill.schemas import MONEY, MONEY_TOTAL
+from ordermill.schemas import MONEY, MONEY_TOTAL, PERCENT
 
 
 def known_amount(rows: DataFrame, name: str = "total_amount") -> Column:
@@ -53,4 +53,4 @@ def mean_in_cents(total: ColumnOrName, count: ColumnOrName) -> Column:
 def growth_pct(current: ColumnOrName, base: ColumnOrName) -> Column:
     """The change from ``base`` to ``current`` in percent, to one decimal."""
     change = (as_column(current) - as_column(base)) * 100
-    return rounded_quotient(change, as_column(base), 1).cast(DecimalType(26, 1))
+    return rounded_quotient(change, as_column(base), 1).cast(PERCENT)

@@ -43,5 +43,5 @@ def name_words(name: ColumnOrName) -> Column:
 
 
 def without(text: ColumnOrName, position: Column, width: Column | int = 1) -> Column:
-    """The text less ``width`` characters at ``position``, counted from 1. Position 0 cuts nothing."""
+    """The text less ``width`` characters at ``position``, counted from 1; 0 cuts nothing."""
     return F.overlay(text, F.lit(""), F.greatest(position, F.lit(1)), F.sign(position) * width)

@@ -13,11 +13,9 @@ from pyspark.sql.types import StructType
 from ordermill import files, schemas
 from ordermill.functions import ColumnOrName
 from ordermill.lake import layout
+from ordermill.lake.layout import PARTITION_DATE
 from ordermill.workspace import empty_table, scratch_folder
 
-# The column in which ``read`` tells a row's partition. It is never stored.
-PARTITION_DATE = "_partition_date"
-
 
 @dataclass(frozen=True)
 class LakeDataset:
@@ -66,7 +64,7 @@ class LakeDataset:
     def schema(self) -> StructType:
         """The data columns that occur in any of the files."""
         stored = self.spark.read.option("mergeSchema", True).parquet(self.uri)
-        return _restored(stored).drop(PARTITION_DATE).schema
+        return layout.from_stored(stored).drop(PARTITION_DATE).schema
 
     def read(self, schema: StructType, partitions: Collection[date] | None = None) -> DataFrame:
         """The declared columns and ``PARTITION_DATE``, of all partitions or the given ones."""
@@ -76,9 +74,9 @@ class LakeDataset:
         )
         locations = self._locations(partitions)
         if not locations:
-            return _restored(empty_table(self.spark, stored_schema))
+            return layout.from_stored(empty_table(self.spark, stored_schema))
         reader = self.spark.read.schema(stored_schema).option("basePath", self.uri)
-        rows = _restored(reader.parquet(*locations))
+        rows = layout.from_stored(reader.parquet(*locations))
         return rows if partitions is None else rows.where(F.col(PARTITION_DATE).isin(*partitions))
 
     def write(self, rows: DataFrame, partition: ColumnOrName) -> list[date]:
@@ -86,15 +84,13 @@ class LakeDataset:
 
         Other partitions are not touched, and rows without a partition date are left out. The new
         files take the place of the old only once every task has finished, so ``rows`` may come
-        from this very dataset. Rebalancing gives a small partition one file and spreads a large
-        one over many tasks.
+        from this very dataset.
         """
         seen = Observation()
         (
-            layout.laid_out(rows, partition)
-            .drop(PARTITION_DATE)
-            .hint("rebalance", *layout.PARTITION_COLUMNS)
-            .observe(seen, F.collect_set(layout.stored_date()).alias("partitions"))
+            layout.grouped_by_partition(rows, partition)
+            .observe(seen, F.collect_set(PARTITION_DATE).alias("partitions"))
+            .transform(layout.to_stored)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*layout.PARTITION_COLUMNS)
@@ -130,14 +126,6 @@ class LakeDataset:
         return [self._folder(day) for day in self.partitions() if day in partitions]
 
 
-def _restored(stored: DataFrame) -> DataFrame:
-    return (
-        stored.withColumn(PARTITION_DATE, layout.stored_date())
-        .drop(*layout.PARTITION_COLUMNS)
-        .withColumnsRenamed({alias: name for name, alias in layout.STORED_NAMES.items()})
-    )
-
-
 def distinct_dates(rows: DataFrame, day: ColumnOrName = PARTITION_DATE) -> list[date]:
     """The distinct values of a date column, oldest first, for use as a list of partitions."""
-    return sorted(rows.agg(F.collect_set(day)).first()[0])
+    return sorted(value for (value,) in rows.select(day).dropna().distinct().collect())

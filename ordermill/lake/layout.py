@@ -16,6 +16,9 @@ DEFAULT_PREFIX = "raw"
 PARTITION_COLUMNS = ("year", "month", "day")
 PARTITION_GLOB = "year=*/month=*/day=*"
 
+# The column that tells a row's partition while the row is in a DataFrame. It is never stored.
+PARTITION_DATE = "_partition_date"
+
 # A data column cannot share its name with a folder level, so the files hold it under another.
 STORED_NAMES = {name: f"row_{name}" for name in PARTITION_COLUMNS}
 
@@ -48,8 +51,8 @@ def partition_values(day: ColumnOrName) -> dict[str, Column]:
 
 def partition_path(prefix: str, entity: str, day: ColumnOrName) -> Column:
     """The path of a day's partition below the lake's root; null without a day."""
-    levels = [part for name, value in partition_values(day).items() for part in (f"/{name}=", value)]
-    return F.concat(*map(F.lit, [dataset_name(prefix, entity), *levels]))
+    levels = [F.concat(F.lit(f"/{name}="), value) for name, value in partition_values(day).items()]
+    return F.concat(F.lit(dataset_name(prefix, entity)), *levels)
 
 
 def partition_paths(
@@ -60,17 +63,26 @@ def partition_paths(
     return rows.withColumn("partition_path", partition_path(prefix, entity, day))
 
 
-def laid_out(rows: DataFrame, day: ColumnOrName) -> DataFrame:
-    """Rows as they are stored: with the folder levels of ``day``, and none without a day."""
-    return (
-        rows.withColumn("_day", F.to_date(day))
-        .where(F.col("_day").isNotNull())
-        .withColumnsRenamed(STORED_NAMES)
-        .withColumns(partition_values("_day"))
-        .drop("_day")
-    )
+def grouped_by_partition(rows: DataFrame, day: ColumnOrName) -> DataFrame:
+    """The rows that have a ``day``, with it as ``PARTITION_DATE``, arranged for writing.
+
+    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    """
+    placed = rows.withColumn(PARTITION_DATE, F.to_date(day))
+    return placed.where(F.col(PARTITION_DATE).isNotNull()).hint("rebalance", PARTITION_DATE)
 
 
-def stored_date() -> Column:
-    """The day of a stored row's partition."""
-    return F.make_date(*(F.col(name).cast("int") for name in PARTITION_COLUMNS))
+def to_stored(rows: DataFrame) -> DataFrame:
+    """Replace ``PARTITION_DATE`` by the folder levels."""
+    renamed = rows.withColumnsRenamed(STORED_NAMES)
+    return renamed.withColumns(partition_values(PARTITION_DATE)).drop(PARTITION_DATE)
+
+
+def from_stored(stored: DataFrame) -> DataFrame:
+    """The reverse of ``to_stored``."""
+    day = F.make_date(*(F.col(name).cast("int") for name in PARTITION_COLUMNS))
+    return (
+        stored.withColumn(PARTITION_DATE, day)
+        .drop(*PARTITION_COLUMNS)
+        .withColumnsRenamed({alias: name for name, alias in STORED_NAMES.items()})
+    )

@@ -20,11 +20,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from ordermill import files, schemas
 from ordermill.functions.dates import month_start
-from ordermill.lake.dataset import PARTITION_DATE, LakeDataset
+from ordermill.lake.dataset import LakeDataset
+from ordermill.lake.layout import PARTITION_DATE
 from ordermill.workspace import empty_table
 
 _RECORD_SCHEMA = "release_id string, months array<date>"
@@ -84,7 +85,7 @@ class ReleasedDataset:
 
     def read(self, schema: StructType) -> DataFrame:
         """The published rows as of this call, with their partition date and ``release_id``."""
-        columns = schemas.schema(schema, **{PARTITION_DATE: DateType()}, release_id=schemas.TEXT)
+        columns = schemas.schema(schema, **{PARTITION_DATE: schemas.DAY}, release_id=schemas.TEXT)
         parts = [
             self._files_of(release.release_id)
             .read(schema, release.months)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.functions.dates import as_timestamp, month_start
-from ordermill.lake.dataset import PARTITION_DATE, LakeDataset
+from ordermill.lake.dataset import LakeDataset
+from ordermill.lake.layout import PARTITION_DATE
 from ordermill.schemas import TEXT, require_columns
 
 log = logging.getLogger(__name__)

@@ -32,27 +32,41 @@ def as_vectors(rows: DataFrame, features: Sequence[Column], **other: Column) ->
     return assembler.transform(table).select("features", *other)
 
 
-def fit_chance(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """Logistic regression: the probability that ``label`` is true."""
-    return 1 / (1 + F.exp(-_fit(examples, features, label, "binomial")))
+def fit_chance(
+    examples: DataFrame, features: Sequence[Column], label: Column, copies: Column | int = 1
+) -> Column:
+    """Logistic regression: the probability that ``label`` is true.
+
+    A row may stand for ``copies`` examples; its label is then the share of them that are true.
+    """
+    return 1 / (1 + F.exp(-_fit("binomial", examples, features, label, copies)))
 
 
 def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """Least-squares regression: the expected value of ``label``."""
-    return _fit(examples, features, label, "gaussian")
-
-
-def _fit(examples: DataFrame, features: Sequence[Column], label: Column, family: str) -> Column:
-    with cached(as_vectors(examples, features, label=label.cast("double"))) as table:
-        count, total, lowest, highest = table.agg(
-            F.count("*"), or_zero(F.sum("label")), F.min("label"), F.max("label")
-        ).first()
+    return _fit("gaussian", examples, features, label, 1)
+
+
+def _fit(
+    family: str,
+    examples: DataFrame,
+    features: Sequence[Column],
+    label: Column,
+    copies: Column | int,
+) -> Column:
+    columns = {"label": label.cast("double"), "copies": F.lit(copies).cast("double")}
+    with cached(as_vectors(examples, features, **columns)) as table:
+        count, lowest, highest = table.agg(F.sum("copies"), F.min("label"), F.max("label")).first()
+        if not count:
+            return F.lit(0.0)
         if lowest == highest:
-            # No examples, or all alike: the features have nothing to explain.
+            # The features have nothing to explain. Half an example keeps the odds finite.
             if family == "binomial":
-                return F.lit(math.log((total + 0.5) / (count - total + 0.5)))
-            return F.lit(lowest or 0.0)
-        model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3).fit(table)
+                return F.lit(math.log((count * lowest + 0.5) / (count * (1 - lowest) + 0.5)))
+            return F.lit(lowest)
+        model = GeneralizedLinearRegression(
+            family=family, weightCol="copies", regParam=_RIDGE, tol=1e-3
+        ).fit(table)
     terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
     return sum((feature.cast("double") * slope for feature, slope in terms), F.lit(model.intercept))
 

@@ -21,20 +21,26 @@ def cancellation_risk(orders: DataFrame, customers: DataFrame, cutoff: date) ->
     Amount and time of day give a base risk, which the customer's own record then scales.
     """
     status = F.col("status")
-    known = orders.where(status.isin(*rules.KNOWN_STATUSES)).withColumn(
-        "was_cancelled", F.when(status != rules.PENDING, status == rules.CANCELLED)
-    )
+    traits = {
+        "was_cancelled": F.when(status != rules.PENDING, status == rules.CANCELLED),
+        "magnitude": F.ceil(F.log1p(at_least_zero("total_amount")) * 10) / 10,
+        "shift": F.floor(F.hour("ordered_at") / _HOURS_PER_SHIFT),
+    }
+    known = orders.where(status.isin(*rules.KNOWN_STATUSES)).withColumns(traits)
     before_cutoff = F.col("ordered_at") < midnight(cutoff)
     settled = known.where(before_cutoff & (status != rules.PENDING))
 
-    amount = at_least_zero("total_amount")
-    shift = F.floor(F.hour("ordered_at") / _HOURS_PER_SHIFT)
-    shifts = [shift == number for number in range(1, 24 // _HOURS_PER_SHIFT)]
-    base = fit_chance(settled, [F.log1p(amount), amount == 0, *shifts], F.col("was_cancelled"))
+    # The traits take few values, so the regression iterates over counts and not over the orders.
+    shifts = [F.col("shift") == number for number in range(1, 24 // _HOURS_PER_SHIFT)]
+    features = [F.col("magnitude"), F.col("magnitude") == 0, *shifts]
+    cancelled = F.col("was_cancelled").cast("double")
+    cells = settled.groupBy("magnitude", "shift")
+    cells = cells.agg(F.avg(cancelled).alias("share"), F.count("*").alias("orders"))
+    base = fit_chance(cells, features, F.col("share"), F.col("orders"))
 
     # Weighted like this, a customer's mean residual is their actual over expected count, less 1.
     expected = F.col("expected")
-    residual = F.col("was_cancelled").cast("double") / expected - 1
+    residual = cancelled / expected - 1
     effects = customer_effects(settled.withColumn("expected", base), customers, residual, expected)
     risk = F.least(base * (1 + or_zero("effect")), F.lit(1.0))
     return (
@@ -78,9 +84,9 @@ def imputation_errors(
     """The mean absolute log error on the check rows, and that of always guessing the median."""
     median = _learning_rows(orders, cutoff).agg(F.percentile_approx("total_amount", 0.5)).scalar()
 
-    def error(guess: Column) -> Column:
+    def error(guess: str) -> Column:
         return F.avg(F.abs(F.log(guess) - F.log("total_amount")))
 
     checks = estimates.where(F.col("role") == "check").withColumn("median", median)
-    errors = error(F.col("estimated_amount")).alias("error"), error(F.col("median")).alias("baseline")
+    errors = error("estimated_amount").alias("error"), error("median").alias("baseline")
     return checks.agg(*errors).first().asDict()

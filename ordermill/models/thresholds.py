@@ -77,7 +77,7 @@ def _moved_bounds(cells: Sequence[Row], bounds: Sequence[int]) -> list[int]:
         logs[band] += cell.logs
     means = [total / count if count else None for total, count in zip(logs, orders, strict=True)]
     return [
-        bound if None in beside else math.floor(math.exp(sum(beside) / 2) + 0.5)
+        bound if None in beside else math.floor(round(math.exp(sum(beside) / 2), 9) + 0.5)
         for bound, beside in zip(bounds, pairwise(means), strict=True)
     ]
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import join_totals
 from ordermill.workspace import materialize
 
 
@@ -34,7 +35,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(lowest, "low", "left").select(
+    return join_totals(edges, lowest, "low", "left").select(
         "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
     )
 
@@ -44,7 +45,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     handed_over = F.col("low") != F.col("lowest")
     high = F.when(handed_over, F.col("low")).otherwise(F.col("high"))
     return (
-        edges.join(_lowest_neighbours(edges), "high")
+        join_totals(edges, _lowest_neighbours(edges), "high")
         .groupBy(high.alias("new_high"), "lowest")
         .agg(F.bool_or(F.col("moved") | handed_over))
         .toDF("high", "low", "moved")

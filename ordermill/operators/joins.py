@@ -1,4 +1,4 @@
-"""Joins on grouping columns, where null is a value like any other."""
+"""Joining rows to facts about their group."""
 
 from __future__ import annotations
 
@@ -15,3 +15,14 @@ def join_groups(
     renamed = {key: f"_right_{key}" for key in keys}
     matching = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
+
+
+def join_totals(
+    rows: DataFrame, totals: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows that may have a hot ``key`` to a table that was just aggregated by that key.
+
+    Spark splits a skewed join only if both sides come straight out of a shuffle. An aggregate is
+    partitioned by its key already, so without the rebalancing the hot key would stay in one task.
+    """
+    return rows.join(totals.hint("rebalance"), key, how)

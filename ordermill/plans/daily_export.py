@@ -13,6 +13,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.rules import SIZE_BANDS
 from ordermill.lake.dataset import LakeDataset
 from ordermill.lake.snapshots import write_monthly_snapshots
 from ordermill.operators import curation
@@ -86,9 +87,11 @@ def open_source(settings: Settings) -> ParquetSource | DatabaseSource:
 
 
 def summarize_run(curated: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:
-    """The summary of a curated extract, with ``rows_ready``, the number of orders to publish."""
+    """The summary of a curated extract, with the rows to publish and the rows per size band."""
     ready = curation.is_valid_completed() & curation.in_countries(countries)
-    return summarize_orders(curated, rows_ready=F.count_if(ready))
+    label = F.col("order_size_label")
+    sizes = {f"size_{band.lower()}": F.count_if(label == band) for band in SIZE_BANDS}
+    return summarize_orders(curated, rows_ready=F.count_if(ready), **sizes)
 
 
 def export_orders(

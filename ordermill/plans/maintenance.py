@@ -15,10 +15,12 @@ from pyspark.sql.types import StructType
 from ordermill import schemas
 from ordermill.functions.dates import month_label, month_start
 from ordermill.functions.money import money_sum, or_zero
-from ordermill.lake.dataset import PARTITION_DATE, LakeDataset, distinct_dates
+from ordermill.lake.dataset import LakeDataset, distinct_dates
+from ordermill.lake.layout import PARTITION_DATE
 from ordermill.operators.changes import COMMIT_ORDER, is_delete, latest_per_key, order_states
 from ordermill.operators.curation import curate_orders, is_valid_completed, valid_completed
 from ordermill.operators.extraction import dated, with_customers
+from ordermill.operators.joins import join_totals
 from ordermill.workspace import materialize
 
 
@@ -47,19 +49,20 @@ def deleted_customers(customer_changes: DataFrame) -> DataFrame:
 
 
 def flag_customers(rows: DataFrame, customer_ids: DataFrame, flag: str) -> DataFrame:
-    """Add the boolean column ``flag``: whether the row's customer is among the distinct ids."""
-    marked = rows.join(customer_ids.withColumn(flag, F.lit(True)), "customer_id", "left")
+    """Add the boolean column ``flag``: whether the row's customer is among the ids."""
+    listed = customer_ids.select("customer_id", F.lit(True).alias(flag)).distinct()
+    marked = join_totals(rows, listed, "customer_id", "left")
     return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
 def erase_customers(
     lake: LakeDataset, customer_ids: DataFrame, schema: StructType | None = None
 ) -> list[date]:
-    """Blank the name and country in all rows of these customers; return the rewritten partitions."""
+    """Blank the name and country in these customers' rows; return the rewritten partitions."""
     schema = schema or lake.schema()
     exposed = lake.read(schema).where(F.coalesce("full_name", "country").isNotNull())
     affected = distinct_dates(exposed.join(customer_ids, "customer_id", "left_semi"))
-    rows = flag_customers(lake.read(schema, affected), customer_ids.distinct(), "_erase")
+    rows = flag_customers(lake.read(schema, affected), customer_ids, "_erase")
     blanked = {name: F.when(~F.col("_erase"), F.col(name)) for name in ("full_name", "country")}
     return lake.write(rows.withColumns(blanked).drop("_erase"), PARTITION_DATE)
 
@@ -104,7 +107,9 @@ def upsert_extracts(
     return lake.rewrite(affected, winners, PARTITION_DATE)
 
 
-def refresh_changed_months(lake: LakeDataset, changes: DataFrame, customers: DataFrame) -> DataFrame:
+def refresh_changed_months(
+    lake: LakeDataset, changes: DataFrame, customers: DataFrame
+) -> DataFrame:
     """Apply a change feed to the export's monthly snapshots, however old the orders are.
 
     A month is rewritten only if its orders really differ afterwards. Returns one row per month,

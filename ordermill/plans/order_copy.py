@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_start
-from ordermill.lake.dataset import PARTITION_DATE, LakeDataset
+from ordermill.lake.dataset import LakeDataset
+from ordermill.lake.layout import PARTITION_DATE
 from ordermill.operators.changes import STATE_ORDER, order_states
 from ordermill.schemas import ID, ORDERS, WALL_CLOCK, schema
 from ordermill.workspace import materialize
@@ -50,14 +51,8 @@ class OrderCopy:
 
     def merge(self, changes: DataFrame) -> MergeCounts:
         """Apply each order's latest change, unless the stored row is from that or a later one."""
-        stored = self.dataset.read(_STORED).select(
-            "order_id", PARTITION_DATE, F.struct(*STATE_ORDER).alias("stored_version")
-        )
+        effects = self._effective(changes)
         known, deleted = F.col(PARTITION_DATE).isNotNull(), F.col("is_deleted")
-        newer = F.struct(*STATE_ORDER) > F.col("stored_version")
-        effects = order_states(changes).join(stored, "order_id", "left")
-        effects = materialize(effects.where(F.when(known, newer).otherwise(~deleted)), "merge")
-
         *tallies, left, entered = effects.agg(
             F.count_if(~known),
             F.count_if(known & ~deleted),
@@ -67,9 +62,22 @@ class OrderCopy:
         ).first()
         months = {*left, *entered}
         untouched = self.dataset.read(_STORED, months).join(effects, "order_id", "left_anti")
-        merged = untouched.select(_STORED.names).union(effects.where(~deleted).select(_STORED.names))
-        self.dataset.rewrite(months, merged, _partition())
+        written = effects.where(~deleted).select(untouched.columns)
+        self.dataset.rewrite(months, untouched.union(written), _partition())
 
         counts = MergeCounts(*tallies)
         log.info("merged into %d months: %s", len(months), counts)
         return counts
+
+    def _effective(self, changes: DataFrame) -> DataFrame:
+        """The order states that alter the copy, each with the partition its order is in now."""
+        # Once stored, the feed has a known size, and a small one spares the copy a shuffle.
+        states = materialize(order_states(changes), "order-states")
+        stored = (
+            self.dataset.read(_STORED)
+            .join(states, "order_id", "left_semi")
+            .select("order_id", PARTITION_DATE, F.struct(*STATE_ORDER).alias("stored_version"))
+        )
+        newer = F.struct(*STATE_ORDER) > F.col("stored_version")
+        alters = F.coalesce(newer, ~F.col("is_deleted"))
+        return materialize(states.join(stored, "order_id", "left").where(alters), "merge")

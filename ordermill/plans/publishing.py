@@ -34,7 +34,8 @@ def export_extracts(
 
 def publish_vip_list(orders: DataFrame, customers: DataFrame, uri: str) -> bool:
     """Replace the content of ``uri`` with all VIP customers, unless there are none."""
-    with cached(vip_customers(customer_totals(orders), customers).select(*VIP_LIST_COLUMNS)) as vips:
+    vips = vip_customers(customer_totals(orders), customers).select(*VIP_LIST_COLUMNS)
+    with cached(vips):
         return write_parquet(vips, uri)
 
 

@@ -30,31 +30,29 @@ def ingest_dumps(
 ) -> None:
     """Write readable dump lines as typed orders, and the others with their text and reason.
 
-    Both outputs keep the lines' other columns, such as the file name. In strict mode an
-    unreadable line raises ``UnreadableLine`` before anything is written.
+    Both outputs must be new folders. They keep the lines' other columns, such as the file name.
+    In strict mode an unreadable line raises ``UnreadableLine`` before anything is written.
     """
     with cached(parse_dump_lines(lines)) as parsed:
         rejected = parsed.where(F.col("reject_reason").isNotNull()).drop(*schemas.EXTRACT_COLUMNS)
         accepted = parsed.where(F.col("reject_reason").isNull()).drop("reject_reason", "line_text")
         if strict and (line := rejected.drop("line_text").first()):
             raise UnreadableLine(f"unreadable line: {line.asDict()}")
-        accepted.write.mode("overwrite").parquet(accepted_uri)
-        rejected.write.mode("overwrite").parquet(quarantine_uri)
+        accepted.write.parquet(accepted_uri)
+        rejected.write.parquet(quarantine_uri)
 
 
 def quarantine_invalid(extract: DataFrame, uri: str) -> dict[str, int]:
     """Split orders, in one pass, into ``<uri>/verdict=valid`` and ``<uri>/verdict=quarantined``.
 
-    Values stay uncleaned, and ``reasons`` lists every rule that an order breaks. Returns the
-    number of orders per reason.
+    ``uri`` must be a new folder. Values stay uncleaned, and ``reasons`` lists every rule that an
+    order breaks. Returns the number of orders per reason.
     """
     amount = known_amount(schemas.require_columns(extract))
     (
         extract.withColumn("reasons", rules.failed_checks(amount))
         .withColumn("verdict", F.when(F.col("reasons") == "", "valid").otherwise("quarantined"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("verdict")
+        .write.partitionBy("verdict")
         .parquet(uri)
     )
     per_reason = [

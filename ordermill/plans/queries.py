@@ -17,7 +17,8 @@ from ordermill import schemas
 from ordermill.functions.dates import month_label
 from ordermill.functions.money import money_sum, or_zero
 from ordermill.lake import layout, snapshots
-from ordermill.lake.dataset import PARTITION_DATE, LakeDataset
+from ordermill.lake.dataset import LakeDataset
+from ordermill.lake.layout import PARTITION_DATE
 from ordermill.lake.releases import ReleasedDataset
 from ordermill.operators.extraction import with_customers
 from ordermill.plans import maintenance, publishing, quarantine
@@ -78,7 +79,7 @@ def daily_export_dry_run(
 def daily_export_whole_months(
     spark: SparkSession, tables: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Refresh a filled lake by whole months, so that no earlier day is lost, and return the lake."""
+    """Refresh a filled lake by whole months, which loses no earlier day, and return the lake."""
     lake = _copy_of_lake(spark, tables)
     request = ExportRequest(run_date=run_date, whole_months=True)
     written = _export(spark, request, TABLES_URI=tables, LAKE_URI=lake.root).partitions

@@ -2,7 +2,7 @@ WITH stored AS (
     SELECT * FROM lake_orders
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY processed_at DESC) = 1
 ), winning_pulls AS (
-    SELECT e.* REPLACE (if(isnan(e.total_amount), NULL, e.total_amount)::DECIMAL(12, 2) AS total_amount)
+    SELECT e.* REPLACE (try_cast(e.total_amount AS DECIMAL(12, 2)) AS total_amount)
     FROM order_extracts e
     ANTI JOIN stored s ON s.order_id = e.order_id AND s.processed_at::DATE > e.extracted_on
     QUALIFY row_number() OVER (PARTITION BY e.order_id ORDER BY e.extracted_on DESC) = 1

@@ -41,12 +41,12 @@ def extract_column_profile(extracts: DataFrame) -> DataFrame:
 def extract_differences(extracts: DataFrame) -> DataFrame:
     """The orders that each extract added, dropped or changed, compared with the one before."""
     compared = [name for name in EXTRACT_COLUMNS if name != "order_id"]
-    rows = _nan_as_null(extracts).select("extracted_on", "order_id", F.struct(*compared).alias("row"))
+    rows = _nan_as_null(extracts).withColumn("row", F.struct(*compared))
 
     # At most one extract a day, so the calendar bounds this broadcast.
     earlier_day = F.lag("extracted_on").over(Window.orderBy("extracted_on"))
-    days = extracts.select("extracted_on").distinct().withColumn("earlier_day", earlier_day).dropna()
-    sides = days.select(
+    days = extracts.select("extracted_on").distinct().withColumn("earlier_day", earlier_day)
+    sides = days.dropna().select(
         F.col("extracted_on").alias("later_day"),
         F.explode(F.array("earlier_day", "extracted_on")).alias("extracted_on"),
     )

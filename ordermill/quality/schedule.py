@@ -114,12 +114,12 @@ def _cells(orders: DataFrame, customers: DataFrame, starts: DataFrame) -> DataFr
     start_day, ordered_at = F.to_date("started_at"), F.col("ordered_at")
     earlier_start = F.lag("started_at").over(Window.partitionBy(start_day).orderBy("started_at"))
     stretches = starts.withColumn("since", F.coalesce(earlier_start, start_day.cast(WALL_CLOCK)))
-    inside = [F.col("day") == start_day, ordered_at >= F.col("since"), ordered_at < F.col("started_at")]
+    inside = (ordered_at >= F.col("since")) & (ordered_at < F.col("started_at"))
     ready = rules.is_valid(F.col("total_amount")) & rules.is_completed()
     return (
         with_customers(dated(orders), customers)
         .withColumn("day", F.to_date(ordered_at))
-        .join(stretches, inside, "left")
+        .join(stretches, (F.col("day") == start_day) & inside, "left")
         .groupBy("day", "since", "country", ready.alias("ready"))
         .agg(
             F.max(ordered_at).alias("latest"),

@@ -4,4 +4,7 @@ SELECT order_id, extracted_on, ordered_at, total_amount,
         WHEN total_amount >= 100 THEN 'M' ELSE 'S' END AS order_size_label,
     year(ordered_at)::INTEGER AS year, month(ordered_at)::INTEGER AS month,
     coalesce(total_amount > 500, false) AS is_high_value
-FROM (SELECT * REPLACE (if(isnan(total_amount), NULL, total_amount) AS total_amount) FROM order_extracts)
+FROM (
+    SELECT * REPLACE (if(isnan(total_amount), NULL, total_amount) AS total_amount)
+    FROM order_extracts
+)

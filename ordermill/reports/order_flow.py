@@ -98,6 +98,7 @@ def status_transitions(changes: DataFrame) -> DataFrame:
         .withColumn("seconds", seconds_between("entered_at", "changed_at"))
     )
     transitions = F.col("transitions")
+    departures = F.sum(transitions).over(Window.partitionBy("from_state"))
     return (
         cumulative_counts(moves, ["from_state", "to_state"], "seconds")
         .groupBy("from_state", "to_state")
@@ -110,7 +111,7 @@ def status_transitions(changes: DataFrame) -> DataFrame:
             "from_state",
             "to_state",
             "transitions",
-            (transitions / F.sum(transitions).over(Window.partitionBy("from_state"))).alias("share"),
+            (transitions / departures).alias("share"),
             (F.col("total_seconds") / transitions).alias("mean_seconds"),
             "median_seconds",
         )

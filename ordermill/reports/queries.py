@@ -70,7 +70,7 @@ def monthly_status_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def revenue_growth_bridge(spark: SparkSession, tables: str) -> DataFrame:
-    """Each month's revenue change, split by new, returning, growing, shrinking and lapsed buyers."""
+    """Each month's revenue change by new, returning, growing, shrinking and lapsed buyers."""
     return revenue.revenue_growth_bridge(_orders(spark, tables))
 
 

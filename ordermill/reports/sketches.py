@@ -11,7 +11,7 @@ from ordermill.functions.dates import month_label, month_number, month_start
 from ordermill.operators.extraction import dated, purchases, sales
 from ordermill.schemas import MONEY
 
-# A sketch keeps about 2**15 hashes (256 KiB), for a standard error of 0.55%. Below that it is exact.
+# A sketch is exact up to 2**15 buyers (256 KiB). Beyond that its standard error is 0.55%.
 BUYER_SKETCH_BITS = 15
 
 

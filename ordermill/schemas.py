@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 ID = T.LongType()
+COUNT = T.LongType()
+FLAG = T.BooleanType()
 TEXT = T.StringType()
+DAY = T.DateType()
 WALL_CLOCK = T.TimestampNTZType()
 MONEY = T.DecimalType(12, 2)
 MONEY_TOTAL = T.DecimalType(22, 2)
+PERCENT = T.DecimalType(26, 1)
 
 
 def schema(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
@@ -44,14 +48,14 @@ CURATED = schema(
     order_size_label=TEXT,
     year=T.IntegerType(),
     month=T.IntegerType(),
-    is_high_value=T.BooleanType(),
+    is_high_value=FLAG,
     processed_at=T.TimestampType(),
 )
 
 TABLES = {
     "shop_orders": ORDERS,
     "shop_customers": CUSTOMERS,
-    "order_extracts": schema(EXTRACT[:-1], total_amount=T.DoubleType(), extracted_on=T.DateType()),
+    "order_extracts": schema(EXTRACT[:-1], total_amount=T.DoubleType(), extracted_on=DAY),
     "lake_orders": schema(EXTRACT, processed_at=WALL_CLOCK),
     "order_changes": schema(
         schema(change_id=ID, order_id=ID, op=TEXT, changed_at=WALL_CLOCK, received_at=WALL_CLOCK),
@@ -67,7 +71,7 @@ TABLES = {
         started_at=WALL_CLOCK,
         days_back=T.IntegerType(),
         env=TEXT,
-        dry_run=T.BooleanType(),
+        dry_run=FLAG,
         countries=T.ArrayType(TEXT),
     ),
 }

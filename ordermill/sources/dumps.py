@@ -35,7 +35,8 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
     fails first, and then the order columns are null. Empty fields are null; nothing is trimmed.
     """
     text = F.col("line_text")
-    raw_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    matched = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    raw_fields = F.when(text.contains('"'), matched).otherwise(F.split(text, ","))
     fields = (
         require_columns(lines, ["line_text"])
         .where(~text.isin("", HEADER))

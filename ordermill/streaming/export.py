@@ -31,8 +31,8 @@ class ContinuousExport(StreamJob):
         extract = with_customers(stream, self.customers)
         ready = valid_completed(curate_orders(extract, processed_at=F.current_timestamp()))
         return (
-            layout.laid_out(ready, month_start("ordered_at"))
-            .hint("rebalance", *layout.PARTITION_COLUMNS)
+            layout.grouped_by_partition(ready, month_start("ordered_at"))
+            .transform(layout.to_stored)
             .writeStream.format("parquet")
             .partitionBy(*layout.PARTITION_COLUMNS)
             .option("path", self.lake.uri)

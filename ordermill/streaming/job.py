@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ordermill.streaming.tables import BatchTable
+from ordermill.workspace import empty_table
 
 # State that is never expired must live on disk, not on the executors' heap.
 _STATE_STORE_DEFAULTS = {
@@ -49,7 +50,12 @@ class TableJob(StreamJob):
     """A job that keeps ``BatchTable``s current."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.apply)
+        return self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A stateful query turns adaptive execution off in its own session, and skewed joins need
+        # it. A union runs in the session of its left side.
+        self.apply(empty_table(self.spark, batch.schema).union(batch), batch_id)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The stream whose batches reach ``apply``."""

@@ -6,26 +6,25 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ordermill.functions import rules
 from ordermill.functions.dates import hour_start
 from ordermill.functions.money import at_least_zero, money_sum
 from ordermill.operators.changes import is_delete
-from ordermill.schemas import ID, MONEY_TOTAL, TABLES, WALL_CLOCK, schema
+from ordermill.operators.joins import join_totals
+from ordermill.schemas import COUNT, FLAG, ID, MONEY_TOTAL, TABLES, WALL_CLOCK, schema
 from ordermill.streaming.job import TableJob, first_copies
 from ordermill.workspace import cached
 
-_COUNT, _FLAG = T.LongType(), T.BooleanType()
 _HOURS = schema(
     hour_start=WALL_CLOCK,
-    orders=_COUNT,
+    orders=COUNT,
     amount_sum=MONEY_TOTAL,
-    high_value_orders=_COUNT,
-    late_orders=_COUNT,
+    high_value_orders=COUNT,
+    late_orders=COUNT,
 )
-_WINDOWS = schema(window_start=WALL_CLOCK, changes=_COUNT, invalid_changes=_COUNT, alert=_FLAG)
-_EVENTS = schema(order_id=ID, changed_at=WALL_CLOCK, creates=_FLAG, settles=_FLAG)
+_WINDOWS = schema(window_start=WALL_CLOCK, changes=COUNT, invalid_changes=COUNT, alert=FLAG)
+_EVENTS = schema(order_id=ID, changed_at=WALL_CLOCK, creates=FLAG, settles=FLAG)
 _DEADLINES = schema(order_id=ID, created_at=WALL_CLOCK, due_at=WALL_CLOCK, settled_at=WALL_CLOCK)
 
 
@@ -112,7 +111,7 @@ class OverdueOrders(TableJob):
         self.allowed = allowed
         self.events = self.table("events", _EVENTS)
         self.clock = self.table("clock", schema(now=WALL_CLOCK))
-        self.deadlines = self.table("deadlines", schema(_DEADLINES, overdue=_FLAG), ["order_id"])
+        self.deadlines = self.table("deadlines", schema(_DEADLINES, overdue=FLAG), ["order_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         times = self.clock.read(batch_id).union(batch.select("changed_at"))
@@ -126,13 +125,13 @@ class OverdueOrders(TableJob):
             (is_delete() | settled).alias("settles"),
         )
         events = self.events.add(batch_id, events.where(F.col("creates") | F.col("settles")))
-        mentioned = events.select("order_id").distinct()
+        mentioned = events.select("order_id")
         judged = self._deadlines_of(self.events.read(batch_id + 1, matching=mentioned))
 
         in_time = F.coalesce(F.col("settled_at") <= F.col("due_at"), F.lit(False))
         overdue = (F.col("due_at") < now) & ~in_time
         expired = self.deadlines.read(batch_id).where(overdue & ~F.col("overdue"))
-        expired = expired.drop("overdue").join(mentioned, "order_id", "left_anti")
+        expired = expired.drop("overdue").join(mentioned.distinct(), "order_id", "left_anti")
         self.deadlines.add(batch_id, judged.unionByName(expired).withColumn("overdue", overdue))
 
     def result(self) -> DataFrame:
@@ -143,8 +142,10 @@ class OverdueOrders(TableJob):
         created = created.agg(F.min("changed_at").alias("created_at"))
         counts = F.col("settles") & (F.col("changed_at") >= F.col("created_at"))
         return (
-            events.join(created, "order_id")
-            .groupBy("order_id", "created_at")
+            join_totals(events, created, "order_id")
+            # Grouping by the bare id would tie the join to its partitions, hot order and all.
+            .groupBy(F.struct("order_id", "created_at").alias("order"))
             .agg(F.min(F.when(counts, F.col("changed_at"))).alias("settled_at"))
+            .select("order.*", "settled_at")
             .withColumn("due_at", F.col("created_at") + F.lit(self.allowed))
         )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ordermill.functions.dates import month_start
 from ordermill.functions.money import or_zero
@@ -13,21 +12,33 @@ from ordermill.operators.changes import STATE_ORDER, latest_per_key, order_state
 from ordermill.operators.ranking import check_limit
 from ordermill.reports.customers import rank_vips, vip_customers
 from ordermill.reports.revenue import revenue_report
-from ordermill.schemas import CUSTOMERS, ID, MONEY, MONEY_TOTAL, ORDERS, TEXT, WALL_CLOCK, schema
+from ordermill.schemas import (
+    COUNT,
+    CUSTOMERS,
+    DAY,
+    FLAG,
+    ID,
+    MONEY,
+    MONEY_TOTAL,
+    ORDERS,
+    PERCENT,
+    TEXT,
+    WALL_CLOCK,
+    schema,
+)
 from ordermill.streaming.job import TableJob
 from ordermill.streaming.tables import SEED
 from ordermill.workspace import cached
 
-_COUNT = T.LongType()
-_STATES = schema(ORDERS, is_deleted=T.BooleanType(), last_change_id=ID, last_changed_at=WALL_CLOCK)
-_TOTALS = schema(order_count=_COUNT, priced_orders=_COUNT, total_spent=MONEY_TOTAL)
-_REVENUE = schema(month=TEXT, revenue=MONEY_TOTAL, orders=_COUNT, mom_growth_pct=T.DecimalType(26, 1))
+_STATES = schema(ORDERS, is_deleted=FLAG, last_change_id=ID, last_changed_at=WALL_CLOCK)
+_TOTALS = schema(order_count=COUNT, priced_orders=COUNT, total_spent=MONEY_TOTAL)
+_REVENUE = schema(month=TEXT, revenue=MONEY_TOTAL, orders=COUNT, mom_growth_pct=PERCENT)
 _RANKING = schema(
     CUSTOMERS,
-    order_count=_COUNT,
+    order_count=COUNT,
     avg_order_value=MONEY,
     total_spent=MONEY_TOTAL,
-    customer_rank=_COUNT,
+    customer_rank=COUNT,
 )
 
 
@@ -90,7 +101,7 @@ class LiveMonthlyRevenue(_RetractingJob):
 
     def __init__(self, folder: str, orders: DataFrame) -> None:
         super().__init__(folder, orders)
-        self.totals = self.table("totals", schema(_TOTALS, month=T.DateType()))
+        self.totals = self.table("totals", schema(_TOTALS, month=DAY))
         self.report = self.table("report", _REVENUE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

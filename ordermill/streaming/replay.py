@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ordermill.streaming.job import StreamJob
 from ordermill.workspace import scratch_folder
 
+_MAX_BATCH_BYTES = 256 * 1024**3
+
 
 def replay(job: StreamJob, table: DataFrame, arrival: Column, deliveries: int = 3) -> DataFrame:
     """Stream all of ``table`` through ``job`` and return the job's result.
@@ -17,7 +19,8 @@ def replay(job: StreamJob, table: DataFrame, arrival: Column, deliveries: int =
     """
     spark = table.sparkSession
     inbox = scratch_folder(spark, "inbox")
-    stream = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", 1 << 38).parquet(inbox)
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
+    stream = reader.parquet(inbox)
 
     shares = [step / deliveries for step in range(1, deliveries)]
     cuts = table.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)

@@ -6,18 +6,17 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from ordermill.functions.money import at_least_zero
 from ordermill.operators.extraction import dated
-from ordermill.schemas import ID, MONEY_TOTAL, WALL_CLOCK, schema
+from ordermill.schemas import COUNT, ID, MONEY_TOTAL, WALL_CLOCK, schema
 from ordermill.streaming.job import TableJob
 
 _SESSIONS = schema(
     customer_id=ID,
     session_start=WALL_CLOCK,
     session_end=WALL_CLOCK,
-    orders=LongType(),
+    orders=COUNT,
     amount_sum=MONEY_TOTAL,
 )
 
@@ -49,7 +48,7 @@ class OrderSessions(TableJob):
             F.count("*").alias("orders"),
             F.sum(at_least_zero("total_amount")).alias("amount_sum"),
         )
-        stored = self.sessions.read(batch_id, matching=batch.select("customer_id").distinct())
+        stored = self.sessions.read(batch_id, matching=batch.select("customer_id"))
         pieces = (
             stored.where(F.col("orders").isNotNull())
             .withColumn("is_new", F.lit(False))
@@ -66,20 +65,19 @@ class OrderSessions(TableJob):
         so_far = Window.partitionBy("customer_id").orderBy(start, "is_new")
         reached = F.max("session_end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
         opens = reached.isNull() | (start > reached + F.lit(self.gap))
-        absorbed = F.when(~F.col("is_new") & (start != opened), start)
-        merged = (
+        absorbed = ~F.col("is_new") & (start != opened)
+        starts = F.when(absorbed, F.array(opened, start)).otherwise(F.array(opened))
+        lives = start == opened
+        return (
             pieces.withColumn("opens", opens)
             .withColumn("opened", F.max(F.when(F.col("opens"), start)).over(so_far))
-            .groupBy("customer_id", "opened")
+            .withColumn("session_start", F.explode(starts))
+            .groupBy("customer_id", "session_start")
             .agg(
-                F.max("session_end").alias("session_end"),
-                F.sum("orders").alias("orders"),
-                F.sum("amount_sum").alias("amount_sum"),
-                F.collect_list(absorbed).alias("absorbed"),
-                F.bool_or("is_new").alias("changed"),
+                F.max(F.when(lives, F.col("session_end"))).alias("session_end"),
+                F.sum(F.when(lives, F.col("orders"))).alias("orders"),
+                F.sum(F.when(lives, F.col("amount_sum"))).alias("amount_sum"),
+                F.bool_or(F.col("is_new") | ~lives).alias("changed"),
             )
             .where("changed")
-            .withColumn("session_start", F.explode(F.array_append("absorbed", opened)))
         )
-        values = ("session_end", "orders", "amount_sum")
-        return merged.withColumns({name: F.when(start == opened, F.col(name)) for name in values})

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from ordermill import files, schemas
 from ordermill.operators.changes import latest_per_key
+from ordermill.operators.joins import join_totals
 from ordermill.workspace import empty_table
 
 # The batch id under which a table's starting content is stored.
@@ -38,12 +39,12 @@ class BatchTable:
     def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
         """The table as it stood before the given batch, by default as it stands now.
 
-        ``matching`` holds key columns, and restricts the result to the rows that agree with it.
+        ``matching`` has one column, and restricts the result to the rows with one of its values.
         """
         full, deltas = self._batches_in_force(before)
         old, new = self._scan(_FULL, full), self._scan(_DELTA, deltas)
         if matching is not None:
-            old, new = (rows.join(matching, matching.columns, "left_semi") for rows in (old, new))
+            old, new = (self._restricted(rows, matching.distinct()) for rows in (old, new))
         if self.keys:
             old = old.join(new, list(self.keys), "left_anti")
             new = latest_per_key(new, self.keys, ["batch"]) if len(deltas) > 1 else new
@@ -72,6 +73,13 @@ class BatchTable:
         """Whether the table has a full copy."""
         return bool(self._committed(_FULL))
 
+    def _restricted(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        # Only a table without keys can hold any number of rows for one value.
+        (column,) = wanted.columns
+        if self.keys:
+            return rows.join(wanted, column, "left_semi")
+        return join_totals(rows, wanted, column, "left_semi")
+
     def _folder(self, kind: str, batch_id: int) -> str:
         return f"{self.uri}/{kind}/batch={batch_id}"
 

@@ -116,7 +116,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
     order_changes = [(0, 602, "delete", "2026-08-01", "2026-08-01", None, None, None, None)]
     for change in range(1, 450):
         order = pick([10, rng.randrange(540, 660), rng.randrange(540, 660)])
-        op, at = pick(["insert", "insert", "update", "update", "delete", "upsert"]), moment(feed_days)
+        op, at = pick(["insert", "update"] * 2 + ["delete", "upsert"]), moment(feed_days)
         received = at + timedelta(seconds=pick([0, 5, 3600, 3600.000001, 900_000]))
         if order != 602:
             order_changes.append((change, order, op, at, received, *order_values()))
@@ -149,7 +149,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "order_changes": with_copies(order_changes),
         "customer_changes": with_copies(customer_changes),
         "account_links": with_copies([(*link, moment()) for link in links]),
-        "order_dump_lines": [(n, f"dump_{n % 2}.csv", line) for n, line in enumerate(DUMP_LINES * 2)],
+        "order_dump_lines": [(n, f"{n % 2}.csv", line) for n, line in enumerate(DUMP_LINES * 2)],
         "export_runs": [*export_runs, (60, "2020-01-01", 7, "dev", False, None)],
     }
 

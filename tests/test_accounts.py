@@ -23,14 +23,16 @@ LINKS = "customer_id bigint, linked_customer_id bigint"
 def within_one_edit(one: str, other: str) -> bool:
     short, long = sorted((one, other), key=len)
     same = next((i for i, (a, b) in enumerate(zip(short, long)) if a != b), len(short))
-    return len(long) - len(short) <= 1 and short[same + (len(short) == len(long)) :] == long[same + 1 :]
+    replaced = len(short) == len(long)
+    return short[same + replaced :] == long[same + 1 :]
 
 
 def similar_by_brute_force(accounts: list[tuple]) -> list[tuple]:
     named = [
         (customer, normalised, country)
         for customer, name, country in accounts
-        if country is not None and (normalised := re.sub(" +", " ", (name or "").lower().strip(" ")))
+        if country is not None
+        if (normalised := re.sub(" +", " ", (name or "").lower().strip(" ")))
     ]
     matches: dict[int, list[tuple[int, bool]]] = {}
     for (customer, name, country), (other, other_name, other_country) in permutations(named, 2):
@@ -50,7 +52,8 @@ def test_similar_names_in_a_crowded_alphabet(spark):
         for at in (0, length // 2, length - 1):
             names += [long, long[:at] + long[at + 1 :], f"{long[:at]}x{long[at + 1 :]}"]
     ids = rng.sample(range(-50, 5000), len(names) + 1)
-    accounts = [(i, name, rng.choice(["PL"] * 8 + ["pl", None])) for i, name in zip(ids, [*names, None])]
+    countries = rng.choices(["PL"] * 8 + ["pl", None], k=len(ids))
+    accounts = list(zip(ids, [*names, None], countries))
     actual = similar_customer_names(table(spark, CUSTOMERS, accounts))
     assert rows_of(actual) == similar_by_brute_force(accounts)
 

@@ -145,3 +145,12 @@ class TestCommandLine:
         output = str(tmp_path / "report")
         assert cli.main(["query", "monthly_revenue", "--tables", awkward, "--output", output]) == 0
         assert "mom_growth_pct" in spark.read.parquet(output).columns
+
+    def test_query_parameters(self, awkward, capsys):
+        recent = ["query", "recent_orders", "--tables", awkward, "--set"]
+        assert cli.main([*recent, "run_date=2026-09-10", "days_back=1"]) == 0
+        shown = capsys.readouterr().out
+        assert "2026-09-09" in shown and "2026-07" not in shown
+        for wrong in ("days_back=many", "limit=3"):
+            with pytest.raises(SystemExit, match="2"):
+                cli.main([*recent, wrong])

@@ -76,7 +76,8 @@ def test_amount_quantiles(spark, tables):
     estimates = queries.approx_amount_quantiles(spark, tables).collect()
     assert len(estimates) == 6 * len(amounts)
     for month, percent, orders, amount in estimates:
-        below, at_or_below = bisect_left(amounts[month], amount), bisect_right(amounts[month], amount)
+        below = bisect_left(amounts[month], amount)
+        at_or_below = bisect_right(amounts[month], amount)
         assert orders == len(amounts[month]) and below < at_or_below
         assert below <= (percent + 0.5) / 100 * orders + 1
         assert at_or_below >= (percent - 0.5) / 100 * orders - 1

@@ -33,7 +33,8 @@ def test_partition_paths_are_padded_and_lose_outer_slashes(spark):
     assert dataset.path_of(date(2025, 1, 5)) == expected
     assert dataset.uri == "s3a://bucket/raw/eu/orders"
 
-    located = om.partition_paths(orders(spark, *on("2025-01-05", None)), "/orders/", prefix="/raw/eu/")
+    rows = orders(spark, *on("2025-01-05", None))
+    located = om.partition_paths(rows, "/orders/", prefix="/raw/eu/")
     assert rows_of(located, "order_id", "partition_path") == [(1, expected), (2, None)]
 
 
@@ -59,7 +60,7 @@ def test_write_errors_reach_the_caller(spark):
 
 
 def test_monthly_snapshots_replace_only_their_months(spark, lake):
-    first = orders(spark, *on("2026-07-01", "2026-05-15", "2026-06-30 23:59:59", "2026-06-01", None))
+    first = orders(spark, *on("2026-07-01", "2026-05-15", "2026-06-30 23:59", "2026-06-01", None))
     assert om.write_monthly_snapshots(first, lake) == [
         f"raw/orders/year=2026/month={month}/day=01" for month in ("05", "06", "07")
     ]
@@ -159,6 +160,7 @@ class TestReleases:
 
     def test_a_refreshed_month_without_orders_becomes_empty(self, spark, dataset):
         buyers = customers(spark, {})
-        publish_release(orders(spark, *on("2026-05-05", "2026-06-05", "2026-07-05")), buyers, dataset)
+        history = orders(spark, *on("2026-05-05", "2026-06-05", "2026-07-05"))
+        publish_release(history, buyers, dataset)
         publish_release(orders(spark, *on("2026-07-05")), buyers, dataset, date(2026, 6, 20))
         assert set(self.seen(dataset.read(ORDERS))) == {5, 7}

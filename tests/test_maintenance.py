@@ -27,7 +27,7 @@ def files_of(lake, month):
 
 
 def test_compaction_keeps_each_order_once_with_all_its_columns(spark, any_lake):
-    old = om.curate_orders(extract(spark, {"ordered_at": "2026-06-05"}, {"ordered_at": "2026-07-01"}))
+    old = om.curate_orders(extract(spark, {"ordered_at": "2026-06-05"}, {"ordered_at": JULY}))
     redated = om.curate_orders(extract(spark, {"ordered_at": "2026-07-09"}))
     om.write_daily_partitions(old.union(redated).union(redated), any_lake)
 
@@ -80,7 +80,8 @@ def test_upsert_inserts_moves_and_deletes(spark, any_lake):
 
 def test_refresh_equals_a_full_export_and_spares_unchanged_months(spark, any_lake):
     buyers = customers(spark, {})
-    export_history(orders(spark, *({"ordered_at": m} for m in (APRIL, MAY, JUNE))), buyers, any_lake)
+    history = orders(spark, *({"ordered_at": month} for month in (APRIL, MAY, JUNE)))
+    export_history(history, buyers, any_lake)
     april = files_of(any_lake, APRIL)
     feed = changes(
         spark,

@@ -53,7 +53,7 @@ def bands_by_brute_force(amounts: list) -> list[tuple]:
 @pytest.mark.parametrize(("folder", "reach"), [("shop", 1000), ("shop", 20), ("awkward", 1000)])
 def test_size_bands(spark, request, folder, reach):
     tables = request.getfixturevalue(folder)
-    statement = "SELECT total_amount FROM shop_orders WHERE status = 'completed' AND total_amount > 0"
+    statement = "SELECT total_amount AS x FROM shop_orders WHERE status = 'completed' AND x > 0"
     amounts = [amount for (amount,) in run_sql(statement, tables)[1]]
     fitted = thresholds.fit_size_bands(read_table(spark, tables, "shop_orders"), reach=reach)
     assert fitted.collect() == bands_by_brute_force(amounts)
@@ -61,7 +61,8 @@ def test_size_bands(spark, request, folder, reach):
 
 def test_a_bound_beside_an_empty_band_stays(spark):
     fitted = thresholds.fit_size_bands(orders(spark, {"total_amount": 4}, {"total_amount": 100}))
-    assert fitted.collect() == [("S", 0, 1, 4), ("M", 20, 1, 100), ("L", 500, 0, 0), ("XL", 1000, 0, 0)]
+    expected = [("S", 0, 1, 4), ("M", 20, 1, 100), ("L", 500, 0, 0), ("XL", 1000, 0, 0)]
+    assert fitted.collect() == expected
 
 
 def limit_by_brute_force(amounts: list, passes: int = 20) -> tuple:
@@ -230,7 +231,8 @@ def test_the_future_does_not_leak_into_predictions(spark, shop, predict):
     later, status = F.col("ordered_at") >= midnight(cutoff), F.col("status")
     outcomes = {"status": F.when(later & (status == "completed"), "cancelled").otherwise(status)}
     if predict is not order_scores.cancellation_risk:
-        outcomes["total_amount"] = (F.when(later, 3).otherwise(1) * F.col("total_amount")).cast(MONEY)
+        factor = F.when(later, 3).otherwise(1)
+        outcomes["total_amount"] = (factor * F.col("total_amount")).cast(MONEY)
 
     real, altered = (predict(o, buyers, cutoff) for o in (history, history.withColumns(outcomes)))
     predictions = real.columns[0], real.columns[-1]

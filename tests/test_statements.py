@@ -2,28 +2,44 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ordermill.catalog import named_queries
+from ordermill.operators.split_window import MIN_BLOCK_ROWS
 from ordermill.statements import statement_of
+from ordermill.workspace import scratch_scope
 from tests.comparing import assert_matches_sql
 
-STATED = [pytest.param(query, id=name) for name, query in named_queries().items() if statement_of(query)]
+STATED = {name: query for name, query in named_queries().items() if statement_of(query)}
 
 # Python evaluation and joins without keys, none of which any query should need.
 UNWANTED_OPERATORS = ("EvalPython", "InPandas", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_on_the_shop(spark, shop, query):
-    assert_matches_sql(query(spark, shop), statement_of(query), shop)
+@pytest.fixture(scope="module")
+def comparisons(request, session, shop, awkward):
+    """The selected cases, run four at a time: on small tables one query leaves most cores idle."""
+
+    def compare(name: str, data: str):
+        spark, tables = session.newSession(), {"shop": shop, "awkward": awkward}[data]
+        if data == "awkward":
+            spark.conf.set(MIN_BLOCK_ROWS, 16)
+        with scratch_scope(spark):
+            result = STATED[name](spark, tables)
+            assert_matches_sql(result, statement_of(STATED[name]), tables)
+        return result
 
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("query", STATED)
-def test_on_awkward_rows(spark, awkward, tiny_blocks, query, capsys):
-    result = query(spark, awkward)
-    assert_matches_sql(result, statement_of(query), awkward)
 
-    result.explain()
+@pytest.mark.parametrize("data", ["shop", "awkward"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_statement(comparisons, name, data, capsys):
+    comparisons[name, data].result().explain()
     plan = capsys.readouterr().out
-    assert [name for name in UNWANTED_OPERATORS if name in plan] == []
+    assert [operator for operator in UNWANTED_OPERATORS if operator in plan] == []

@@ -87,7 +87,8 @@ def test_the_continuous_export_does_not_repeat_an_unconfirmed_batch(spark, awkwa
 
 def test_a_late_order_unites_two_sessions(spark, tmp_path):
     job = OrderSessions(spark, str(tmp_path))
-    job.apply(orders(spark, {"ordered_at": "2026-07-01 10:00"}, {"ordered_at": "2026-07-01 11:00"}), 0)
+    an_hour_apart = [{"ordered_at": "2026-07-01 10:00"}, {"ordered_at": "2026-07-01 11:00"}]
+    job.apply(orders(spark, *an_hour_apart), 0)
     assert rows_of(job.result(), "orders") == [(1,), (1,)]
     job.apply(orders(spark, {"ordered_at": "2026-07-01 10:30"}), 1)
     assert rows_of(job.result(), "orders", "amount_sum") == [(3, 30)]
