@@ -2,8 +2,9 @@
 
 1. Names are reduced to plain Latin words, which undoes case, accents and transliteration.
 2. Accounts fall into blocks by the spellings of their name, each also with one letter left out.
-   An account is compared with the oldest account of each of its blocks, so the comparisons grow
-   in step with the accounts, even when a third of them are called 'Guest'.
+   A block's members with the same country and the same letter left out are equally near to any
+   other member, and a merge goes to the oldest of equally near accounts. So the oldest stands for
+   them all, and comparisons grow in step with the accounts even if a third are called 'Guest'.
 3. A logistic model learns which of these pairs staff link. Staff have seen only some duplicates,
    so the chance of being linked is divided by its mean among linked pairs, as in Elkan and Noto,
    "Learning Classifiers from Only Positive and Unlabeled Data" (KDD 2008).
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.names import name_words, without
@@ -39,14 +40,15 @@ def propose_merges(customers: DataFrame, links: DataFrame, threshold: float = 0.
     profiles = materialize(_profiles(customers), "name-profiles")
     pairs = materialize(_described(_candidate_pairs(profiles), profiles, links), "account-pairs")
 
+    distance, contained = F.col("name_distance"), F.col("words_contained")
     features = [
-        F.col("name_distance"),
-        F.col("name_distance") > 1,
-        F.col("words_contained"),
+        distance == 1,
+        (distance > 1) & contained,
+        F.when((distance > 1) & ~contained, distance).otherwise(0),
         F.col("same_country"),
         F.col("country_unknown"),
         F.log("namesakes"),
-        F.log("letters"),
+        F.col("letters") < 6,
     ]
     linked = fit_chance(pairs, features, F.col("confirmed"))
     share_seen = pairs.where("confirmed").agg(F.avg(linked)).first()[0]
@@ -74,29 +76,42 @@ def _profiles(customers: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Each account with the oldest of each of its blocks, within its country and overall."""
+def _block_members(profiles: DataFrame) -> DataFrame:
+    """One row per account and block that it shares, with the position ``cut`` from its name."""
     words, spelling = F.col("words"), F.col("spelling")
     neighbours = F.transform(words, lambda word, i: F.concat(word, F.get(words, i + 1)))
     spellings = F.array_union(F.array("as_typed", "as_sorted"), F.array_compact(neighbours))
     width = F.ceil(F.length(spelling) / _SLICES_PER_NAME).cast("int")
-    cuts = F.array_prepend(F.sequence(F.lit(1), F.length(spelling), width), 0)
+    cuts = F.array_prepend(F.sequence(F.lit(1), F.length(spelling), "width"), 0)
     members = (
         profiles.where(F.col("as_typed") != "")
         .withColumn("spelling", F.explode(spellings))
+        .withColumn("width", width)
         .withColumn("cut", F.explode(cuts))
-        .withColumn("block", F.xxhash64(without(spelling, F.col("cut"), width)))
-        .select("block", "country", "customer_id")
+        .withColumn("block", F.xxhash64(without(spelling, F.col("cut"), F.col("width"))))
+        .select("block", "cut", "country", "customer_id")
     )
     # Most blocks have a single member. Dropping them first leaves little to shuffle.
-    oldest, newest = F.min("customer_id"), F.max("customer_id")
-    blocks = members.groupBy("block").agg(oldest.alias("oldest"), (oldest < newest).alias("shared"))
-    shared = materialize(blocks.where("shared").drop("shared"), "shared-blocks")
-    rivals = materialize(members.join(shared, "block"), "block-members")
-    local = rivals.groupBy("block", "country").agg(oldest.alias("oldest_here"))
+    several = F.min("customer_id") < F.max("customer_id")
+    shared = members.groupBy("block").agg(several.alias("shared")).where("shared")
+    return members.join(materialize(shared, "shared-blocks"), "block", "left_semi")
+
+
+def _candidate_pairs(profiles: DataFrame) -> DataFrame:
+    """Each account with the oldest of every kind of neighbour, in its own country and in any."""
+    members = materialize(_block_members(profiles), "block-members")
+    kind = ["block", "cut", "country"]
+    uncut = F.when(F.col("cut") == 0, F.col("oldest"))
+    partners = [
+        F.min(oldest).over(Window.partitionBy("block", *scope, *alike))
+        for scope in (["country"], [])
+        for oldest, alike in (("oldest", ["cut"]), (uncut, []), ("oldest", []))
+    ]
+    kinds = members.groupBy(kind).agg(F.min("customer_id").alias("oldest"))
+    kinds = kinds.repartition("block").withColumn("partners", F.array_distinct(F.array(partners)))
     return (
-        join_totals(rivals, local, ["block", "country"])
-        .select("customer_id", F.explode(F.array("oldest_here", "oldest")).alias("merge_into_id"))
+        members.join(kinds, kind)
+        .select("customer_id", F.explode("partners").alias("merge_into_id"))
         .where(F.col("merge_into_id") < F.col("customer_id"))
         .distinct()
     )

@@ -7,6 +7,7 @@ expressions here give the same answer in every zone.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,11 @@ def earliest_day() -> Column:
     return midnight(date.min).cast("date")
 
 
+def is_one_of(day: ColumnOrName, days: Iterable[date]) -> Column:
+    """Whether a date is among ``days``. They travel as text, which works for every year."""
+    return as_column(day).isin([listed.isoformat() for listed in days])
+
+
 def month_start(moment: ColumnOrName) -> Column:
     """The first day of the moment's month, as a date."""
     return F.trunc(F.to_date(moment), "month")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -38,11 +36,11 @@ def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:
     """``dividend / divisor`` rounded half away from zero; null if the divisor is 0.
 
     Decimal division rounds by itself, and rounding its result again can be off by one in the
-    last place. Integer division after adding half a divisor rounds only once.
+    last place. Adding half a divisor and dropping the remainder rounds only once.
     """
     half_away = F.when(dividend < 0, -F.abs(divisor)).otherwise(F.abs(divisor))
-    steps = F.call_function("div", dividend * (2 * 10**places) + half_away, divisor * 2)
-    return F.when(divisor != 0, steps * Decimal(1).scaleb(-places))
+    scaled, step = dividend * (2 * 10**places) + half_away, divisor * 2
+    return F.try_divide(scaled - F.try_mod(scaled, step), step) / 10**places
 
 
 def mean_in_cents(total: ColumnOrName, count: ColumnOrName) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from ordermill import files, schemas
 from ordermill.functions import ColumnOrName
+from ordermill.functions.dates import is_one_of
 from ordermill.lake import layout
 from ordermill.lake.layout import PARTITION_DATE
 from ordermill.workspace import empty_table, scratch_folder
@@ -77,7 +78,7 @@ class LakeDataset:
             return layout.from_stored(empty_table(self.spark, stored_schema))
         reader = self.spark.read.schema(stored_schema).option("basePath", self.uri)
         rows = layout.from_stored(reader.parquet(*locations))
-        return rows if partitions is None else rows.where(F.col(PARTITION_DATE).isin(*partitions))
+        return rows if partitions is None else rows.where(is_one_of(PARTITION_DATE, partitions))
 
     def write(self, rows: DataFrame, partition: ColumnOrName) -> list[date]:
         """Replace the partitions in which ``rows`` fall, and return them, oldest first.

@@ -14,7 +14,7 @@ from ordermill.schemas import require_columns
 
 DEFAULT_PREFIX = "raw"
 PARTITION_COLUMNS = ("year", "month", "day")
-PARTITION_GLOB = "year=*/month=*/day=*"
+PARTITION_GLOB = "year=[0-9]*/month=[0-9]*/day=[0-9]*"
 
 # The column that tells a row's partition while the row is in a DataFrame. It is never stored.
 PARTITION_DATE = "_partition_date"

@@ -73,5 +73,6 @@ def snapshot_manifest(dataset: LakeDataset, schema: StructType, **measures: Colu
             *(measure.alias(name) for name, measure in measures.items()),
         )
         .select(dataset.path_column(), "row_count", *measures)
-        .orderBy("partition_path")
+        .repartition(1)
+        .sortWithinPartitions("partition_path")
     )

@@ -11,6 +11,7 @@ from ordermill.functions import rules
 from ordermill.functions.dates import midnight
 from ordermill.functions.money import at_least_zero, or_zero
 from ordermill.models.learning import customer_effects, fit_chance
+from ordermill.workspace import materialize
 
 _HOURS_PER_SHIFT = 3
 
@@ -36,7 +37,7 @@ def cancellation_risk(orders: DataFrame, customers: DataFrame, cutoff: date) ->
     cancelled = F.col("was_cancelled").cast("double")
     cells = settled.groupBy("magnitude", "shift")
     cells = cells.agg(F.avg(cancelled).alias("share"), F.count("*").alias("orders"))
-    base = fit_chance(cells, features, F.col("share"), F.col("orders"))
+    base = fit_chance(materialize(cells, "traits"), features, F.col("share"), F.col("orders"))
 
     # Weighted like this, a customer's mean residual is their actual over expected count, less 1.
     expected = F.col("expected")

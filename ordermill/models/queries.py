@@ -11,7 +11,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.models import future_value, order_scores, revenue_forecast, segments, thresholds
+from ordermill.models import (
+    amount_limits,
+    future_value,
+    order_scores,
+    revenue_forecast,
+    segments,
+    size_bands,
+)
 from ordermill.models.learning import probability_quality
 from ordermill.reports.customers import buyer_profiles
 from ordermill.sources.tables import DEFAULT_RUN_DATE, read_shop, read_table
@@ -28,12 +35,12 @@ def _orders(spark: SparkSession, tables: str) -> DataFrame:
 
 def fit_size_bands(spark: SparkSession, tables: str) -> DataFrame:
     """The four size bands, refitted to the actual amounts."""
-    return thresholds.fit_size_bands(_orders(spark, tables))
+    return size_bands.fit_size_bands(_orders(spark, tables))
 
 
 def country_amount_limits(spark: SparkSession, tables: str) -> DataFrame:
     """Each country's upper limit for ordinary order amounts."""
-    return thresholds.country_amount_limits(*read_shop(spark, tables))
+    return amount_limits.country_amount_limits(*read_shop(spark, tables))
 
 
 def customer_segments(

@@ -1,4 +1,4 @@
-"""Thresholds on order amounts, fitted by iteration."""
+"""Refitting the size bands to the actual order amounts."""
 
 from __future__ import annotations
 
@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import rules
 from ordermill.functions.money import money_sum
-from ordermill.operators.extraction import with_country
-from ordermill.operators.joins import join_groups
-from ordermill.workspace import materialize
 
 
 def fit_size_bands(
@@ -80,67 +77,3 @@ def _moved_bounds(cells: Sequence[Row], bounds: Sequence[int]) -> list[int]:
         bound if None in beside else math.floor(round(math.exp(sum(beside) / 2), 9) + 0.5)
         for bound, beside in zip(bounds, pairwise(means), strict=True)
     ]
-
-
-def country_amount_limits(
-    orders: DataFrame, customers: DataFrame, deviations: int = 4, max_passes: int = 20
-) -> DataFrame:
-    """Each country's upper limit for ordinary amounts, by repeated sigma clipping.
-
-    A pass sets aside the amounts above the mean plus ``deviations`` standard deviations. The
-    orders are read once, into counts per amount. Each pass then subtracts only what it sets aside
-    from the country's exact sums.
-    """
-    cents = F.col("cents").cast("decimal(13,0)")
-    counts = (
-        with_country(orders.where(F.col("total_amount") > 0), customers)
-        .groupBy("country", "total_amount")
-        .count()
-        .select("country", (F.col("total_amount") * 100).cast("bigint").alias("cents"), "count")
-    )
-    counts = materialize(counts, "amount-counts")
-    sums = {"n": F.col("count"), "s": F.col("count") * cents, "q": F.col("count") * (cents * cents)}
-    limit = _upper_limit(deviations)
-
-    state = counts.groupBy("country").agg(
-        F.sum("count").alias("orders"),
-        F.max("cents").cast("double").alias("ceiling"),
-        *(F.sum(term).cast("decimal(38,0)").alias(name) for name, term in sums.items()),
-    )
-    state = materialize(state, "amount-limits")
-    for _ in range(max_passes):
-        moving = state.select("country", "ceiling", limit.alias("limit")).where("limit < ceiling")
-        if moving.isEmpty():
-            break
-        set_aside = (
-            join_groups(counts, moving, ["country"])
-            .where((F.col("cents") > F.col("limit")) & (F.col("cents") <= F.col("ceiling")))
-            .select("country", *((-term).alias(name) for name, term in sums.items()))
-        )
-        lowered = state.withColumn("ceiling", F.least("ceiling", limit))
-        state = lowered.unionByName(set_aside, allowMissingColumns=True).groupBy("country").agg(
-            *(F.sum(name).alias(name) for name in state.columns[1:])
-        )
-        state = materialize(state, "amount-limits")
-
-    return state.select(
-        "country",
-        "orders",
-        F.col("n").cast("bigint").alias("kept_orders"),
-        (F.col("s").cast("double") / F.col("n") / 100).alias("mean_amount"),
-        (limit / 100).alias("upper_limit"),
-    )
-
-
-def _upper_limit(deviations: int) -> Column:
-    """The limit in cents, from the count ``n``, sum ``s`` and sum of squares ``q`` of the cents.
-
-    The sums are centred on a whole number while they are still exact. An amount that lies right
-    on the limit, as when all amounts are equal, is then not lost to floating-point error.
-    """
-    n, s, q = F.col("n"), F.col("s"), F.col("q")
-    centre = F.call_function("div", s, n)
-    rest = s - centre * n
-    squares = (q - centre * (s + rest)).cast("double")
-    spread = F.sqrt(F.greatest(squares * n - rest.cast("double") ** 2, F.lit(0.0)))
-    return centre + (rest + spread * deviations) / n

@@ -20,6 +20,8 @@ from ordermill.schemas import require_columns
 
 def in_countries(countries: Collection[str] | None) -> Column:
     """Whether the row's country is exactly one of ``countries``; true if none are given."""
+    if isinstance(countries, str):
+        raise TypeError(f"countries must be a list of codes, not the text {countries!r}")
     return F.col("country").isin(*countries) if countries else F.lit(True)
 
 

@@ -1,4 +1,4 @@
-"""Ranks with ties. Distinct values are ranked, not rows, so a huge tie never lands in one task."""
+"""Ranks with ties. Values are ranked and joined back, so a huge tie never lands in one task."""
 
 from __future__ import annotations
 
@@ -39,13 +39,11 @@ def top_with_ties(
 def _leading_ranks(
     rows: DataFrame, value: str, limit: int, rank: str, keys: Sequence[str]
 ) -> DataFrame:
-    """Rank each group's ``limit`` greatest values. Spark drops the rest before the shuffle."""
-    descending = Window.partitionBy(*keys).orderBy(F.desc(value))
-    greater = F.sum("copies").over(descending) - F.col("copies")
+    """Rank the values of each group's first ``limit`` rows. Spark drops the rest unshuffled."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(value)))
     return (
-        rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("place", F.row_number().over(descending))
+        rows.select(*keys, value, place.alias("place"))
         .where(F.col("place") <= limit)
-        .select(*keys, value, (greater + 1).alias(rank))
+        .groupBy(*keys, value)
+        .agg(F.min("place").cast("bigint").alias(rank))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill import files
-from ordermill.functions.dates import midnight, month_start
+from ordermill.functions.dates import is_one_of, midnight, month_start
 from ordermill.lake.dataset import LakeDataset, distinct_dates
 from ordermill.lake.snapshots import write_monthly_snapshots
 from ordermill.operators.curation import curate_orders, valid_completed
@@ -53,6 +53,7 @@ def _export_months(
 ) -> None:
     # The plain bounds reach the scan; the list then skips finished months between them.
     end = midnight(months[-1]) + F.make_ym_interval(months=F.lit(1))
-    chosen = orders.where((F.col("ordered_at") < end) & month_start("ordered_at").isin(months))
+    chosen = orders.where(F.col("ordered_at") < end)
+    chosen = chosen.where(is_one_of(month_start("ordered_at"), months))
     extract = orders_since(chosen, customers, months[0])
     write_monthly_snapshots(valid_completed(curate_orders(extract)), lake)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill import schemas
-from ordermill.functions.dates import month_label, month_start
+from ordermill.functions.dates import is_one_of, month_label, month_start
 from ordermill.functions.money import money_sum, or_zero
 from ordermill.lake.dataset import LakeDataset, distinct_dates
 from ordermill.lake.layout import PARTITION_DATE
@@ -133,7 +133,7 @@ def refresh_changed_months(
     before = stored.groupBy(PARTITION_DATE).agg(F.count("*").alias("rows_before"))
     before = materialize(before, "months")
 
-    is_affected = F.col(PARTITION_DATE).isin(affected)
+    is_affected = is_one_of(PARTITION_DATE, affected)
     staying = lake.read(schemas.CURATED, affected).join(changed_ids, "order_id", "left_anti")
     lake.rewrite(affected, staying.unionByName(arriving.where(is_affected)), PARTITION_DATE)
 

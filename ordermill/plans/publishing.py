@@ -29,7 +29,7 @@ def export_extracts(
 ) -> list[str]:
     """Publish each extract's valid completed orders under its ``extracted_on`` day."""
     ready = valid_completed(curate_orders(extracts, countries))
-    return write_daily_partitions(ready, lake, "extracted_on")
+    return [] if ready.isEmpty() else write_daily_partitions(ready, lake, "extracted_on")
 
 
 def publish_vip_list(orders: DataFrame, customers: DataFrame, uri: str) -> bool:

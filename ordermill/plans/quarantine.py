@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.functions import rules
-from ordermill.functions.dates import month_start
+from ordermill.functions.dates import is_one_of, month_start
 from ordermill.functions.money import known_amount
 from ordermill.lake.dataset import LakeDataset
 from ordermill.lake.snapshots import write_monthly_snapshots
@@ -90,15 +90,14 @@ def gated_export(
     Every day is judged before anything is written. A day that has been repaired since an earlier
     run leaves ``held``. Returns the audit.
     """
-    with cached(dated(extract)) as orders:
-        audit = materialize(audit_days(orders, max_invalid_pct), "day-audit")
-        months, failed_days = audit.agg(
-            F.collect_set(month_start("order_date")),
-            F.collect_set(F.when(~F.col("passed"), F.col("order_date"))),
-        ).first()
-        if failed_days:
-            log.warning("holding back %d days, the last on %s", len(failed_days), max(failed_days))
-        on_failed_day = F.to_date("ordered_at").isin(failed_days)
-        write_monthly_snapshots(valid_completed(curate_orders(orders.where(~on_failed_day))), lake)
-        held.rewrite(months, orders.where(on_failed_day), month_start("ordered_at"))
+    audit = materialize(audit_days(extract, max_invalid_pct), "day-audit")
+    months, failed_days = audit.agg(
+        F.collect_set(month_start("order_date")),
+        F.collect_set(F.when(~F.col("passed"), F.col("order_date"))),
+    ).first()
+    if failed_days:
+        log.warning("holding back %d days, the last on %s", len(failed_days), max(failed_days))
+    orders, on_failed_day = dated(extract), is_one_of(F.to_date("ordered_at"), failed_days)
+    write_monthly_snapshots(valid_completed(curate_orders(orders.where(~on_failed_day))), lake)
+    held.rewrite(months, orders.where(on_failed_day), month_start("ordered_at"))
     return audit

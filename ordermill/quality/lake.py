@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import month_start
+from ordermill.functions.dates import month_label, month_start
 from ordermill.functions.money import money_sum, or_zero
-from ordermill.operators.extraction import publishable_orders
+from ordermill.functions.rules import has_name, is_completed
+from ordermill.operators.extraction import dated, publishable_orders, with_customers
 from ordermill.schemas import EXTRACT_COLUMNS, MONEY_TOTAL
 
 
@@ -69,3 +70,25 @@ def lake_missing_day_ranges(
         )
         .drop("run")
     )
+
+
+def unpublished_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Why each month's revenue in the lake differs from that in the monthly revenue report.
+
+    The report takes completed orders as they are, while the export drops invalid ones. Per month,
+    ``reported`` less ``without_name`` less ``negative`` equals ``published``.
+    """
+    amount, named = F.col("total_amount"), has_name()
+    published = named & (amount >= 0)
+    return (
+        with_customers(dated(orders).where(is_completed()), customers)
+        .groupBy(month_start("ordered_at").alias("month"))
+        .agg(
+            money_sum(amount).alias("reported"),
+            money_sum(F.when(~named, amount)).alias("without_name"),
+            money_sum(F.when(named & (amount < 0), amount)).alias("negative"),
+            money_sum(F.when(published, amount)).alias("published"),
+            (F.count("*") - F.count_if(published)).alias("unpublished_orders"),
+        )
+        .withColumn("month", month_label("month"))
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import rules
-from ordermill.functions.money import or_zero
+from ordermill.functions.money import at_least_zero, money_sum, or_zero
 from ordermill.operators.extraction import dated
 from ordermill.operators.series import fill_days
 from ordermill.operators.split_window import (
@@ -52,6 +52,26 @@ def customer_reference_audit(orders: DataFrame, customers: DataFrame) -> DataFra
     )
 
 
+def unknown_statuses(orders: DataFrame) -> DataFrame:
+    """Each status that validation rejects, what it holds back, and what it probably means.
+
+    ``likely_status`` is the known status within one edit, ignoring case and outer spaces.
+    """
+    status = F.col("status")
+    typed = F.lower(F.trim(status))
+    near = (F.when(F.levenshtein(typed, F.lit(name)) <= 1, name) for name in rules.KNOWN_STATUSES)
+    return (
+        orders.where(status.isNull() | ~status.isin(*rules.KNOWN_STATUSES))
+        .groupBy(status)
+        .agg(
+            F.coalesce(*near).alias("likely_status"),
+            F.count("*").alias("orders"),
+            money_sum(at_least_zero("total_amount")).alias("amount_sum"),
+            F.max("ordered_at").alias("last_ordered_at"),
+        )
+    )
+
+
 def double_submitted_orders(
     orders: DataFrame, within: timedelta = timedelta(minutes=10)
 ) -> DataFrame:

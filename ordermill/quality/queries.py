@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.functions.money import known_amount
 from ordermill.operators import curation, summary
 from ordermill.operators.extraction import with_customers
-from ordermill.quality import extracts, lake, orders, schedule
+from ordermill.quality import extracts, feed, lake, orders, schedule
 from ordermill.sources.tables import DEFAULT_RUN_DATE, read_shop, read_table
 
 HOME_MARKETS = ("PL", "DE")
@@ -109,6 +109,11 @@ def customer_reference_audit(spark: SparkSession, tables: str) -> DataFrame:
     return orders.customer_reference_audit(*read_shop(spark, tables))
 
 
+def unknown_statuses(spark: SparkSession, tables: str) -> DataFrame:
+    """The statuses that validation rejects, with the known status that each probably means."""
+    return orders.unknown_statuses(_orders(spark, tables))
+
+
 def double_submitted_orders(spark: SparkSession, tables: str) -> DataFrame:
     """Orders that repeat a purchase within ten minutes, traced to the original."""
     return orders.double_submitted_orders(_orders(spark, tables))
@@ -143,6 +148,16 @@ def lake_missing_day_ranges(spark: SparkSession, tables: str) -> DataFrame:
     return lake.lake_missing_day_ranges(stored, *read_shop(spark, tables))
 
 
+def unpublished_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    """The gap between each month's reported revenue and what the export publishes, by cause."""
+    return lake.unpublished_revenue(*read_shop(spark, tables))
+
+
+def feed_delivery_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """How long each day's order changes took to be delivered."""
+    return feed.feed_delivery_lag(read_table(spark, tables, "order_changes"))
+
+
 def export_run_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     """How each export request would end, and what it would extract and publish."""
     runs = read_table(spark, tables, "export_runs")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.functions import rules
 from ordermill.functions.dates import earliest_day, month_label, month_number, month_start
 from ordermill.functions.money import money_sum, or_zero
-from ordermill.operators.extraction import DEFAULT_DAYS_BACK, dated, with_customers
+from ordermill.operators.extraction import DEFAULT_DAYS_BACK, with_customers
 from ordermill.plans.daily_export import Outcome
 from ordermill.schemas import WALL_CLOCK
 from ordermill.settings import DEFAULT_ENVIRONMENT, ENVIRONMENTS
@@ -97,8 +97,10 @@ def _cells_of_runs(requests: DataFrame, orders: DataFrame, customers: DataFrame)
     windows = requests.withColumn("first_day", F.date_sub(start_day, days_back))
     unfiltered = F.col("countries").isNull() | (F.size("countries") == 0)
     wanted = unfiltered | F.array_contains("countries", F.col("country"))
+    opens = windows.agg(F.min("first_day").cast(WALL_CLOCK)).scalar()
+    in_reach = orders.where(F.col("ordered_at") >= opens)
     return (
-        _cells(orders, customers, requests.select("started_at").distinct())
+        _cells(in_reach, customers, requests.select("started_at").distinct())
         .withColumns({"month": month_start("day"), "month_number": month_number("day")})
         .join(windows.withColumn("month_number", F.explode(months)), "month_number")
         .where((F.col("day") >= F.col("first_day")) & (F.col("latest") < F.col("started_at")))
@@ -117,7 +119,7 @@ def _cells(orders: DataFrame, customers: DataFrame, starts: DataFrame) -> DataFr
     inside = (ordered_at >= F.col("since")) & (ordered_at < F.col("started_at"))
     ready = rules.is_valid(F.col("total_amount")) & rules.is_completed()
     return (
-        with_customers(dated(orders), customers)
+        with_customers(orders, customers)
         .withColumn("day", F.to_date(ordered_at))
         .join(stretches, (F.col("day") == start_day) & inside, "left")
         .groupBy("day", "since", "country", ready.alias("ready"))

@@ -11,8 +11,11 @@ from ordermill.functions.dates import month_label, month_number, month_start
 from ordermill.operators.extraction import dated, purchases, sales
 from ordermill.schemas import MONEY
 
-# A sketch is exact up to 2**15 buyers (256 KiB). Beyond that its standard error is 0.55%.
-BUYER_SKETCH_BITS = 15
+# A sketch is exact up to 2**14 buyers (128 KiB). Beyond that its standard error is 0.8%.
+BUYER_SKETCH_BITS = 14
+
+# The input tasks' sketches of one month are merged in this many lanes before they meet.
+_MERGE_LANES = 128
 
 
 def _month() -> Column:
@@ -25,7 +28,15 @@ def monthly_buyer_sketches(orders: DataFrame) -> DataFrame:
     Store this table once. Any union or overlap of months can be answered from it alone.
     """
     buyers = F.theta_sketch_agg("customer_id", BUYER_SKETCH_BITS).alias("buyers")
-    return purchases(orders).groupBy(_month()).agg(F.count("*").alias("orders"), buyers)
+    merged = F.theta_union_agg("buyers", BUYER_SKETCH_BITS).alias("buyers")
+    return (
+        purchases(orders)
+        .withColumn("lane", F.pmod(F.spark_partition_id(), _MERGE_LANES))
+        .groupBy(_month(), "lane")
+        .agg(F.count("*").alias("orders"), buyers)
+        .groupBy("month")
+        .agg(F.sum("orders").alias("orders"), merged)
+    )
 
 
 def distinct_buyers(sketches: DataFrame) -> DataFrame:
@@ -62,7 +73,7 @@ def returning_buyers(sketches: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(
-    orders: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99), accuracy: int = 2000
+    orders: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99), accuracy: int = 1000
 ) -> DataFrame:
     """Percentiles of each month's amounts sold, off in rank by at most 1/``accuracy`` of them."""
     fractions = [percent / 100 for percent in percents]

@@ -18,5 +18,5 @@ SELECT country, strftime(start, '%Y-%m') AS month, orders, revenue,
     (sign(cents - year_ago) * sign(year_ago)
         * ((2000 * abs(cents - year_ago) + abs(year_ago)) // nullif(2 * abs(year_ago), 0)))
         ::DECIMAL(25, 0) * 0.1 AS yoy_growth_pct,
-    cents / nullif(sum(cents) OVER (PARTITION BY start), 0) AS month_share
+    revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY start), 0)::DOUBLE AS month_share
 FROM bases

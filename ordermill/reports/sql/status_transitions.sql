@@ -8,13 +8,13 @@ WITH states AS (
         lag(state) OVER (PARTITION BY order_id ORDER BY changed_at, change_id)
 ), moves AS (
     SELECT state AS from_state, lead(state) OVER log AS to_state,
-        (epoch_us(lead(changed_at) OVER log) - epoch_us(changed_at)) / 1e6 AS seconds
+        epoch_us(lead(changed_at) OVER log) - epoch_us(changed_at) AS micros
     FROM stays
     WINDOW log AS (PARTITION BY order_id ORDER BY changed_at, change_id)
 )
 SELECT from_state, to_state, count(*) AS transitions,
     count(*) / sum(count(*)) OVER (PARTITION BY from_state) AS share,
-    avg(seconds) AS mean_seconds, median(seconds) AS median_seconds
+    sum(micros) / 1e6 / count(*) AS mean_seconds, median(micros) / 1e6 AS median_seconds
 FROM moves
 WHERE to_state IS NOT NULL
 GROUP BY from_state, to_state

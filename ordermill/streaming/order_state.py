@@ -28,7 +28,6 @@ from ordermill.schemas import (
 )
 from ordermill.streaming.job import TableJob
 from ordermill.streaming.tables import SEED
-from ordermill.workspace import cached
 
 _STATES = schema(ORDERS, is_deleted=FLAG, last_change_id=ID, last_changed_at=WALL_CLOCK)
 _TOTALS = schema(order_count=COUNT, priced_orders=COUNT, total_spent=MONEY_TOTAL)
@@ -141,6 +140,7 @@ class LiveTopCustomers(_RetractingJob):
         self.customers = customers
         self.limit = limit
         self.totals = self.table("totals", schema(_TOTALS, customer_id=ID), ["customer_id"])
+        self.moves = self.table("moves", self.totals.schema)
         self.ranking = self.table("ranking", _RANKING)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -152,9 +152,9 @@ class LiveTopCustomers(_RetractingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         increments = self.increments(batch, batch_id, F.col("customer_id"))
-        with cached(_summed(increments, "customer_id").dropna()) as moved:
-            earlier = self.totals.read(batch_id, matching=moved.select("customer_id"))
-            self.totals.add(batch_id, _summed(earlier.unionByName(moved), "customer_id"))
+        moved = self.moves.replace(batch_id, _summed(increments, "customer_id").dropna())
+        earlier = self.totals.read(batch_id, matching=moved.select("customer_id"))
+        self.totals.add(batch_id, _summed(earlier.unionByName(moved), "customer_id"))
         self._rank(batch_id)
 
     def result(self) -> DataFrame:

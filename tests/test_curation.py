@@ -53,6 +53,11 @@ def test_country_filter(spark, countries, kept):
     assert column(om.filter_countries(rows, countries), "order_id") == kept
 
 
+def test_a_lone_country_code_is_not_taken_for_a_list_of_letters(spark):
+    with pytest.raises(TypeError):
+        om.filter_countries(extract(spark, {}), "PL")
+
+
 def test_each_validation_rule(spark):
     invalid = [
         {"customer_id": None},

@@ -13,7 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import midnight
-from ordermill.models import future_value, order_scores, queries, revenue_forecast, thresholds
+from ordermill.models import (
+    amount_limits,
+    future_value,
+    order_scores,
+    queries,
+    revenue_forecast,
+    size_bands,
+)
 from ordermill.models.learning import probability_quality
 from ordermill.schemas import MONEY
 from ordermill.sources.tables import read_shop, read_table
@@ -55,17 +62,17 @@ def test_size_bands(spark, request, folder, reach):
     tables = request.getfixturevalue(folder)
     statement = "SELECT total_amount AS x FROM shop_orders WHERE status = 'completed' AND x > 0"
     amounts = [amount for (amount,) in run_sql(statement, tables)[1]]
-    fitted = thresholds.fit_size_bands(read_table(spark, tables, "shop_orders"), reach=reach)
+    fitted = size_bands.fit_size_bands(read_table(spark, tables, "shop_orders"), reach=reach)
     assert fitted.collect() == bands_by_brute_force(amounts)
 
 
 def test_a_bound_beside_an_empty_band_stays(spark):
-    fitted = thresholds.fit_size_bands(orders(spark, {"total_amount": 4}, {"total_amount": 100}))
+    fitted = size_bands.fit_size_bands(orders(spark, {"total_amount": 4}, {"total_amount": 100}))
     expected = [("S", 0, 1, 4), ("M", 20, 1, 100), ("L", 500, 0, 0), ("XL", 1000, 0, 0)]
     assert fitted.collect() == expected
 
 
-def limit_by_brute_force(amounts: list, passes: int = 20) -> tuple:
+def limit_by_brute_force(amounts: list, passes: int) -> tuple:
     kept = list(map(Fraction, amounts))
     for _ in range(passes):
         mean, variance = statistics.mean(kept), statistics.pvariance(kept)
@@ -77,16 +84,19 @@ def limit_by_brute_force(amounts: list, passes: int = 20) -> tuple:
     return len(amounts), len(kept), mean, mean + 4 * statistics.pstdev(kept)
 
 
-@pytest.mark.parametrize("folder", ["shop", "awkward"])
-def test_amount_limits(spark, request, folder):
+@pytest.mark.parametrize(
+    ("folder", "passes", "reach"), [("shop", 20, 3000), ("shop", 5, 30), ("awkward", 20, 3000)]
+)
+def test_amount_limits(spark, request, folder, passes, reach):
     tables = request.getfixturevalue(folder)
     statement = """
         SELECT country, list(total_amount)
         FROM shop_orders LEFT JOIN shop_customers USING (customer_id)
         WHERE total_amount > 0 GROUP BY country
     """
-    expected = [(key, *limit_by_brute_force(x)) for key, x in run_sql(statement, tables)[1]]
-    assert_same_rows(queries.country_amount_limits(spark, tables).collect(), expected)
+    expected = [(key, *limit_by_brute_force(x, passes)) for key, x in run_sql(statement, tables)[1]]
+    limits = amount_limits.country_amount_limits(*read_shop(spark, tables), 4, passes, reach)
+    assert_same_rows(limits.collect(), expected)
 
 
 def test_amounts_right_on_the_limit_stay_and_passes_are_counted(spark):
@@ -103,7 +113,7 @@ def test_amounts_right_on_the_limit_stay_and_passes_are_counted(spark):
         for number, values in enumerate(amounts.values(), start=1)
         for amount in values
     ]
-    limits = thresholds.country_amount_limits(orders(spark, *rows), buyers, max_passes=2)
+    limits = amount_limits.country_amount_limits(orders(spark, *rows), buyers, max_passes=2)
     expected = [(country, *limit_by_brute_force(values, 2)) for country, values in amounts.items()]
     assert [kept for _, _, kept, *_ in expected] == [1, 7, 17, 17, 42]
     assert_same_rows(limits.collect(), expected)

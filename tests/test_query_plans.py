@@ -7,6 +7,7 @@ import re
 import pytest
 
 import ordermill as om
+from ordermill.operators.joins import join_totals
 from ordermill.reports import queries
 
 
@@ -46,14 +47,26 @@ def test_curation_is_one_stage_whose_final_filter_reaches_the_scan(spark, shop,
     assert "EqualTo(country,PL)" in plan and "EqualTo(status,completed)" in plan
 
 
-def test_the_hot_account_is_split_when_customers_are_too_many_to_broadcast(
-    spark, shop, configure, final_plan, tmp_path
-):
+@pytest.fixture
+def big_shop(spark, shop, configure, tmp_path):
+    """The shop under settings by which its tables count as huge."""
     orders, customers = om.read_shop(spark, shop)
     orders.repartition(8).write.parquet(str(tmp_path / "orders"))
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.files.minPartitionNum", 8)
     configure("spark.sql.shuffle.partitions", 100)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    extract = om.with_customers(spark.read.parquet(str(tmp_path / "orders")), customers)
-    assert "SortMergeJoin(skew=true)" in final_plan(om.summarize_orders(om.curate_orders(extract)))
+    return spark.read.parquet(str(tmp_path / "orders")), customers
+
+
+def test_the_hot_account_is_split_in_the_join_to_customers(big_shop, final_plan):
+    summary = om.summarize_orders(om.curate_orders(om.with_customers(*big_shop)))
+    assert "SortMergeJoin(skew=true)" in final_plan(summary)
+
+
+def test_the_hot_account_is_split_in_a_join_to_its_own_totals(big_shop, final_plan):
+    orders, _ = big_shop
+    totals = orders.groupBy("customer_id").count()
+    assert "skew=true" not in final_plan(orders.join(totals, "customer_id"))
+    assert "skew=true" in final_plan(join_totals(orders, totals, "customer_id"))
