@@ -11,16 +11,20 @@ from ordermill.workspace import cached, materialize
 
 _MEASURES = ("recency_days", "order_count", "total_spent")
 
+# A fit is accepted at once if at most this share of the variance lies within the segments.
+_TIGHT_ENOUGH = 0.3
 
-def segment_customers(profiles: DataFrame, segments: int = 5, tries: int = 2) -> DataFrame:
+
+def segment_customers(profiles: DataFrame, segments: int = 5, tries: int = 4) -> DataFrame:
     """Add ``segment`` to buyer profiles. Segments are numbered from 0 by rising spend.
 
-    The measures are taken as logarithms and standardised. The best of ``tries`` fits is kept,
-    since k-means can settle on a poor solution.
+    The measures are taken as logarithms and standardised. Since k-means can settle on a poor
+    solution, a loose fit is tried again from other seeds, and the best of ``tries`` is kept.
     """
     profiles = materialize(profiles, "buyer-profiles")
     logs = [F.log1p(name) for name in _MEASURES]
-    distinct_points, means, spreads = profiles.agg(
+    buyers, distinct_points, means, spreads = profiles.agg(
+        F.count("*"),
         F.approx_count_distinct(F.xxhash64(*_MEASURES)),
         F.array(*map(F.avg, logs)),
         F.array(*map(F.stddev_pop, logs)),
@@ -31,7 +35,11 @@ def segment_customers(profiles: DataFrame, segments: int = 5, tries: int = 2) ->
     point = [(x - mean) / (spread or 1.0) for x, mean, spread in zip(logs, means, spreads)]
 
     with cached(as_vectors(profiles, point)) as points:
-        fits = [KMeans(k=segments, seed=i, maxIter=50, tol=0.01).fit(points) for i in range(tries)]
+        fits = []
+        for seed in range(tries):
+            fits.append(KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points))
+            if fits[-1].summary.trainingCost <= _TIGHT_ENOUGH * buyers * len(point):
+                break
     best = min(fits, key=lambda model: model.summary.trainingCost)
     centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[-1])
 

@@ -1,4 +1,4 @@
-"""Joining rows to facts about their group."""
+"""Joins that need more care than a plain ``DataFrame.join`` takes."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# This many ids make a hash table of about 200 MB.
+MAX_BROADCAST_IDS = 5_000_000
+
 
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -26,3 +29,13 @@ def join_totals(
     partitioned by its key already, so without the rebalancing the hot key would stay in one task.
     """
     return rows.join(totals.hint("rebalance"), key, how)
+
+
+def id_list(rows: DataFrame, column: str, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """The distinct ids in a column, for picking rows out of a much larger table.
+
+    The rows are counted first. Few enough are broadcast, which spares the large table a shuffle;
+    more than that are left to an ordinary join.
+    """
+    ids = rows.select(column).distinct()
+    return F.broadcast(ids) if rows.count() <= max_broadcast else ids

@@ -20,7 +20,7 @@ from ordermill.lake.layout import PARTITION_DATE
 from ordermill.operators.changes import COMMIT_ORDER, is_delete, latest_per_key, order_states
 from ordermill.operators.curation import curate_orders, is_valid_completed, valid_completed
 from ordermill.operators.extraction import dated, with_customers
-from ordermill.operators.joins import join_totals
+from ordermill.operators.joins import id_list, join_totals
 from ordermill.workspace import materialize
 
 
@@ -116,7 +116,7 @@ def refresh_changed_months(
     with the ``action`` taken: 'created', 'removed', 'rewritten' or 'kept'.
     """
     states = materialize(order_states(changes), "order-states")
-    changed_ids = states.select("order_id")
+    changed_ids = id_list(states, "order_id")
     extract = with_customers(dated(states).select(schemas.ORDERS.names), customers)
     arriving = valid_completed(curate_orders(extract))
     arriving = arriving.withColumn(PARTITION_DATE, month_start("ordered_at"))

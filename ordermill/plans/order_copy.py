@@ -14,6 +14,7 @@ from ordermill.functions.dates import month_start
 from ordermill.lake.dataset import LakeDataset
 from ordermill.lake.layout import PARTITION_DATE
 from ordermill.operators.changes import STATE_ORDER, order_states
+from ordermill.operators.joins import id_list
 from ordermill.schemas import ID, ORDERS, WALL_CLOCK, schema
 from ordermill.workspace import materialize
 
@@ -61,7 +62,8 @@ class OrderCopy:
             F.collect_set(F.when(~deleted, _partition())),
         ).first()
         months = {*left, *entered}
-        untouched = self.dataset.read(_STORED, months).join(effects, "order_id", "left_anti")
+        altered = id_list(effects, "order_id")
+        untouched = self.dataset.read(_STORED, months).join(altered, "order_id", "left_anti")
         written = effects.where(~deleted).select(untouched.columns)
         self.dataset.rewrite(months, untouched.union(written), _partition())
 
@@ -71,13 +73,12 @@ class OrderCopy:
 
     def _effective(self, changes: DataFrame) -> DataFrame:
         """The order states that alter the copy, each with the partition its order is in now."""
-        # Once stored, the feed has a known size, and a small one spares the copy a shuffle.
-        states = materialize(order_states(changes), "order-states")
         stored = (
             self.dataset.read(_STORED)
-            .join(states, "order_id", "left_semi")
+            .join(id_list(changes, "order_id"), "order_id", "left_semi")
             .select("order_id", PARTITION_DATE, F.struct(*STATE_ORDER).alias("stored_version"))
         )
         newer = F.struct(*STATE_ORDER) > F.col("stored_version")
         alters = F.coalesce(newer, ~F.col("is_deleted"))
-        return materialize(states.join(stored, "order_id", "left").where(alters), "merge")
+        states = order_states(changes).join(stored, "order_id", "left")
+        return materialize(states.where(alters), "merge")

@@ -11,7 +11,7 @@ from ordermill.functions import rules
 from ordermill.functions.dates import hour_start
 from ordermill.functions.money import at_least_zero, money_sum
 from ordermill.operators.changes import is_delete
-from ordermill.operators.joins import join_totals
+from ordermill.operators.joins import id_list, join_totals
 from ordermill.schemas import COUNT, FLAG, ID, MONEY_TOTAL, TABLES, WALL_CLOCK, schema
 from ordermill.streaming.job import TableJob, first_copies
 from ordermill.workspace import cached
@@ -125,13 +125,13 @@ class OverdueOrders(TableJob):
             (is_delete() | settled).alias("settles"),
         )
         events = self.events.add(batch_id, events.where(F.col("creates") | F.col("settles")))
-        mentioned = events.select("order_id")
+        mentioned = id_list(events, "order_id")
         judged = self._deadlines_of(self.events.read(batch_id + 1, matching=mentioned))
 
         in_time = F.coalesce(F.col("settled_at") <= F.col("due_at"), F.lit(False))
         overdue = (F.col("due_at") < now) & ~in_time
         expired = self.deadlines.read(batch_id).where(overdue & ~F.col("overdue"))
-        expired = expired.drop("overdue").join(mentioned.distinct(), "order_id", "left_anti")
+        expired = expired.drop("overdue").join(mentioned, "order_id", "left_anti")
         self.deadlines.add(batch_id, judged.unionByName(expired).withColumn("overdue", overdue))
 
     def result(self) -> DataFrame:

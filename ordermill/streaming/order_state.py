@@ -1,44 +1,16 @@
-"""The latest state of each order, and the reports that follow it through changes."""
+"""The latest state of each order, kept current from the change feed."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import month_start
-from ordermill.functions.money import or_zero
-from ordermill.functions.rules import is_completed
-from ordermill.operators.changes import STATE_ORDER, latest_per_key, order_states
-from ordermill.operators.ranking import check_limit
-from ordermill.reports.customers import rank_vips, vip_customers
-from ordermill.reports.revenue import revenue_report
-from ordermill.schemas import (
-    COUNT,
-    CUSTOMERS,
-    DAY,
-    FLAG,
-    ID,
-    MONEY,
-    MONEY_TOTAL,
-    ORDERS,
-    PERCENT,
-    TEXT,
-    WALL_CLOCK,
-    schema,
-)
+from ordermill.operators.changes import STATE_ORDER, order_states
+from ordermill.operators.joins import id_list
+from ordermill.schemas import FLAG, ID, ORDERS, WALL_CLOCK, schema
 from ordermill.streaming.job import TableJob
-from ordermill.streaming.tables import SEED
 
 _STATES = schema(ORDERS, is_deleted=FLAG, last_change_id=ID, last_changed_at=WALL_CLOCK)
-_TOTALS = schema(order_count=COUNT, priced_orders=COUNT, total_spent=MONEY_TOTAL)
-_REVENUE = schema(month=TEXT, revenue=MONEY_TOTAL, orders=COUNT, mom_growth_pct=PERCENT)
-_RANKING = schema(
-    CUSTOMERS,
-    order_count=COUNT,
-    avg_order_value=MONEY,
-    total_spent=MONEY_TOTAL,
-    customer_rank=COUNT,
-)
 
 
 class OrderUpsert(TableJob):
@@ -62,104 +34,37 @@ class OrderUpsert(TableJob):
         return self.states.read()
 
 
-class _RetractingJob(TableJob):
-    """Follows totals of completed orders, starting from the table that the feed continues."""
+class RevisingJob(TableJob):
+    """Base of the jobs that must take back an order's old values when it changes.
 
-    def __init__(self, folder: str, orders: DataFrame) -> None:
-        super().__init__(orders.sparkSession, folder)
-        self.orders = orders
-        self.states = self.table("states", _STATES, ["order_id"])
-
-    def increments(self, batch: DataFrame, batch_id: int, key: Column) -> DataFrame:
-        """Record the batch, and return what it adds to and takes from the totals per ``key``."""
-        incoming = order_states(batch)
-        earlier = self.states.read(batch_id, matching=batch.select("order_id"))
-        latest = latest_per_key(earlier.unionByName(incoming), ["order_id"], STATE_ORDER)
-        current = self.states.add(batch_id, latest)
-        first_changed = current.join(earlier, "order_id", "left_anti")
-        original = self.orders.join(first_changed, "order_id", "left_semi")
-        taken_back = _contributions(earlier, key, -1).union(_contributions(original, key, -1))
-        return _contributions(current, key, 1).union(taken_back)
-
-
-def _contributions(orders: DataFrame, key: Column, sign: int) -> DataFrame:
-    return orders.where(is_completed()).select(
-        key,
-        F.lit(sign).alias("order_count"),
-        (F.col("total_amount").isNotNull().cast("int") * sign).alias("priced_orders"),
-        (or_zero("total_amount") * sign).alias("total_spent"),
-    )
-
-
-def _summed(contributions: DataFrame, key: str) -> DataFrame:
-    return contributions.groupBy(key).agg(*(F.sum(name).alias(name) for name in _TOTALS.names))
-
-
-class LiveMonthlyRevenue(_RetractingJob):
-    """Keeps the monthly revenue report current as orders complete, change and disappear."""
+    ``orders`` is the table that the feed continues. It must stay the same across restarts.
+    """
 
     def __init__(self, folder: str, orders: DataFrame) -> None:
-        super().__init__(folder, orders)
-        self.totals = self.table("totals", schema(_TOTALS, month=DAY))
-        self.report = self.table("report", _REVENUE)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        if not self.report.is_seeded():
-            self._store(SEED, _summed(_contributions(self.orders, self._month(), 1), "month"))
-        return stream
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        increments = self.increments(batch, batch_id, self._month())
-        self._store(batch_id, self.totals.accumulate(batch_id, increments, "month"))
-
-    def result(self) -> DataFrame:
-        return self.report.read().orderBy(F.asc_nulls_last("month"))
-
-    @staticmethod
-    def _month() -> Column:
-        return month_start("ordered_at").alias("month")
-
-    def _store(self, batch_id: int, totals: DataFrame) -> None:
-        stored = self.totals.replace(batch_id, totals.where(F.col("order_count") > 0))
-        months = stored.select(
-            "month",
-            F.when(F.col("priced_orders") > 0, F.col("total_spent")).alias("revenue"),
-            F.col("order_count").alias("orders"),
+        super().__init__(orders.sparkSession, folder)
+        self.orders = orders.select(ORDERS.names)
+        self.states = self.table("states", schema(_STATES, before=ORDERS), ["order_id"])
+
+    def revisions(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Record the batch. Returns its orders as they are (``sign`` 1) and were (``sign`` -1).
+
+        The values are null where the order does not exist on that side.
+        """
+        ids = id_list(batch, "order_id")
+        original = self.orders.join(ids, "order_id", "left_semi")
+        changed_earlier = self.states.read(batch_id, matching=ids).drop("before")
+        # An original row has no version, and null sorts before any change's.
+        version = F.struct(*STATE_ORDER)
+        revised = (
+            changed_earlier.unionByName(original, allowMissingColumns=True)
+            .withColumn("known_version", version)
+            .unionByName(order_states(batch), allowMissingColumns=True)
+            .groupBy("order_id")
+            .agg(
+                F.max_by(F.struct(*_STATES.names), version).alias("after"),
+                F.max_by(F.struct(*ORDERS.names), "known_version").alias("before"),
+            )
         )
-        self.report.replace(batch_id, revenue_report(months))
-
-
-class LiveTopCustomers(_RetractingJob):
-    """Keeps the VIP ranking current. A batch rewrites the totals of only the customers it moves."""
-
-    def __init__(
-        self, folder: str, orders: DataFrame, customers: DataFrame, limit: int = 25
-    ) -> None:
-        check_limit(limit)
-        super().__init__(folder, orders)
-        self.customers = customers
-        self.limit = limit
-        self.totals = self.table("totals", schema(_TOTALS, customer_id=ID), ["customer_id"])
-        self.moves = self.table("moves", self.totals.schema)
-        self.ranking = self.table("ranking", _RANKING)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        if not self.ranking.is_seeded():
-            contributions = _contributions(self.orders, F.col("customer_id"), 1)
-            self.totals.replace(SEED, _summed(contributions, "customer_id").dropna())
-            self._rank(SEED)
-        return stream
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        increments = self.increments(batch, batch_id, F.col("customer_id"))
-        moved = self.moves.replace(batch_id, _summed(increments, "customer_id").dropna())
-        earlier = self.totals.read(batch_id, matching=moved.select("customer_id"))
-        self.totals.add(batch_id, _summed(earlier.unionByName(moved), "customer_id"))
-        self._rank(batch_id)
-
-    def result(self) -> DataFrame:
-        return self.ranking.read().orderBy("customer_rank", "customer_id")
-
-    def _rank(self, batch_id: int) -> None:
-        vips = vip_customers(self.totals.read(batch_id + 1), self.customers)
-        self.ranking.replace(batch_id, rank_vips(vips, self.limit))
+        stored = self.states.add(batch_id, revised.select("after.*", "before"))
+        now = stored.select(*ORDERS.names, F.lit(1).alias("sign"))
+        return now.union(stored.select("before.*", F.lit(-1)))

@@ -16,8 +16,9 @@ from ordermill.lake.dataset import LakeDataset
 from ordermill.sources.tables import read_shop, read_table
 from ordermill.streaming.export import ContinuousExport
 from ordermill.streaming.job import StreamJob
+from ordermill.streaming.live_reports import LiveMonthlyRevenue, LiveTopCustomers
 from ordermill.streaming.monitors import HourlyIntake, OverdueOrders, QualityAlerts
-from ordermill.streaming.order_state import LiveMonthlyRevenue, LiveTopCustomers, OrderUpsert
+from ordermill.streaming.order_state import OrderUpsert
 from ordermill.streaming.replay import replay
 from ordermill.streaming.sessions import OrderSessions
 from ordermill.workspace import scratch_folder

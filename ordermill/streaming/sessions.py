@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import at_least_zero
 from ordermill.operators.extraction import dated
+from ordermill.operators.joins import id_list
 from ordermill.schemas import COUNT, ID, MONEY_TOTAL, WALL_CLOCK, schema
 from ordermill.streaming.job import TableJob
 
@@ -48,7 +49,7 @@ class OrderSessions(TableJob):
             F.count("*").alias("orders"),
             F.sum(at_least_zero("total_amount")).alias("amount_sum"),
         )
-        stored = self.sessions.read(batch_id, matching=batch.select("customer_id"))
+        stored = self.sessions.read(batch_id, matching=id_list(batch, "customer_id"))
         pieces = (
             stored.where(F.col("orders").isNotNull())
             .withColumn("is_new", F.lit(False))

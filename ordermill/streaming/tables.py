@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from ordermill import files, schemas
 from ordermill.operators.changes import latest_per_key
-from ordermill.operators.joins import join_totals
+from ordermill.operators.joins import id_list, join_totals
 from ordermill.workspace import empty_table
 
 # The batch id under which a table's starting content is stored.
@@ -39,12 +39,12 @@ class BatchTable:
     def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
         """The table as it stood before the given batch, by default as it stands now.
 
-        ``matching`` has one column, and restricts the result to the rows with one of its values.
+        ``matching`` is an ``id_list``, and restricts the result to the rows with one of its ids.
         """
         full, deltas = self._batches_in_force(before)
         old, new = self._scan(_FULL, full), self._scan(_DELTA, deltas)
         if matching is not None:
-            old, new = (self._restricted(rows, matching.distinct()) for rows in (old, new))
+            old, new = (self._restricted(rows, matching) for rows in (old, new))
         if self.keys:
             old = old.join(new, list(self.keys), "left_anti")
             new = latest_per_key(new, self.keys, ["batch"]) if len(deltas) > 1 else new
@@ -64,10 +64,14 @@ class BatchTable:
         return stored
 
     def accumulate(self, batch_id: int, increments: DataFrame, key: str) -> DataFrame:
-        """The totals before this batch plus ``increments``, summed per ``key``. Stores nothing."""
+        """The totals before this batch plus ``increments``, summed per ``key``. Stores nothing.
+
+        A table with keys gives only the totals that move, ready for ``add``. One without gives
+        all of them, ready for ``replace``.
+        """
         sums = [F.sum(name).alias(name) for name in increments.columns if name != key]
-        earlier = self.read(batch_id).select(increments.columns)
-        return earlier.union(increments).groupBy(key).agg(*sums)
+        earlier = self.read(batch_id, matching=id_list(increments, key) if self.keys else None)
+        return earlier.select(increments.columns).union(increments).groupBy(key).agg(*sums)
 
     def is_seeded(self) -> bool:
         """Whether the table has a full copy."""

@@ -7,7 +7,7 @@ import re
 import pytest
 
 import ordermill as om
-from ordermill.operators.joins import join_totals
+from ordermill.operators.joins import id_list, join_totals
 from ordermill.reports import queries
 
 
@@ -70,3 +70,10 @@ def test_the_hot_account_is_split_in_a_join_to_its_own_totals(big_shop, final_pl
     totals = orders.groupBy("customer_id").count()
     assert "skew=true" not in final_plan(orders.join(totals, "customer_id"))
     assert "skew=true" in final_plan(join_totals(orders, totals, "customer_id"))
+
+
+@pytest.mark.parametrize(("allowed", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_ids_are_broadcast_only_while_they_are_few(big_shop, final_plan, allowed, join):
+    orders, customers = big_shop
+    ids = id_list(customers, "customer_id", max_broadcast=allowed)
+    assert join in final_plan(orders.join(ids, "customer_id", "left_semi"))

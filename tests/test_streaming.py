@@ -13,8 +13,9 @@ from ordermill.schemas import TABLES
 from ordermill.statements import statement_of
 from ordermill.streaming import queries
 from ordermill.streaming.export import ContinuousExport
+from ordermill.streaming.live_reports import LiveMonthlyRevenue, LiveTopCustomers
 from ordermill.streaming.monitors import HourlyIntake, OverdueOrders, QualityAlerts
-from ordermill.streaming.order_state import LiveMonthlyRevenue, LiveTopCustomers, OrderUpsert
+from ordermill.streaming.order_state import OrderUpsert
 from ordermill.streaming.sessions import OrderSessions
 from ordermill.streaming.tables import BatchTable
 from tests.building import changes, orders, table
