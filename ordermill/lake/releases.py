@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,15 +28,19 @@ from ordermill.lake.dataset import LakeDataset
 from ordermill.lake.layout import PARTITION_DATE
 from ordermill.workspace import empty_table
 
-_RECORD_SCHEMA = "release_id string, months array<date>"
+_RECORD_SCHEMA = "release_id string, months array<date>, complete_from date"
 
 
 @dataclass(frozen=True)
 class Release:
-    """The months that one run speaks for. Ids sort by the age of the run's source data."""
+    """The months that one run wrote. Ids sort by when the run read its source.
+
+    From the month ``complete_from`` on, if there is one, any month without rows is meant as empty.
+    """
 
     release_id: str
-    months: tuple[date, ...]
+    months: Sequence[date]
+    complete_from: date | None = None
 
 
 @dataclass(frozen=True)
@@ -50,38 +54,36 @@ class ReleasedDataset:
         self,
         rows: DataFrame,
         as_of: datetime,
-        replaces: Collection[date] = (),
+        complete_from: date | None = None,
         date_column: str = "ordered_at",
     ) -> Release:
-        """Write rows that were read from the source at ``as_of``, unseen by readers.
-
-        The release speaks for the months it has rows for and for those in ``replaces``, which
-        become empty if it has none.
-        """
+        """Write rows that were read from the source at ``as_of``, unseen by readers."""
         release_id = f"{as_of.astimezone(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
         written = self._files_of(release_id).write(rows, month_start(date_column))
-        return Release(release_id, tuple(sorted({*written, *replaces})))
+        return Release(release_id, written, complete_from)
 
     def commit(self, release: Release) -> None:
         """Show readers all months of a staged release at once. Committing twice is harmless."""
         uri = f"{self.uri}/commits/{release.release_id}.json"
-        record = {"release_id": release.release_id, "months": list(map(str, release.months))}
         if not files.exists(self.spark, uri):
-            files.put_text(self.spark, uri, json.dumps(record))
+            files.put_text(self.spark, uri, json.dumps(asdict(release), default=str))
 
     def current(self) -> list[Release]:
         """The committed releases that are in force, each with the months for which it is."""
         if not files.exists(self.spark, f"{self.uri}/commits"):
             return []
+        newer = Window.orderBy(F.desc("release_id")).rowsBetween(Window.unboundedPreceding, -1)
         in_force = (
             self.spark.read.json(f"{self.uri}/commits", _RECORD_SCHEMA, mode="FAILFAST")
-            .select("release_id", F.explode("months").alias("month"))
+            .withColumn("superseded_from", F.min("complete_from").over(newer))
+            .withColumn("month", F.explode("months"))
+            .where(F.coalesce(F.col("month") < F.col("superseded_from"), F.lit(True)))
             .groupBy("month")
             .agg(F.max("release_id").alias("release_id"))
             .groupBy("release_id")
             .agg(F.sort_array(F.collect_set("month")).alias("months"))
         )
-        return [Release(row.release_id, tuple(row.months)) for row in sorted(in_force.collect())]
+        return [Release(*row) for row in sorted(in_force.collect())]
 
     def read(self, schema: StructType) -> DataFrame:
         """The published rows as of this call, with their partition date and ``release_id``."""

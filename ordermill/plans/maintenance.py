@@ -1,7 +1,7 @@
 """Jobs that change a lake of orders in place.
 
-Each works out which months are affected and rewrites only those, and each can be run again after
-a failure. ``schema`` must list every column of the lake; by default it is read from the files.
+Each works out which months are affected and rewrites only those, and running one twice does no
+harm. ``schema`` must list every column of the lake; by default it is read from the files.
 """
 
 from __future__ import annotations

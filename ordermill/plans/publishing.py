@@ -49,7 +49,6 @@ def publish_release(
     started_at, first_month = datetime.now(UTC), since.replace(day=1)
     extract = orders_since(orders, customers, first_month)
     ready = valid_completed(curate_orders(extract, processed_at=started_at))
-    published = [month for release in dataset.current() for month in release.months]
-    release = dataset.stage(ready, started_at, [m for m in published if m >= first_month])
+    release = dataset.stage(ready, started_at, complete_from=first_month)
     dataset.commit(release)
     return release

@@ -131,9 +131,9 @@ class TestReleases:
         return ReleasedDataset(spark, str(tmp_path / "orders"))
 
     @staticmethod
-    def stage(dataset, hour, status, *days):
+    def stage(dataset, hour, status, *days, complete_from=None):
         rows = orders(dataset.spark, *({"ordered_at": day, "status": status} for day in days))
-        return dataset.stage(rows, datetime(2026, 7, 29, hour, tzinfo=UTC))
+        return dataset.stage(rows, datetime(2026, 7, 29, hour, tzinfo=UTC), complete_from)
 
     @staticmethod
     def seen(rows):
@@ -152,8 +152,9 @@ class TestReleases:
         assert self.seen(dataset.read(ORDERS)) == {5: "old", 6: "new", 7: "new"}
 
     def test_a_slow_older_run_does_not_undo_a_newer_one(self, dataset):
-        slow = self.stage(dataset, 1, "old", "2026-06-05", "2026-07-05")
-        dataset.commit(self.stage(dataset, 2, "new", "2026-06-05", "2026-07-05"))
+        days = ("2026-06-05", "2026-07-05")
+        slow = self.stage(dataset, 1, "old", *days, "2026-08-05")
+        dataset.commit(self.stage(dataset, 2, "new", *days, complete_from=date(2026, 6, 1)))
         dataset.commit(slow)
         assert self.seen(dataset.read(ORDERS)) == {6: "new", 7: "new"}
         assert [Path(uri).name for uri in dataset.unused_folders()] == [slow.release_id]
