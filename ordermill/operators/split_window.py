@@ -79,6 +79,16 @@ def group_sum(value: ColumnOrName) -> SplitFunction:
     )
 
 
+def max_before(value: ColumnOrName) -> SplitFunction:
+    """The greatest value in the rows before this one. Cheaper than ``last_before``."""
+    return SplitFunction(
+        lambda rows: F.max(value).over(_before_row(rows)),
+        lambda position: F.max(value),
+        lambda summary, blocks: F.max(summary).over(_before_row(blocks)),
+        F.greatest,
+    )
+
+
 def last_before(value: ColumnOrName) -> SplitFunction:
     """The last value that is not null in the rows before this one."""
     return SplitFunction(

@@ -7,7 +7,7 @@ import os
 from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -50,7 +50,7 @@ class ExportRequest:
 
     A run replaces whole every month for which it has rows. With ``whole_months`` the look-back is
     widened to the first of its month. Without it the cutoff is exact, and the oldest month's
-    snapshot loses the days before the cutoff.
+    snapshot loses the days before the cutoff. ``run_date`` and ``processed_at`` default to now.
     """
 
     days_back: int = DEFAULT_DAYS_BACK
@@ -59,6 +59,7 @@ class ExportRequest:
     dry_run: bool = False
     whole_months: bool = True
     countries: Sequence[str] | None = None
+    processed_at: datetime | None = None
 
     def first_day(self) -> date:
         """The first order day that the run extracts."""
@@ -100,7 +101,7 @@ def export_orders(
     """Run the export on the caller's tables. Errors are raised. A dry run needs no lake."""
     extract = orders_since(orders, customers, request.first_day())
     with nullcontext() if request.dry_run else cached(extract):
-        curated = curation.curate_orders(extract)
+        curated = curation.curate_orders(extract, processed_at=request.processed_at)
         summary = summarize_run(curated, request.countries).first()
         log.info("extracted: %s", summary.asDict())
         if not summary.total_rows:

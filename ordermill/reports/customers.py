@@ -59,11 +59,17 @@ def rank_vips(vips: DataFrame, limit: int) -> DataFrame:
     return top_with_ties(vips, "total_spent", limit, "customer_rank")
 
 
-def top_customers(orders: DataFrame, customers: DataFrame, limit: int = 25) -> DataFrame:
+def top_customers(
+    orders: DataFrame,
+    customers: DataFrame,
+    limit: int = 25,
+    orders_above: int = rules.VIP_ORDERS_ABOVE,
+    mean_above: int = rules.VIP_MEAN_ABOVE,
+) -> DataFrame:
     """The VIPs who spent most, best first. Ties share a rank and may exceed ``limit`` rows."""
     check_limit(limit)
-    leaders = rank_vips(vip_customers(customer_totals(orders), customers), limit)
-    return leaders.orderBy("customer_rank", "customer_id")
+    vips = vip_customers(customer_totals(orders), customers, orders_above, mean_above)
+    return rank_vips(vips, limit).orderBy("customer_rank", "customer_id")
 
 
 def top_customers_by_country(orders: DataFrame, customers: DataFrame, limit: int = 10) -> DataFrame:

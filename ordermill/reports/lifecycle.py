@@ -13,7 +13,7 @@ from ordermill.functions.money import money_sum, or_zero
 from ordermill.functions.rules import is_vip
 from ordermill.operators.extraction import purchases
 from ordermill.operators.series import fill_days
-from ordermill.operators.split_window import SplitWindow, following, last_before, running_sum
+from ordermill.operators.split_window import SplitWindow, following, max_before, running_sum
 from ordermill.schemas import MONEY_TOTAL
 
 
@@ -101,7 +101,7 @@ def customer_order_timeline(orders: DataFrame) -> DataFrame:
     is_order = F.col("sign") == 0
     timeline = SplitWindow.over(rows, ["customer_id"], ["at", is_order, "order_id"]).with_columns(
         order_number=running_sum(is_order.cast("int")),
-        previous_at=last_before(F.when(is_order, F.col("at"))),
+        previous_at=max_before(F.when(is_order, F.col("at"))),
         spent_so_far=running_sum(F.when(is_order, F.col("amount"))),
         orders_30d=running_sum("sign"),
         spent_30d=running_sum(F.col("amount") * F.col("sign")),

@@ -17,15 +17,15 @@ def replay(job: StreamJob, table: DataFrame, arrival: Column, deliveries: int =
     The rows reach an inbox in deliveries of about equal size, in the order of the numeric column
     ``arrival``. The job stops after each delivery and resumes from its checkpoint for the next.
     """
-    spark = table.sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
-    stream = reader.parquet(inbox)
-
     shares = [step / deliveries for step in range(1, deliveries)]
     cuts = table.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
     delivery = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    for number in range(len(cuts) + 1):
-        table.where(delivery == number).write.mode("append").parquet(inbox)
-        job.start(stream).awaitTermination()
+
+    spark = table.sparkSession
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
+    with scratch_scope(spark):
+        inbox = scratch_folder(spark, "inbox")
+        for number in range(len(cuts) + 1):
+            table.where(delivery == number).write.mode("append").parquet(inbox)
+            job.start(reader.parquet(inbox)).awaitTermination()
     return job.result()

@@ -24,7 +24,6 @@ def session(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
-        "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Warsaw",
         "spark.sql.codegen.cache.maxEntries": "5000",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import shutil
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -47,6 +47,14 @@ def test_a_run_reports_everything_extracted_and_publishes_what_is_ready(spark, l
     assert stored.select("processed_at").dropna().distinct().count() == 1
 
 
+def test_a_repeated_run_stores_the_same_rows(spark, variables, lake):
+    request = replace(REQUEST, processed_at=datetime(2026, 7, 29, 2, tzinfo=UTC))
+    om.run_daily_export(spark, request, variables)
+    first = rows_of(lake.read(CURATED))
+    om.run_daily_export(spark, request, variables)
+    assert first and rows_of(lake.read(CURATED)) == first
+
+
 @pytest.mark.parametrize(("whole_months", "days_left"), [(True, 30), (False, 2)])
 def test_only_an_exact_cutoff_erodes_the_oldest_month(spark, lake, whole_months, days_left):
     june = orders(spark, *({"ordered_at": date(2026, 6, day)} for day in range(1, 31)))

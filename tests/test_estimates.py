@@ -29,7 +29,7 @@ def crowd(session, tmp_path_factory):
     folder = tmp_path_factory.mktemp("crowd")
     month = F.floor(F.rand(1) * 3).cast("int")
     heavy, casual = F.floor(F.rand(2) ** 2 * 40), F.floor(F.rand(3) * 200_000) + month * 50_000
-    session.range(450_000).select(
+    session.range(450_000, numPartitions=8).select(
         F.col("id").alias("order_id"),
         F.when(F.rand(4) < 0.33, heavy).otherwise(casual).alias("customer_id"),
         F.add_months(F.lit(date(2025, 12, 5)), month).cast(WALL_CLOCK).alias("ordered_at"),

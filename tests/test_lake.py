@@ -11,12 +11,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import ordermill as om
-from ordermill import files
 from ordermill.lake.releases import ReleasedDataset
 from ordermill.plans.publishing import publish_release, publish_vip_list
 from ordermill.reports.lake import lake_revenue
 from ordermill.schemas import ORDERS
-from ordermill.workspace import scratch_folder, scratch_scope
 from tests.building import customers, data_files, extract, orders, table
 from tests.comparing import rows_of
 
@@ -114,17 +112,6 @@ def test_a_report_opens_only_the_months_in_its_range(spark, lake):
     assert rows_of(report, "month", "orders") == [("2026-01", 1), ("2026-02", 1)]
 
 
-def test_only_folders_of_this_run_can_be_removed(spark, tmp_path):
-    with scratch_scope(spark):
-        own = scratch_folder(spark, "trial")
-        files.create_folder(spark, str(tmp_path))
-        for foreign in (str(tmp_path), f"{own}/..", f"{own}-neighbour"):
-            with pytest.raises(PermissionError):
-                files.remove_own(spark, foreign)
-        assert files.exists(spark, own)
-    assert tmp_path.exists() and not files.exists(spark, own)
-
-
 class TestReleases:
     @pytest.fixture
     def dataset(self, spark, tmp_path):

@@ -44,6 +44,7 @@ def test_split_window_equals_a_plain_window(lopsided, configure, keys, block_row
         window.with_columns(
             running=split.running_sum("value"),
             whole=split.group_sum("value"),
+            peak=split.max_before("value"),
             known=split.last_before("value"),
             before=split.previous("value"),
         )
@@ -56,6 +57,7 @@ def test_split_window_equals_a_plain_window(lopsided, configure, keys, block_row
     expected = (
         lopsided.withColumn("running", F.coalesce(F.sum("value").over(ordered), F.lit(0)))
         .withColumn("whole", F.sum("value").over(Window.partitionBy(*keys)))
+        .withColumn("peak", F.max("value").over(earlier))
         .withColumn("known", F.last("value", ignorenulls=True).over(earlier))
         .withColumn("before", F.lag("value").over(ordered))
         .where(F.col("id").between(150, 400))
@@ -69,7 +71,7 @@ def test_split_window_spreads_a_hot_key_with_one_hot_instant(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     total = 900_000
     key = F.when(F.col("id") >= total // 2, F.col("id"))
-    rows = spark.range(total).withColumns({"key": key, "time": F.lit(0)})
+    rows = spark.range(total, numPartitions=8).withColumns({"key": key, "time": F.lit(0)})
     numbered = split.SplitWindow.over(rows, ["key"], ["time", "id"]).with_columns(
         number=split.running_sum(F.lit(1))
     )

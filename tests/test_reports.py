@@ -104,6 +104,11 @@ def test_who_is_a_vip(spark):
     assert figures.collect() == [(3, 4, Decimal("500.01"), 1), (4, 3, 900, 2)]
 
 
+def test_the_vip_rule_can_be_changed(spark):
+    top = om.top_customers(orders(spark, {}), customers(spark, {}), orders_above=0, mean_above=9)
+    assert rows_of(top, "customer_id") == [(1,)]
+
+
 @pytest.mark.parametrize(("limit", "ranks"), [(2, [1, 2, 2]), (3, [1, 2, 2]), (5000, [1, 2, 2, 4])])
 def test_ties_share_a_rank(spark, limit, ranks):
     amounts = {1: 600, 2: 700, 3: 1000, 4: 700}
