@@ -28,9 +28,12 @@ log = logging.getLogger(__name__)
 # A longer name has wider slices left out instead of more letters, so its keys still span all of it.
 _SLICES_PER_NAME = 40
 
-# Edit distances from this one up all just mean "far", which keeps long names cheap to compare.
+# Edit distances from this one up all just mean "far".
 _FAR = 4
 
+# Counting edits takes quadratic time. Nobody retypes a name this long, so it is equal or far.
+_LONGEST_TYPED_NAME = 10_000
+
 
 def propose_merges(customers: DataFrame, links: DataFrame, threshold: float = 0.5) -> DataFrame:
     """For each likely second account, the older account it should be merged into.
@@ -101,12 +104,17 @@ def _candidate_pairs(profiles: DataFrame) -> DataFrame:
     """Each account with the oldest of every kind of neighbour, in its own country and in any."""
     members = materialize(_block_members(profiles), "block-members")
     kind = ["block", "cut", "country"]
-    uncut = F.when(F.col("cut") == 0, F.col("oldest"))
-    partners = [
-        F.min(oldest).over(Window.partitionBy("block", *scope, *alike))
-        for scope in (["country"], [])
-        for oldest, alike in (("oldest", ["cut"]), (uncut, []), ("oldest", []))
-    ]
+
+    def oldest_neighbours(*scope: str) -> list[Column]:
+        """Those with the same letter left out, with none left out, and with any."""
+        block = Window.partitionBy("block", *scope)
+        return [
+            F.min("oldest").over(Window.partitionBy("block", *scope, "cut")),
+            F.min(F.when(F.col("cut") == 0, F.col("oldest"))).over(block),
+            F.min("oldest").over(block),
+        ]
+
+    partners = [*oldest_neighbours("country"), *oldest_neighbours()]
     kinds = members.groupBy(kind).agg(F.min("customer_id").alias("oldest"))
     kinds = kinds.repartition("block").withColumn("partners", F.array_distinct(F.array(partners)))
     return (
@@ -130,7 +138,12 @@ def _described(pairs: DataFrame, profiles: DataFrame, links: DataFrame) -> DataF
 
     def distance(form: str) -> Column:
         edits = F.levenshtein(new[form], old[form], _FAR)
-        return F.when(edits < 0, _FAR).otherwise(edits)
+        return (
+            F.when(new[form] == old[form], 0)
+            .when(F.length(new[form]) > _LONGEST_TYPED_NAME, _FAR)
+            .when(edits < 0, _FAR)
+            .otherwise(edits)
+        )
 
     def within(part: Column, whole: Column) -> Column:
         return F.size(F.array_except(part["words"], whole["words"])) == 0

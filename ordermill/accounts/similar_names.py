@@ -117,12 +117,24 @@ def _positions_to_cut(names: DataFrame) -> DataFrame:
         .withColumn("width", F.sqrt(size).cast("int") + 1)
         .withColumn("head", F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), width)))
         .withColumn("tail", F.greatest(size - head - width, F.lit(0)))
-        .select("name_id", "head", "tail", context.alias("context"))
+        .withColumn("is_longer", F.length(name) > size)
+        .select("name_id", "head", "tail", "is_longer", context.alias("context"))
     )
-    shared = stretches.groupBy("context").count().where(F.col("count") > 1)
-    positions = F.array_prepend(F.sequence(head + 1, F.length(name) - tail), 0)
+    is_longer = F.col("is_longer")
+    shared = (
+        stretches.groupBy("context")
+        .agg(F.count_if(is_longer).alias("longer"), F.count_if(~is_longer).alias("of_size"))
+        .where((F.col("of_size") > 0) & (F.col("of_size") + F.col("longer") > 1))
+    )
+
+    # In the middle of a run of one character, a cut shortens a name as an earlier cut does.
+    end = F.length(name) - tail
+    stretch = F.substring(name, head, end - head + 1)
+    inside_run = (head > 0) & (F.replace(stretch, F.left(stretch, F.lit(1))) == "")
+    searched = F.when(is_longer, ~inside_run).otherwise(F.col("of_size") > 1)
+    cuts = F.when(searched, F.sequence(head + 1, end)).otherwise(F.array())
     return (
-        join_totals(stretches, shared, "context", "left_semi")
+        join_totals(stretches, shared, "context")
         .join(names, "name_id")
-        .withColumn("position", F.explode(positions))
+        .withColumn("position", F.explode(F.array_prepend(cuts, 0)))
     )

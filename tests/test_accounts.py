@@ -51,6 +51,7 @@ def test_similar_names_in_a_crowded_alphabet(spark):
         long = "".join(rng.choices("abż", k=length))
         for at in (0, length // 2, length - 1):
             names += [long, long[:at] + long[at + 1 :], f"{long[:at]}x{long[at + 1 :]}"]
+    names += ["a" * 40_000, "a" * 40_001, "a" * 20_000 + "b" + "a" * 20_000] * 2
     ids = rng.sample(range(-50, 5000), len(names) + 1)
     countries = rng.choices(["PL"] * 8 + ["pl", None], k=len(ids))
     accounts = list(zip(ids, [*names, None], countries))
@@ -86,6 +87,7 @@ def test_merges_recover_duplicates_that_staff_never_linked(spark):
     accounts += [(new, retyped(*people[old][:2]), people[old][2]) for new, old in seconds.items()]
     accounts += [(2000 + n, f"{people[n][0]} {people[n][1]}", "SE") for n in range(300, 360)]
     accounts += [(3000 + n, rng.choice(["Guest", "Guest", "", None]), "PL") for n in range(400)]
+    accounts += [(4000, "x" * 200_000, "PL"), (4001, "x" * 199_999 + "y", "PL")]
     confirmed = dict(rng.sample(sorted(seconds.items()), 120))
 
     links = table(spark, LINKS, [*confirmed.items(), (5, 399), (6, None)])
