@@ -19,10 +19,10 @@ def forecast_revenue(
 ) -> DataFrame:
     """Forecast ``days`` days from the cutoff for every country that sold before it.
 
-    The forecast is the country's level times the shop's weekly rhythm. The level is the median of
-    the country's recent days with the rhythm taken out, so sale days, outages and slipped decimal
-    points do not move it. Beside it stand the actual revenue and, as a baseline, the revenue of
-    the same weekday in the last week before the cutoff.
+    The forecast is the country's level times the shop's weekly rhythm and latest momentum. The
+    level is the median of the country's recent days with the rhythm taken out, so sale days,
+    outages and slipped decimal points do not move it. Beside it stand the actual revenue and, as a
+    baseline, the revenue of the same weekday in the last week before the cutoff.
     """
     history = 7 * history_weeks
     # Days count from the cutoff. All older days fold into one, which only lists the country.
@@ -67,14 +67,14 @@ def forecast_revenue(
 
 
 def _shop_pattern(orders_by_day: dict[int, int], history: int) -> tuple[list[float], float]:
-    """Each weekday's usual order count, and how the last four weeks compare with the history.
+    """Each weekday's usual order count, and how the last two weeks compare with the history.
 
     Counts are raised by one so that a shop with empty days still has a positive pattern.
     """
     counts = [orders_by_day.get(day, 0) + 1.0 for day in range(-history, 0)]
     rhythm = [median(counts[weekday::7]) for weekday in range(7)]
     relative = [count / rhythm[i % 7] for i, count in enumerate(counts)]
-    return rhythm, median(relative[-28:])
+    return rhythm, median(relative[-14:])
 
 
 def forecast_errors(forecast: DataFrame) -> dict[str, float | None]:

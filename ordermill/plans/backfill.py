@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill import files
-from ordermill.functions.dates import is_one_of, midnight, month_start
+from ordermill.functions.dates import midnight, month_start
 from ordermill.lake.dataset import LakeDataset, distinct_dates
 from ordermill.lake.snapshots import write_monthly_snapshots
 from ordermill.operators.curation import curate_orders, valid_completed
@@ -28,32 +28,29 @@ def backfill_history(
 ) -> list[date]:
     """Write the monthly snapshots that the backfill ``name`` still lacks, oldest first.
 
-    A month is marked as done only after its snapshot is committed. Calling again with the same
-    name skips the marked months and replaces the others, half-written ones included; a new name
+    A step records its last month only after its snapshots are committed. Calling again with the
+    same name goes on after that month and replaces whatever a failed step left behind; a new name
     starts over. ``stop_after_months`` ends the call early, to fit a maintenance window.
 
     Returns the months that are still to do.
     """
     markers = f"{lake.uri}/_backfills/{name}"
-    done = {uri.rpartition("/")[2] for uri in files.find(lake.spark, f"{markers}/*")}
-    months = distinct_dates(sales(orders), month_start("ordered_at"))
-    to_do = [month for month in months if month.isoformat() not in done]
+    done = [uri.rpartition("/")[2] for uri in files.find(lake.spark, f"{markers}/[0-9]*")]
+    remaining = orders
+    if done:
+        remaining = orders.where(F.col("ordered_at") >= _end_of(date.fromisoformat(done[-1])))
+
+    to_do = distinct_dates(sales(remaining), month_start("ordered_at"))
     now = to_do[:stop_after_months]
     for start in range(0, len(now), months_per_step):
         step = now[start : start + months_per_step]
-        _export_months(orders, customers, lake, step)
-        for month in step:
-            files.put_text(lake.spark, f"{markers}/{month.isoformat()}")
-        log.info("backfill '%s' has reached %s", name, f"{step[-1]:%Y-%m}")
+        until_end = orders.where(F.col("ordered_at") < _end_of(step[-1]))
+        extract = orders_since(until_end, customers, step[0])
+        write_monthly_snapshots(valid_completed(curate_orders(extract)), lake)
+        files.put_text(lake.spark, f"{markers}/{step[-1].isoformat()}")
+        log.info("backfill '%s' has finished the month of %s", name, step[-1])
     return to_do[len(now) :]
 
 
-def _export_months(
-    orders: DataFrame, customers: DataFrame, lake: LakeDataset, months: list[date]
-) -> None:
-    # The plain bounds reach the scan; the list then skips finished months between them.
-    end = midnight(months[-1]) + F.make_ym_interval(months=F.lit(1))
-    chosen = orders.where(F.col("ordered_at") < end)
-    chosen = chosen.where(is_one_of(month_start("ordered_at"), months))
-    extract = orders_since(chosen, customers, months[0])
-    write_monthly_snapshots(valid_completed(curate_orders(extract)), lake)
+def _end_of(month: date) -> Column:
+    return midnight(month) + F.make_ym_interval(months=F.lit(1))
