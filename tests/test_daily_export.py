@@ -139,6 +139,12 @@ class TestCommandLine:
         assert cli.main(arguments) == 0
         assert lake.partitions() == [date(2026, 7, 1), date(2026, 9, 1)]
 
+    def test_backfill(self, lake):
+        assert cli.main(["backfill", "--months", "2"]) == 0
+        assert lake.partitions() == [date(2024, 12, 1), date(2025, 3, 1)]
+        assert cli.main(["backfill"]) == 0
+        assert lake.partitions()[-1] == date(2026, 9, 1)
+
     def test_failures(self, monkeypatch):
         assert cli.main(["export", "--days", "0"]) == 1
         monkeypatch.delenv("LAKE_URI")

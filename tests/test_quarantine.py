@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from ordermill import LakeDataset
@@ -14,6 +16,8 @@ from tests.comparing import rows_of
 # Made-up dump lines, the second one corrupted on purpose.
 GOOD_LINE = '1,2,"Quill, Ada",PL,2026-07-01 10:00:00,completed,5'
 BAD_LINE = "3,4,Bo,DE,01.07.2026,completed,5"
+JUNK = 'a🛒 ,,"""'
+CUSTOMER_FIELDS = ("full_name", "country")
 
 
 @pytest.fixture
@@ -39,6 +43,33 @@ def test_strict_ingestion_fails_before_writing(lines, tmp_path):
     quarantine.ingest_dumps(lines.where(lines.line_text != BAD_LINE), *outputs, strict=True)
 
 
+def fields_by_hand(line: str) -> list[str | None] | None:
+    """The fields of a line, or None if a quote is unclosed or stray."""
+    fields, state = [""], "start"
+    for letter in line:
+        if letter == "," and state != "quoted":
+            fields.append("")
+            state = "start"
+        elif letter == '"' and state in ("start", "quoted"):
+            state = "quoted" if state == "start" else "closed"
+        elif (letter == '"') != (state == "closed"):
+            return None
+        else:
+            fields[-1] += letter
+            state = "plain" if state in ("start", "plain") else "quoted"
+    return None if state == "quoted" else [field or None for field in fields]
+
+
+def test_random_quoting_is_read_as_a_parser_written_by_hand_reads_it(spark):
+    rng = random.Random(6)
+    texts = {f"1,2,{''.join(rng.choices(JUNK, k=rng.randrange(10)))},,ok,5" for _ in range(9000)}
+    parsed = parse_dump_lines(table(spark, "line_text string", [[text] for text in texts]))
+    for text, reason, *values in rows_of(parsed, "line_text", "reject_reason", *CUSTOMER_FIELDS):
+        fields = fields_by_hand(text)
+        readable = fields is not None and len(fields) == 7
+        assert (reason, values) == ((None, fields[2:4]) if readable else ("shape", [None, None]))
+
+
 def test_very_long_fields_are_parsed_whole(spark):
     quoted = 'a"",' * 100_000
     texts = [[f'1,2,"{quoted}",PL,,completed,5'], [f'1,2,"{quoted},PL,,completed,5']]

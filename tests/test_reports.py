@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from tests.building import customers, orders, table
 from tests.comparing import rows_of
 
 RUN_DATE = date(2026, 7, 29)
+GROWTH_CASES = "now decimal(22,2), base decimal(22,2), expected decimal(26,1)"
 
 
 def bought(customer_id, *amounts):
@@ -78,7 +81,7 @@ def test_growth_is_rounded_once_and_away_from_zero(spark):
         ("-2001", "-2000", "0.1"),
         ("20009999999999999999.99", "20000000000000000000", "0.0"),
     ]
-    rows = table(spark, "now decimal(22,2), base decimal(22,2), expected decimal(26,1)", cases)
+    rows = table(spark, GROWTH_CASES, cases)
     assert rows.where(~growth_pct("now", "base").eqNullSafe(F.col("expected"))).collect() == []
 
 
@@ -88,6 +91,21 @@ def test_mean_is_rounded_once_and_away_from_zero(spark):
     assert rows.where(~mean_in_cents("total", "n").eqNullSafe(F.col("expected"))).collect() == []
 
 
+def test_growth_equals_exact_arithmetic_at_every_magnitude(spark):
+    rng = random.Random(4)
+
+    def cents() -> int:
+        return rng.choice([1, -1]) * rng.randrange(1, 10 ** rng.randrange(1, 22))
+
+    def case(now: int, base: int) -> tuple:
+        tenths = Fraction(1000 * (now - base), base)
+        rounded = int(tenths + Fraction(1 if tenths > 0 else -1, 2))
+        return Decimal(now) / 100, Decimal(base) / 100, Decimal(rounded) / 10
+
+    rows = table(spark, GROWTH_CASES, [case(cents(), cents()) for _ in range(5000)])
+    assert rows.where(~growth_pct("now", "base").eqNullSafe(F.col("expected"))).collect() == []
+
+
 def test_who_is_a_vip(spark):
     rows = orders(
         spark,
