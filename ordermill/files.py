@@ -37,18 +37,33 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def put_text(spark: SparkSession, uri: str, text: str = "") -> None:
+    """Like ``put_bytes``, for text in UTF-8."""
+    put_bytes(spark, uri, text.encode())
+
+
+def put_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
     """Create a small new file that readers see either whole or not at all."""
     system, target = _open(spark, uri)
     _, draft = _open(spark, f"{posixpath.dirname(uri)}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if not system.rename(draft, target):
         raise OSError(f"could not create {uri}")
 
 
+def get_bytes(spark: SparkSession, uri: str) -> bytes:
+    """The content of a small file."""
+    system, path = _open(spark, uri)
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def create_folder(spark: SparkSession, uri: str) -> str:
     """Create a folder and remember it as this run's own. One that exists already is not claimed."""
     system, path = _open(spark, uri)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import join_totals
-from ordermill.workspace import materialize
+from ordermill.workspace import materialize, release
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -22,10 +22,15 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     edges = links.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
-    while True:
-        edges = materialize(_small_star(_large_star(edges)), "stars")
-        if edges.where("moved").isEmpty():
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    edges = _contract(edges)
+    while not edges.where("moved").isEmpty():
+        earlier, edges = edges, _contract(edges)
+        release(earlier)
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    return materialize(_small_star(_large_star(edges)), "stars")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

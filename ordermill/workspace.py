@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,11 @@ from pyspark.sql.types import StructType
 from ordermill import files
 
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
@@ -30,7 +33,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir``."""
-    folder = files.create_folder(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}")
+    folder = files.create_folder(spark, f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}")
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder
@@ -48,19 +51,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        for folder in made:
+        for folder in filter(files.is_own, made):
             files.remove_own(spark, folder)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **writer_options: str) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder, and read that.
 
     This cuts the lineage in a way that survives lost executors, and it tells the planner the
     table's true size, on which Spark bases its decision to broadcast.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.mode("append").options(**writer_options).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        files.remove_own(table.sparkSession, _folders.pop(table))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
