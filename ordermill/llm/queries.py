@@ -8,6 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.dedup.decontamination import find_leaks
+from ordermill.llm.dedup.near_duplicates import Similarity, near_duplicate_groups
+from ordermill.llm.dedup.repeats import Repeats, find_repeats
 from ordermill.llm.tokens.packing import pack_sequences
 from ordermill.llm.tokens.token_files import read_token_files, write_token_files
 from ordermill.llm.tokens.tokenizer import Tokenizer
@@ -55,3 +58,31 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
         "sequence_id",
         "offset",
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut out every occurrence of any repeated 200 bytes, and report what each document keeps."""
+    found = find_repeats(read_corpus_table(spark, folder), Repeats(200, keep_first=False))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by 80% similarity of four-word shingles."""
+    return near_duplicate_groups(read_corpus_table(spark, folder), Similarity(shingle_words=4))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document contains benchmark items, which ones, and the fullest containment."""
+    items = read_corpus_table(spark, folder, "benchmark")
+    return find_leaks(read_corpus_table(spark, folder), items).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.coalesce(F.array_max("leaks.containment"), F.lit(0.0)).alias("containment"),
+        F.col("leaks.item_id").alias("item_ids"),
+    )
