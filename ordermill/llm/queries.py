@@ -5,13 +5,18 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.dedup.decontamination import find_leaks
 from ordermill.llm.dedup.near_duplicates import Similarity, near_duplicate_groups
 from ordermill.llm.dedup.repeats import Repeats, find_repeats
-from ordermill.llm.tokens.packing import pack_sequences
+from ordermill.llm.html.extraction import extract_main_text, train_extractor
+from ordermill.llm.html.layouts import composed_pages
+from ordermill.llm.scoring.language_id import identify_languages, train_language_classifier
+from ordermill.llm.scoring.language_model import score_likelihood, train_language_model
+from ordermill.llm.scoring.quality import score_quality, train_quality_classifier
+from ordermill.llm.tokens.packing import pack_sequences, pieces_of
 from ordermill.llm.tokens.token_files import read_token_files, write_token_files
 from ordermill.llm.tokens.tokenizer import Tokenizer
 from ordermill.workspace import scratch_folder
@@ -48,16 +53,7 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     """Pack the corpus into sequences of 2048 tokens, and list where each piece of it went."""
     tokenizer = default_tokenizer(spark, tokenizer_dir)
     sequences = pack_sequences(read_corpus_table(spark, folder), tokenizer, SEQUENCE_END_ID)
-    ids = F.substring("ids", 4 * F.col("offset") + 1, 4 * F.col("length"))
-    return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
-        "doc_id",
-        "start",
-        "length",
-        F.crc32(ids).alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-    )
+    return pieces_of(sequences).drop("ids")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +82,43 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.array_max("leaks.containment"), F.lit(0.0)).alias("containment"),
         F.col("leaks.item_id").alias("item_ids"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language. A fifth of them are held out of training."""
+    docs, held_out = read_corpus_table(spark, folder), _in_fold(0, of=5)
+    found = identify_languages(docs, train_language_classifier(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good prose, learned from the corpus without labels."""
+    docs = read_corpus_table(spark, folder)
+    return score_quality(docs, train_quality_classifier(docs))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability. A seventh of them are held out of training."""
+    docs, held_out = read_corpus_table(spark, folder), _in_fold(2, of=7)
+    model = train_language_model(docs.where(~held_out))
+    return score_likelihood(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without menus, adverts, comments and the like."""
+    model = train_extractor(composed_pages(spark))
+    texts = extract_main_text(read_corpus_table(spark, folder, "pages"), model)
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Folds go by the checksum of the id as text. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -103,6 +103,21 @@ def pack_sequences(
     return packed.where(finished).union(map_partitions(leftovers, merge, _SEQUENCES))
 
 
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row per piece of the sequences, with its own ``ids`` and their checksum, ``ids_crc32``."""
+    ids = F.substring("ids", 4 * F.col("offset") + 1, 4 * F.col("length"))
+    return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32(ids).alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        ids.alias("ids"),
+    )
+
+
 def _best_fit(pieces: Iterable[_Piece], packing: Packing, max_open: int) -> Iterator[_Window]:
     """Yield each window when it is closed, and those still open at the end."""
     free = attrgetter("free")
