@@ -13,5 +13,7 @@ from importlib import resources
 def statement_of(query: Callable) -> str | None:
     """The text of ``sql/<name>.sql`` in the query's package, or ``None`` if there is none."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     path = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.is_file() else None
