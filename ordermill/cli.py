@@ -49,8 +49,8 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> int:
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
     settings = Settings(options.env)
     source, lake = open_source(settings), LakeDataset(spark, settings.lake_root())
-    tables = source.orders(spark), source.customers(spark)
-    left = backfill_history(*tables, lake, options.name, stop_after_months=options.months)
+    customers = source.customers(spark)
+    left = backfill_history(source, customers, lake, options.name, stop_after_months=options.months)
     log.info("%d months are still to do", len(left))
     return 0
 

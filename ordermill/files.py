@@ -36,6 +36,15 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def signature(spark: SparkSession, pattern: str) -> str:
+    """A short text that changes whenever the files that match a glob pattern are replaced."""
+    system, path = _open(spark, pattern)
+    found = system.globStatus(path)
+    if not found:
+        return ""
+    return f"{len(found)}:{found[0].getPath().getName()}:{found[0].getModificationTime()}"
+
+
 def put_text(spark: SparkSession, uri: str, text: str = "") -> None:
     """Like ``put_bytes``, for text in UTF-8."""
     put_bytes(spark, uri, text.encode())

@@ -8,7 +8,7 @@ expressions here give the same answer in every zone.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +58,21 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
+def epoch_seconds(moment: ColumnOrName) -> Column:
+    """The exact seconds from the start of 1970 to a wall-clock time."""
+    return seconds_between(midnight(date(1970, 1, 1)), moment)
+
+
+def utc_instant(moment: ColumnOrName) -> Column:
+    """The instant at which a clock in UTC shows this date or wall-clock time."""
+    return F.timestamp_seconds(epoch_seconds(as_column(moment).cast(WALL_CLOCK)))
+
+
+def utc_wall_clock(instant: ColumnOrName) -> Column:
+    """What a clock in UTC shows at this instant."""
+    return midnight(date(1970, 1, 1)) + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
+
+
 def timestamp_text(moment: ColumnOrName) -> Column:
     """'YYYY-MM-DD HH:MM:SS', followed by a point and six digits if there is a fraction."""
     text = as_column(moment).cast("string")

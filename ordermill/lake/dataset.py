@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import json
+import logging
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +21,14 @@ from ordermill.lake import layout
 from ordermill.lake.layout import PARTITION_DATE
 from ordermill.workspace import empty_table, scratch_folder
 
+log = logging.getLogger(__name__)
+
+_RETIRED = "retired"
+
+
+class StreamOwnedDataset(RuntimeError):
+    """A batch job tried to change a dataset whose files a streaming sink keeps a log of."""
+
 
 @dataclass(frozen=True)
 class LakeDataset:
@@ -24,6 +36,10 @@ class LakeDataset:
 
     A partition is named by its date; a monthly snapshot is the partition of the month's first day.
     Lists of partitions are plain Python lists, since the calendar bounds their length.
+
+    Nothing is ever deleted by path. A partition that should no longer exist is retired by a small
+    record, after which no method here shows it, and ``superseded`` tells the lake's owner which
+    folders may go. Tools that read the Parquet files directly see those folders until then.
     """
 
     spark: SparkSession
@@ -58,27 +74,66 @@ class LakeDataset:
         return path.alias("partition_path")
 
     def partitions(self) -> list[date]:
-        """The partitions that exist, oldest first."""
-        folders = files.find(self.spark, f"{self.uri}/{layout.PARTITION_GLOB}")
-        return [layout.folder_date(folder) for folder in folders]
+        """The partitions that readers see, oldest first."""
+        return sorted(set(self._on_disk()) - self._retired())
+
+    def retired_partitions(self) -> list[date]:
+        """The retired partitions whose folders are still there, oldest first."""
+        retired = self._retired()
+        return sorted(retired.intersection(self._on_disk())) if retired else []
+
+    def superseded(self) -> list[str]:
+        """The folders of ``retired_partitions``, which the lake's owner may delete."""
+        return [self.folder_of(partition) for partition in self.retired_partitions()]
+
+    def folder_of(self, partition: date) -> str:
+        """A partition's full location."""
+        return f"{self.uri}/{layout.partition_folder(partition)}"
+
+    def versions(self) -> dict[str, str]:
+        """For each partition, as ISO text, a value that changes whenever it is written."""
+        return {
+            day.isoformat(): files.signature(self.spark, f"{self.folder_of(day)}/[^._]*")
+            for day in self.partitions()
+        }
 
-    def schema(self) -> StructType:
-        """The data columns that occur in any of the files."""
-        stored = self.spark.read.option("mergeSchema", True).parquet(self.uri)
-        return layout.from_stored(stored).drop(PARTITION_DATE).schema
+    def schema(self, partitions: Sequence[date] | None = None) -> StructType:
+        """The data columns that occur in any file, of all partitions or the given ones.
+
+        A column that holds wall-clock times in some partitions and instants in others is given as
+        an instant, and ``read`` takes its wall-clock times as UTC. Other conflicts raise
+        ``TypeError``; ``lake.migration`` resolves them.
+        """
+        partitions = self.partitions() if partitions is None else partitions
+        if not partitions:
+            return StructType()
+        try:
+            return self.read_as_stored(partitions).schema
+        except Py4JJavaError as failure:
+            if len(partitions) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(failure):
+                raise
+        half = len(partitions) // 2
+        return _reconciled(self.schema(partitions[:half]), self.schema(partitions[half:]))
+
+    def read_as_stored(self, partitions: Sequence[date]) -> DataFrame:
+        """The data columns of some partitions, with the types that their files have."""
+        stored = self.spark.read.parquet(*map(self.folder_of, partitions), mergeSchema=True)
+        return layout.data_columns(stored)
 
     def read(self, schema: StructType, partitions: Collection[date] | None = None) -> DataFrame:
         """The declared columns and ``PARTITION_DATE``, of all partitions or the given ones."""
-        stored_schema = schemas.schema(
-            **{layout.STORED_NAMES.get(field.name, field.name): field.dataType for field in schema},
-            **dict.fromkeys(layout.PARTITION_COLUMNS, schemas.TEXT),
-        )
-        locations = self._locations(partitions)
-        if not locations:
-            return layout.from_stored(empty_table(self.spark, stored_schema))
-        reader = self.spark.read.schema(stored_schema).option("basePath", self.uri)
-        rows = layout.from_stored(reader.parquet(*locations))
-        return rows if partitions is None else rows.where(is_one_of(PARTITION_DATE, partitions))
+        if self._is_stream_owned():
+            # Such a dataset is read from its root, where Spark logs the committed files.
+            rows = self._scan(schema, [self.uri])
+            return rows if partitions is None else rows.where(is_one_of(PARTITION_DATE, partitions))
+        if partitions is None and not self._retired() and files.exists(self.spark, self.uri):
+            return self._scan(schema, [self.uri])
+        wanted = [day for day in self.partitions() if partitions is None or day in partitions]
+        return self.read_folders(schema, wanted)
+
+    def read_folders(self, schema: StructType, partitions: Collection[date]) -> DataFrame:
+        """Like ``read``, for partitions whose folders exist, whether or not they are retired."""
+        return self._scan(schema, [self.folder_of(partition) for partition in partitions])
 
     def write(self, rows: DataFrame, partition: ColumnOrName) -> list[date]:
         """Replace the partitions in which ``rows`` fall, and return them, oldest first.
@@ -87,6 +142,25 @@ class LakeDataset:
         files take the place of the old only once every task has finished, so ``rows`` may come
         from this very dataset.
         """
+        return self.rewrite([], rows, partition)
+
+    def rewrite(
+        self, outdated: Collection[date], rows: DataFrame, partition: ColumnOrName
+    ) -> list[date]:
+        """Like ``write``, and then retire at once those of ``outdated`` that received no rows."""
+        written = self.replace_files(rows, partition)
+        before = self._retired()
+        retired = before.union(outdated).difference(written)
+        retired = retired and retired.intersection(self._on_disk())
+        if retired != before:
+            self.record(_RETIRED, sorted(day.isoformat() for day in retired))
+        if retired - before:
+            log.warning("%d superseded folders of %s await deletion", len(retired), self.uri)
+        return written
+
+    def replace_files(self, rows: DataFrame, partition: ColumnOrName) -> list[date]:
+        """Like ``write``, except that a retired partition stays retired."""
+        self.require_writable()
         seen = Observation()
         (
             layout.grouped_by_partition(rows, partition)
@@ -99,32 +173,56 @@ class LakeDataset:
         )
         return sorted(seen.get["partitions"])
 
-    def rewrite(
-        self, outdated: Collection[date], rows: DataFrame, partition: ColumnOrName
-    ) -> list[date]:
-        """Like ``write``, and afterwards drop those of ``outdated`` that received no rows.
+    def require_writable(self) -> None:
+        """Refuse a dataset that a stream feeds, whose log would still list the replaced files."""
+        if self._is_stream_owned():
+            raise StreamOwnedDataset(f"a stream feeds {self.uri}; write its rows to another dataset")
 
-        A dropped partition's folder is deleted if this run created the lake. In a lake from
-        elsewhere nothing is ever deleted by path: the partition is overwritten with zero rows.
-        """
-        written = self.write(rows, partition)
-        no_rows = empty_table(self.spark, rows.drop(PARTITION_DATE).schema)
-        for emptied in sorted(set(outdated) - set(written)):
-            folder = self._folder(emptied)
-            if files.is_own(folder):
-                files.remove_own(self.spark, folder)
-            elif files.exists(self.spark, folder):
-                no_rows.withColumnsRenamed(layout.STORED_NAMES).write.parquet(folder, "overwrite")
-        return written
+    def record(self, topic: str, value: Any) -> None:
+        """Commit a small JSON value that supersedes the earlier ones on that topic."""
+        records = self._records(topic)
+        number = int(records[-1].rpartition("/")[2]) + 1 if records else 0
+        files.put_text(self.spark, f"{self.uri}/_records/{topic}/{number:09d}", json.dumps(value))
 
-    def _folder(self, partition: date) -> str:
-        return f"{self.uri}/{layout.partition_folder(partition)}"
+    def recorded(self, topic: str) -> Any:
+        """The last value given to ``record``, or ``None``."""
+        records = self._records(topic)
+        return json.loads(files.get_bytes(self.spark, records[-1])) if records else None
+
+    def _records(self, topic: str) -> list[str]:
+        return files.find(self.spark, f"{self.uri}/_records/{topic}/[0-9]*")
+
+    def _retired(self) -> set[date]:
+        return set(map(date.fromisoformat, self.recorded(_RETIRED) or ()))
 
-    def _locations(self, partitions: Collection[date] | None) -> list[str]:
-        # A dataset fed by a stream is read from its root, where Spark logs the committed files.
-        if partitions is None or files.exists(self.spark, f"{self.uri}/_spark_metadata"):
-            return [self.uri] if files.exists(self.spark, self.uri) else []
-        return [self._folder(day) for day in self.partitions() if day in partitions]
+    def _on_disk(self) -> list[date]:
+        folders = files.find(self.spark, f"{self.uri}/{layout.PARTITION_GLOB}")
+        return [layout.folder_date(folder) for folder in folders]
+
+    def _is_stream_owned(self) -> bool:
+        return files.exists(self.spark, f"{self.uri}/_spark_metadata")
+
+    def _scan(self, schema: StructType, locations: Sequence[str]) -> DataFrame:
+        stored_schema = schemas.schema(
+            **{layout.STORED_NAMES.get(field.name, field.name): field.dataType for field in schema},
+            **dict.fromkeys(layout.PARTITION_COLUMNS, schemas.TEXT),
+        )
+        if not locations:
+            return layout.from_stored(empty_table(self.spark, stored_schema))
+        reader = self.spark.read.schema(stored_schema).option("basePath", self.uri)
+        return layout.from_stored(reader.parquet(*locations))
+
+
+def _reconciled(one: StructType, other: StructType) -> StructType:
+    types = {field.name: field.dataType for field in one}
+    for field in other:
+        found = {types.setdefault(field.name, field.dataType), field.dataType}
+        if found == {schemas.WALL_CLOCK, schemas.INSTANT}:
+            types[field.name] = schemas.INSTANT
+        elif len(found) > 1:
+            both = " and ".join(sorted(kind.simpleString() for kind in found))
+            raise TypeError(f"{field.name} is stored as {both}; migrate the lake first")
+    return schemas.schema(**types)
 
 
 def distinct_dates(rows: DataFrame, day: ColumnOrName = PARTITION_DATE) -> list[date]:

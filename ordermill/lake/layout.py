@@ -81,8 +81,10 @@ def to_stored(rows: DataFrame) -> DataFrame:
 def from_stored(stored: DataFrame) -> DataFrame:
     """The reverse of ``to_stored``."""
     day = F.make_date(*(F.col(name).cast("int") for name in PARTITION_COLUMNS))
-    return (
-        stored.withColumn(PARTITION_DATE, day)
-        .drop(*PARTITION_COLUMNS)
-        .withColumnsRenamed({alias: name for name, alias in STORED_NAMES.items()})
-    )
+    return data_columns(stored.withColumn(PARTITION_DATE, day))
+
+
+def data_columns(stored: DataFrame) -> DataFrame:
+    """Drop the folder levels, which some writers repeat in the files, and restore stored names."""
+    restored = {alias: name for name, alias in STORED_NAMES.items()}
+    return stored.drop(*PARTITION_COLUMNS).withColumnsRenamed(restored)

@@ -13,6 +13,7 @@ from ordermill.functions.dates import as_timestamp, month_start
 from ordermill.lake.dataset import LakeDataset
 from ordermill.lake.layout import PARTITION_DATE
 from ordermill.schemas import TEXT, require_columns
+from ordermill.workspace import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -20,15 +21,23 @@ log = logging.getLogger(__name__)
 def write_parquet(rows: DataFrame | None, uri: str) -> bool:
     """Replace what is at ``uri`` with ``rows``, and tell whether a write took place.
 
-    ``None`` and an empty table are skipped, so a failed upstream step cannot erase good data.
-    Write errors reach the caller.
+    ``None`` and an empty table are skipped. The rows are first written whole to the shared
+    checkpoint folder, so an error in computing or encoding them reaches the caller while the old
+    content is still in place, and they may come from ``uri`` itself. If the store then fails during
+    the final copy, the staged table is kept.
     """
-    if rows is None or rows.isEmpty():
+    if rows is None:
         log.warning("nothing to write; %s keeps its content", uri)
         return False
-    rows.write.mode("overwrite").parquet(uri)
-    log.info("replaced %s", uri)
-    return True
+    staged = materialize(rows, "staged")
+    has_rows = not staged.isEmpty()
+    if has_rows:
+        staged.write.mode("overwrite").parquet(uri)
+        log.info("replaced %s", uri)
+    else:
+        log.warning("no rows to write; %s keeps its content", uri)
+    release(staged)
+    return has_rows
 
 
 def write_monthly_snapshots(

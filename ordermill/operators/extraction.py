@@ -8,8 +8,9 @@ a hot account. Callers that group by customer do so before joining.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import midnight
@@ -19,6 +20,29 @@ from ordermill.schemas import CUSTOMERS, EXTRACT_COLUMNS, ORDERS, require_column
 DEFAULT_DAYS_BACK = 30
 
 
+class OrderSource(Protocol):
+    """A store that can select orders by date itself, such as ``DatabaseSource``."""
+
+    def orders(self, spark: SparkSession, since: date | None, until: date | None) -> DataFrame:
+        """The orders from the day ``since`` and before the day ``until``. ``None`` is no bound."""
+
+
+# Jobs that need only some dates take either. Given a source, they fetch nothing else from it.
+Orders = DataFrame | OrderSource
+
+
+def fetch_orders(
+    spark: SparkSession, orders: Orders, since: date | None = None, until: date | None = None
+) -> DataFrame:
+    """The orders from the day ``since`` and before the day ``until``. ``None`` is no bound."""
+    if not isinstance(orders, DataFrame):
+        return orders.orders(spark, since, until)
+    require_columns(orders, ORDERS.names)
+    if since:
+        orders = orders.where(F.col("ordered_at") >= midnight(since))
+    return orders.where(F.col("ordered_at") < midnight(until)) if until else orders
+
+
 def check_days_back(days_back: int) -> None:
     """Refuse a look-back that covers no earlier day."""
     if days_back <= 0:
@@ -44,14 +68,13 @@ def with_country(rows: DataFrame, customers: DataFrame) -> DataFrame:
     return rows.join(customers.select("customer_id", "country"), "customer_id", "left")
 
 
-def orders_since(orders: DataFrame, customers: DataFrame, first_day: date) -> DataFrame:
+def orders_since(orders: Orders, customers: DataFrame, first_day: date) -> DataFrame:
     """The orders from the start of ``first_day`` on, pre-orders included, with their customers."""
-    require_columns(orders, ORDERS.names)
-    return with_customers(orders.where(F.col("ordered_at") >= midnight(first_day)), customers)
+    return with_customers(fetch_orders(customers.sparkSession, orders, first_day), customers)
 
 
 def recent_orders(
-    orders: DataFrame,
+    orders: Orders,
     customers: DataFrame,
     days_back: int = DEFAULT_DAYS_BACK,
     run_date: date | None = None,

@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ordermill import files
-from ordermill.functions.dates import midnight, month_start
+from ordermill.functions.dates import month_start
 from ordermill.lake.dataset import LakeDataset, distinct_dates
 from ordermill.lake.snapshots import write_monthly_snapshots
 from ordermill.operators.curation import curate_orders, valid_completed
-from ordermill.operators.extraction import orders_since, sales
+from ordermill.operators.extraction import Orders, fetch_orders, sales, with_customers
 
 log = logging.getLogger(__name__)
 
 
 def backfill_history(
-    orders: DataFrame,
+    orders: Orders,
     customers: DataFrame,
     lake: LakeDataset,
     name: str = "history",
@@ -32,25 +31,28 @@ def backfill_history(
     same name goes on after that month and replaces whatever a failed step left behind; a new name
     starts over. ``stop_after_months`` ends the call early, to fit a maintenance window.
 
+    The source is asked once for the months that have sales, and then for each step's months alone.
     Returns the months that are still to do.
     """
     markers = f"{lake.uri}/_backfills/{name}"
     done = [uri.rpartition("/")[2] for uri in files.find(lake.spark, f"{markers}/[0-9]*")]
-    remaining = orders
-    if done:
-        remaining = orders.where(F.col("ordered_at") >= _end_of(date.fromisoformat(done[-1])))
+    resume_at = _month_after(date.fromisoformat(done[-1])) if done else None
+    if done and resume_at is None:
+        return []
 
-    to_do = distinct_dates(sales(remaining), month_start("ordered_at"))
+    remaining = sales(fetch_orders(lake.spark, orders, resume_at))
+    to_do = distinct_dates(remaining, month_start("ordered_at"))
     now = to_do[:stop_after_months]
     for start in range(0, len(now), months_per_step):
         step = now[start : start + months_per_step]
-        until_end = orders.where(F.col("ordered_at") < _end_of(step[-1]))
-        extract = orders_since(until_end, customers, step[0])
+        fetched = fetch_orders(lake.spark, orders, step[0], _month_after(step[-1]))
+        extract = with_customers(fetched, customers)
         write_monthly_snapshots(valid_completed(curate_orders(extract)), lake)
         files.put_text(lake.spark, f"{markers}/{step[-1].isoformat()}")
         log.info("backfill '%s' has finished the month of %s", name, step[-1])
     return to_do[len(now) :]
 
 
-def _end_of(month: date) -> Column:
-    return midnight(month) + F.make_ym_interval(months=F.lit(1))
+def _month_after(month: date) -> date | None:
+    """``None`` after the last month that a date can express."""
+    return (month + timedelta(days=31)).replace(day=1) if month < date.max.replace(day=1) else None

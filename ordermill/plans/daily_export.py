@@ -6,18 +6,22 @@ import logging
 import os
 from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ordermill.functions.dates import month_start
+from ordermill.functions.money import known_amount
 from ordermill.functions.rules import SIZE_BANDS
 from ordermill.lake.dataset import LakeDataset
+from ordermill.lake.layout import PARTITION_DATE
 from ordermill.lake.snapshots import write_monthly_snapshots
 from ordermill.operators import curation
-from ordermill.operators.extraction import DEFAULT_DAYS_BACK, lookback_start, orders_since
+from ordermill.operators.extraction import DEFAULT_DAYS_BACK, Orders, lookback_start, orders_since
 from ordermill.operators.summary import summarize_orders
 from ordermill.settings import DEFAULT_ENVIRONMENT, ENVIRONMENTS, MissingSetting, Settings
 from ordermill.sources.database import DatabaseSource
@@ -26,6 +30,8 @@ from ordermill.workspace import cached
 
 log = logging.getLogger(__name__)
 
+_AMOUNT_FILLED = "_amount_filled"
+
 
 class Outcome(StrEnum):
     """How a run of the export ends."""
@@ -69,17 +75,29 @@ class ExportRequest:
 
 @dataclass(frozen=True)
 class ExportResult:
-    """What a run did: its outcome, the summary of all extracted rows, the partitions written."""
+    """What a run did: its outcome, the summary of all extracted rows, the partitions written.
+
+    ``rows_replaced`` and ``rows_written`` count each of those partitions' rows before and after.
+    """
 
     outcome: Outcome
     summary: Row | None = None
     partitions: Sequence[str] = ()
+    rows_replaced: Mapping[str, int] = field(default_factory=dict)
+    rows_written: Mapping[str, int] = field(default_factory=dict)
+    error: Exception | None = None
 
     @property
     def exit_code(self) -> int:
         """The status with which the process should end."""
         return self.outcome.exit_code
 
+    def or_raise(self) -> ExportResult:
+        """This result if the run succeeded; otherwise raise the error that ended it."""
+        if self.exit_code:
+            raise self.error or ValueError(f"the export was refused as '{self.outcome}'")
+        return self
+
 
 def open_source(settings: Settings) -> ParquetSource | DatabaseSource:
     """The folder named by ``TABLES_URI`` if there is one, else the database."""
@@ -87,22 +105,24 @@ def open_source(settings: Settings) -> ParquetSource | DatabaseSource:
     return ParquetSource(folder) if folder else DatabaseSource.from_settings(settings)
 
 
-def summarize_run(curated: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:
-    """The summary of a curated extract, with the rows to publish and the rows per size band."""
+def summarize_run(extract: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:
+    """An extract's summary once curated, with rows to publish, amounts filled and size bands."""
+    missing = known_amount(extract).isNull()
+    curated = curation.curate_orders(extract.withColumn(_AMOUNT_FILLED, missing))
     ready = curation.is_valid_completed() & curation.in_countries(countries)
     label = F.col("order_size_label")
     sizes = {f"size_{band.lower()}": F.count_if(label == band) for band in SIZE_BANDS}
-    return summarize_orders(curated, rows_ready=F.count_if(ready), **sizes)
+    filled = F.count_if(_AMOUNT_FILLED)
+    return summarize_orders(curated, rows_ready=F.count_if(ready), amounts_filled=filled, **sizes)
 
 
 def export_orders(
-    orders: DataFrame, customers: DataFrame, lake: LakeDataset | None, request: ExportRequest
+    orders: Orders, customers: DataFrame, lake: LakeDataset | None, request: ExportRequest
 ) -> ExportResult:
     """Run the export on the caller's tables. Errors are raised. A dry run needs no lake."""
     extract = orders_since(orders, customers, request.first_day())
     with nullcontext() if request.dry_run else cached(extract):
-        curated = curation.curate_orders(extract, processed_at=request.processed_at)
-        summary = summarize_run(curated, request.countries).first()
+        summary = summarize_run(extract, request.countries).first()
         log.info("extracted: %s", summary.asDict())
         if not summary.total_rows:
             return ExportResult(Outcome.NO_ORDERS, summary)
@@ -110,8 +130,20 @@ def export_orders(
             return ExportResult(Outcome.NONE_READY, summary)
         if request.dry_run:
             return ExportResult(Outcome.DRY_RUN, summary)
-        ready = curation.filter_countries(curation.valid_completed(curated), request.countries)
-        return ExportResult(Outcome.WRITTEN, summary, write_monthly_snapshots(ready, lake))
+        curated = curation.curate_orders(extract, request.countries, request.processed_at)
+        return _publish(curation.valid_completed(curated), lake, summary)
+
+
+def _publish(ready: DataFrame, lake: LakeDataset, summary: Row) -> ExportResult:
+    after = dict(sorted(ready.groupBy(month_start("ordered_at")).count().collect()))
+    before = dict(lake.read(StructType(), after).groupBy(PARTITION_DATE).count().collect())
+    return ExportResult(
+        Outcome.WRITTEN,
+        summary,
+        write_monthly_snapshots(ready, lake),
+        rows_replaced={lake.path_of(month): before.get(month, 0) for month in after},
+        rows_written={lake.path_of(month): rows for month, rows in after.items()},
+    )
 
 
 def run_daily_export(
@@ -136,9 +168,9 @@ def run_daily_export(
         result = export_orders(orders, source.customers(spark), lake, request)
     except MissingSetting as missing:
         log.error("missing setting: %s", missing)
-        return ExportResult(Outcome.FAILED)
-    except Exception:
+        return ExportResult(Outcome.FAILED, error=missing)
+    except Exception as error:
         log.exception("the export failed")
-        return ExportResult(Outcome.FAILED)
-    log.info("finished as '%s'; partitions written: %s", result.outcome, list(result.partitions))
+        return ExportResult(Outcome.FAILED, error=error)
+    log.info("finished as '%s'; rows written: %s", result.outcome, result.rows_written)
     return result

@@ -2,6 +2,8 @@
 
 Each works out which months are affected and rewrites only those, and running one twice does no
 harm. ``schema`` must list every column of the lake; by default it is read from the files.
+Partitions that a job empties are retired; ``lake.superseded()`` lists their folders. A lake that a
+stream feeds is refused untouched.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructType
 from ordermill import schemas
 from ordermill.functions.dates import is_one_of, month_label, month_start
 from ordermill.functions.money import money_sum, or_zero
+from ordermill.lake.conversion import conforming, converted
 from ordermill.lake.dataset import LakeDataset, distinct_dates
 from ordermill.lake.layout import PARTITION_DATE
 from ordermill.operators.changes import COMMIT_ORDER, is_delete, latest_per_key, order_states
@@ -23,15 +26,17 @@ from ordermill.operators.extraction import dated, with_customers
 from ordermill.operators.joins import id_list, join_totals
 from ordermill.workspace import materialize
 
+# The record of the partition versions among which no order is stored twice.
+_FREE_OF_REPEATS = "free-of-repeats"
+
 
 def compact_lake(lake: LakeDataset, schema: StructType | None = None) -> DataFrame:
     """Turn daily partitions into monthly snapshots that hold each order's latest row once.
 
-    The daily partitions go only after the snapshots are committed; a stop in between leaves
-    copies that the next run removes. Returns each month's rows before and after.
+    The daily partitions are retired only after the snapshots are committed; a stop in between
+    leaves copies that the next run removes. Returns each month's rows before and after.
     """
-    schema = schema or lake.schema()
-    stored = lake.read(schema)
+    stored = lake.read(_columns_of(lake, schema))
     before = stored.groupBy(month_start(PARTITION_DATE).alias(PARTITION_DATE))
     before = materialize(before.agg(F.count("*").alias("rows_before")), "months")
     latest = latest_per_key(stored.drop(PARTITION_DATE), ["order_id"], ["processed_at"])
@@ -58,13 +63,17 @@ def flag_customers(rows: DataFrame, customer_ids: DataFrame, flag: str) -> DataF
 def erase_customers(
     lake: LakeDataset, customer_ids: DataFrame, schema: StructType | None = None
 ) -> list[date]:
-    """Blank the name and country in these customers' rows; return the rewritten partitions."""
-    schema = schema or lake.schema()
-    exposed = lake.read(schema).where(F.coalesce("full_name", "country").isNotNull())
+    """Blank the name and country in these customers' rows; return the rewritten partitions.
+
+    Retired partitions whose folders are still there are cleaned too, and stay retired.
+    """
+    on_disk = sorted([*lake.partitions(), *lake.retired_partitions()])
+    schema = _columns_of(lake, schema)
+    exposed = lake.read_folders(schema, on_disk).dropna("all", subset=["full_name", "country"])
     affected = distinct_dates(exposed.join(customer_ids, "customer_id", "left_semi"))
-    rows = flag_customers(lake.read(schema, affected), customer_ids, "_erase")
+    rows = flag_customers(lake.read_folders(schema, affected), customer_ids, "_erase")
     blanked = {name: F.when(~F.col("_erase"), F.col(name)) for name in ("full_name", "country")}
-    return lake.write(rows.withColumns(blanked).drop("_erase"), PARTITION_DATE)
+    return lake.replace_files(rows.withColumns(blanked).drop("_erase"), PARTITION_DATE)
 
 
 def upsert_extracts(
@@ -75,36 +84,51 @@ def upsert_extracts(
     Per order the newest row wins, an extract's if both are from the same day. An order whose
     winning extract row is not fit to publish leaves the lake. Rows taken from an extract have
     ``origin`` 'extract', and the day of the pull as their ``processed_at``.
-    """
-    schema = schema or lake.schema()
-    if "origin" not in schema.names:
-        schema = schemas.schema(schema, origin=schemas.TEXT)
-    incoming = (
-        curate_orders(extracts, processed_at=F.col("extracted_on"))
-        .withColumn("origin", F.lit("extract"))
-        .select(
-            *(F.col(column.name).cast(column.dataType) for column in schema),
-            F.when(is_valid_completed(), month_start("ordered_at")).alias(PARTITION_DATE),
-            F.lit(True).alias("_incoming"),
-        )
-    )
 
-    def rivals(months: list[date] | None) -> DataFrame:
-        return lake.read(schema, months).withColumn("_incoming", F.lit(False)).unionByName(incoming)
-
-    contested = (
-        rivals(None)
+    Orders that the lake holds twice are reduced to their newest row. Only partitions that other
+    jobs have written since the last merge are searched for those.
+    """
+    schema = schemas.extended(_columns_of(lake, schema), schemas.schema(origin=schemas.TEXT))
+    pulled = curate_orders(extracts, processed_at=F.col("extracted_on"))
+    pulled = pulled.withColumn("origin", F.lit("extract"))
+    month = F.when(is_valid_completed(), month_start("ordered_at"))
+    incoming = pulled.select(*conforming(pulled, schema), month.alias(PARTITION_DATE))
+
+    checked = lake.recorded(_FREE_OF_REPEATS) or {}
+    unchecked = [date.fromisoformat(day) for day, _ in lake.versions().items() - checked.items()]
+    suspects = id_list(incoming.union(lake.read(schema, unchecked)), "order_id")
+    stored = lake.read(schema).join(suspects, "order_id", "left_semi")
+    changed = materialize(_changed_orders(stored, incoming), "upserts")
+
+    months = F.explode(F.array_append("old_months", F.col("winner")[PARTITION_DATE]))
+    affected = distinct_dates(changed.select(months.alias(PARTITION_DATE)))
+    written = []
+    if affected:
+        staying = lake.read(schema, affected).join(id_list(changed, "order_id"), "order_id", "anti")
+        rows = changed.select("winner.*").unionByName(staying)
+        written = lake.rewrite(affected, rows, PARTITION_DATE)
+    if affected or unchecked:
+        lake.record(_FREE_OF_REPEATS, lake.versions())
+    return written
+
+
+def _changed_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The orders whose ``winner``, null if they leave, is not their one stored row already."""
+    row, is_stored = F.struct(*incoming.columns), ~F.col("_incoming")
+    day = converted(incoming, "processed_at", schemas.DAY)
+    newest = F.struct(day, "_incoming", "processed_at")
+    return (
+        incoming.withColumn("_incoming", F.lit(True))
+        .unionByName(stored.withColumn("_incoming", F.lit(False)))
         .groupBy("order_id")
         .agg(
-            ((F.count("*") > 1) | F.bool_or("_incoming")).alias("contested"),
-            F.collect_set(PARTITION_DATE).alias("months"),
+            F.max_by(F.when(F.col(PARTITION_DATE).isNotNull(), row), newest).alias("winner"),
+            F.first(F.when(is_stored, row), ignorenulls=True).alias("old"),
+            F.count_if(is_stored).alias("old_rows"),
+            F.collect_set(F.when(is_stored, F.col(PARTITION_DATE))).alias("old_months"),
         )
-        .where("contested")
+        .where((F.col("old_rows") > 1) | ~F.col("winner").eqNullSafe(F.col("old")))
     )
-    affected = distinct_dates(contested.select(F.explode("months").alias(PARTITION_DATE)))
-    newest = [F.to_date("processed_at"), "_incoming", "processed_at"]
-    winners = latest_per_key(rivals(affected), ["order_id"], newest).drop("_incoming")
-    return lake.rewrite(affected, winners, PARTITION_DATE)
 
 
 def refresh_changed_months(
@@ -112,9 +136,11 @@ def refresh_changed_months(
 ) -> DataFrame:
     """Apply a change feed to the export's monthly snapshots, however old the orders are.
 
-    A month is rewritten only if its orders really differ afterwards. Returns one row per month,
-    with the ``action`` taken: 'created', 'removed', 'rewritten' or 'kept'.
+    A month is rewritten only if its orders really differ afterwards. Columns that the feed does not
+    carry keep their stored values. Returns one row per month, with the ``action`` taken: 'created',
+    'removed', 'rewritten' or 'kept'.
     """
+    schema = schemas.extended(_columns_of(lake), schemas.CURATED)
     states = materialize(order_states(changes), "order-states")
     changed_ids = id_list(states, "order_id")
     extract = with_customers(dated(states).select(schemas.ORDERS.names), customers)
@@ -134,8 +160,10 @@ def refresh_changed_months(
     before = materialize(before, "months")
 
     is_affected = is_one_of(PARTITION_DATE, affected)
-    staying = lake.read(schemas.CURATED, affected).join(changed_ids, "order_id", "left_anti")
-    lake.rewrite(affected, staying.unionByName(arriving.where(is_affected)), PARTITION_DATE)
+    old = lake.read(schema, affected)
+    new = _with_stored_extras(arriving.where(is_affected), old.join(changed_ids, "order_id", "semi"))
+    new = new.select(*conforming(new, schema), PARTITION_DATE)
+    lake.rewrite(affected, new.unionByName(old.join(changed_ids, "order_id", "anti")), PARTITION_DATE)
 
     action = (
         F.when(F.col("rows_before") == 0, "created")
@@ -152,6 +180,20 @@ def refresh_changed_months(
     )
 
 
+def _columns_of(lake: LakeDataset, declared: StructType | None = None) -> StructType:
+    """The columns of a lake that is about to be changed. An empty lake has the export's."""
+    lake.require_writable()
+    return declared or lake.schema() or schemas.CURATED
+
+
+def _with_stored_extras(orders: DataFrame, stored: DataFrame) -> DataFrame:
+    extras = [name for name in stored.columns if name not in orders.columns]
+    if not extras:
+        return orders
+    latest = latest_per_key(stored, ["order_id"], ["processed_at"])
+    return orders.join(latest.select("order_id", *extras), "order_id", "left")
+
+
 def _with_totals_after(before: DataFrame, lake: LakeDataset) -> DataFrame:
     after = lake.read(schemas.ORDERS).groupBy(PARTITION_DATE)
     after = after.agg(

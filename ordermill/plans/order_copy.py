@@ -11,16 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_start
+from ordermill.lake.conversion import conforming
 from ordermill.lake.dataset import LakeDataset
 from ordermill.lake.layout import PARTITION_DATE
 from ordermill.operators.changes import STATE_ORDER, order_states
 from ordermill.operators.joins import id_list
-from ordermill.schemas import ID, ORDERS, WALL_CLOCK, schema
+from ordermill.schemas import FLAG, ID, ORDERS, WALL_CLOCK, schema
 from ordermill.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_STORED = schema(ORDERS, last_change_id=ID, last_changed_at=WALL_CLOCK)
+_STORED = schema(ORDERS, last_change_id=ID, last_changed_at=WALL_CLOCK, is_deleted=FLAG)
 _UNDATED_PARTITION = date(1900, 1, 1)
 
 
@@ -32,39 +33,50 @@ class MergeCounts(NamedTuple):
     deleted: int
 
 
+def _exists() -> Column:
+    return ~F.col("is_deleted").eqNullSafe(True)
+
+
 def _partition() -> Column:
-    return F.coalesce(month_start("ordered_at"), F.lit(_UNDATED_PARTITION))
+    moment = F.when(_exists(), F.col("ordered_at")).otherwise(F.col("last_changed_at"))
+    return F.coalesce(month_start(moment), F.lit(_UNDATED_PARTITION))
 
 
 @dataclass(frozen=True)
 class OrderCopy:
-    """Raw orders, stored by month so that a merge rewrites only the months it touches."""
+    """Raw orders, stored by month so that a merge rewrites only the months it touches.
+
+    A deleted order stays as a hidden marker in the month of its deletion, so that an older change
+    cannot bring it back. The feed may therefore be merged in any pieces, order and repetition.
+    """
 
     dataset: LakeDataset
 
     def load(self, orders: DataFrame) -> None:
         """Make the copy equal to ``orders``."""
-        self.dataset.rewrite(self.dataset.partitions(), orders.select(ORDERS.names), _partition())
+        orders = orders.select(ORDERS.names)
+        rows = orders.select(conforming(orders, _STORED))
+        self.dataset.rewrite(self.dataset.partitions(), rows, _partition())
 
     def read(self) -> DataFrame:
         """The orders, with the id and time of the change that last wrote each, if any did."""
-        return self.dataset.read(_STORED).drop(PARTITION_DATE)
+        return self.dataset.read(_STORED).where(_exists()).drop(PARTITION_DATE, "is_deleted")
 
     def merge(self, changes: DataFrame) -> MergeCounts:
         """Apply each order's latest change, unless the stored row is from that or a later one."""
         effects = self._effective(changes)
-        known, deleted = F.col(PARTITION_DATE).isNotNull(), F.col("is_deleted")
+        existed = F.col("existed").eqNullSafe(True)
         *tallies, left, entered = effects.agg(
-            F.count_if(~known),
-            F.count_if(known & ~deleted),
-            F.count_if(deleted),
+            F.count_if(~existed & _exists()),
+            F.count_if(existed & _exists()),
+            F.count_if(existed & ~_exists()),
             F.collect_set(PARTITION_DATE),
-            F.collect_set(F.when(~deleted, _partition())),
+            F.collect_set(_partition()),
         ).first()
         months = {*left, *entered}
         altered = id_list(effects, "order_id")
         untouched = self.dataset.read(_STORED, months).join(altered, "order_id", "left_anti")
-        written = effects.where(~deleted).select(untouched.columns)
+        written = effects.select(untouched.columns)
         self.dataset.rewrite(months, untouched.union(written), _partition())
 
         counts = MergeCounts(*tallies)
@@ -73,12 +85,11 @@ class OrderCopy:
 
     def _effective(self, changes: DataFrame) -> DataFrame:
         """The order states that alter the copy, each with the partition its order is in now."""
+        version = F.struct(*STATE_ORDER)
         stored = (
             self.dataset.read(_STORED)
             .join(id_list(changes, "order_id"), "order_id", "left_semi")
-            .select("order_id", PARTITION_DATE, F.struct(*STATE_ORDER).alias("stored_version"))
+            .select("order_id", PARTITION_DATE, version.alias("stored"), _exists().alias("existed"))
         )
-        newer = F.struct(*STATE_ORDER) > F.col("stored_version")
-        alters = F.coalesce(newer, ~F.col("is_deleted"))
         states = order_states(changes).join(stored, "order_id", "left")
-        return materialize(states.where(alters), "merge")
+        return materialize(states.where(F.coalesce(version > F.col("stored"), F.lit(True))), "merge")

@@ -12,7 +12,6 @@ from ordermill.functions import rules
 from ordermill.functions.dates import is_one_of, month_start
 from ordermill.functions.money import known_amount
 from ordermill.lake.dataset import LakeDataset
-from ordermill.lake.snapshots import write_monthly_snapshots
 from ordermill.operators.curation import curate_orders, valid_completed
 from ordermill.operators.extraction import dated
 from ordermill.sources.dumps import parse_dump_lines
@@ -88,7 +87,7 @@ def gated_export(
     """Publish the days that pass ``audit_days`` and put all orders of the others in ``held``.
 
     Every day is judged before anything is written. A day that has been repaired since an earlier
-    run leaves ``held``. Returns the audit.
+    run leaves ``held``, and one that has turned bad leaves the lake. Returns the audit.
     """
     audit = materialize(audit_days(extract, max_invalid_pct), "day-audit")
     months, failed_days = audit.agg(
@@ -98,6 +97,7 @@ def gated_export(
     if failed_days:
         log.warning("holding back %d days, the last on %s", len(failed_days), max(failed_days))
     orders, on_failed_day = dated(extract), is_one_of(F.to_date("ordered_at"), failed_days)
-    write_monthly_snapshots(valid_completed(curate_orders(orders.where(~on_failed_day))), lake)
+    ready = valid_completed(curate_orders(orders.where(~on_failed_day)))
+    lake.rewrite(months, ready, month_start("ordered_at"))
     held.rewrite(months, orders.where(on_failed_day), month_start("ordered_at"))
     return audit

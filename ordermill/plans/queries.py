@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill import schemas
+from ordermill import files, schemas
 from ordermill.functions.dates import month_label
 from ordermill.functions.money import money_sum, or_zero
 from ordermill.lake import layout, snapshots
@@ -48,11 +48,14 @@ def _copy_of_lake(spark: SparkSession, tables: str) -> LakeDataset:
     return lake
 
 
+def _delete_superseded(lake: LakeDataset) -> None:
+    """The owner's part of a repair, for a lake that this run made."""
+    for folder in lake.superseded():
+        files.remove_own(lake.spark, folder)
+
+
 def _export(spark: SparkSession, request: ExportRequest, **variables: str) -> ExportResult:
-    result = run_daily_export(spark, request, variables)
-    if result.exit_code:
-        raise RuntimeError(f"the export ended as '{result.outcome}'; the log has the cause")
-    return result
+    return run_daily_export(spark, request, variables).or_raise()
 
 
 def daily_order_export(
@@ -217,14 +220,18 @@ def refresh_changed_months(spark: SparkSession, tables: str) -> DataFrame:
     lake = LakeDataset.scratch(spark)
     publishing.export_history(orders, customers, lake)
     changes = read_table(spark, tables, "order_changes")
-    return maintenance.refresh_changed_months(lake, changes, customers)
+    report = maintenance.refresh_changed_months(lake, changes, customers)
+    _delete_superseded(lake)
+    return report
 
 
 def compact_lake(spark: SparkSession, tables: str) -> DataFrame:
     """Compact a lake of daily partitions into monthly snapshots, and report on each month."""
     lake = LakeDataset.scratch(spark)
     snapshots.write_daily_partitions(read_table(spark, tables, "lake_orders"), lake)
-    return maintenance.compact_lake(lake, _LAKE_ORDERS)
+    report = maintenance.compact_lake(lake, _LAKE_ORDERS)
+    _delete_superseded(lake)
+    return report
 
 
 def erase_deleted_customers(spark: SparkSession, tables: str) -> DataFrame:

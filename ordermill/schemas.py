@@ -13,6 +13,7 @@ FLAG = T.BooleanType()
 TEXT = T.StringType()
 DAY = T.DateType()
 WALL_CLOCK = T.TimestampNTZType()
+INSTANT = T.TimestampType()
 MONEY = T.DecimalType(12, 2)
 MONEY_TOTAL = T.DecimalType(22, 2)
 PERCENT = T.DecimalType(26, 1)
@@ -24,6 +25,11 @@ def schema(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(base: T.StructType, other: T.StructType) -> T.StructType:
+    """The fields of ``base``, followed by those of ``other`` whose names it lacks."""
+    return T.StructType([*base, *(field for field in other if field.name not in base.names)])
+
+
 _ORDER_VALUES = schema(customer_id=ID, ordered_at=WALL_CLOCK, status=TEXT, total_amount=MONEY)
 _CUSTOMER_VALUES = schema(full_name=TEXT, country=TEXT)
 
@@ -49,7 +55,7 @@ CURATED = schema(
     year=T.IntegerType(),
     month=T.IntegerType(),
     is_high_value=FLAG,
-    processed_at=T.TimestampType(),
+    processed_at=INSTANT,
 )
 
 TABLES = {
@@ -65,6 +71,7 @@ TABLES = {
         schema(change_id=ID, customer_id=ID, op=TEXT, changed_at=WALL_CLOCK), _CUSTOMER_VALUES
     ),
     "account_links": schema(customer_id=ID, linked_customer_id=ID, linked_at=WALL_CLOCK),
+    "account_rejections": schema(customer_id=ID, other_customer_id=ID, rejected_at=WALL_CLOCK),
     "order_dump_lines": schema(line_id=ID, file_name=TEXT, line_text=TEXT),
     "export_runs": schema(
         run_id=ID,

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.operators.extraction import fetch_orders
 from ordermill.schemas import TABLES, require_columns
 
 # The day that the named queries treat as today unless they are given another.
@@ -33,9 +34,11 @@ class ParquetSource:
 
     folder: str
 
-    def orders(self, spark: SparkSession, since: date | None = None) -> DataFrame:
-        """The orders. Spark pushes the caller's date filter down, so ``since`` is not needed."""
-        return self._checked(spark, "shop_orders")
+    def orders(
+        self, spark: SparkSession, since: date | None = None, until: date | None = None
+    ) -> DataFrame:
+        """The orders, from the day ``since`` and before the day ``until`` if those are given."""
+        return fetch_orders(spark, self._checked(spark, "shop_orders"), since, until)
 
     def customers(self, spark: SparkSession) -> DataFrame:
         """The customer accounts."""

@@ -57,6 +57,19 @@ def test_write_errors_reach_the_caller(spark):
         om.write_parquet(orders(spark, {}), "nosuchstore://bucket/list")
 
 
+def test_an_error_in_the_last_partition_leaves_the_old_content(spark, lake, tmp_path):
+    uri, day = str(tmp_path / "list"), F.lit(date(2026, 7, 1)).alias("at")
+    om.write_parquet(spark.range(1).select("id", day), uri)
+    om.write_monthly_snapshots(spark.range(1).select("id", day), lake, "at")
+    late = F.when(F.col("id") == 99, F.raise_error("late failure")).otherwise(F.col("id"))
+    failing = spark.range(100, numPartitions=10).select(late.alias("id"), day)
+    with pytest.raises(SPARK_FAILURE, match="late failure"):
+        om.write_parquet(failing, uri)
+    with pytest.raises(SPARK_FAILURE, match="late failure"):
+        om.write_monthly_snapshots(failing, lake, "at")
+    assert rows_of(spark.read.parquet(uri), "id") == rows_of(lake.read(lake.schema()), "id") == [(0,)]
+
+
 def test_monthly_snapshots_replace_only_their_months(spark, lake):
     first = orders(spark, *on("2026-07-01", "2026-05-15", "2026-06-30 23:59", "2026-06-01", None))
     assert om.write_monthly_snapshots(first, lake) == [

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import ordermill as om
+from ordermill.lake.dataset import StreamOwnedDataset
 from ordermill.plans import maintenance
 from ordermill.plans.order_copy import OrderCopy
 from ordermill.plans.publishing import export_history
 from ordermill.schemas import CURATED, ORDERS, TABLES
+from ordermill.streaming.export import ContinuousExport
 from tests.building import changes, customers, data_files, extract, orders, table, usual_rows
 from tests.comparing import rows_of
 
@@ -23,7 +27,13 @@ def any_lake(spark, lake, request):
 
 
 def files_of(lake, month):
-    return data_files(f"{lake.root}/{lake.path_of(month)}")
+    found = data_files(lake.folder_of(month).removeprefix("file:"))
+    assert found
+    return found
+
+
+def everything_in(lake):
+    return {path: path.stat().st_mtime_ns for path in Path(lake.root).rglob("*")}
 
 
 def test_compaction_keeps_each_order_once_with_all_its_columns(spark, any_lake):
@@ -40,13 +50,31 @@ def test_compaction_keeps_each_order_once_with_all_its_columns(spark, any_lake):
     assert rows_of(any_lake.read(CURATED), *CURATED.names) == compacted
 
 
-def test_emptied_partitions_are_deleted_only_from_a_lake_of_this_run(spark, lake):
-    own = om.LakeDataset.scratch(spark)
-    for dataset in (own, lake):
-        om.write_monthly_snapshots(orders(spark, {}), dataset)
-        dataset.rewrite([JULY], orders(spark), "ordered_at")
-        assert dataset.read(ORDERS).collect() == []
-    assert (own.partitions(), lake.partitions()) == ([], [JULY])
+def test_an_emptied_partition_is_retired_until_it_is_written_again(spark, any_lake):
+    om.write_monthly_snapshots(orders(spark, {}), any_lake)
+    any_lake.rewrite([JUNE, JULY], orders(spark), "ordered_at")
+    assert any_lake.partitions() == any_lake.read(ORDERS).collect() == []
+    assert any_lake.read(ORDERS, [JULY]).collect() == []
+    assert any_lake.superseded() == [any_lake.folder_of(JULY)]
+
+    om.write_monthly_snapshots(orders(spark, {"order_id": 2}), any_lake)
+    assert (rows_of(any_lake.read(ORDERS), "order_id"), any_lake.superseded()) == ([(2,)], [])
+
+
+def test_compaction_leaves_readers_a_file_per_month_and_runs_no_job_per_day(spark, any_lake):
+    days = [{"ordered_at": MAY + timedelta(days=day)} for day in range(90)]
+    rows = om.curate_orders(extract(spark, *days)).withColumn("channel", F.lit("web"))
+    om.write_daily_partitions(rows, any_lake)
+    assert len(any_lake.read(ORDERS).inputFiles()) == 90
+
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs())
+    maintenance.compact_lake(any_lake)
+    assert max(jobs()) - before < 20
+    assert any_lake.partitions() == [MAY, JUNE, JULY]
+    stored = any_lake.read(any_lake.schema())
+    assert len(stored.inputFiles()) == 3 and len(any_lake.superseded()) == 87
+    assert rows_of(stored, *rows.columns) == rows_of(rows)
 
 
 def test_erasure_rewrites_only_months_that_still_hold_the_values(spark, lake):
@@ -123,3 +151,85 @@ def test_merge_counts_its_changes_and_ignores_old_ones(spark, lake):
         (2, None, 1),
         (4, "completed", 3),
     ]
+
+
+def test_a_repeated_upsert_touches_no_file_and_later_repeats_are_still_found(spark, lake):
+    def stored(*differences):
+        return usual_rows(spark, TABLES["lake_orders"], *differences)
+
+    twice = {"order_id": 1, "ordered_at": APRIL}
+    om.write_monthly_snapshots(stored(twice, twice, {"ordered_at": MAY}), lake)
+    pulled = usual_rows(spark, TABLES["order_extracts"], {"order_id": 8}, {"status": "pending"})
+    assert maintenance.upsert_extracts(lake, pulled) == [APRIL, JULY]
+    before = everything_in(lake)
+    assert maintenance.upsert_extracts(lake, pulled) == []
+    assert everything_in(lake) == before
+
+    redated = {"order_id": 3, "ordered_at": JUNE, "processed_at": "2026-07-20"}
+    om.write_monthly_snapshots(stored(redated), lake)
+    maintenance.upsert_extracts(lake, pulled)
+    assert rows_of(lake.read(ORDERS), "order_id", F.month("ordered_at")) == [(1, 4), (3, 6), (8, 7)]
+
+
+def test_refresh_keeps_columns_that_the_feed_does_not_carry(spark, any_lake):
+    buyers = customers(spark, {})
+    export_history(orders(spark, {}, {}, {}).withColumn("channel", F.lit("web")), buyers, any_lake)
+    repriced, redated = {"order_id": 1, "total_amount": 700}, {"order_id": 2, "ordered_at": MAY}
+    feed = changes(spark, repriced, redated, {"order_id": 4})
+    maintenance.refresh_changed_months(any_lake, feed, buyers)
+    stored = rows_of(any_lake.read(any_lake.schema()), "order_id", "month", "total_amount", "channel")
+    assert stored == [(1, 7, 700, "web"), (2, 5, 10, "web"), (3, 7, 10, "web"), (4, 7, 10, None)]
+
+
+@pytest.mark.parametrize("pieces", [[range(1, 8)], [[2, 4, 7], [1, 3, 6], [5, 1, 3]]])
+def test_a_feed_merged_in_pieces_equals_the_feed_merged_whole(spark, lake, pieces):
+    steps = [(1, "update"), (1, "delete"), (2, "insert"), (2, "delete")]
+    steps += [(3, "insert"), (3, "delete"), (3, "insert")]
+    feed = changes(spark, *({"order_id": order, "op": op} for order, op in steps))
+    copy = OrderCopy(lake)
+    copy.load(orders(spark, {}))
+    counts = [copy.merge(feed.where(F.col("change_id").isin(*piece))) for piece in pieces]
+    assert rows_of(copy.read(), "order_id", "last_change_id") == [(3, 7)]
+    assert counts == [(1, 0, 1)] + [(0, 0, 0)] * (len(pieces) - 1)
+
+
+@pytest.mark.parametrize("zone", ["Pacific/Auckland", "America/Los_Angeles"])
+def test_the_jobs_work_on_each_others_output(spark, lake, configure, zone):
+    configure("spark.sql.session.timeZone", zone)
+    old = [
+        {"ordered_at": APRIL, "processed_at": "2026-07-16 00:00:00"},
+        {"ordered_at": MAY, "processed_at": "2026-07-15 23:59:59"},
+    ]
+    om.write_monthly_snapshots(usual_rows(spark, TABLES["lake_orders"], *old), lake)
+    request = om.ExportRequest(run_date=date(2026, 7, 29))
+    om.export_orders(orders(spark, {"order_id": 3}), customers(spark, {}), lake, request)
+
+    pulled = usual_rows(spark, TABLES["order_extracts"], {}, {"ordered_at": JUNE})
+    assert maintenance.upsert_extracts(lake, pulled) == [JUNE]
+    gone = table(spark, "customer_id bigint", [[1]])
+    assert maintenance.erase_customers(lake, gone) == [APRIL, MAY, JUNE, JULY]
+    maintenance.compact_lake(lake)
+
+    stored = lake.read(lake.schema())
+    assert rows_of(stored, "order_id", F.month("ordered_at")) == [(1, 4), (2, 6), (3, 7)]
+    assert stored.where("processed_at = TIMESTAMP '2026-07-16 00:00:00Z'").count() == 1
+    every_file = spark.read.schema("full_name string").parquet(lake.uri)
+    assert rows_of(every_file, "full_name") == [(None,)] * 4
+
+
+def test_a_lake_that_a_stream_feeds_is_refused_untouched(spark, lake, tmp_path):
+    buyers = customers(spark, {})
+    orders(spark, {}).write.parquet(f"{tmp_path}/inbox")
+    job = ContinuousExport(f"{tmp_path}/job", buyers, lake)
+    job.start(spark.readStream.schema(ORDERS).parquet(f"{tmp_path}/inbox")).awaitTermination()
+    before = everything_in(lake)
+    for repair, *arguments in [
+        (maintenance.erase_customers, lake, buyers),
+        (maintenance.compact_lake, lake),
+        (maintenance.upsert_extracts, lake, usual_rows(spark, TABLES["order_extracts"], {})),
+        (maintenance.refresh_changed_months, lake, changes(spark, {"order_id": 1}), buyers),
+        (export_history, orders(spark, {}), buyers, lake),
+    ]:
+        with pytest.raises(StreamOwnedDataset):
+            repair(*arguments)
+    assert everything_in(lake) == before and job.result().count() == 1

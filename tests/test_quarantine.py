@@ -102,3 +102,6 @@ def test_a_held_day_is_released_once_it_is_repaired(spark, lake):
 
     quarantine.gated_export(extract(spark, {}, {}, {}, broken), lake, held)
     assert (lake.read(EXTRACT).count(), held.read(EXTRACT).count()) == (3, 0)
+
+    quarantine.gated_export(extract(spark, {}, {}, broken), lake, held)
+    assert (lake.read(EXTRACT).count(), held.read(EXTRACT).count()) == (0, 3)
