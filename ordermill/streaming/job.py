@@ -66,9 +66,16 @@ class TableJob(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Update the tables. After a failure this is called again with the same batch."""
 
-    def table(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> BatchTable:
+    def table(
+        self, name: str, schema: StructType, keys: Sequence[str] = (), **index: str
+    ) -> BatchTable:
         """One of this job's tables."""
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, keys)
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, keys, **index)
+
+    def superseded(self) -> list[str]:
+        """The folders of this job's tables that their owner may delete."""
+        tables = [table for table in vars(self).values() if isinstance(table, BatchTable)]
+        return [folder for table in tables for folder in table.superseded()]
 
 
 def first_copies(stream: DataFrame) -> DataFrame:

@@ -6,24 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_start
-from ordermill.functions.money import or_zero
-from ordermill.functions.rules import is_completed
+from ordermill.functions.money import mean_in_cents, or_zero
+from ordermill.functions.rules import is_completed, is_vip
 from ordermill.operators.ranking import check_limit
-from ordermill.reports.customers import rank_vips, vip_customers
+from ordermill.reports.customers import customer_totals, rank_vips
 from ordermill.reports.revenue import revenue_report
 from ordermill.schemas import COUNT, CUSTOMERS, DAY, ID, MONEY, MONEY_TOTAL, PERCENT, TEXT, schema
 from ordermill.streaming.order_state import RevisingJob
+from ordermill.streaming.ranges import Ranges
 from ordermill.streaming.tables import SEED
 
+_TIERS_PER_DOUBLING = 16
+
 _TOTALS = schema(order_count=COUNT, priced_orders=COUNT, total_spent=MONEY_TOTAL)
 _REVENUE = schema(month=TEXT, revenue=MONEY_TOTAL, orders=COUNT, mom_growth_pct=PERCENT)
-_RANKING = schema(
-    CUSTOMERS,
-    order_count=COUNT,
-    avg_order_value=MONEY,
-    total_spent=MONEY_TOTAL,
-    customer_rank=COUNT,
-)
+_VIPS = schema(CUSTOMERS, order_count=COUNT, avg_order_value=MONEY, total_spent=MONEY_TOTAL)
 
 
 def _increments(orders: DataFrame, key: Column, sign: Column) -> DataFrame:
@@ -47,7 +44,7 @@ class LiveMonthlyRevenue(RevisingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if not self.report.is_seeded():
-            self._update(SEED, _increments(self.orders, self.month, F.lit(1)))
+            self._update(SEED, _increments(self.starting_orders(), self.month, F.lit(1)))
         return stream
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -68,37 +65,66 @@ class LiveMonthlyRevenue(RevisingJob):
 
 
 class LiveTopCustomers(RevisingJob):
-    """Stores the VIP ranking anew after each batch. Only the moved totals are written again."""
+    """Stores the VIP ranking anew after each batch.
+
+    ``customers`` are read once, at the first start, and kept with their totals. The VIPs are also
+    kept sorted by a ``tier`` of spend, so a batch reads the totals that it moves and the top tiers.
+    """
 
     def __init__(
         self, folder: str, orders: DataFrame, customers: DataFrame, limit: int = 25
     ) -> None:
         check_limit(limit)
         super().__init__(folder, orders.where(is_completed()))
-        self.customers = customers
+        self.customers = customers.select(CUSTOMERS.names)
         self.limit = limit
-        self.totals = self.table("totals", schema(_TOTALS, customer_id=ID), ["customer_id"])
-        self.ranking = self.table("ranking", _RANKING)
+        totals = schema(CUSTOMERS, _TOTALS, tier=ID, former_tier=ID)
+        self.totals = self.table("totals", totals, ["customer_id"], index="customer_id")
+        self.vips = self.table("vips", schema(_VIPS, tier=ID), ["tier", "customer_id"], index="tier")
+        self.ranking = self.table("ranking", schema(_VIPS, customer_rank=COUNT, tier=ID))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if not self.ranking.is_seeded():
-            self.totals.replace(SEED, self._new_totals(SEED, self.orders, F.lit(1)))
-            self._rank(SEED)
+            totals = customer_totals(self.starting_orders())
+            totals = self.customers.join(totals, "customer_id", "left")
+            self._update(SEED, totals.withColumn("tier", F.lit(None)))
         return stream
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        revisions = self.revisions(batch, batch_id)
-        self.totals.add(batch_id, self._new_totals(batch_id, revisions, F.col("sign")))
-        self._rank(batch_id)
+        changes = _increments(self.revisions(batch, batch_id), F.col("customer_id"), F.col("sign"))
+        moves = changes.groupBy("customer_id").agg(
+            F.struct(*(F.sum(name).alias(name) for name in _TOTALS.names)).alias("move")
+        )
+        moved = {name: or_zero(name) + F.col("move")[name] for name in _TOTALS.names}
+        totals = self.totals.look_up(batch_id, changes).join(moves, "customer_id")
+        self._update(batch_id, totals.withColumns(moved))
 
     def result(self) -> DataFrame:
-        return self.ranking.read().orderBy("customer_rank", "customer_id")
-
-    def _new_totals(self, batch_id: int, orders: DataFrame, sign: Column) -> DataFrame:
-        buyer = F.col("customer_id")
-        increments = _increments(orders.where(buyer.isNotNull()), buyer, sign)
-        return self.totals.accumulate(batch_id, increments, "customer_id")
-
-    def _rank(self, batch_id: int) -> None:
-        vips = vip_customers(self.totals.read(batch_id + 1), self.customers)
-        self.ranking.replace(batch_id, rank_vips(vips, self.limit))
+        return self.ranking.read().drop("tier").orderBy("customer_rank", "customer_id")
+
+    def _update(self, batch_id: int, totals: DataFrame) -> None:
+        count, priced, spent = map(F.col, _TOTALS.names)
+        tier = F.when(is_vip(count, priced, spent), F.floor(_TIERS_PER_DOUBLING * F.log2(spent)))
+        tiers = {"former_tier": F.col("tier"), "tier": tier}
+        totals = self.totals.add(batch_id, totals.withColumns(tiers))
+
+        # A customer who leaves a tier is struck off it by a row without a total.
+        listed = F.explode(F.array_distinct(F.array_compact(F.array("tier", "former_tier"))))
+        entries = totals.withColumn("listed", listed).withColumns(
+            {
+                "avg_order_value": mean_in_cents(spent, priced),
+                "total_spent": F.when(F.col("listed") == F.col("tier"), spent),
+                "tier": F.col("listed"),
+            }
+        )
+        self.vips.add(batch_id, entries)
+        self.ranking.replace(batch_id, rank_vips(self._contenders(batch_id), self.limit))
+
+    def _contenders(self, batch_id: int) -> DataFrame:
+        """The VIPs of the top tiers: from the last ranking's lowest down, until there are enough."""
+        lowest, step = self.ranking.read(batch_id).agg(F.min("tier")).first()[0] or 0, 1
+        while True:
+            vips = self.vips.read(batch_id + 1, Ranges.between(lowest)).dropna(subset="total_spent")
+            if lowest <= 0 or vips.count() >= self.limit:
+                return vips
+            lowest, step = lowest - step, 4 * step

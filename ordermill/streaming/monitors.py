@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ordermill.functions import rules
-from ordermill.functions.dates import hour_start
+from ordermill.functions.dates import epoch_seconds, hour_start
 from ordermill.functions.money import at_least_zero, money_sum
 from ordermill.operators.changes import is_delete
-from ordermill.operators.joins import id_list, join_totals
+from ordermill.operators.joins import join_totals
 from ordermill.schemas import COUNT, FLAG, ID, MONEY_TOTAL, TABLES, WALL_CLOCK, schema
 from ordermill.streaming.job import TableJob, first_copies
+from ordermill.streaming.ranges import Ranges
 from ordermill.workspace import cached
 
 _HOURS = schema(
@@ -100,8 +103,9 @@ class QualityAlerts(TableJob):
 class OverdueOrders(TableJob):
     """Lists the new orders that were not settled in time, by the feed's own clock.
 
-    Inserts and settlements may come in any order, so both are logged, and a batch judges the
-    orders it mentions afresh from their whole log.
+    Inserts and settlements may come in any order, so both are logged by order id. An unsettled order
+    also sets a timer, and timers are kept by due time. A batch reads the timers that it lets expire,
+    and judges their orders and those that it mentions afresh from their own log.
     """
 
     def __init__(
@@ -109,13 +113,18 @@ class OverdueOrders(TableJob):
     ) -> None:
         super().__init__(spark, folder)
         self.allowed = allowed
-        self.events = self.table("events", _EVENTS)
-        self.clock = self.table("clock", schema(now=WALL_CLOCK))
+        self.events = self.table("events", _EVENTS, index="order_id")
+        self.timers = self.table("timers", schema(order_id=ID, second=ID), index="second")
+        self.clock = self.table("clock", schema(now=DecimalType(18, 6)))
         self.deadlines = self.table("deadlines", schema(_DEADLINES, overdue=FLAG), ["order_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        times = self.clock.read(batch_id).union(batch.select("changed_at"))
-        now = self.clock.replace(batch_id, times.agg(F.max("now").alias("now"))).scalar()
+        earlier = self.clock.read(batch_id)
+        times = earlier.union(batch.select(epoch_seconds("changed_at")))
+        [now] = self.clock.replace(batch_id, times.agg(F.max("now").alias("now"))).first()
+        if now is None:
+            return
+        [then] = earlier.agg(F.coalesce(F.max("now"), F.lit(now))).first()
 
         settled = F.col("status").isin(rules.COMPLETED, rules.CANCELLED, rules.REFUNDED)
         events = batch.select(
@@ -124,15 +133,16 @@ class OverdueOrders(TableJob):
             (F.col("op") == "insert").alias("creates"),
             (is_delete() | settled).alias("settles"),
         )
-        events = self.events.add(batch_id, events.where(F.col("creates") | F.col("settles")))
-        mentioned = id_list(events, "order_id")
-        judged = self._deadlines_of(self.events.read(batch_id + 1, matching=mentioned))
+        events = self.events.add(batch_id, events.where("creates OR settles").distinct())
+        expiring = self.timers.read(batch_id, Ranges.between(math.floor(then), math.floor(now)))
+        concerned = events.select("order_id").union(expiring.select("order_id"))
+        judged = self._deadlines_of(self.events.look_up(batch_id + 1, concerned))
 
+        due = epoch_seconds("due_at")
         in_time = F.coalesce(F.col("settled_at") <= F.col("due_at"), F.lit(False))
-        overdue = (F.col("due_at") < now) & ~in_time
-        expired = self.deadlines.read(batch_id).where(overdue & ~F.col("overdue"))
-        expired = expired.drop("overdue").join(mentioned, "order_id", "left_anti")
-        self.deadlines.add(batch_id, judged.unionByName(expired).withColumn("overdue", overdue))
+        judged = self.deadlines.add(batch_id, judged.withColumn("overdue", (due < now) & ~in_time))
+        waiting = judged.where((due >= now) & ~in_time)
+        self.timers.add(batch_id, waiting.withColumn("second", F.floor(due)))
 
     def result(self) -> DataFrame:
         return self.deadlines.read().where("overdue").drop("overdue")

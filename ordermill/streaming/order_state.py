@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.lake.conversion import conforming
 from ordermill.operators.changes import STATE_ORDER, order_states
-from ordermill.operators.joins import id_list
 from ordermill.schemas import FLAG, ID, ORDERS, WALL_CLOCK, schema
 from ordermill.streaming.job import TableJob
+from ordermill.streaming.tables import SEED
 
 _STATES = schema(ORDERS, is_deleted=FLAG, last_change_id=ID, last_changed_at=WALL_CLOCK)
 
@@ -37,26 +38,31 @@ class OrderUpsert(TableJob):
 class RevisingJob(TableJob):
     """Base of the jobs that must take back an order's old values when it changes.
 
-    ``orders`` is the table that the feed continues. It must stay the same across restarts.
+    ``orders`` is the table that the feed continues. It is read once, at the first start, into a
+    table sorted by order id; from then on a batch reads only the pages of the orders it mentions.
     """
 
     def __init__(self, folder: str, orders: DataFrame) -> None:
         super().__init__(orders.sparkSession, folder)
         self.orders = orders.select(ORDERS.names)
-        self.states = self.table("states", schema(_STATES, before=ORDERS), ["order_id"])
+        stored = schema(_STATES, before=ORDERS)
+        self.states = self.table("states", stored, ["order_id"], index="order_id")
+
+    def starting_orders(self) -> DataFrame:
+        """Store the orders that the feed continues, and return them as stored."""
+        unchanged = self.orders.select(conforming(self.orders, self.states.schema))
+        return self.states.replace(SEED, unchanged)
 
     def revisions(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record the batch. Returns its orders as they are (``sign`` 1) and were (``sign`` -1).
 
         The values are null where the order does not exist on that side.
         """
-        ids = id_list(batch, "order_id")
-        original = self.orders.join(ids, "order_id", "left_semi")
-        changed_earlier = self.states.read(batch_id, matching=ids).drop("before")
         # An original row has no version, and null sorts before any change's.
         version = F.struct(*STATE_ORDER)
         revised = (
-            changed_earlier.unionByName(original, allowMissingColumns=True)
+            self.states.look_up(batch_id, batch)
+            .drop("before")
             .withColumn("known_version", version)
             .unionByName(order_states(batch), allowMissingColumns=True)
             .groupBy("order_id")

@@ -6,12 +6,10 @@ between deliveries, and returns what the job has stored at the end.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import midnight, seconds_between
+from ordermill.functions.dates import epoch_seconds
 from ordermill.lake.dataset import LakeDataset
 from ordermill.sources.tables import read_shop, read_table
 from ordermill.streaming.export import ContinuousExport
@@ -33,7 +31,7 @@ def _replay_orders(job: StreamJob, tables: str) -> DataFrame:
 
 
 def _replay_changes(job: StreamJob, tables: str) -> DataFrame:
-    received = seconds_between(midnight(date(1970, 1, 1)), "received_at")
+    received = epoch_seconds("received_at")
     return replay(job, read_table(job.spark, tables, "order_changes"), received)
 
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.dates import epoch_seconds
 from ordermill.functions.money import at_least_zero
 from ordermill.operators.extraction import dated
 from ordermill.operators.joins import id_list
 from ordermill.schemas import COUNT, ID, MONEY_TOTAL, WALL_CLOCK, schema
 from ordermill.streaming.job import TableJob
+from ordermill.streaming.ranges import Ranges
 
 _SESSIONS = schema(
     customer_id=ID,
@@ -27,7 +29,8 @@ class OrderSessions(TableJob):
 
     Spark's session windows would drop late orders and give a hot account's orders to one task.
     Here a batch is first summed into slots one gap long, which no pause can divide. An account
-    then has at most one row per slot, however many orders it places.
+    then has at most one row per slot, however many orders it places. Sessions are stored in the
+    order of time, and a batch reads only those that reach its slots or the neighbouring ones.
     """
 
     def __init__(
@@ -35,33 +38,45 @@ class OrderSessions(TableJob):
     ) -> None:
         super().__init__(spark, folder)
         self.gap = gap
-        self.sessions = self.table("sessions", _SESSIONS, ["customer_id", "session_start"])
+        self.sessions = self.table(
+            "sessions",
+            schema(_SESSIONS, first_slot=ID, last_slot=ID),
+            ["customer_id", "session_start"],
+            index="first_slot",
+            index_end="last_slot",
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         known = dated(stream).where(F.col("customer_id").isNotNull())
         return known.select("customer_id", "ordered_at", "total_amount")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        slot = F.window("ordered_at", f"{self.gap // timedelta(microseconds=1)} microseconds")
-        arrived = batch.groupBy("customer_id", slot).agg(
+        arrived = batch.groupBy("customer_id", self._slot("ordered_at")).agg(
             F.min("ordered_at").alias("session_start"),
             F.max("ordered_at").alias("session_end"),
             F.count("*").alias("orders"),
             F.sum(at_least_zero("total_amount")).alias("amount_sum"),
         )
-        stored = self.sessions.read(batch_id, matching=id_list(batch, "customer_id"))
+        near = Ranges.around(batch, self._slot("ordered_at"), margin=1)
+        stored = self.sessions.read(batch_id, near, id_list(batch, "customer_id"))
         pieces = (
             stored.where(F.col("orders").isNotNull())
-            .withColumn("is_new", F.lit(False))
+            .select(*_SESSIONS.names, F.lit(False).alias("is_new"))
             .unionByName(arrived.select(*_SESSIONS.names, F.lit(True).alias("is_new")))
         )
-        self.sessions.add(batch_id, self._changed_sessions(pieces))
+        slots = {"first_slot": self._slot("session_start"), "last_slot": self._slot("session_end")}
+        self.sessions.add(batch_id, self._changed_sessions(pieces).withColumns(slots))
 
     def result(self) -> DataFrame:
-        return self.sessions.read().where(F.col("orders").isNotNull())
+        return self.sessions.read().where(F.col("orders").isNotNull()).select(_SESSIONS.names)
+
+    def _slot(self, moment: str) -> Column:
+        micros = (epoch_seconds(moment) * 10**6).cast("long")
+        width = self.gap // timedelta(microseconds=1)
+        return F.call_function("div", micros - F.pmod(micros, width), F.lit(width))
 
     def _changed_sessions(self, pieces: DataFrame) -> DataFrame:
-        """The sessions that got new orders, and an empty row for each stored start they absorb."""
+        """The sessions that got new orders, and one without orders for each that they absorb."""
         start, opened = F.col("session_start"), F.col("opened")
         so_far = Window.partitionBy("customer_id").orderBy(start, "is_new")
         reached = F.max("session_end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
@@ -75,7 +90,7 @@ class OrderSessions(TableJob):
             .withColumn("session_start", F.explode(starts))
             .groupBy("customer_id", "session_start")
             .agg(
-                F.max(F.when(lives, F.col("session_end"))).alias("session_end"),
+                F.max("session_end").alias("session_end"),
                 F.sum(F.when(lives, F.col("orders"))).alias("orders"),
                 F.sum(F.when(lives, F.col("amount_sum"))).alias("amount_sum"),
                 F.bool_or(F.col("is_new") | ~lives).alias("changed"),

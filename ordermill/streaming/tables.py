@@ -1,10 +1,13 @@
-"""Parquet tables that micro-batches can update exactly once."""
+"""Parquet tables that micro-batches can update exactly once and read in part."""
 
 from __future__ import annotations
 
+import json
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,107 +16,161 @@ from pyspark.sql.types import StructType
 from ordermill import files, schemas
 from ordermill.operators.changes import latest_per_key
 from ordermill.operators.joins import id_list, join_totals
+from ordermill.streaming.ranges import Ranges
 from ordermill.workspace import empty_table
 
+log = logging.getLogger(__name__)
+
 # The batch id under which a table's starting content is stored.
 SEED = -1
 
-_FULL, _DELTA = "full", "delta"
+# Parquet skips whole pages by their statistics, so a lookup costs about one page per value.
+_SORTED_FILES = {"maxRecordsPerFile": 1 << 21, "parquet.page.row.count.limit": 512}
+
+
+class _Run(NamedTuple):
+    """A folder with the rows that the batches from ``first`` to ``last`` wrote."""
+
+    first: int
+    last: int
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A full copy plus one folder of new rows for each batch since.
+    """A table that consists of folders, each written by one batch and never changed afterwards.
 
-    A batch writes only its own folder and builds only on earlier ones, so running it again after
-    a failure gives the same table. With ``keys``, a later batch's row replaces an earlier one's.
-    Every ``compact_every`` batches the folders are merged into a new full copy.
+    A batch builds only on earlier ones, so running it again after a failure gives the same table.
+    With ``keys``, a later batch's row replaces an earlier one's. Whenever ``fan_in`` folders of equal
+    age have gathered they are merged, so there are few of them, a row is rewritten only a
+    logarithmic number of times, and the starting content never is.
+
+    ``index`` names a long column by which folders are sorted, so that a read ``within`` some ranges
+    opens only the files and pages that hold them. A row may also cover the stretch from ``index`` to
+    ``index_end``. A key's later rows must cover at least what its earlier ones did.
     """
 
     spark: SparkSession
     uri: str
     schema: StructType
     keys: Sequence[str] = ()
-    compact_every: int = 32
-
-    def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
+    index: str | None = None
+    index_end: str | None = None
+    fan_in: int = 8
+
+    def read(
+        self,
+        before: float = math.inf,
+        within: Ranges | None = None,
+        matching: DataFrame | None = None,
+    ) -> DataFrame:
         """The table as it stood before the given batch, by default as it stands now.
 
         ``matching`` is an ``id_list``, and restricts the result to the rows with one of its ids.
         """
-        full, deltas = self._batches_in_force(before)
-        old, new = self._scan(_FULL, full), self._scan(_DELTA, deltas)
+        runs = self._in_force(before)
+        rows = self._scan([path for run in runs for path in self._paths(run, within)])
+        if within is not None:
+            rows = rows.where(within.condition(self.index, self.index_end or self.index))
         if matching is not None:
-            old, new = (self._restricted(rows, matching) for rows in (old, new))
-        if self.keys:
-            old = old.join(new, list(self.keys), "left_anti")
-            new = latest_per_key(new, self.keys, ["batch"]) if len(deltas) > 1 else new
-        return old.unionByName(new).select(self.schema.names)
+            rows = join_totals(rows, matching, matching.columns, "left_semi")
+        if self.keys and len(runs) > 1:
+            rows = latest_per_key(rows, self.keys, ["batch"])
+        return rows.select(self.schema.names)
+
+    def look_up(self, before: float, wanted: DataFrame) -> DataFrame:
+        """The rows whose ``index`` value occurs in the column of that name in ``wanted``."""
+        return self.read(before, Ranges.around(wanted, self.index), id_list(wanted, self.index))
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Append ``rows``, or upsert them if the table has keys. Returns them as stored."""
-        stored = self._write(_DELTA, batch_id, rows)
-        if len(self._batches_in_force(batch_id + 1)[1]) >= self.compact_every:
-            self.replace(batch_id, self.read(batch_id + 1))
+        stored = self._write(_Run(batch_id, batch_id), rows)
+        width = 1
+        while batch_id > SEED and (batch_id + 1) % (width * self.fan_in) == 0:
+            width *= self.fan_in
+        if width > 1:
+            self._merge([run for run in self._in_force(batch_id + 1) if run.first > batch_id - width])
         return stored
 
     def replace(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as stored."""
-        stored = self._write(_FULL, batch_id, rows)
-        self._discard_superseded(batch_id)
+        stored = self._write(_Run(SEED, batch_id), rows)
+        self._tidy(batch_id)
         return stored
 
     def accumulate(self, batch_id: int, increments: DataFrame, key: str) -> DataFrame:
-        """The totals before this batch plus ``increments``, summed per ``key``. Stores nothing.
-
-        A table with keys gives only the totals that move, ready for ``add``. One without gives
-        all of them, ready for ``replace``.
-        """
+        """All totals before this batch plus ``increments``, summed per ``key``. Stores nothing."""
         sums = [F.sum(name).alias(name) for name in increments.columns if name != key]
-        earlier = self.read(batch_id, matching=id_list(increments, key) if self.keys else None)
-        return earlier.select(increments.columns).union(increments).groupBy(key).agg(*sums)
+        earlier = self.read(batch_id).select(increments.columns)
+        return earlier.union(increments).groupBy(key).agg(*sums)
 
     def is_seeded(self) -> bool:
-        """Whether the table has a full copy."""
-        return bool(self._committed(_FULL))
-
-    def _restricted(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        # Only a table without keys can hold any number of rows for one value.
-        (column,) = wanted.columns
-        if self.keys:
-            return rows.join(wanted, column, "left_semi")
-        return join_totals(rows, wanted, column, "left_semi")
+        """Whether the table has any committed content."""
+        return bool(self._committed())
 
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return f"{self.uri}/{kind}/batch={batch_id}"
+    def superseded(self) -> list[str]:
+        """Folders that neither a retry of the last batch nor a reader of the one before needs.
 
-    def _committed(self, kind: str) -> list[int]:
-        markers = files.find(self.spark, f"{self.uri}/{kind}/batch=*/_COMMITTED")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
-
-    def _batches_in_force(self, before: float) -> tuple[list[int], list[int]]:
-        full = [batch for batch in self._committed(_FULL) if batch < before][-1:]
-        since = full[0] if full else -math.inf
-        return full, [batch for batch in self._committed(_DELTA) if since < batch < before]
-
-    def _scan(self, kind: str, batch_ids: Sequence[int]) -> DataFrame:
+        A process deletes those that it wrote. Those from before a restart are left to the owner.
+        """
+        runs = self._committed()
+        newest = max((run.last for run in runs), default=SEED)
+        needed = self._in_force(newest)
+        return [self._folder(run) for run in runs if run.last < newest and run not in needed]
+
+    def _folder(self, run: _Run) -> str:
+        return f"{self.uri}/batches_{run.first}_{run.last}"
+
+    def _committed(self) -> list[_Run]:
+        markers = files.find(self.spark, f"{self.uri}/batches_*/_COMMITTED")
+        return [_Run(*map(int, marker.split("/")[-2].split("_")[1:])) for marker in markers]
+
+    def _in_force(self, before: float) -> list[_Run]:
+        """The runs that end before that batch and are not part of a longer one that does."""
+        runs: list[_Run] = []
+        for run in sorted(self._committed(), key=lambda run: (run.first, -run.last)):
+            if run.last < before and (not runs or run.last > runs[-1].last):
+                runs.append(run)
+        return runs
+
+    def _paths(self, run: _Run, within: Ranges | None) -> list[str]:
+        folder = self._folder(run)
+        if within is None:
+            return [folder]
+        extents = json.loads(files.get_bytes(self.spark, f"{folder}/_COMMITTED"))
+        return [f"{folder}/{name}" for name, low, high in extents if within.overlap(low, high)]
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         schema = schemas.schema(self.schema, batch=schemas.ID)
-        if not batch_ids:
+        if not paths:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.uri}/{kind}")
-        return reader.parquet(*(self._folder(kind, batch) for batch in batch_ids))
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, kind: str, batch_id: int, rows: DataFrame) -> DataFrame:
-        folder = files.create_folder(self.spark, self._folder(kind, batch_id))
+    def _write(self, run: _Run, rows: DataFrame) -> DataFrame:
+        """Write a folder, and then its marker, which lists the stretch that each file covers."""
+        folder = files.create_folder(self.spark, self._folder(run))
         typed = rows.select([F.col(column.name).cast(column.dataType) for column in self.schema])
-        typed.write.mode("overwrite").parquet(folder)
-        files.put_text(self.spark, f"{folder}/_COMMITTED")
-        return self._scan(kind, [batch_id]).drop("batch")
-
-    def _discard_superseded(self, batch_id: int) -> None:
-        """Remove this run's folders that neither a retry nor a reader of the last copy needs."""
-        for kept in self._batches_in_force(batch_id)[0]:
-            for kind in (_FULL, _DELTA):
-                for batch in self._committed(kind):
-                    if batch < kept and files.is_own(self._folder(kind, batch)):
-                        files.remove_own(self.spark, self._folder(kind, batch))
+        typed = typed.withColumn("batch", F.lit(run.last).cast(schemas.ID))
+        if self.index:
+            in_order = typed.orderBy(self.index, *(self.keys or self.schema.names))
+            in_order.write.options(**_SORTED_FILES).parquet(folder, "overwrite")
+            by_file = self._scan([folder]).groupBy("_metadata.file_name")
+            extents = by_file.agg(F.min(self.index), F.max(self.index_end or self.index)).collect()
+        else:
+            typed.write.parquet(folder, "overwrite")
+            extents = []
+        files.put_text(self.spark, f"{folder}/_COMMITTED", json.dumps(extents))
+        return self._scan([folder]).drop("batch")
+
+    def _merge(self, runs: Sequence[_Run]) -> None:
+        if len(runs) > 1:
+            rows = self._scan([self._folder(run) for run in runs])
+            merged = latest_per_key(rows, self.keys, ["batch"]) if self.keys else rows
+            self._write(_Run(runs[0].first, runs[-1].last), merged)
+            self._tidy(runs[-1].last)
+
+    def _tidy(self, batch_id: int) -> None:
+        for folder in self.superseded():
+            if files.is_own(folder):
+                files.remove_own(self.spark, folder)
+            else:
+                log.warning("%s is not needed after batch %d and may be deleted", folder, batch_id)

@@ -17,6 +17,7 @@ from ordermill.schemas import CURATED, ORDERS, TABLES
 from ordermill.streaming.export import ContinuousExport
 from tests.building import changes, customers, data_files, extract, orders, table, usual_rows
 from tests.comparing import rows_of
+from tests.measuring import jobs_run
 
 APRIL, MAY, JUNE, JULY = (date(2026, month, 1) for month in (4, 5, 6, 7))
 
@@ -67,10 +68,7 @@ def test_compaction_leaves_readers_a_file_per_month_and_runs_no_job_per_day(spar
     om.write_daily_partitions(rows, any_lake)
     assert len(any_lake.read(ORDERS).inputFiles()) == 90
 
-    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
-    before = max(jobs())
-    maintenance.compact_lake(any_lake)
-    assert max(jobs()) - before < 20
+    assert 0 < jobs_run(spark, lambda: maintenance.compact_lake(any_lake)) < 20
     assert any_lake.partitions() == [MAY, JUNE, JULY]
     stored = any_lake.read(any_lake.schema())
     assert len(stored.inputFiles()) == 3 and len(any_lake.superseded()) == 87

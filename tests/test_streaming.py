@@ -16,9 +16,10 @@ from ordermill.streaming.export import ContinuousExport
 from ordermill.streaming.live_reports import LiveMonthlyRevenue, LiveTopCustomers
 from ordermill.streaming.monitors import HourlyIntake, OverdueOrders, QualityAlerts
 from ordermill.streaming.order_state import OrderUpsert
+from ordermill.streaming.ranges import Ranges
 from ordermill.streaming.sessions import OrderSessions
 from ordermill.streaming.tables import BatchTable
-from tests.building import changes, orders, table
+from tests.building import changes, customers, orders, table
 from tests.comparing import assert_matches_sql, rows_of
 
 # How to build each query's job from a session, a folder, the orders and the customers.
@@ -107,21 +108,47 @@ def test_the_overdue_list_follows_the_clock_and_late_settlements(spark, tmp_path
         assert rows_of(job.result(), "order_id") == overdue
 
 
+def test_the_next_best_customers_move_up_when_the_leaders_are_refunded(spark, tmp_path):
+    amounts = {1: 900_000, 2: 600, 3: 600, 4: 550}
+    history = [{"customer_id": buyer, "total_amount": amount} for buyer, amount in amounts.items()]
+    job = LiveTopCustomers(str(tmp_path), orders(spark, *history * 3), customers(spark, *[{}] * 4), 1)
+    job.prepare(changes(spark))
+    for batch_id, (status, leaders) in enumerate([("refunded", [2, 3]), ("completed", [1])]):
+        job.apply(changes(spark, {"change_id": batch_id, "order_id": 1, "status": status}), batch_id)
+        assert [row.customer_id for row in job.result().collect()] == leaders
+
+
+@pytest.mark.parametrize("count", [0, 3, 500, 70_000])
+def test_a_bounded_number_of_ranges_holds_every_value(spark, count):
+    values = spark.range(count).selectExpr("xxhash64(id) AS id")
+    ranges = Ranges.around(values, "id")
+    assert len(ranges.lows) == min(count, 128)
+    assert all(ranges.overlap(value, value) for (value,) in values.collect())
+    assert not any(ranges.overlap(high + 1, high + 1) for high in ranges.highs)
+
+
 class TestBatchTable:
     @pytest.fixture
     def rows(self, spark):
-        return lambda *pairs: table(spark, "key int, value int", pairs)
+        return lambda *pairs: table(spark, "key long, value int", pairs)
 
     @pytest.fixture
     def keyed(self, spark, tmp_path, rows):
-        return BatchTable(spark, str(tmp_path), rows().schema, ["key"], compact_every=2)
+        return BatchTable(spark, str(tmp_path), rows().schema, ["key"], "key", fan_in=2)
 
     def test_later_batches_win_across_compactions(self, keyed, rows, tmp_path):
         for batch_id in range(7):
             keyed.add(batch_id, rows((0, batch_id), (batch_id + 1, batch_id)))
         assert rows_of(keyed.read()) == [(0, 6), *((n + 1, n) for n in range(7))]
-        assert rows_of(keyed.read(6, matching=rows((0, 0), (7, 0)).select("key"))) == [(0, 5)]
-        assert sorted(path.name for path in (tmp_path / "full").iterdir()) == ["batch=3", "batch=5"]
+        assert rows_of(keyed.look_up(6, rows((0, 0), (7, 0)))) == [(0, 5)]
+        folders = sorted(path.name for path in tmp_path.iterdir())
+        assert folders == [f"batches_{span}" for span in ("0_3", "4_4", "4_5", "5_5", "6_6")]
+
+    def test_folders_from_before_a_restart_are_reported(self, keyed, rows, tmp_path):
+        (tmp_path / "batches_-1_0").mkdir()
+        for batch_id in range(4):
+            keyed.replace(batch_id, rows((0, batch_id)))
+        assert keyed.superseded() == [f"{tmp_path}/batches_-1_0"]
 
     def test_a_repeated_batch_is_appended_once(self, keyed, rows):
         log = replace(keyed, keys=())
@@ -130,5 +157,5 @@ class TestBatchTable:
         assert rows_of(log.read()) == [(0, 0), (0, 1), (0, 2)]
 
     def test_an_unfinished_batch_is_invisible(self, keyed, rows, tmp_path):
-        rows((1, 1)).write.parquet(str(tmp_path / "delta" / "batch=0"))
+        rows((1, 1)).write.parquet(str(tmp_path / "batches_0_0"))
         assert keyed.read().collect() == []
