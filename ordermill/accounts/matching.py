@@ -17,37 +17,39 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.names import name_words, without
+from ordermill.accounts.similar_names import positions_to_cut
+from ordermill.functions.names import differing_parts, name_words, without
 from ordermill.models.learning import fit_chance
 from ordermill.operators.changes import latest_per_key
+from ordermill.operators.components import connected_components
 from ordermill.operators.joins import join_totals
 from ordermill.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# A longer name has wider slices left out instead of more letters, so its keys still span all of it.
-_SLICES_PER_NAME = 40
-
-# Edit distances from this one up all just mean "far".
+# To the model, edit distances from this one up all just mean "far".
 _FAR = 4
 
-# Counting edits takes quadratic time. Nobody retypes a name this long, so it is equal or far.
-_LONGEST_TYPED_NAME = 10_000
-
 
-def propose_merges(customers: DataFrame, links: DataFrame, threshold: float = 0.5) -> DataFrame:
+def propose_merges(
+    customers: DataFrame,
+    links: DataFrame,
+    rejections: DataFrame | None = None,
+    threshold: float = 0.5,
+) -> DataFrame:
     """For each likely second account, the older account it should be merged into.
 
-    Pairs that staff have linked already are left out.
+    Names may have any length, and ``name_distance`` is the exact number of edits between them. Pairs
+    that staff have linked, directly or through other accounts, or have rejected are left out.
     """
-    profiles = materialize(_profiles(customers), "name-profiles")
-    pairs = materialize(_described(_candidate_pairs(profiles), profiles, links), "account-pairs")
+    profiles = materialize(_profiles(customers, links), "name-profiles")
+    pairs = materialize(_described(_candidate_pairs(profiles), profiles), "account-pairs")
 
     distance, contained = F.col("name_distance"), F.col("words_contained")
     features = [
         distance == 1,
         (distance > 1) & contained,
-        F.when((distance > 1) & ~contained, distance).otherwise(0),
+        F.when((distance > 1) & ~contained, F.least(distance, F.lit(_FAR))).otherwise(0),
         F.col("same_country"),
         F.col("country_unknown"),
         F.log("namesakes"),
@@ -59,6 +61,10 @@ def propose_merges(customers: DataFrame, links: DataFrame, threshold: float = 0.
     probability = F.least(linked / share_seen, F.lit(1.0)) if share_seen else F.lit(0.0)
 
     likely = pairs.withColumn("match_probability", probability).where(probability >= threshold)
+    if rejections is not None:
+        ends, pair = ["customer_id", "other_customer_id"], ["customer_id", "merge_into_id"]
+        rejected = rejections.select(F.greatest(*ends), F.least(*ends))
+        likely = likely.join(rejected.toDF(*pair), pair, "left_anti")
     preference = ["confirmed", "match_probability", -F.col("merge_into_id")]
     best = latest_per_key(likely, ["customer_id"], preference)
     return best.where(~F.col("confirmed")).select(
@@ -66,11 +72,14 @@ def propose_merges(customers: DataFrame, links: DataFrame, threshold: float = 0.
     )
 
 
-def _profiles(customers: DataFrame) -> DataFrame:
+def _profiles(customers: DataFrame, links: DataFrame) -> DataFrame:
     words = F.col("words")
+    linked = connected_components(links, "customer_id", "linked_customer_id")
     return (
-        customers.select(
+        customers.join(linked.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+        .select(
             "customer_id",
+            F.coalesce("root", "customer_id").alias("buyer"),
             F.coalesce(F.upper(F.trim("country")), F.lit("")).alias("country"),
             name_words("full_name").alias("words"),
         )
@@ -81,23 +90,24 @@ def _profiles(customers: DataFrame) -> DataFrame:
 
 def _block_members(profiles: DataFrame) -> DataFrame:
     """One row per account and block that it shares, with the position ``cut`` from its name."""
-    words, spelling = F.col("words"), F.col("spelling")
+    words, name, cut = F.col("words"), F.col("name"), F.col("cut")
     neighbours = F.transform(words, lambda word, i: F.concat(word, F.get(words, i + 1)))
     spellings = F.array_union(F.array("as_typed", "as_sorted"), F.array_compact(neighbours))
-    width = F.ceil(F.length(spelling) / _SLICES_PER_NAME).cast("int")
-    cuts = F.array_prepend(F.sequence(F.lit(1), F.length(spelling), "width"), 0)
-    members = (
+    spelled = (
         profiles.where(F.col("as_typed") != "")
-        .withColumn("spelling", F.explode(spellings))
-        .withColumn("width", width)
-        .withColumn("cut", F.explode(cuts))
-        .withColumn("block", F.xxhash64(without(spelling, F.col("cut"), F.col("width"))))
-        .select("block", "cut", "country", "customer_id")
+        .select("customer_id", "country", F.explode(spellings).alias("name"))
+        .withColumn("name_id", F.xxhash64(name))
     )
+    names = materialize(spelled.groupBy("name_id", "name").count(), "spellings")
+    shortened = positions_to_cut(names).where("position > 0").select(*names.columns, "position")
+    cuts = names.withColumn("cut", F.lit(0)).union(shortened)
+    cuts = cuts.select("name_id", "count", cut, F.xxhash64(without(name, cut)).alias("block"))
+    cuts = materialize(cuts.distinct(), "spelling-cuts")
+
     # Most blocks have a single member. Dropping them first leaves little to shuffle.
-    several = F.min("customer_id") < F.max("customer_id")
-    shared = members.groupBy("block").agg(several.alias("shared")).where("shared")
-    return members.join(materialize(shared, "shared-blocks"), "block", "left_semi")
+    shared = cuts.groupBy("block").agg((F.sum("count") > 1).alias("shared")).where("shared")
+    members = spelled.join(cuts.join(shared, "block", "left_semi"), "name_id")
+    return members.select("block", cut, "country", "customer_id")
 
 
 def _candidate_pairs(profiles: DataFrame) -> DataFrame:
@@ -125,25 +135,15 @@ def _candidate_pairs(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _described(pairs: DataFrame, profiles: DataFrame, links: DataFrame) -> DataFrame:
+def _described(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """The pairs with what the model may know of them, and whether staff ``confirmed`` them."""
     namesakes = profiles.groupBy("as_sorted").agg(F.count("*").alias("namesakes"))
     known = join_totals(profiles, namesakes, "as_sorted").select("customer_id", F.struct("*"))
-    confirmed = links.select(
-        F.greatest("customer_id", "linked_customer_id").alias("customer_id"),
-        F.least("customer_id", "linked_customer_id").alias("merge_into_id"),
-        F.lit(True).alias("confirmed"),
-    )
-    new, old = F.col("new"), F.col("old")
-
-    def distance(form: str) -> Column:
-        edits = F.levenshtein(new[form], old[form], _FAR)
-        return (
-            F.when(new[form] == old[form], 0)
-            .when(F.length(new[form]) > _LONGEST_TYPED_NAME, _FAR)
-            .when(edits < 0, _FAR)
-            .otherwise(edits)
-        )
+    new, old, forms = F.col("new"), F.col("old"), ("as_typed", "as_sorted")
+    widths = [F.greatest(F.length(f"{form}.one"), F.length(f"{form}.other")) for form in forms]
+    edits = [F.levenshtein(f"{form}.one", f"{form}.other") for form in forms]
+    # Where one form differs in a single place at most, the other cannot be nearer.
+    distance = F.when(F.least(*widths) <= 1, F.least(*widths)).otherwise(F.least(*edits))
 
     def within(part: Column, whole: Column) -> Column:
         return F.size(F.array_except(part["words"], whole["words"])) == 0
@@ -151,16 +151,16 @@ def _described(pairs: DataFrame, profiles: DataFrame, links: DataFrame) -> DataF
     return (
         pairs.join(known.toDF("customer_id", "new"), "customer_id")
         .join(known.toDF("merge_into_id", "old"), "merge_into_id")
-        .join(confirmed.distinct(), ["customer_id", "merge_into_id"], "left")
+        .withColumns({form: differing_parts(new[form], old[form]) for form in forms})
         .select(
             "customer_id",
             "merge_into_id",
-            F.least(distance("as_typed"), distance("as_sorted")).alias("name_distance"),
+            distance.alias("name_distance"),
             (within(new, old) | within(old, new)).alias("words_contained"),
             (new["country"] == old["country"]).alias("same_country"),
             (F.least(new["country"], old["country"]) == "").alias("country_unknown"),
             F.greatest(new["namesakes"], old["namesakes"]).alias("namesakes"),
             F.least(F.length(new["as_typed"]), F.length(old["as_typed"])).alias("letters"),
-            F.col("confirmed").isNotNull().alias("confirmed"),
+            (new["buyer"] == old["buyer"]).alias("confirmed"),
         )
     )

@@ -63,7 +63,7 @@ def _one_edit_away(names: DataFrame) -> DataFrame:
     letter, letter_before = (F.substring(name, position - back, 1) for back in (0, 1))
     repeats = (position > 1) & (letter == letter_before)
     cuts = (
-        _positions_to_cut(names)
+        positions_to_cut(names, "country")
         .select(
             "country",
             "name_id",
@@ -102,16 +102,17 @@ def _one_edit_away(names: DataFrame) -> DataFrame:
     )
 
 
-def _positions_to_cut(names: DataFrame) -> DataFrame:
+def positions_to_cut(names: DataFrame, *scope: str) -> DataFrame:
     """One row per name and position at which it may differ from another; 0 stands for no cut.
 
+    ``names`` has ``name_id`` and ``name``, and names are compared if they agree in ``scope``.
     Trying every position would cost a name its length squared. So a name is first divided into
     about sqrt(length) stretches, and a stretch is searched only if another name agrees on all text
     before and after it. Each name is also divided as if it were one shorter, to meet the names
     that are. A hash collision here merely adds positions to search.
     """
     name, size, width, head, tail = map(F.col, ("name", "size", "width", "head", "tail"))
-    context = F.xxhash64("country", size, head, F.left(name, head), F.right(name, tail))
+    context = F.xxhash64(*scope, size, head, F.left(name, head), F.right(name, tail))
     stretches = (
         names.withColumn("size", F.explode(F.array(F.length(name), F.length(name) - 1)))
         .withColumn("width", F.sqrt(size).cast("int") + 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +43,31 @@ def name_words(name: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def without(text: ColumnOrName, position: Column, width: Column | int = 1) -> Column:
-    """The text less ``width`` characters at ``position``, counted from 1; 0 cuts nothing."""
-    return F.overlay(text, F.lit(""), F.greatest(position, F.lit(1)), F.sign(position) * width)
+def without(text: ColumnOrName, position: Column) -> Column:
+    """The text less the character at ``position``, counted from 1; 0 cuts nothing."""
+    return F.overlay(text, F.lit(""), F.greatest(position, F.lit(1)), F.sign(position))
+
+
+def differing_parts(one: Column, other: Column) -> Column:
+    """A struct of both texts less their common head and tail, which keeps their edit distance.
+
+    Counting edits takes quadratic time, but finding these ends by bisection takes little more than
+    linear time, so long texts that differ in one place are cheap to compare.
+    """
+    shorter = F.least(F.length(one), F.length(other))
+
+    def shared(end: Callable[[Column, Column], Column]) -> Column:
+        def extended(length: Column, bit: Column) -> Column:
+            longer = length + F.pow(F.lit(2), bit).cast("int")
+            agree = (longer <= shorter) & (end(one, longer) == end(other, longer))
+            return F.when(agree, longer).otherwise(length)
+
+        return F.aggregate(F.sequence(F.floor(F.log2(shorter + 1)), F.lit(0)), F.lit(0), extended)
+
+    def parts(ends: Column) -> Column:
+        head, trimmed = ends[0], F.least(ends[0] + ends[1], shorter)
+        middles = (F.substring(text, head + 1, F.length(text) - trimmed) for text in (one, other))
+        return F.struct(*(middle.alias(name) for middle, name in zip(middles, ("one", "other"))))
+
+    # Passing the two lengths through a one-element array has them computed only once.
+    return F.transform(F.array(F.array(shared(F.left), shared(F.right))), parts)[0]

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import random
 import re
-from itertools import permutations
+from itertools import permutations, product
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from ordermill.accounts import queries
 from ordermill.accounts.matching import propose_merges
 from ordermill.accounts.similar_names import similar_customer_names
-from ordermill.functions.names import name_words
+from ordermill.functions.names import differing_parts, name_words
 from ordermill.schemas import CUSTOMERS
 from ordermill.sources.tables import read_table
 from tests.building import table
@@ -89,32 +90,72 @@ def test_merges_recover_duplicates_that_staff_never_linked(spark):
     accounts += [(3000 + n, rng.choice(["Guest", "Guest", "", None]), "PL") for n in range(400)]
     accounts += [(4000, "x" * 200_000, "PL"), (4001, "x" * 199_999 + "y", "PL")]
     confirmed = dict(rng.sample(sorted(seconds.items()), 120))
+    chained, rejected, *unseen = sorted(seconds.items() - confirmed.items())
+
+    long_pairs = {(4001, 4000)}
+    for number, (length, edit, place) in enumerate(
+        product((42, 60, 100, 20_000), ("", "y", "y{}"), (0, 0.3, 0.999))
+    ):
+        name, at, old = "".join(rng.choices("abdeklmo", k=length)), int(place * length), 5000 + number
+        edited = name[:at] + edit.format(name[at]) + name[at + 1 :]
+        accounts += [(old, name, "PL"), (old + 100, edited, "PL")]
+        long_pairs.add((old + 100, old))
+
+    other_links = [(chained[0], 9999), (9999, chained[1]), (5, 399), (6, None)]
+    proposals = propose_merges(
+        table(spark, CUSTOMERS, accounts),
+        table(spark, LINKS, [*confirmed.items(), *other_links]),
+        table(spark, "customer_id bigint, other_customer_id bigint", [rejected[::-1]]),
+    )
+    distances = {row[:2]: row.name_distance for row in proposals.collect()}
+    assert distances.keys() == {*unseen, *long_pairs}
+    assert {distances[pair] for pair in long_pairs} == {1}
+
 
-    links = table(spark, LINKS, [*confirmed.items(), (5, 399), (6, None)])
-    proposals = propose_merges(table(spark, CUSTOMERS, accounts), links)
-    unseen = seconds.items() - confirmed.items()
-    assert set(rows_of(proposals, "customer_id", "merge_into_id")) == unseen
+def test_trimming_common_ends_keeps_the_edit_distance(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("aaż🛒", k=rng.randrange(12))) for _ in range(40)]
+    pairs = table(spark, "a string, b string", product(texts, repeat=2))
+    pairs = pairs.withColumn("parts", differing_parts(F.col("a"), F.col("b"))).select("*", "parts.*")
+    for row in pairs.select("*", F.levenshtein("a", "b"), F.levenshtein("one", "other")).collect():
+        assert row[-2] == row[-1]
+        assert not any(row.one[end] == row.other[end] for end in (0, -1) if row.one and row.other)
 
 
-def test_merges_recover_held_out_links_of_the_shop(spark, shop):
+def test_merges_recover_held_out_links_and_avoid_rejected_pairs(spark, shop):
+    larger_shop = str(Path(shop).with_name("sf0.1"))
     # Staff also link accounts with unrelated names, which no comparison of names could find.
     _, held_out = run_sql(
-        """
-        SELECT DISTINCT greatest(a.customer_id, b.customer_id), least(a.customer_id, b.customer_id)
-        FROM account_links l
-        JOIN shop_customers a USING (customer_id)
-        JOIN shop_customers b ON b.customer_id = l.linked_customer_id
-        WHERE a.customer_id <> b.customer_id AND minute(linked_at) < 20 AND length(a.full_name) > 8
-            AND levenshtein(lower(a.full_name), lower(b.full_name)) <= 3
+        r"""
+        WITH accounts AS (
+            SELECT *, regexp_extract_all(lower(full_name), '\pL+') AS words,
+                regexp_matches(full_name, '\p{Cyrillic}') AS cyrillic
+            FROM shop_customers WHERE length(full_name) BETWEEN 9 AND 200
+        ), pairs AS (
+            SELECT greatest(customer_id, linked_customer_id) AS new,
+                least(customer_id, linked_customer_id) AS old
+            FROM account_links GROUP BY ALL HAVING new > old AND max(minute(linked_at)) < 20
+        )
+        SELECT new, old, CASE
+            WHEN a.words <> b.words AND list_sort(a.words) = list_sort(b.words) THEN 'reordered'
+            WHEN a.cyrillic <> b.cyrillic AND a.country = b.country
+                AND abs(length(a.full_name) - length(b.full_name)) <= 1 THEN 'transliterated'
+            WHEN levenshtein(lower(a.full_name), lower(b.full_name)) <= 3 THEN 'retyped' END
+        FROM pairs JOIN accounts a ON a.customer_id = new JOIN accounts b ON b.customer_id = old
         """,
-        shop,
+        larger_shop,
     )
-    known = read_table(spark, shop, "account_links").where(F.minute("linked_at") >= 20)
-    still_known = {(max(link), min(link)) for link in known.drop("linked_at").dropna().collect()}
-    hidden = set(held_out) - still_known
-    proposals = propose_merges(read_table(spark, shop, "shop_customers"), known)
-    recovered = hidden & set(rows_of(proposals, "customer_id", "merge_into_id"))
-    assert len(hidden) > 20 and len(recovered) >= 0.85 * len(hidden)
+    known = read_table(spark, larger_shop, "account_links").where(F.minute("linked_at") >= 20)
+    proposals = propose_merges(read_table(spark, larger_shop, "shop_customers"), known)
+    proposed = set(rows_of(proposals, "customer_id", "merge_into_id"))
+    for kind in ("retyped", "reordered", "transliterated"):
+        hidden = {pair[:2] for pair in held_out if pair[2] == kind}
+        print(f"{kind}: {len(hidden & proposed)} of {len(hidden)}")
+        assert len(hidden) > 10 and len(hidden & proposed) >= 0.85 * len(hidden)
+
+    rejections = rows_of(read_table(spark, larger_shop, "account_rejections").dropna())
+    rejected = {(max(one, other), min(one, other)) for one, other, _ in rejections}
+    assert len(rejected & proposed) < 0.02 * len(rejected)
 
 
 def test_without_links_nothing_is_proposed(spark, awkward):
