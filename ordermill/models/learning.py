@@ -11,11 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import or_zero
 from ordermill.operators.joins import join_groups
+from ordermill.operators.split_window import SplitWindow, running_sum
 from ordermill.workspace import cached, materialize
 
 _RIDGE = 1e-3
@@ -105,19 +106,18 @@ def customer_effects(
     countries = own.groupBy("country").agg(
         or_zero(F.sum(trust * mean) / (F.sum(trust) + _COUNTRY_PRIOR_CUSTOMERS)).alias("usual")
     )
+    # Stored, the table has a known size: Spark broadcasts it, or else can split a hot country.
+    countries = materialize(countries, "country-effects")
     effect = trust * or_zero(mean) + (1 - trust) * F.col("usual")
     return join_groups(own, countries, ["country"]).select("customer_id", effect.alias("effect"))
 
 
 def probability_quality(scored: DataFrame, probability: str, label: str) -> dict[str, float | None]:
-    """How well probabilities fit the known labels: ROC area, squared error and calibration.
-
-    For the ROC area, probabilities are taken to four decimals, which bounds the rows to be sorted.
-    """
+    """How well probabilities fit the known labels: ROC area, squared error and calibration."""
     chance, happened = F.col(probability), F.col(label)
     levels = (
         scored.where(happened.isNotNull())
-        .groupBy(F.rint(chance * 10_000).alias("level"))
+        .groupBy(chance.alias("level"))
         .agg(
             F.count_if(happened).cast("double").alias("hits"),
             F.count_if(~happened).cast("double").alias("misses"),
@@ -125,7 +125,9 @@ def probability_quality(scored: DataFrame, probability: str, label: str) -> dict
             F.sum((chance - happened.cast("double")) ** 2).alias("squares"),
         )
     )
-    beaten = F.sum("misses").over(Window.orderBy("level")) - F.col("misses") / 2
+    in_order = SplitWindow.over(materialize(levels, "score-levels"), [], ["level"])
+    levels = in_order.with_columns(misses_so_far=running_sum("misses")).to_frame()
+    beaten = F.col("misses_so_far") - F.col("misses") / 2
     hits, misses = F.sum("hits"), F.sum("misses")
     quality = levels.withColumn("wins", F.col("hits") * beaten).agg(
         F.try_divide(F.sum("wins"), hits * misses).alias("roc_area"),

@@ -23,13 +23,12 @@ def segment_customers(profiles: DataFrame, segments: int = 5, tries: int = 4) ->
     """
     profiles = materialize(profiles, "buyer-profiles")
     logs = [F.log1p(name) for name in _MEASURES]
-    buyers, distinct_points, means, spreads = profiles.agg(
+    buyers, means, spreads = profiles.agg(
         F.count("*"),
-        F.approx_count_distinct(F.xxhash64(*_MEASURES)),
         F.array(*map(F.avg, logs)),
         F.array(*map(F.stddev_pop, logs)),
     ).first()
-    segments = min(segments, distinct_points)
+    segments = profiles.select(*_MEASURES).distinct().limit(segments).count()
     if segments < 2:
         return profiles.withColumn("segment", F.lit(0))
     point = [(x - mean) / (spread or 1.0) for x, mean, spread in zip(logs, means, spreads)]

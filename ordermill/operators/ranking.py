@@ -26,7 +26,10 @@ def value_ranks(rows: DataFrame, value: str, rank: str, keys: Sequence[str] = ()
 def top_with_ties(
     rows: DataFrame, value: str, limit: int, rank: str, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows of each group whose ``rank`` by descending ``value`` is at most ``limit``."""
+    """The rows of each group whose ``rank`` by descending ``value`` is at most ``limit``.
+
+    ``rows`` are read twice, so store them first if they are costly to compute.
+    """
     check_limit(limit)
     pruned_up_to = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if limit <= pruned_up_to:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import month_number
 from ordermill.functions.money import or_zero
 
+# A gap is first divided into stretches of this many periods, so no array holds a gap of centuries.
+_STRETCH = 2048
+
 
 def fill_days(
     totals: DataFrame, day: str, keys: Sequence[str] = (), until: date | None = None
@@ -42,11 +45,12 @@ def _fill(
     steps_to_next: Column,
     advance: Callable[[str, Column], Column],
 ) -> DataFrame:
-    step = F.col("_step")
+    step, first, last = F.col("_step"), F.col("_first"), F.col("_steps") - 1
     measures = [name for name in totals.columns if name not in (period, *keys)]
     return (
         totals.withColumn("_steps", F.coalesce(steps_to_next, F.lit(1)))
-        .withColumn("_step", F.explode(F.sequence(F.lit(0), F.col("_steps") - 1)))
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(_STRETCH))))
+        .withColumn("_step", F.explode(F.sequence(first, F.least(first + _STRETCH - 1, last))))
         .withColumns(
             {
                 period: advance(period, step),

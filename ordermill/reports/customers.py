@@ -69,12 +69,12 @@ def top_customers(
     """The VIPs who spent most, best first. Ties share a rank and may exceed ``limit`` rows."""
     check_limit(limit)
     vips = vip_customers(customer_totals(orders), customers, orders_above, mean_above)
-    return rank_vips(vips, limit).orderBy("customer_rank", "customer_id")
+    return rank_vips(materialize(vips, "vips"), limit).orderBy("customer_rank", "customer_id")
 
 
 def top_customers_by_country(orders: DataFrame, customers: DataFrame, limit: int = 10) -> DataFrame:
     """The VIPs who spent most within each country, ties included."""
-    vips = vip_customers(customer_totals(orders), customers)
+    vips = materialize(vip_customers(customer_totals(orders), customers), "vips")
     return top_with_ties(vips, "total_spent", limit, "country_rank", ["country"])
 
 

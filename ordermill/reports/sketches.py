@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_label, month_number, month_start
@@ -22,6 +23,11 @@ def _month() -> Column:
     return month_start("ordered_at").alias("month")
 
 
+def _by_month_and_lane(orders: DataFrame) -> GroupedData:
+    lane = F.pmod(F.spark_partition_id(), _MERGE_LANES)
+    return orders.withColumn("lane", lane).groupBy(_month(), "lane")
+
+
 def monthly_buyer_sketches(orders: DataFrame) -> DataFrame:
     """Per month: the number of purchases and a theta sketch of who made them.
 
@@ -30,9 +36,7 @@ def monthly_buyer_sketches(orders: DataFrame) -> DataFrame:
     buyers = F.theta_sketch_agg("customer_id", BUYER_SKETCH_BITS).alias("buyers")
     merged = F.theta_union_agg("buyers", BUYER_SKETCH_BITS).alias("buyers")
     return (
-        purchases(orders)
-        .withColumn("lane", F.pmod(F.spark_partition_id(), _MERGE_LANES))
-        .groupBy(_month(), "lane")
+        _by_month_and_lane(purchases(orders))
         .agg(F.count("*").alias("orders"), buyers)
         .groupBy("month")
         .agg(F.sum("orders").alias("orders"), merged)
@@ -53,15 +57,18 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 def returning_buyers(sketches: DataFrame) -> DataFrame:
     """For every two months, the estimated buyers of both and of either."""
     numbered = sketches.withColumn("number", month_number("month"))
-    earlier = (
-        numbered.withColumn("last", F.max("number").over(Window.partitionBy()))
+    # Only the months' numbers are paired in one task. Sketches join the pairs after they are spread.
+    pairs = (
+        numbered.select("number", F.max("number").over(Window.partitionBy()).alias("last"))
         .where(F.col("number") < F.col("last"))
-        .select(
-            month_label("month").alias("earlier_month"),
-            F.col("buyers").alias("earlier_buyers"),
-            F.explode(F.sequence(F.col("number") + 1, "last")).alias("number"),
-        )
+        .select("number", F.explode(F.sequence(F.col("number") + 1, "last")))
+        .toDF("earlier_number", "number")
+        .join(numbered, "number", "left_semi")
+        .repartition(int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     )
+    labelled = numbered.select("number", month_label("month"), "buyers")
+    labelled = labelled.toDF("earlier_number", "earlier_month", "earlier_buyers")
+    earlier = pairs.join(labelled, "earlier_number")
     shared = F.theta_sketch_estimate(F.theta_intersection("earlier_buyers", "buyers"))
     either = F.theta_sketch_estimate(F.theta_union("earlier_buyers", "buyers", BUYER_SKETCH_BITS))
     return earlier.join(numbered, "number").select(
@@ -76,12 +83,22 @@ def amount_quantiles(
     orders: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99), accuracy: int = 1000
 ) -> DataFrame:
     """Percentiles of each month's amounts sold, off in rank by at most 1/``accuracy`` of them."""
-    fractions = [percent / 100 for percent in percents]
-    amounts = F.percentile_approx("total_amount", fractions, accuracy)
+    # Each lane is summed up by evenly spaced quantiles, each standing for an equal share of its rows.
+    grid = F.lit((np.arange(accuracy) + 0.5) / accuracy)
+    quantiles = F.percentile_approx("total_amount", grid, 2 * accuracy)
+    in_month = Window.partitionBy("month")
+    reached = F.sum("rows").over(in_month.orderBy("amount")) * 100
+    amounts = [
+        F.min(F.when(F.col("reached") >= F.col("weight") * percent, F.col("amount")))
+        for percent in percents
+    ]
     return (
-        sales(orders)
-        .groupBy(_month())
-        .agg(F.count("*").alias("orders"), amounts.alias("amounts"))
+        _by_month_and_lane(sales(orders))
+        .agg(F.count("*").alias("rows"), quantiles.alias("quantiles"))
+        .select("month", "rows", F.explode("quantiles").alias("amount"))
+        .withColumns({"reached": reached, "weight": F.sum("rows").over(in_month)})
+        .groupBy("month", F.expr(f"weight div {accuracy}").alias("orders"))
+        .agg(F.array(amounts).alias("amounts"))
         .select("month", "orders", F.explode(F.map_from_arrays(F.lit(list(percents)), "amounts")))
         .select(
             month_label("month").alias("month"),
@@ -100,14 +117,14 @@ def heavy_customers(orders: DataFrame, share: float = 0.01) -> DataFrame:
     no heavy account is missed, and none below half the share is reported.
     """
     candidates, counters = round(2 / share), round(20 / share)
-    heaviest = F.call_function(
-        "approx_top_k", F.col("customer_id"), F.lit(candidates), F.lit(counters)
-    )
+    sketch = F.expr(f"approx_top_k_accumulate(customer_id, {counters})")
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    heaviest = F.expr(f"approx_top_k_estimate({merged}, {candidates})")
     return (
-        dated(orders)
-        .where(F.col("customer_id").isNotNull())
-        .groupBy(_month())
-        .agg(heaviest.alias("heaviest"), F.count("*").alias("month_orders"))
+        _by_month_and_lane(dated(orders).where(F.col("customer_id").isNotNull()))
+        .agg(sketch.alias("sketch"), F.count("*").alias("orders"))
+        .groupBy("month")
+        .agg(heaviest.alias("heaviest"), F.sum("orders").alias("month_orders"))
         .select(
             month_label("month").alias("month"),
             F.inline("heaviest").alias("customer_id", "estimated_orders"),
