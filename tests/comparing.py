@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -49,6 +50,9 @@ def assert_matches_sql(frame: DataFrame, statement: str, tables: str | Path) ->
 def _same(ours, theirs) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(theirs, datetime) and theirs.tzinfo:
+        # Spark hands an instant to Python as local time.
+        return ours.astimezone() == theirs
     return ours == theirs
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 def events_of(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
     """What the session's event log records while ``action`` runs."""
-    [log] = Path(spark.conf.get("spark.eventLog.dir")).iterdir()
+    [log] = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).iterdir()
     listeners = spark.sparkContext._jsc.sc().listenerBus()
     listeners.waitUntilEmpty()
     start = log.stat().st_size
