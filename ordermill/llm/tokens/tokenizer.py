@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -13,14 +15,22 @@ import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from ordermill.llm.core.ragged import Ragged, slices_by_weight
+from ordermill.llm.core.ragged import Ragged
 
 # The more text is encoded at once, the more of its words repeat and are looked up only once.
 ENCODING_CHUNK_BYTES = 1 << 22
 
-_MAX_REMEMBERED_WORDS = 690_000
+# These keep a worker's memory of words under about 200 MB.
+_MAX_REMEMBERED_WORDS = 1_300_000
 _MAX_REMEMBERED_BYTES = 32
-_LIBRARY_CALL_BYTES = 1 << 14
+
+# The pattern of a byte-level tokenizer leaves a word of Latin, Greek or Cyrillic letters whole.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+")
+# Such a vocabulary spells each invisible Latin-1 byte as the next character from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = [
+    0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)
+]
 
 
 @dataclass(frozen=True)
@@ -65,7 +75,9 @@ class _Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+            and not any(_PLAIN_WORD.fullmatch(token.content) for token in added)
         )
+        self._model = self._library.model
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: Ragged, end_id: int) -> Ragged:
@@ -101,15 +113,21 @@ class _Encoder:
         unknown = [number for number, ids in enumerate(encoded) if ids is None]
         if len(self._remembered) + len(unknown) > _MAX_REMEMBERED_WORDS:
             self._remembered = {word: ids for word, ids in zip(words, encoded) if ids is not None}
-        for part in slices_by_weight([len(words[n]) for n in unknown], _LIBRARY_CALL_BYTES):
-            strings = [words[number].decode(errors="replace") for number in unknown[part]]
-            results = self._library.encode_batch_fast(strings, add_special_tokens=False)
-            for number, result in zip(unknown[part], results):
-                encoded[number] = np.array(result.ids, np.uint32).tobytes()
-                if len(words[number]) <= _MAX_REMEMBERED_BYTES:
-                    self._remembered[words[number]] = encoded[number]
+        for number in unknown:
+            word = words[number]
+            encoded[number] = array("I", self._look_up(word)).tobytes()
+            if len(word) <= _MAX_REMEMBERED_BYTES:
+                self._remembered[word] = encoded[number]
         return encoded
 
+    def _look_up(self, word: bytes) -> list[int]:
+        """Hand a plain word straight to the library's model, which takes a third of the time."""
+        text = word.decode(errors="replace")
+        if self._splits_into_words and _PLAIN_WORD.fullmatch(text):
+            spelled = word.decode("latin-1").translate(_SPELLING)
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:

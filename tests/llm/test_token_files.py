@@ -22,7 +22,7 @@ from ordermill.llm.tokens.token_files import read_token_files, write_token_files
 from ordermill.llm.tokens.tokenizer import Tokenizer
 from tests.llm.corpora import odd_rows, prose, ragged, table
 
-FRAGMENTS = [*"aZ1é日🙂 \n\t\r\x1c\x85  .'|<", "'s", "'ll", "  ", " the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ1é×яΩ日🙂 \n\t\r\x1c\x85  .'|<", "'s", "'ll", "  ", " the", "<|endoftext|>"]
 
 
 @settings(max_examples=400)
