@@ -27,7 +27,7 @@ _LABELLED_NODE = np.dtype(
 )
 
 
-def train_extractor(labelled: DataFrame, max_pages: int = 4_000, epochs: int = 4) -> TreeModel:
+def train_extractor(labelled: DataFrame, max_pages: int = 4_000, epochs: int = 6) -> TreeModel:
     """Learn from rows of ``html`` and ``main_text``, which has one line for each wanted block.
 
     At most ``max_pages`` rows, chosen by hash, are used. Rows with a null in either column are not.

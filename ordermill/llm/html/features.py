@@ -28,6 +28,9 @@ _ROLE_WORDS = {
 _ROLE_OF_WORD = re.compile("|".join(f"(?P<{role}>{words})" for role, words in _ROLE_WORDS.items()))
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PARAGRAPH_CHARS = 80
+_NEARLY_ALL = 0.8
+
+Relation = tuple[str, int, int]
 
 
 def forest_of(outlines: Sequence[Outline]) -> Forest:
@@ -65,15 +68,12 @@ def _features(outline: Outline) -> Iterator[list[tuple]]:
     namings = [_naming(node.tag, node.names) for node in nodes]
     headline = _headline(outline)
     to_headline = _relations(nodes, headline)
-    # A wrapper may be named after a part that it merely contains, as in "has-sidebar".
-    surroundings = [""]
-    for number, node in enumerate(nodes[1:], 1):
-        role, wraps = namings[number][0], to_headline[number][0] == "holds" or node.tag == "body"
-        surroundings.append(surroundings[node.parent] or ("" if wraps or role == "article" else role))
+    surroundings = _surroundings(nodes, [role for role, _ in namings], to_headline)
     lead, densest = _body_landmarks(nodes, surroundings, headline)
     to_lead, to_densest = _relations(nodes, lead), _relations(nodes, densest)
     page_chars = max(1, nodes[0].chars - nodes[0].link_chars)
 
+    children = _children(nodes)
     in_article = [False]
     for number, (node, (role, words)) in enumerate(zip(nodes, namings)):
         if number:
@@ -100,10 +100,33 @@ def _features(outline: Outline) -> Iterator[list[tuple]]:
             ("sides", *sides),
             ("tag headline", tag, *to_headline[number][:2]),
             ("tag lead", tag, *to_lead[number]),
+            ("opening", *(nodes[child].tag for child in children[number][:2]), sides[0]),
+            ("siblings", tag, min(len(children[max(node.parent, 0)]), 4), sides[2]),
             *(("word", word) for word in words),
         ]
 
 
+def _children(nodes: list[Node]) -> list[list[int]]:
+    children: list[list[int]] = [[] for _ in nodes]
+    for number, node in enumerate(nodes[1:], 1):
+        if node.chars:
+            children[node.parent].append(number)
+    return children
+
+
+def _surroundings(nodes: list[Node], roles: list[str], to_headline: list[Relation]) -> list[str]:
+    """For each node, the outermost role other than "article" that it has or lies in.
+
+    A wrapper may be named after a part that it merely contains, as in "has-sidebar". Wrappers are
+    known by holding the headline or, on a page without one, nearly all the unlinked text.
+    """
+    found, nearly_all = [""], _NEARLY_ALL * (nodes[0].chars - nodes[0].link_chars)
+    for node, role, (side, *_) in zip(nodes[1:], roles[1:], to_headline[1:]):
+        wraps = side == "holds" or (side == "none" and node.chars - node.link_chars > nearly_all)
+        found.append(found[node.parent] or ("" if wraps or role == "article" else role))
+    return found
+
+
 def _headline(outline: Outline) -> int | None:
     """The heading that best agrees with the page's title, or else the first unlinked ``h1``."""
     candidates = []
@@ -130,7 +153,7 @@ def _body_landmarks(
     return lead, max(prose, key=prose.get, default=None)
 
 
-def _relations(nodes: list[Node], landmark: int | None) -> list[tuple[str, int, int]]:
+def _relations(nodes: list[Node], landmark: int | None) -> list[Relation]:
     """Each node's side of a landmark, and the steps up from that and then down to the node."""
     if landmark is None:
         return [("none", 0, 0)] * len(nodes)

@@ -35,7 +35,7 @@ _MARKUP = {
 }
 
 
-def composed_pages(spark: SparkSession, count: int = 1_600) -> DataFrame:
+def composed_pages(spark: SparkSession, count: int = 3_000) -> DataFrame:
     """``count`` rows of ``html`` and its ``main_text``, the same on every call."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -62,8 +62,9 @@ class _Composer:
     def page(self) -> str:
         title = self._words(2, 14)
         before = self._some(0.25, self._menu, self._advert, self._notice)
-        article = self._article(title)
-        after = self._some(0.35, self._advert, self._side, self._comments, self._form, self._menu)
+        article = self._article(title) if self._chance(0.97) else ""
+        replies = [self._comments] if article else []
+        after = self._some(0.35, self._advert, self._side, self._form, self._menu, *replies)
         columns = [self._maybe("main", before + article + after), self._some(0.55, self._side)]
         self._rng.shuffle(columns)
         if self._chance(0.12):
@@ -74,6 +75,7 @@ class _Composer:
         end = self._some(0.15, self._comments, self._form, self._advert)
         end += self._some(0.85, self._footer) + self._some(0.2, self._notice)
         body = article if self._chance(0.04) else self._maybe("wrapper", top + middle + end)
+        body = f"<form>{body}</form>" if self._chance(0.03) else body
         shown = self._rng.choice([title, f"{title} | {self._words(1, 3)}", self._words(1, 4)])
         return f"<html><head><title>{shown}</title></head><body>{body}</body></html>"
 
@@ -116,8 +118,14 @@ class _Composer:
             case 8:
                 return f"<figure><img>{self._content('figcaption', self._words(2, 20))}</figure>"
         paragraph = self._content(self._paragraph_tag, self._words(self._rng.choice([1, 20]), 220))
-        intruder = self._rng.choice(["advert", "side", "form", "notice"])
-        return paragraph + self._some(0.06, lambda: self._part(intruder, self._filler(), hinted=True))
+        return paragraph + self._some(0.08, self._interruption)
+
+    def _interruption(self) -> str:
+        """Something amid the article, which either its markup or its links give away."""
+        role = self._rng.choice(["advert", "side", "form", "notice"])
+        if self._chance(0.3):
+            return self._part(role, self._rng.choice([self._link, self._links])(10))
+        return self._part(role, self._filler(), hinted=True)
 
     def _content(self, tag: str, text: str) -> str:
         self.blocks.append(text)
@@ -141,7 +149,8 @@ class _Composer:
     def _side(self) -> str:
         def widget() -> str:
             content = self._links(10) if self._chance(0.6) else self._link(9) + self._filler(70)
-            return self._maybe("wrapper", f"<h3>{self._words(1, 4)}</h3>{content}")
+            frame = self._rng.choice(["wrapper", "wrapper", "article"])
+            return self._maybe(frame, self._some(0.8, self._subheading) + content)
 
         return self._part("side", widget() + self._some(0.3, widget, self._advert, self._form))
 
@@ -164,7 +173,7 @@ class _Composer:
         signature = self._rng.choice(["", "<div>{}</div>", "<b>{}</b>", "<p>{}</p>", "<h4>{}</h4>"])
         listed, shortest = self._chance(0.25), self._rng.choice([3, 30])
         thread = "".join(comment() for _ in range(self._count(1, 10)))
-        heading = self._some(0.7, lambda: f"<h{(n := self._count(2, 4))}>{self._words(1, 3)}</h{n}>")
+        heading = self._some(0.7, self._subheading)
         thread = f"<ol>{thread}</ol>" if listed else thread
         return self._part("comments", heading + thread + self._some(0.4, self._form))
 
@@ -189,6 +198,9 @@ class _Composer:
     def _link(self, most_words: int) -> str:
         return f'<a href="/">{self._words(1, most_words)}</a>'
 
+    def _subheading(self) -> str:
+        return "<h{0}>{1}</h{0}>".format(self._count(2, 4), self._words(1, 4))
+
     def _button(self) -> str:
         return f"<button>{self._words(1, 2)}</button>"
 
