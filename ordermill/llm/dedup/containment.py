@@ -1,8 +1,9 @@
 """An index of small sets that finds those which lie mostly inside a given large set.
 
 See Zhu et al., "LSH Ensemble: Internet-Scale Domain Search" (2016). MinHash measures Jaccard
-similarity, and how much of that a given containment implies depends on the sets' sizes. So the items
-are partitioned by size, and each partition is searched with the banding that suits its own bound.
+similarity, and how much of that a given containment implies depends on the sets' sizes. So the
+items are partitioned by size, and each partition is searched with the banding that suits its own
+bound.
 
 A long document would push that bound to almost nothing. It is therefore first reduced to the
 shingles that occur in some item, which changes no containment.

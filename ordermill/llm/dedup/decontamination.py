@@ -27,8 +27,8 @@ _ITEM_OVERHEAD_BYTES = 256
 class Containment:
     """When a document contains an item: when it has ``percent`` of the item's distinct shingles.
 
-    A shingle is a run of ``shingle_words`` words. The case of A-Z is ignored, and words end at ASCII
-    white space and punctuation. The benchmark is measured and divided into blocks of about
+    A shingle is a run of ``shingle_words`` words. The case of A-Z is ignored, and words end at
+    ASCII white space and punctuation. The benchmark is measured and divided into blocks of about
     ``block_bytes``; each is indexed (in about five times that), broadcast and searched in one pass.
     """
 

@@ -1,12 +1,12 @@
 """Order MinHash fingerprints, whose agreement falls with the edit distance between two texts.
 
-See Marçais et al., "Locality-Sensitive Hashing for the Edit Distance" (2019). Each k-mer is numbered
-by its occurrence, so how often it repeats matters. Each slot of the fingerprint selects the few
-smallest numbered k-mers under its own random order and hashes them in the order of the text, so
-their arrangement matters too. Plain MinHash sees neither.
+See Marçais et al., "Locality-Sensitive Hashing for the Edit Distance" (2019). Each k-mer is
+numbered by its occurrence, so how often it repeats matters. Each slot of the fingerprint selects
+the few smallest numbered k-mers under its own random order and hashes them in the order of the
+text, so their arrangement matters too. Plain MinHash sees neither.
 
-The random orders come from one hash: the k-mers lie on a circle, and each slot reads it from its own
-starting point. That costs two sorts per text instead of one pass for every slot.
+The random orders come from one hash: the k-mers lie on a circle, and each slot reads it from its
+own starting point. That costs two sorts per text instead of one pass for every slot.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Extracting the article from web pages with a graphical model over their element trees.
 
 A node is in state 1 if it is, or contains, a block of the main text. Because parents and children
-are coupled, long paragraphs vouch for their container and so for the short blocks beside them, while
-a container that looks like a comment thread discredits even the long paragraphs inside it.
+are coupled, long paragraphs vouch for their container and so for the short blocks beside them,
+while a container that looks like a comment thread discredits even the long paragraphs inside it.
 """
 
 from __future__ import annotations
@@ -51,9 +51,9 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
     """One row per input row: ``page_id``, ``url`` and the main ``text`` of its whole ``html``.
 
     The text has a line for each block that is more likely content than not, in page order, with
-    character references decoded and white space reduced to single spaces. It is empty if ``html`` is
-    null or has no such block. Broken markup is repaired, ids and addresses may be null or repeated,
-    and an untrained model extracts nothing.
+    character references decoded and white space reduced to single spaces. It is empty if ``html``
+    is null or has no such block. Broken markup is repaired, ids and addresses may be null or
+    repeated, and an untrained model extracts nothing.
     """
 
     def extract(content: Ragged) -> Columns:

@@ -18,11 +18,13 @@ _ROLE_WORDS = {
     "menu": r"nav\w*|\w+nav|\w*menu\w*|breadcrumbs?|pagination|pager|topbar|toolbar|tags",
     "header": r"\w*header|masthead|hdr|branding|logo",
     "footer": r"\w*footer|foot|ftr|contentinfo|copyright|colophon|legal",
-    "side": r"aside|side|\w*sidebar|rail|complementary|widgets?|related|recommend\w*|trending|popular",
+    "side": r"a?side|\w*sidebar|rail|complementary|widgets?|related|recommend\w*|trending|popular",
     "notice": r"cookies?\w*|consent|gdpr|notices?|alert\w*|popup|modal|dialog|overlay|hidden",
-    "advert": r"ads?|adv|ad(?:vert|slot|box|unit|sby)\w*|sponsor\w*|promo\w*|banner|shar(?:e|ing)|social",
+    "advert": (
+        r"ads?|adv|ad(?:vert|slot|box|unit|sby)\w*|sponsor\w*|promo\w*|banner|shar(?:e|ing)|social"
+    ),
     "form": r"form|newsletter|subscri\w*|signup|login|search|button|select|textarea|label",
-    "comments": r"comments?|comment(?:list|box)|cmt|repl(?:y|ies)|respon(?:d|ses)|discussion|thread",
+    "comments": r"comment(?:s|list|box)?|cmt|repl(?:y|ies)|respon(?:d|ses)|discussion|thread",
     "article": r"article\w*|content|main|post|entry|story|text|prose",
 }
 _ROLE_OF_WORD = re.compile("|".join(f"(?P<{role}>{words})" for role, words in _ROLE_WORDS.items()))
@@ -57,7 +59,7 @@ def _bucket(feature: tuple) -> int:
 
 @lru_cache(maxsize=1 << 12)
 def _naming(tag: str, names: str) -> tuple[str, tuple[str, ...]]:
-    """The role that an element's names suggest, preferring any other to "article", and their words."""
+    """The role that an element's names suggest, with "article" ranking last, and their words."""
     words = tuple(sorted({word.lower() for word in _WORD.findall(names)}))
     found = {match.lastgroup for match in map(_ROLE_OF_WORD.fullmatch, (tag, *words)) if match}
     return next((role for role in _ROLE_WORDS if role in found), ""), words

@@ -1,8 +1,8 @@
 """Labelled pages composed from common layouts, to train the extractor when no others are at hand.
 
-A page is an article among menus, notices, adverts, forms, sidebars and reader comments. Its parts are
-marked up with semantic elements, with descriptive class names, or with no hint at all. The words are
-filler, since the model looks only at structure.
+A page is an article among menus, notices, adverts, forms, sidebars and reader comments. Its parts
+are marked up with semantic elements, with descriptive class names, or with no hint at all. The
+words are filler, since the model looks only at structure.
 """
 
 from __future__ import annotations
@@ -71,7 +71,8 @@ class _Composer:
             middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
         else:
             middle = self._maybe("wrapper", "".join(columns))
-        top = self._some(0.7, self._header, self._menu) + self._some(0.3, self._notice, self._advert)
+        top = self._some(0.7, self._header, self._menu)
+        top += self._some(0.3, self._notice, self._advert)
         end = self._some(0.15, self._comments, self._form, self._advert)
         end += self._some(0.85, self._footer) + self._some(0.2, self._notice)
         body = article if self._chance(0.04) else self._maybe("wrapper", top + middle + end)
@@ -189,7 +190,8 @@ class _Composer:
 
     def _some(self, chance: float, *parts: Callable[[], str]) -> str:
         """Each of the parts with that chance, in random order."""
-        return "".join(part() for part in self._rng.sample(parts, len(parts)) if self._chance(chance))
+        shuffled = self._rng.sample(parts, len(parts))
+        return "".join(part() for part in shuffled if self._chance(chance))
 
     def _links(self, most_words: int) -> str:
         links = [self._link(most_words) for _ in range(self._count(2, 7))]

@@ -14,8 +14,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NEVER_SHOWN = frozenset("script style template noscript iframe svg title".split())
 _EMPTY = frozenset("area base col embed img input link meta param source track wbr".split())
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp rt"
-    " ruby s samp small span strike strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp"
+    " rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
 _CONTROLS = frozenset("button input select textarea".split())
 # Open elements that end by themselves when one of these starts. Any block ends a paragraph.
@@ -151,7 +151,8 @@ class _Parser(HTMLParser):
     def _end_text(self) -> None:
         if text := " ".join("".join(self._pending).split()):
             linked = min(self._pending_link_chars, len(text))
-            self.nodes.append(Node(TEXT, self._open[-1], len(self._open), "", text, len(text), linked))
+            place = self._open[-1], len(self._open)
+            self.nodes.append(Node(TEXT, *place, text=text, chars=len(text), link_chars=linked))
         self._pending, self._pending_link_chars = [], 0
 
 

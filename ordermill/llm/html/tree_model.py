@@ -1,8 +1,8 @@
 """A conditional random field on trees, with exact inference by sum-product message passing.
 
-Every node has a binary state. A node's own features give a log potential for state 1, and a table of
-log potentials ties it to its parent's state. Evidence first flows up from the leaves and then down
-from the root. All nodes of one depth, across all trees, are handled in one numpy step.
+Every node has a binary state. A node's own features give a log potential for state 1, and a table
+of log potentials ties it to its parent's state. Evidence first flows up from the leaves and then
+down from the root. All nodes of one depth, across all trees, are handled in one numpy step.
 """
 
 from __future__ import annotations
@@ -44,7 +44,8 @@ class TreeModel:
         parameters = model.weights, model.coupling
         squares = [np.ones_like(values) for values in parameters]
         for forest, states in [*batches] * epochs:
-            for values, square, gradient in zip(parameters, squares, model.gradient(forest, states)):
+            gradients = model.gradient(forest, states)
+            for values, square, gradient in zip(parameters, squares, gradients):
                 square += gradient**2
                 values += _LEARNING_RATE * gradient / np.sqrt(square)
         return model
@@ -54,7 +55,7 @@ class TreeModel:
         return self._beliefs(forest)[0]
 
     def gradient(self, forest: Forest, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of the log likelihood, for the weights and the coupling: observed less expected counts."""
+        """Of the log likelihood, for weights and coupling: observed less expected counts."""
         marginals, given_parent = self._beliefs(forest)
         errors = np.repeat(states - marginals, forest.features.lengths)
         of_weights = np.bincount(forest.features.values, errors, FEATURE_BUCKETS)

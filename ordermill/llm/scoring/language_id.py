@@ -58,7 +58,9 @@ def train_language_classifier(
     )
     labelled = labelled.where(_has_letter())
     sample = draw_sample(labelled, _subwords, rates[F.col("label")], max_rows, _DRAWS)
-    languages, first_rows, targets = np.unique(sample.labels, return_index=True, return_inverse=True)
+    languages, first_rows, targets = np.unique(
+        sample.labels, return_index=True, return_inverse=True
+    )
     if not len(languages):
         return LanguageClassifier(languages, np.zeros((0, dimensions)), np.zeros((dimensions, 0)))
 
@@ -125,7 +127,8 @@ def _verdict(spark: SparkSession, classifier: LanguageClassifier, min_score: flo
 def _subwords(texts: Ragged) -> list[Ragged]:
     """For each n-gram length, the buckets of the text's words, strung together by single spaces."""
     letters = translate(texts, _LETTERS_ONLY)
-    spaced = Ragged.of_lengths(np.insert(letters.values, letters.starts, SPACE), letters.lengths + 1)
+    spaced = np.insert(letters.values, letters.starts, SPACE)
+    spaced = Ragged.of_lengths(spaced, letters.lengths + 1)
     inside = spaced.values != SPACE
     words = spaced.keep(inside | np.append(inside[1:], False))
 
@@ -139,7 +142,7 @@ def _subwords(texts: Ragged) -> list[Ragged]:
 def _descend(
     features: np.ndarray, targets: np.ndarray, dimensions: int, steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Stochastic gradient descent. Steps see few or many n-grams, so short texts are learned too."""
+    """Stochastic gradient descent. Some steps see few n-grams, so short texts are learned too."""
     rng = np.random.default_rng(0)
     embeddings = np.zeros((1 << _BUCKET_BITS, dimensions), np.float32)
     output = rng.standard_normal((dimensions, targets.max() + 1), np.float32)

@@ -1,9 +1,9 @@
 """Training a maximum-entropy language model on a whole corpus, and scoring documents with it.
 
-Training is by iterative parameter mixing (McDonald, Hall and Mann, 2010). The corpus is divided into
-shares. For each share, every task runs gradient steps over its own documents from the same starting
-point, and the tasks' changes are averaged in a shuffle. Every training token is used once. Hashing
-fixes the model's size, so it can be broadcast however large the corpus is.
+Training is by iterative parameter mixing (McDonald, Hall and Mann, 2010). The corpus is divided
+into shares. For each share, every task runs gradient steps over its own documents from the same
+starting point, and the tasks' changes are averaged in a shuffle. Every training token is used once.
+Hashing fixes the model's size, so it can be broadcast however large the corpus is.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.core.documents import keyed
-from ordermill.llm.core.ragged import Ragged
 from ordermill.llm.core.tasks import Columns, chunks, map_partitions, shuffle_partitions, store
 from ordermill.llm.scoring.maxent import FactoredSoftmax
 from ordermill.llm.scoring.vocabulary import Vocabulary, count_words, tokens_of
@@ -131,7 +130,7 @@ def _mean_change(texts: DataFrame, model: LanguageModel) -> np.ndarray:
             softmax.learn(parameters, tokens, shortlist.entries(tokens.values))
             seen += len(tokens.values)
         if seen:
-            blocks = [block.tobytes() for block in np.array_split(parameters - start, _MODEL_BLOCKS)]
+            blocks = [part.tobytes() for part in np.array_split(parameters - start, _MODEL_BLOCKS)]
             yield {"block": range(len(blocks)), "tokens": [seen] * len(blocks), "change": blocks}
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

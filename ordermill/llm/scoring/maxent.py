@@ -46,7 +46,9 @@ class FactoredSoftmax:
         """Parameters under which the context makes no difference."""
         return np.zeros((WIDTH + 1) << self._bits, np.float32)
 
-    def log10_gains(self, parameters: np.ndarray, tokens: Ragged, entries: np.ndarray) -> np.ndarray:
+    def log10_gains(
+        self, parameters: np.ndarray, tokens: Ragged, entries: np.ndarray
+    ) -> np.ndarray:
         """For each token, log10 of its probability in context over its unigram probability."""
         gains = np.zeros(len(entries))
         for part, rows, prior, targets in self._decisions(tokens, entries):

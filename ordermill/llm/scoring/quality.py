@@ -49,7 +49,8 @@ class LabelModel:
 
         def accuracy(weights: np.ndarray, right: int) -> np.ndarray:
             correct = weights @ (patterns == right) + _IMAGINED_VOTES * _ASSUMED_ACCURACY
-            return np.clip(correct / (weights @ (patterns != 0) + _IMAGINED_VOTES), *_ACCURACY_RANGE)
+            total = weights @ (patterns != 0) + _IMAGINED_VOTES
+            return np.clip(correct / total, *_ACCURACY_RANGE)
 
         assumed = np.full(patterns.shape[1], _ASSUMED_ACCURACY)
         good = cls(0.5, assumed, assumed).posterior(patterns)
@@ -86,7 +87,8 @@ def train_quality_classifier(
     """Learn from ``text`` alone.
 
     The label model sees the votes on all documents, counted by pattern; there are at most three to
-    the power of the number of labellers. The scorer is fitted to at most ``max_rows`` distinct texts.
+    the power of the number of labellers. The scorer is fitted to at most ``max_rows`` distinct
+    texts.
     """
     spark = docs.sparkSession
     vote = text_function(spark, lambda texts: {"cast": list(votes(texts))}, "cast array<tinyint>")
@@ -122,7 +124,7 @@ def score_quality(
 
 
 def _features(texts: Ragged) -> list[Ragged]:
-    """Words, word shapes, pairs of shapes, and whether each word and each phrase is a repetition."""
+    """Words, word shapes, pairs of shapes, and whether each word and phrase is a repetition."""
     words, shapes = word_hashes(texts), word_hashes(_shapes(texts), _KEEPING_CASE)
     families = [
         words,

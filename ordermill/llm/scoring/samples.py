@@ -32,9 +32,10 @@ def draw_sample(
 ) -> Sample:
     """Choose up to ``max_rows`` distinct rows of ``text`` and ``label``, each with chance ``rate``.
 
-    A text is represented by ``draws`` features of each family, taken at random from all of it, whose
-    mean estimates the text's own. The sample's size therefore does not depend on the texts' lengths,
-    and it is the same however the table is partitioned. Texts without features are left out.
+    A text is represented by ``draws`` features of each family, taken at random from all of it,
+    whose mean estimates the text's own. The sample's size therefore does not depend on the texts'
+    lengths, and it is the same however the table is partitioned. Texts without features are left
+    out.
     """
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -43,7 +44,10 @@ def draw_sample(
             rows = np.flatnonzero(np.all([family.lengths for family in families], axis=0))
             lots = batch["lot"].to_numpy()[rows, None].view(np.uint64)
             random = (mix(mix(lots) + np.arange(draws, dtype=np.uint64)) >> 1).view(np.int64)
-            drawn = [f.values[f.starts[rows, None] + random % f.lengths[rows, None]] for f in families]
+            drawn = [
+                family.values[family.starts[rows, None] + random % family.lengths[rows, None]]
+                for family in families
+            ]
             yield {
                 "lot": batch["lot"].take(rows),
                 "label": batch["label"].take(rows),

@@ -88,4 +88,5 @@ def count_words(docs: DataFrame, max_shortlist: int) -> Vocabulary:
 
     rare = F.col("count") <= highest_rare
     words, listed = to_numpy(counts.where(~rare).toArrow(), "word", "count")
-    return Vocabulary(n_tokens, n_words, Shortlist(words.view(np.uint64), listed), counts.where(rare))
+    shortlist = Shortlist(words.view(np.uint64), listed)
+    return Vocabulary(n_tokens, n_words, shortlist, counts.where(rare))

@@ -104,7 +104,7 @@ def pack_sequences(
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
-    """One row per piece of the sequences, with its own ``ids`` and their checksum, ``ids_crc32``."""
+    """One row per piece, with its own ``ids`` and their checksum, ``ids_crc32``."""
     ids = F.substring("ids", 4 * F.col("offset") + 1, 4 * F.col("length"))
     return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
         "doc_id",
@@ -148,7 +148,7 @@ def _best_fit(pieces: Iterable[_Piece], packing: Packing, max_open: int) -> Iter
 
 
 def _merge(leftovers: pa.RecordBatch, packing: Packing) -> Iterator[_Window]:
-    """Pack the pieces of unfinished sequences again, longest first, and string the rest together."""
+    """Pack the leftovers' pieces again, longest first, and string together what still remains."""
     sequences = zip(leftovers["pieces"].to_pylist(), Ragged.from_arrow(leftovers["ids"], "<u4"))
     pieces = [
         _Piece(p["doc_id"], p["start"], p["doc_tokens"], ids[p["offset"] :][: p["length"]])

@@ -27,5 +27,6 @@ def tokenizer(session) -> Tokenizer:
 @pytest.fixture(scope="session")
 def plain_ids() -> Callable[[str | None], list[int]]:
     """Encode one whole text directly with the ``tokenizers`` library."""
-    library = tokenizers.Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
+    path = Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    library = tokenizers.Tokenizer.from_file(str(path))
     return lambda text: library.encode(text or "", add_special_tokens=False).ids

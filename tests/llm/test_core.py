@@ -41,7 +41,8 @@ def test_long_words_differ_by_the_order_of_their_parts():
 def test_shingle_sets_overlap_like_the_plain_ones(rows, width):
     hashed = [set(row) for row in distinct(shingle_hashes(word_hashes(ragged(rows)), width))]
     plain = [plain_shingles(plain_words(text), width) for text in rows]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    for own_hashed, own_plain in zip(hashed, plain):
+        assert [len(own_hashed & row) for row in hashed] == [len(own_plain & row) for row in plain]
 
 
 @given(st.lists(st.integers(0, 6), max_size=40), st.integers(1, 7))

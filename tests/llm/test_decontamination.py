@@ -80,4 +80,5 @@ def test_the_sample_corpus(spark, shop):
     assert {row.doc_id: row.item_ids for row in report} == expected
     clean = {row.doc_id for row in report if not row.contaminated}
     assert len(clean) < len(report)
-    assert set(remove_leaks(docs, items).collect()) == {d for d in docs.collect() if d.doc_id in clean}
+    kept = set(remove_leaks(docs, items).collect())
+    assert kept == {doc for doc in docs.collect() if doc.doc_id in clean}

@@ -26,19 +26,22 @@ PARTS = {
     "paragraphs": "".join(f"<p>{block}</p>" for block in BLOCKS[1:]),
     "divs": "".join(f"<div>{block}</div>" for block in BLOCKS[1:]),
     "loose": "<br>\n<br>".join(BLOCKS[1:]),
-    "links": "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6)) + "</ul>",
+    "links": "<ul>" + "".join(f'<li><a href="/">Section {n}</a></li>' for n in range(6)) + "</ul>",
     "replies": "".join(f"<div><b>user{n}</b><p>{prose(10 + n, 90)}</p></div>" for n in range(7)),
     "blurb": prose(20, 35),
 }
 PAGES = {
-    "semantic": """<title>{headline} - Daily</title><header><h1>Daily</h1><nav>{links}</nav></header>
+    "semantic": """<title>{headline} - Daily</title>
+        <header><h1>Daily</h1><nav>{links}</nav></header>
         <main><article><header><h1>{headline}</h1></header>{paragraphs}<aside><p>{blurb}</p></aside>
         </article><section id="comments"><h2>7 comments</h2>{replies}</section></main>
         <footer><p>{blurb}</p></footer>""",
-    "class names": """<body class="single has-sidebar"><div class="cookieNotice"><p>{blurb}</p></div>
+    "class names": """<body class="single has-sidebar">
+        <div class="cookieNotice"><p>{blurb}</p></div>
         <div id="wrap"><div class="left-menu">{links}</div><div class="post"><h1>{headline}</h1>
         <div class="post-body">{paragraphs}<div class="ad-inline">{blurb}</div></div>
-        <div class="comments">{replies}</div></div><div class="sidebar"><p>{blurb}</p></div></div>""",
+        <div class="comments">{replies}</div></div>
+        <div class="sidebar"><p>{blurb}</p></div></div>""",
     "no hints": """<title>{headline}</title><div class="x1">{links}</div><div class="x2"><div>
         <h1>{headline}</h1>{divs}</div><div><h3>Readers say</h3>{replies}</div></div>
         <div class="x3"><p>{blurb}</p><form><input><button>Join</button></form></div>""",

@@ -26,7 +26,8 @@ def labelled(spark, wrong_share=0.0):
     rows = [(None, "ka"), ("123", "xx"), (prose(0, 30), None)]
     for number in range(3_000):
         language = LANGUAGES[number % 3]
-        label = LANGUAGES[number % 3 - rng.randint(1, 2)] if rng.random() < wrong_share else language
+        mistake = rng.randint(1, 2) if rng.random() < wrong_share else 0
+        label = LANGUAGES[number % 3 - mistake]
         rows.append((prose(number, rng.randint(3, 60), language), label))
     return with_clashing_columns(spark.createDataFrame(rows, "text string, lang string"))
 

@@ -112,7 +112,7 @@ def test_exactly_the_threshold_is_a_link(spark):
 def test_pages_of_one_template_are_ruled_out_without_comparing_them(spark):
     own_parts = [range(1_000 * page, 1_000 * page + 15) for page in (1, 2, 3, 4, 4)]
     sets = [(key, np.uint64([*range(85), *own]).tobytes()) for key, own in enumerate(own_parts)]
-    members = spark.range(5).selectExpr("id AS key", "id AS group", "100 AS size", "100 AS smallest")
+    members = spark.range(5).selectExpr("id key", "id group", "100 size", "100 smallest")
     hopeful = could_link(members, spark.createDataFrame(sets, "key long, shingles binary"), 80)
     assert sorted(row.key for row in hopeful.collect()) == [3, 4]
 

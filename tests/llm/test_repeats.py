@@ -23,7 +23,7 @@ from tests.llm.corpora import CLASHING_NAMES, odd_rows, prose, ragged, table
 def brute_force(texts, window, keep_first):
     """The spans and the kept bytes of each text."""
     contents = [(text or "").encode() for text in texts]
-    windows = [[data[at : at + window] for at in range(len(data) - window + 1)] for data in contents]
+    windows = [[data[n : n + window] for n in range(len(data) - window + 1)] for data in contents]
     total, seen, results = Counter(string for own in windows for string in own), set(), []
     for data, own in zip(contents, windows):
         removed = bytearray(len(data))
@@ -68,7 +68,8 @@ def test_every_window_is_in_one_run_and_equal_windows_share_an_anchor(texts, win
             assert all(anchors.setdefault(string, anchor) == anchor for string in strings)
             assert recurs or len(set(strings)) == count
             listed += [(row, at) for at in starts]
-    assert listed == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)]
+    counts = [len(text) - window + 1 for text in texts]
+    assert listed == [(row, at) for row, count in enumerate(counts) for at in range(count)]
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
@@ -84,8 +85,9 @@ def test_odd_rows(spark):
     rows = [*odd_rows(), (12, prose(9, 40_000) + prose(4, 60_000))]
     expected = brute_force([text for _, text in rows], 200, keep_first=True)
     found = find_repeats(table(spark, rows)).collect()
-    assert Counter((row.doc_id, row.n_bytes, tuple(row.spans), row.kept) for row in found) == Counter(
-        (doc_id, len((text or "").encode()), *result) for (doc_id, text), result in zip(rows, expected)
+    assert Counter((*row[:2], tuple(row.spans), row.kept) for row in found) == Counter(
+        (doc_id, len((text or "").encode()), *result)
+        for (doc_id, text), result in zip(rows, expected)
     )
 
 

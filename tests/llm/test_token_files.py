@@ -40,7 +40,8 @@ def test_a_tokenizer_of_another_kind_gets_whole_texts(spark):
 
 
 def test_the_coded_bytes_are_as_published():
-    control, data = stream_vbyte.encode(Ragged.of_lengths(np.uint32([1, 256, 2**16, 2**24, 7]), [5]))
+    numbers = Ragged.of_lengths(np.uint32([1, 256, 2**16, 2**24, 7]), [5])
+    control, data = stream_vbyte.encode(numbers)
     assert control.values.tolist() == [0b11_10_01_00, 0]
     assert data.values.tolist() == [1, 0, 1, 0, 0, 1, 0, 0, 0, 1, 7, 0, 0, 0]
 
