@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given. Rows with null or repeated ids are separate
-documents, and an empty table passes through every stage.
+All but the last return the columns that they were given. Rows with null or repeated ids are
+separate documents, and an empty table passes through every stage.
 """
 
 from __future__ import annotations
