@@ -39,8 +39,8 @@ def propose_merges(
 ) -> DataFrame:
     """For each likely second account, the older account it should be merged into.
 
-    Names may have any length, and ``name_distance`` is the exact number of edits between them. Pairs
-    that staff have linked, directly or through other accounts, or have rejected are left out.
+    Names may have any length, and ``name_distance`` is the exact number of edits between them.
+    Pairs that staff have linked, directly or through other accounts, or have rejected are left out.
     """
     profiles = materialize(_profiles(customers, links), "name-profiles")
     pairs = materialize(_described(_candidate_pairs(profiles), profiles), "account-pairs")

@@ -29,7 +29,8 @@ def converted(rows: DataFrame, name: str, target: DataType) -> Column:
     result = value.try_cast(target)
     if isinstance(source, FractionalType) and isinstance(target, IntegralType):
         result = F.when(result == value, result)
-    problem = F.concat(F.lit(f"{name} does not fit {target.simpleString()}: "), value.cast("string"))
+    complaint = f"{name} does not fit {target.simpleString()}: "
+    problem = F.concat(F.lit(complaint), value.cast("string"))
     return F.when(value.isNotNull(), F.coalesce(result, F.raise_error(problem)))
 
 

@@ -176,7 +176,7 @@ class LakeDataset:
     def require_writable(self) -> None:
         """Refuse a dataset that a stream feeds, whose log would still list the replaced files."""
         if self._is_stream_owned():
-            raise StreamOwnedDataset(f"a stream feeds {self.uri}; write its rows to another dataset")
+            raise StreamOwnedDataset(f"a stream feeds {self.uri}; change a copy of it instead")
 
     def record(self, topic: str, value: Any) -> None:
         """Commit a small JSON value that supersedes the earlier ones on that topic."""

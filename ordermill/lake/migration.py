@@ -82,7 +82,8 @@ def _convert(lake: LakeDataset, forms: list[DataFrame], target: StructType) -> N
 
 def _totals(rows: DataFrame) -> list[Row]:
     amount = F.col("total_amount") if "total_amount" in rows.columns else F.lit(None)
-    return rows.groupBy(PARTITION_DATE).agg(F.count("*"), F.sum(amount.cast(schemas.MONEY))).collect()
+    revenue = F.sum(amount.cast(schemas.MONEY))
+    return rows.groupBy(PARTITION_DATE).agg(F.count("*"), revenue).collect()
 
 
 def _confirm(rows: DataFrame, expected: set[Row]) -> None:

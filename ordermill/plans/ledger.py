@@ -30,8 +30,8 @@ _ENTRIES = schema(
 class ExportLedger:
     """One table at ``uri`` with a row per run date and written partition.
 
-    A run that wrote nothing has one row without a path. The ledger shows at a glance when a snapshot
-    shrank or when amounts went missing at the source.
+    A run that wrote nothing has one row without a path. The ledger shows at a glance when a
+    snapshot shrank or when amounts went missing at the source.
     """
 
     spark: SparkSession
@@ -43,7 +43,9 @@ class ExportLedger:
             return empty_table(self.spark, _ENTRIES)
         return self.spark.read.schema(_ENTRIES).parquet(self.uri)
 
-    def run(self, request: ExportRequest, variables: Mapping[str, str] = os.environ) -> ExportResult:
+    def run(
+        self, request: ExportRequest, variables: Mapping[str, str] = os.environ
+    ) -> ExportResult:
         """Run the export and enter its report, in place of any earlier one for that date.
 
         If the export or the entry fails, the error is raised and the ledger keeps its content.

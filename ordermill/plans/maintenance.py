@@ -161,9 +161,10 @@ def refresh_changed_months(
 
     is_affected = is_one_of(PARTITION_DATE, affected)
     old = lake.read(schema, affected)
-    new = _with_stored_extras(arriving.where(is_affected), old.join(changed_ids, "order_id", "semi"))
+    replaced, staying = (old.join(changed_ids, "order_id", how) for how in ("semi", "anti"))
+    new = _with_stored_extras(arriving.where(is_affected), replaced)
     new = new.select(*conforming(new, schema), PARTITION_DATE)
-    lake.rewrite(affected, new.unionByName(old.join(changed_ids, "order_id", "anti")), PARTITION_DATE)
+    lake.rewrite(affected, new.unionByName(staying), PARTITION_DATE)
 
     action = (
         F.when(F.col("rows_before") == 0, "created")

@@ -92,4 +92,5 @@ class OrderCopy:
             .select("order_id", PARTITION_DATE, version.alias("stored"), _exists().alias("existed"))
         )
         states = order_states(changes).join(stored, "order_id", "left")
-        return materialize(states.where(F.coalesce(version > F.col("stored"), F.lit(True))), "merge")
+        is_news = F.coalesce(version > F.col("stored"), F.lit(True))
+        return materialize(states.where(is_news), "merge")

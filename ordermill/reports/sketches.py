@@ -57,7 +57,7 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 def returning_buyers(sketches: DataFrame) -> DataFrame:
     """For every two months, the estimated buyers of both and of either."""
     numbered = sketches.withColumn("number", month_number("month"))
-    # Only the months' numbers are paired in one task. Sketches join the pairs after they are spread.
+    # Only the months' numbers are paired in one task. The sketches join once the pairs are spread.
     pairs = (
         numbered.select("number", F.max("number").over(Window.partitionBy()).alias("last"))
         .where(F.col("number") < F.col("last"))
@@ -83,7 +83,7 @@ def amount_quantiles(
     orders: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99), accuracy: int = 1000
 ) -> DataFrame:
     """Percentiles of each month's amounts sold, off in rank by at most 1/``accuracy`` of them."""
-    # Each lane is summed up by evenly spaced quantiles, each standing for an equal share of its rows.
+    # A lane is summed up by evenly spaced quantiles, each standing for an equal share of its rows.
     grid = F.lit((np.arange(accuracy) + 0.5) / accuracy)
     quantiles = F.percentile_approx("total_amount", grid, 2 * accuracy)
     in_month = Window.partitionBy("month")

@@ -80,7 +80,8 @@ class LiveTopCustomers(RevisingJob):
         self.limit = limit
         totals = schema(CUSTOMERS, _TOTALS, tier=ID, former_tier=ID)
         self.totals = self.table("totals", totals, ["customer_id"], index="customer_id")
-        self.vips = self.table("vips", schema(_VIPS, tier=ID), ["tier", "customer_id"], index="tier")
+        vips = schema(_VIPS, tier=ID)
+        self.vips = self.table("vips", vips, ["tier", "customer_id"], index="tier")
         self.ranking = self.table("ranking", schema(_VIPS, customer_rank=COUNT, tier=ID))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ class LiveTopCustomers(RevisingJob):
         self.ranking.replace(batch_id, rank_vips(self._contenders(batch_id), self.limit))
 
     def _contenders(self, batch_id: int) -> DataFrame:
-        """The VIPs of the top tiers: from the last ranking's lowest down, until there are enough."""
+        """The VIPs of the top tiers, from the last ranking's lowest down until there are enough."""
         lowest, step = self.ranking.read(batch_id).agg(F.min("tier")).first()[0] or 0, 1
         while True:
             vips = self.vips.read(batch_id + 1, Ranges.between(lowest)).dropna(subset="total_spent")

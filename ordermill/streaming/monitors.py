@@ -103,9 +103,9 @@ class QualityAlerts(TableJob):
 class OverdueOrders(TableJob):
     """Lists the new orders that were not settled in time, by the feed's own clock.
 
-    Inserts and settlements may come in any order, so both are logged by order id. An unsettled order
-    also sets a timer, and timers are kept by due time. A batch reads the timers that it lets expire,
-    and judges their orders and those that it mentions afresh from their own log.
+    Inserts and settlements may come in any order, so both are logged by order id. An unsettled
+    order also sets a timer, and timers are kept by due time. A batch reads the timers that it lets
+    expire, and judges their orders and those that it mentions afresh from their own log.
     """
 
     def __init__(

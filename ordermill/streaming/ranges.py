@@ -56,5 +56,6 @@ class Ranges:
 
     def condition(self, low: str, high: str) -> Column:
         """``overlap`` for two columns, as plain comparisons that reach the Parquet reader."""
-        terms = [f"{high} >= {start}L AND {low} <= {end}L" for start, end in zip(self.lows, self.highs)]
+        ranges = zip(self.lows, self.highs)
+        terms = [f"{high} >= {start}L AND {low} <= {end}L" for start, end in ranges]
         return F.expr(" OR ".join(terms) or "false")

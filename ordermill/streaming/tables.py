@@ -40,13 +40,13 @@ class BatchTable:
     """A table that consists of folders, each written by one batch and never changed afterwards.
 
     A batch builds only on earlier ones, so running it again after a failure gives the same table.
-    With ``keys``, a later batch's row replaces an earlier one's. Whenever ``fan_in`` folders of equal
-    age have gathered they are merged, so there are few of them, a row is rewritten only a
+    With ``keys``, a later batch's row replaces an earlier one's. Whenever ``fan_in`` folders of
+    equal age have gathered they are merged, so there are few of them, a row is rewritten only a
     logarithmic number of times, and the starting content never is.
 
     ``index`` names a long column by which folders are sorted, so that a read ``within`` some ranges
-    opens only the files and pages that hold them. A row may also cover the stretch from ``index`` to
-    ``index_end``. A key's later rows must cover at least what its earlier ones did.
+    opens only the files and pages that hold them. A row may also cover the stretch from ``index``
+    to ``index_end``. A key's later rows must cover at least what its earlier ones did.
     """
 
     spark: SparkSession
@@ -88,7 +88,8 @@ class BatchTable:
         while batch_id > SEED and (batch_id + 1) % (width * self.fan_in) == 0:
             width *= self.fan_in
         if width > 1:
-            self._merge([run for run in self._in_force(batch_id + 1) if run.first > batch_id - width])
+            runs = self._in_force(batch_id + 1)
+            self._merge([run for run in runs if run.first > batch_id - width])
         return stored
 
     def replace(self, batch_id: int, rows: DataFrame) -> DataFrame:

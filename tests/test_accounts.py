@@ -96,7 +96,8 @@ def test_merges_recover_duplicates_that_staff_never_linked(spark):
     for number, (length, edit, place) in enumerate(
         product((42, 60, 100, 20_000), ("", "y", "y{}"), (0, 0.3, 0.999))
     ):
-        name, at, old = "".join(rng.choices("abdeklmo", k=length)), int(place * length), 5000 + number
+        name = "".join(rng.choices("abdeklmo", k=length))
+        at, old = int(place * length), 5000 + number
         edited = name[:at] + edit.format(name[at]) + name[at + 1 :]
         accounts += [(old, name, "PL"), (old + 100, edited, "PL")]
         long_pairs.add((old + 100, old))
@@ -116,7 +117,8 @@ def test_trimming_common_ends_keeps_the_edit_distance(spark):
     rng = random.Random(4)
     texts = ["".join(rng.choices("aaż🛒", k=rng.randrange(12))) for _ in range(40)]
     pairs = table(spark, "a string, b string", product(texts, repeat=2))
-    pairs = pairs.withColumn("parts", differing_parts(F.col("a"), F.col("b"))).select("*", "parts.*")
+    parts = differing_parts(F.col("a"), F.col("b"))
+    pairs = pairs.withColumn("parts", parts).select("*", "parts.*")
     for row in pairs.select("*", F.levenshtein("a", "b"), F.levenshtein("one", "other")).collect():
         assert row[-2] == row[-1]
         assert not any(row.one[end] == row.other[end] for end in (0, -1) if row.one and row.other)

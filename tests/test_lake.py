@@ -67,7 +67,8 @@ def test_an_error_in_the_last_partition_leaves_the_old_content(spark, lake, tmp_
         om.write_parquet(failing, uri)
     with pytest.raises(SPARK_FAILURE, match="late failure"):
         om.write_monthly_snapshots(failing, lake, "at")
-    assert rows_of(spark.read.parquet(uri), "id") == rows_of(lake.read(lake.schema()), "id") == [(0,)]
+    assert rows_of(spark.read.parquet(uri), "id") == [(0,)]
+    assert rows_of(lake.read(lake.schema()), "id") == [(0,)]
 
 
 def test_monthly_snapshots_replace_only_their_months(spark, lake):

@@ -175,7 +175,8 @@ def test_refresh_keeps_columns_that_the_feed_does_not_carry(spark, any_lake):
     repriced, redated = {"order_id": 1, "total_amount": 700}, {"order_id": 2, "ordered_at": MAY}
     feed = changes(spark, repriced, redated, {"order_id": 4})
     maintenance.refresh_changed_months(any_lake, feed, buyers)
-    stored = rows_of(any_lake.read(any_lake.schema()), "order_id", "month", "total_amount", "channel")
+    stored = any_lake.read(any_lake.schema())
+    stored = rows_of(stored, "order_id", "month", "total_amount", "channel")
     assert stored == [(1, 7, 700, "web"), (2, 5, 10, "web"), (3, 7, 10, "web"), (4, 7, 10, None)]
 
 

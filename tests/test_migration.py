@@ -46,7 +46,8 @@ def test_values_and_extra_columns_survive_and_a_second_run_changes_nothing(spark
     assert lake.schema([MARCH]) == lake.schema([JULY])
     assert lake.schema().names == [*TARGET.names, "channel"]
     stored = lake.read(lake.schema()).where("processed_at = TIMESTAMP '2026-07-11 02:00:00Z'")
-    assert rows_of(stored, "month", "total_amount", "order_size_label", "is_high_value", "channel") == [
+    columns = ("month", "total_amount", "order_size_label", "is_high_value", "channel")
+    assert rows_of(stored, *columns) == [
         (3, Decimal("500.30"), "L", True, "web"),
         (7, 10, "S", False, None),
     ]

@@ -111,10 +111,12 @@ def test_the_overdue_list_follows_the_clock_and_late_settlements(spark, tmp_path
 def test_the_next_best_customers_move_up_when_the_leaders_are_refunded(spark, tmp_path):
     amounts = {1: 900_000, 2: 600, 3: 600, 4: 550}
     history = [{"customer_id": buyer, "total_amount": amount} for buyer, amount in amounts.items()]
-    job = LiveTopCustomers(str(tmp_path), orders(spark, *history * 3), customers(spark, *[{}] * 4), 1)
+    buyers = customers(spark, *[{}] * 4)
+    job = LiveTopCustomers(str(tmp_path), orders(spark, *history * 3), buyers, limit=1)
     job.prepare(changes(spark))
     for batch_id, (status, leaders) in enumerate([("refunded", [2, 3]), ("completed", [1])]):
-        job.apply(changes(spark, {"change_id": batch_id, "order_id": 1, "status": status}), batch_id)
+        change = {"change_id": batch_id, "order_id": 1, "status": status}
+        job.apply(changes(spark, change), batch_id)
         assert [row.customer_id for row in job.result().collect()] == leaders
 
 

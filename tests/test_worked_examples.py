@@ -35,7 +35,7 @@ def check(spark, tmp_path, request):
 
 
 def orders(*rows):
-    """Orders numbered from 1, each given as customer, time, amount and, if not completed, status."""
+    """Orders numbered from 1, given as customer, time, amount and, if not completed, status."""
     return [
         (number, customer, at, *(status or ["completed"]), amount)
         for number, (customer, at, amount, *status) in enumerate(rows, 1)
@@ -87,8 +87,8 @@ def test_daily_revenue_trend(check):
 
 def test_revenue_cube(check):
     expected = [
-        (level, None if level & 4 else "2026-07", None, None if level & 1 else "L", 2, 1, 1, 1000.01)
-        for level in range(8)
+        (n, None if n & 4 else "2026-07", None, None if n & 1 else "L", 2, 1, 1, 1000.01)
+        for n in range(8)
     ]
     check(expected, shop_orders=orders((3, JULY, 500), (3, JULY, 500.01), (4, JULY, 7)))
 
@@ -136,7 +136,8 @@ def test_monthly_customer_leaders(check):
 
 def test_customer_value_ranking(check):
     sold = orders((1, None, 40), (2, JULY, 40), (3, JULY, 15), (4, JULY, 5), (UNKNOWN, JULY, 99))
-    expected = [(1, 40, 1, 0.8, "A"), (2, 40, 1, 0.8, "A"), (3, 15, 3, 0.95, "B"), (4, 5, 4, 1, "C")]
+    tied = [(1, 40, 1, 0.8, "A"), (2, 40, 1, 0.8, "A")]
+    expected = [*tied, (3, 15, 3, 0.95, "B"), (4, 5, 4, 1, "C")]
     check(expected, shop_orders=sold)
 
 
@@ -286,7 +287,8 @@ def test_extract_column_profile(check):
         "total_amount": (2, 0, 1, 1),
     }
     rows = [repeated, repeated, (2, None, "", "pl", None, "completed", 5, "2026-07-15")]
-    check([("2026-07-15", name, 3, *counts) for name, counts in profile.items()], order_extracts=rows)
+    expected = [("2026-07-15", name, 3, *counts) for name, counts in profile.items()]
+    check(expected, order_extracts=rows)
 
 
 def test_extract_differences(check):
@@ -409,7 +411,8 @@ def test_unknown_statuses(check):
 
 
 def test_unpublished_revenue(check):
-    sold = orders((1, JULY, 100), (1, JULY, -10), (1, JULY, None), (4, JULY, 30), (UNKNOWN, JULY, -5))
+    amounts = [(1, 100), (1, -10), (1, None), (4, 30), (UNKNOWN, -5)]
+    sold = orders(*((buyer, JULY, amount) for buyer, amount in amounts))
     check([("2026-07", 115, 25, -10, 100, 4)], shop_orders=sold)
 
 
