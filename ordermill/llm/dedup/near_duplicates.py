@@ -2,9 +2,10 @@
 
 1. Each document's set of word shingles gets a SuperMinHash signature. Documents with equal sets form
    a class, and only its first member goes on.
-2. Signatures are cut into bands; documents that agree in a band share a bucket.
-3. Each bucket's smallest document, its pivot, is compared with the others on their full sets. That
-   takes linear work and connects most groups of copies, however large they are.
+2. Signatures are cut into bands; documents that agree in a band share a bucket. A bucket is named
+   after its smallest document, its pivot, which merges most buckets that hold the same copies.
+3. Each pivot is compared with the rest of its bucket on their full sets. That takes linear work and
+   connects most groups of copies, however large they are.
 4. Where a bucket still holds several groups, the documents outside its largest group are compared
    with all the rest. No bucket is cut short, so no candidate link is lost.
 5. Union-find turns the links into groups.
@@ -93,10 +94,9 @@ def _groups(rows: DataFrame, similarity: Similarity) -> DataFrame:
     classes = classes.agg(F.min("key"), F.first("size"), F.first("bands"))
     classes = store(classes.toDF("digest", "key", "size", "bands"), "classes")
     members = _bucket_members(classes)
+    sets = _full_sets(rows.join(id_list(members, "key"), "key", "semi"), similarity)
 
-    stars = members.select(F.col("pivot").alias("bucket"), "key", "size").distinct()
-    stars = store(stars.selectExpr("*", "key AS group", "key = bucket AS probe"), "stars")
-    sets = _full_sets(rows.join(id_list(stars, "key"), "key", "semi"), similarity)
+    stars = members.selectExpr("*", "key AS group", "key = bucket AS probe")
     links = verified_links(stars, sets, similarity.percent, similarity.tile_shingles)
     roots = group_roots(links, similarity.links_per_task)
 
@@ -107,7 +107,7 @@ def _groups(rows: DataFrame, similarity: Similarity) -> DataFrame:
     class_roots = classes.join(roots, "key", "left").selectExpr("digest", "nvl(root, key) AS root")
     groups = sketches.join(class_roots, "digest", "left")
     groups = store(groups.selectExpr("key", "doc_id", "size", "nvl(root, key) AS root"), "groups")
-    release(sketches, classes, members, stars, sets, links, unsettled, further)
+    release(sketches, classes, members, sets, links, unsettled, further)
     return groups
 
 
@@ -130,12 +130,13 @@ def _sketches(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _bucket_members(classes: DataFrame) -> DataFrame:
-    """``bucket``, ``key``, ``size`` and ``pivot`` for the buckets with more than one member."""
-    members = classes.select(F.explode("bands").alias("bucket"), "key", "size")
-    pivots = members.groupBy("bucket").agg(
-        F.count("*").alias("count"), F.min_by("key", F.struct("size", "key")).alias("pivot")
+    """``key``, ``size`` and ``bucket``, the pivot's key, for buckets with more than one member."""
+    banded = classes.select(F.explode("bands").alias("band"), "key", "size")
+    pivots = banded.groupBy("band").agg(
+        F.count("*").alias("count"), F.min_by("key", F.struct("size", "key")).alias("bucket")
     )
-    return store(join_totals(members, pivots.where("count > 1").drop("count"), "bucket"), "buckets")
+    members = join_totals(banded, pivots.where("count > 1"), "band")
+    return store(members.select("bucket", "key", "size").distinct(), "buckets")
 
 
 def _full_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -153,7 +154,7 @@ def _unsettled(
     members: DataFrame, roots: DataFrame, sets: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The members of buckets that hold several groups. Those outside the largest are probes."""
-    others = members.where("key != pivot").join(roots, "key", "left")
+    others = members.where("key != bucket").join(roots, "key", "left")
     others = others.selectExpr("bucket", "key", "size", "nvl(root, key) AS group")
     weight = F.col("weight")
     mixed = (
