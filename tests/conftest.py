@@ -14,11 +14,6 @@ from ordermill.operators.split_window import MIN_BLOCK_ROWS
 from ordermill.workspace import scratch_scope
 from tests import awkward_shop
 
-_BULKY_EVENTS = [
-    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
-    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
-]
-
 
 @pytest.fixture(scope="session")
 def session(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -27,11 +22,6 @@ def session(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.eventLog.enabled": "true",
-        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
-        "spark.eventLog.compress": "false",
-        "spark.eventLog.rolling.enabled": "false",
-        "spark.eventLog.excludedPatterns": ",".join(_BULKY_EVENTS),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
         "spark.sql.shuffle.partitions": "8",

@@ -5,22 +5,30 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import SparkSession
 
 
 def events_of(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
-    """What the session's event log records while ``action`` runs."""
-    [log] = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).iterdir()
-    listeners = spark.sparkContext._jsc.sc().listenerBus()
-    listeners.waitUntilEmpty()
-    start = log.stat().st_size
-    action()
-    listeners.waitUntilEmpty()
-    with log.open("rb") as lines:
-        lines.seek(start)
-        whole = [line for line in lines if line.startswith(b'{"Event"') and line.endswith(b"\n")]
-    return list(map(json.loads, whole))
+    """The entries of an event log that is kept just while ``action`` runs."""
+    context, java = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = java.org.apache.spark.scheduler.EventLoggingListener(
+            "events", context.applicationAttemptId(), java.java.net.URI(folder), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        return list(map(json.loads, Path(folder, "events").read_bytes().splitlines()))
 
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
