@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -20,17 +21,13 @@ from ordermill.llm.core.ragged import Ragged
 # The more text is encoded at once, the more of its words repeat and are looked up only once.
 ENCODING_CHUNK_BYTES = 1 << 22
 
-# These keep a worker's memory of words under about 200 MB.
-_MAX_REMEMBERED_WORDS = 1_300_000
-_MAX_REMEMBERED_BYTES = 32
+_MAX_REMEMBERED_BYTES = 48 << 20
 
 # The pattern of a byte-level tokenizer leaves a word of Latin, Greek or Cyrillic letters whole.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+")
 # Such a vocabulary spells each invisible Latin-1 byte as the next character from U+0100 on.
-_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_SPELLING = [
-    0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)
-]
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = [0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
 
 
 @dataclass(frozen=True)
@@ -78,15 +75,16 @@ class _Encoder:
             and not any(_PLAIN_WORD.fullmatch(token.content) for token in added)
         )
         self._model = self._library.model
-        self._remembered: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: Ragged, end_id: int) -> Ragged:
         cuts = self._cuts(texts)
         words = Ragged(texts.values, cuts).to_arrow().dictionary_encode()
-        encoded = [*self._ids_of(words.dictionary.to_pylist()), np.uint32(end_id).tobytes()]
+        end = pa.array([np.uint32(end_id).tobytes()])
+        encoded = pa.concat_arrays([self._ids_of(words.dictionary), end])
         bounds = np.searchsorted(cuts, texts.offsets)
         chosen = np.insert(words.indices.to_numpy(), bounds[1:], len(encoded) - 1)
-        ids = Ragged.from_arrow(pa.array(encoded, pa.binary()), np.uint32).take(chosen)
+        ids = Ragged.from_arrow(encoded, np.uint32).take(chosen)
         return Ragged(ids.values, ids.offsets[bounds + np.arange(len(bounds))])
 
     def _cuts(self, texts: Ragged) -> np.ndarray:
@@ -108,17 +106,22 @@ class _Encoder:
         cut[texts.offsets] = True
         return np.flatnonzero(cut)
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, words))
-        unknown = [number for number, ids in enumerate(encoded) if ids is None]
-        if len(self._remembered) + len(unknown) > _MAX_REMEMBERED_WORDS:
-            self._remembered = {word: ids for word, ids in zip(words, encoded) if ids is not None}
-        for number in unknown:
-            word = words[number]
-            encoded[number] = array("I", self._look_up(word)).tobytes()
-            if len(word) <= _MAX_REMEMBERED_BYTES:
-                self._remembered[word] = encoded[number]
-        return encoded
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Two flat arrays remember them in far less room than a dict."""
+        places = pc.index_in(self._words, value_set=words)
+        entries = np.full(len(words), -1)
+        entries[places.drop_null()] = np.flatnonzero(places.is_valid())
+        unknown = np.flatnonzero(entries < 0)
+        entries[unknown] = len(self._words) + np.arange(len(unknown))
+
+        new_words = words.take(unknown)
+        new_ids = [array("I", self._look_up(word)).tobytes() for word in new_words.to_pylist()]
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, pa.array(new_ids, pa.binary())])
+        ids = self._ids.take(entries)
+        if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._words, self._ids = words, ids
+        return ids
 
     def _look_up(self, word: bytes) -> list[int]:
         """Hand a plain word straight to the library's model, which takes a third of the time."""
