@@ -1,7 +1,7 @@
 """Exact removal of passages that occur more than once in a corpus.
 
-A *window* is any string of ``min_bytes`` bytes in a text. One suffix array over all windows would be
-many times the size of the corpus, so the work is divided without losing a match:
+A *window* is any string of ``min_bytes`` bytes in a text. One suffix array over all windows would
+be many times the size of the corpus, so the work is divided without losing a match:
 
 1. Windows are grouped into runs by their anchor. A run whose anchor occurs nowhere else holds no
    repeated window, which rules out most text before any of it is compared.
@@ -51,8 +51,8 @@ class Repeats:
 
     A byte is repeated if it lies in a string of ``min_bytes`` bytes that also starts somewhere else
     in the input: in any document, its own included, overlapping or not. With ``keep_first`` the
-    other start must be an earlier one, by ``doc_id`` and then by position. ``anchor_windows`` bounds
-    the windows of one anchor that a task sorts; it does not affect the result.
+    other start must be an earlier one, by ``doc_id`` and then by position. ``anchor_windows``
+    bounds the windows of one anchor that a task sorts; it does not affect the result.
     """
 
     min_bytes: int = 200
@@ -151,8 +151,8 @@ def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 def _repeated_spans(texts: DataFrame, repeats: Repeats) -> DataFrame:
     """``key``, ``start`` and ``end`` of spans, which may overlap, that cover the repeated bytes."""
     slack = 2 * repeats.min_bytes // 3
-    runs = _runs(texts, repeats.min_bytes, slack, with_bytes=False)
-    segments = _fetch_bytes(_worth_sorting(runs, repeats), texts, repeats.min_bytes)
+    runs = _worth_sorting(_runs(texts, repeats.min_bytes, slack, with_bytes=False), repeats)
+    segments = _fetch_bytes(runs, texts, repeats.min_bytes)
     settled = []
     while True:
         spans = store(_search(segments, repeats), "repeats")
@@ -162,12 +162,12 @@ def _repeated_spans(texts: DataFrame, repeats: Repeats) -> DataFrame:
         if unsettled.isEmpty():
             return reduce(DataFrame.union, settled)
         slack //= 4
-        runs = _runs(unsettled, repeats.min_bytes, slack, with_bytes=True)
-        segments = _worth_sorting(runs, repeats)
+        runs = _worth_sorting(_runs(unsettled, repeats.min_bytes, slack, with_bytes=True), repeats)
+        segments = runs
 
 
 def _runs(texts: DataFrame, window: int, slack: int, with_bytes: bool) -> DataFrame:
-    """Store the runs of stretches of text, each given as ``key``, ``start`` and ``bytes``."""
+    """The runs of stretches of text, each given as ``key``, ``start`` and ``bytes``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, content in chunks(batches, "bytes", CHUNK_BYTES // 4):
@@ -184,7 +184,7 @@ def _runs(texts: DataFrame, window: int, slack: int, with_bytes: bool) -> DataFr
                 }
 
     schema = "key long, start int, windows int, anchor long, recurs boolean, bytes binary"
-    return store(map_partitions(texts, find, schema), "runs")
+    return map_partitions(texts, find, schema)
 
 
 def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -192,7 +192,8 @@ def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.A
 
 
 def _worth_sorting(runs: DataFrame, repeats: Repeats) -> DataFrame:
-    """The runs whose anchor occurs more than once, each with the ``bucket`` that will sort it."""
+    """Store the runs whose anchor occurs again, each with the ``bucket`` that will sort it."""
+    runs = store(runs, "runs")
     shared = (
         runs.groupBy("anchor")
         .agg(
@@ -202,7 +203,7 @@ def _worth_sorting(runs: DataFrame, repeats: Repeats) -> DataFrame:
         .where(F.col("occurrences") > 1)
     )
     share = F.pmod(F.xxhash64("key", "start", "shares"), F.col("shares"))
-    return join_totals(runs, shared, "anchor").select(
+    routed = join_totals(runs, shared, "anchor").select(
         "key",
         "start",
         "windows",
@@ -210,6 +211,9 @@ def _worth_sorting(runs: DataFrame, repeats: Repeats) -> DataFrame:
         (F.col("shares") > 1).alias("divided"),
         "bytes",
     )
+    routed = store(routed, "shared-runs")
+    release(runs)
+    return routed
 
 
 def _fetch_bytes(runs: DataFrame, texts: DataFrame, window: int) -> DataFrame:
