@@ -30,6 +30,7 @@ _ENDED_BY = {
 }
 _NAMING_ATTRIBUTES = frozenset(["class", "id", "role", "itemprop", "aria-label"])
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{32,};?")
 
 Attributes = list[tuple[str, str | None]]
@@ -120,6 +121,9 @@ class _Parser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        """Drop markup that is cut off, as browsers do. The base class may take quadratic time."""
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_text()
 

@@ -71,6 +71,8 @@ def blocks_of(page):
         ("one<br>line<br/> <br>next<hr>last", ["one line", "next", "last"]),
         ('<div title="a>b">x<ul><li>y<li>z</ul>w</span></div></div>', ["x", "y", "z", "w"]),
         ("<svg><title>icon</title><text>7</text></svg><svg/>shown", ["shown"]),
+        pytest.param("<p>cut off " + "<a " * 100_000, ["cut off"], id="unfinished tags"),
+        pytest.param("1 < 2 &#" + "9" * 5_000, ["1 < 2 \ufffd"], id="overlong reference"),
     ],
 )
 def test_blocks(page, blocks):
