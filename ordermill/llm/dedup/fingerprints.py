@@ -25,6 +25,8 @@ _SLOT = np.dtype(">u2")
 _SLOT_DIGITS = 2 * _SLOT.itemsize
 # For sorting, a hash and a position in the text share one 64-bit number.
 _POSITION = np.uint64(0xFFFF_FFFF)
+# A long text is worked on in blocks, so that it needs only one array of its own length.
+_BLOCK_KMERS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -62,19 +64,33 @@ class OrderMinHash:
         length = min(self.kmer_bytes, len(text))
         if not length:
             return np.zeros(self.tuple_size, np.uint64)
-        kmers = eight_bytes(text)[: len(text) - length + 1] << np.uint64(64 - 8 * length)
-        kmers = mix(kmers, length)
-        places = np.arange(len(kmers), dtype=np.uint64)
+        loads = eight_bytes(text)[: len(text) - length + 1]
+
+        def kmers(positions: slice | np.ndarray) -> np.ndarray:
+            return mix(loads[positions] << np.uint64(64 - 8 * length), length)
+
+        circle = np.arange(len(loads), dtype=np.uint64)
+        for low in range(0, len(circle), _BLOCK_KMERS):
+            block = slice(low, low + _BLOCK_KMERS)
+            circle[block] |= kmers(block) & ~_POSITION
+        circle.sort()
+        _number_occurrences(circle)
+        circle.sort()
+        smallest = np.searchsorted(circle, points)[:, None] + np.arange(self.tuple_size)
+        return kmers(np.sort(circle.take(smallest, mode="wrap") & _POSITION))
+
 
-        by_kmer = np.sort(kmers & ~_POSITION | places)
-        names = by_kmer & ~_POSITION
+def _number_occurrences(by_kmer: np.ndarray) -> None:
+    """Hash each sorted k-mer anew, in place, with the number of times that it occurred before."""
+    for low in reversed(range(0, len(by_kmer), _BLOCK_KMERS)):
+        block = by_kmer[low : low + _BLOCK_KMERS]
+        names = block & ~_POSITION
+        places = np.arange(low, low + len(block), dtype=np.uint64)
         first_place = places.copy()
+        first_place[0] = np.searchsorted(by_kmer[:low], names[0])
         first_place[1:] *= names[1:] != names[:-1]
         occurrences = places - np.maximum.accumulate(first_place)
-
-        circle = np.sort(mix(names | occurrences) & ~_POSITION | by_kmer & _POSITION)
-        smallest = np.searchsorted(circle, points)[:, None] + np.arange(self.tuple_size)
-        return kmers[np.sort(circle.take(smallest, mode="wrap") & _POSITION)]
+        block[:] = mix(names | occurrences) & ~_POSITION | block & _POSITION
 
 
 def fingerprint_documents(docs: DataFrame, scheme: OrderMinHash = OrderMinHash()) -> DataFrame:

@@ -1,7 +1,7 @@
 """Finding documents that are near copies of each other.
 
-1. Each document's set of word shingles gets a SuperMinHash signature. Documents with equal sets form
-   a class, and only its first member goes on.
+1. Each document's set of word shingles gets a SuperMinHash signature. Documents with equal sets
+   form a class, and only its first member goes on.
 2. Signatures are cut into bands; documents that agree in a band share a bucket. A bucket is named
    after its smallest document, its pivot, which merges most buckets that hold the same copies.
 3. Each pivot is compared with the rest of its bucket on their full sets. That takes linear work and
@@ -68,7 +68,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     ``component_id`` is the smallest id that can be reached over links, and ``kept`` marks the one
     row per group that has it. A text with too few words has one shingle, its whole sequence. A null
     or blank text has none and is linked with nothing. Rows that share an id are separate documents,
-    of which one is kept if they are similar; null ids count as largest. An empty table gives no rows.
+    of which one is kept if they are similar; null ids count as largest. An empty table gives no
+    rows.
     """
     groups = _groups(keyed(docs), similarity)
     firsts = groups.where("key = root").select("root", F.col("doc_id").alias("component_id"))

@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 
 _GRAM_BYTES = (2, 3, 5)
 _BUCKET_BITS = 18
+_BLOCK_BYTES = 1 << 21
 _DRAWS = 128
 _BATCH_ROWS = 16
 _LEARNING_RATE = 0.5
@@ -114,9 +115,7 @@ def _verdict(spark: SparkSession, classifier: LanguageClassifier, min_score: flo
     shared = spark.sparkContext.broadcast(directions.T @ classifier.embeddings.T)
 
     def predict(texts: Ragged) -> Columns:
-        subwords = _subwords(texts)
-        means = np.stack([mean_weights(direction, subwords) for direction in shared.value], axis=1)
-        chances = np.exp(log_softmax(means @ output))
+        chances = np.exp(log_softmax(_mean_embeddings(texts, shared.value) @ output))
         best, score = chances.argmax(axis=1), chances.max(axis=1)
         return {"lang_pred": languages[best], "score": score, "rejected": score < min_score}
 
@@ -124,6 +123,17 @@ def _verdict(spark: SparkSession, classifier: LanguageClassifier, min_score: flo
     return F.when(_has_letter(), predicted("text")).otherwise(unknown)
 
 
+def _mean_embeddings(texts: Ragged, directions: np.ndarray) -> np.ndarray:
+    """A very long text is read in blocks, because its n-grams take many times its own size."""
+    sums, counts = np.zeros((len(directions), len(texts))), np.zeros(len(texts))
+    for low in range(0, len(texts.values), _BLOCK_BYTES):
+        block = texts.values[low : low + _BLOCK_BYTES]
+        subwords = _subwords(Ragged(block, (texts.offsets - low).clip(0, len(block))))
+        counts += subwords[0].lengths
+        sums += subwords[0].lengths * [mean_weights(weights, subwords) for weights in directions]
+    return (sums / np.maximum(counts, 1)).T
+
+
 def _subwords(texts: Ragged) -> list[Ragged]:
     """For each n-gram length, the buckets of the text's words, strung together by single spaces."""
     letters = translate(texts, _LETTERS_ONLY)

@@ -51,6 +51,12 @@ def test_fingerprints_follow_their_definition(text, kmer_bytes, tuple_size):
     assert scheme.of_texts(ragged(["before", text, "after"]))[1] == brute_force(text, scheme)
 
 
+def test_occurrences_are_counted_through_a_long_text():
+    text, scheme = prose(1, 300) * 45, OrderMinHash(slots=16)
+    assert len(text) > 80_000
+    assert scheme.of_texts(ragged([text])) == [brute_force(text, scheme)]
+
+
 def test_likeness_falls_with_the_number_of_edits(spark):
     text, rng = prose(1, 1_500), random.Random(1)
     edited = ["".join(c for c in text if rng.random() >= rate) for rate in (0, 0.002, 0.02, 0.08)]

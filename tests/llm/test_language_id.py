@@ -54,7 +54,7 @@ def test_an_unknown_script_is_rejected(spark, classifier):
 
 
 def test_the_whole_text_counts_and_its_neighbours_do_not(spark, classifier):
-    text = prose(1, 3_000, "br") + prose(2, 20_000, "zé")
+    text = prose(1, 3_000, "br") * 90 + prose(2, 20_000, "zé") * 45
     [alone] = predict(spark, classifier, ["kami"])
     first, second, *_ = predict(spark, classifier, ["kami", text, *["gnaorm"] * 9])
     assert second.lang_pred == "zé"
