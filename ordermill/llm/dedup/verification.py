@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from ordermill.llm.core.ragged import Ragged, run_starts
 from ordermill.llm.core.tasks import Columns, chunks, map_partitions, store, to_numpy, whole_groups
 from ordermill.operators.joins import join_totals
+from ordermill.workspace import release
+
+# Up to this many places in tiles, about 100 MB, are broadcast, which spares the sets a shuffle.
+_MAX_BROADCAST_SEATS = 1_000_000
 
 
 def verified_links(
@@ -35,9 +39,13 @@ def verified_links(
                 links += _spanning_links(shingles.rows(tile), groups[tile], probes[tile], percent)
             yield {"one": [one for one, _ in links], "other": [other for _, other in links]}
 
-    seated = _tiles(members, tile_shingles).join(sets, "key").drop("key")
-    by_tile = seated.repartition("tile").sortWithinPartitions("tile")
-    return store(map_partitions(by_tile, verify, "one long, other long"), "links")
+    seats = store(_tiles(members, tile_shingles), "seats")
+    are_few = seats.count() <= _MAX_BROADCAST_SEATS
+    seated = sets.join(F.broadcast(seats) if are_few else seats, "key")
+    by_tile = seated.drop("key").repartition("tile").sortWithinPartitions("tile")
+    links = store(map_partitions(by_tile, verify, "one long, other long"), "links")
+    release(seats)
+    return links
 
 
 def could_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
