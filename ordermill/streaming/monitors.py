@@ -103,9 +103,9 @@ class QualityAlerts(TableJob):
 class OverdueOrders(TableJob):
     """Lists the new orders that were not settled in time, by the feed's own clock.
 
-    Inserts and settlements may come in any order, so both are logged by order id. An unsettled
-    order also sets a timer, and timers are kept by due time. A batch reads the timers that it lets
-    expire, and judges their orders and those that it mentions afresh from their own log.
+    Inserts and settlements may come in any order, so those that can still matter are logged by
+    order id. An unsettled order also sets a timer, and timers are kept by due time. A batch reads
+    the timers that it lets expire, and judges their orders and its own afresh from their log.
     """
 
     def __init__(
@@ -133,10 +133,10 @@ class OverdueOrders(TableJob):
             (F.col("op") == "insert").alias("creates"),
             (is_delete() | settled).alias("settles"),
         )
-        events = self.events.add(batch_id, events.where("creates OR settles").distinct())
+        events = events.where("creates OR settles").distinct()
         expiring = self.timers.read(batch_id, Ranges.between(math.floor(then), math.floor(now)))
         concerned = events.select("order_id").union(expiring.select("order_id"))
-        judged = self._deadlines_of(self.events.look_up(batch_id + 1, concerned))
+        judged = self._deadlines_of(self.events.look_up(batch_id, concerned).union(events))
 
         due = epoch_seconds("due_at")
         in_time = F.coalesce(F.col("settled_at") <= F.col("due_at"), F.lit(False))
@@ -144,6 +144,12 @@ class OverdueOrders(TableJob):
         waiting = judged.where((due >= now) & ~in_time)
         self.timers.add(batch_id, waiting.withColumn("second", F.floor(due)))
 
+        # Later rows can only move creation and settlement earlier, so nothing after them matters.
+        limit = F.when(F.col("settles"), F.coalesce("settled_at", "created_at"))
+        too_late = F.col("changed_at") > limit.otherwise(F.col("created_at"))
+        events = events.join(judged, "order_id", "left").where(~too_late.eqNullSafe(True))
+        self.events.add(batch_id, events)
+
     def result(self) -> DataFrame:
         return self.deadlines.read().where("overdue").drop("overdue")
 

@@ -108,6 +108,17 @@ def test_the_overdue_list_follows_the_clock_and_late_settlements(spark, tmp_path
         assert rows_of(job.result(), "order_id") == overdue
 
 
+def test_a_busy_order_logs_only_what_an_earlier_insert_could_need(spark, tmp_path):
+    job = OverdueOrders(spark, str(tmp_path))
+    insert = {"order_id": 1, "op": "insert", "status": "pending"}
+    settlements = [{"order_id": 1, "changed_at": f"2026-08-{day}"} for day in (11, *range(15, 30))]
+    job.apply(changes(spark, insert | {"changed_at": "2026-08-12"}, *settlements), 0)
+    assert [row.settled_at.day for row in job.result().collect()] == [15]
+    assert sorted(row.changed_at.day for row in job.events.read().collect()) == [11, 12, 15]
+    job.apply(changes(spark, insert | {"changed_at": "2026-08-10"}), 1)
+    assert job.result().collect() == []
+
+
 def test_the_next_best_customers_move_up_when_the_leaders_are_refunded(spark, tmp_path):
     amounts = {1: 900_000, 2: 600, 3: 600, 4: 550}
     history = [{"customer_id": buyer, "total_amount": amount} for buyer, amount in amounts.items()]
