@@ -258,3 +258,8 @@ def test_probability_quality(spark):
         "mean_probability": pytest.approx(0.5),
         "actual_share": 0.5,
     }
+
+
+def test_the_roc_area_tells_close_probabilities_apart(spark):
+    scored = table(spark, "p double, y boolean", [(0.500002, True), (0.500001, False)])
+    assert probability_quality(scored, "p", "y")["roc_area"] == 1

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ordermill import files
 from ordermill.operators import split_window as split
 from ordermill.operators.components import connected_components
 from ordermill.operators.quantiles import cumulative_counts, midpoint_median, percentile
 from ordermill.operators.ranking import top_with_ties
 from ordermill.operators.series import fill_days
+from ordermill.workspace import shared_root
 from tests.building import table
 from tests.comparing import rows_of
 
@@ -104,6 +106,23 @@ def test_a_series_is_cut_or_extended_to_its_end(spark):
     assert [n for *_, n in rows_of(filled)] == [3, 0, 1, 0, 0]
 
 
+def test_a_gap_from_the_first_to_the_last_possible_day_is_filled(spark):
+    ends = spark.sql("VALUES (DATE '0001-01-01', 1), (DATE '9999-12-31', 2) AS ends(day, orders)")
+    number = F.datediff("day", F.lit("0001-01-01"))
+    totals = fill_days(ends, "day").agg(F.count("*"), F.sum(number), F.sum("orders")).first()
+    days = date.max.toordinal()
+    assert totals == (days, sum(range(days)), 3)
+
+
+def test_only_the_last_pass_of_the_components_stays_stored(spark):
+    def stored():
+        return set(files.find(spark, f"{shared_root(spark)}/stars-*"))
+
+    before = stored()
+    chain = connected_components(spark.range(8).selectExpr("id", "id + 1 AS next"), "id", "next")
+    assert len(stored() - before) == 1 and rows_of(chain, "root") == [(0,)] * 8
+
+
 def test_components_of_a_shuffled_chain_a_hub_and_noise(spark):
     rng = random.Random(3)
     chain = rng.sample(range(1000, 1200), 200)
