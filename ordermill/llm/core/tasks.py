@@ -71,6 +71,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, layout)
+        # The worker lives on, and Arrow would keep its freed buffers from the next task's numpy.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from ordermill.llm.core.ragged import Ragged
 
 # The more text is encoded at once, the more of its words repeat and are looked up only once.
-ENCODING_CHUNK_BYTES = 1 << 22
+ENCODING_CHUNK_BYTES = 1 << 21
 
 _MAX_REMEMBERED_BYTES = 48 << 20
 
@@ -121,6 +121,7 @@ class _Encoder:
         ids = self._ids.take(entries)
         if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._words, self._ids = words, ids
+        pa.default_memory_pool().release_unused()
         return ids
 
     def _look_up(self, word: bytes) -> list[int]:
