@@ -32,7 +32,7 @@ _SEQUENCES = (
 _TASK_SHIFT = 32
 _MERGED = 1 << 62
 # The leftovers of this many tasks are merged together.
-_MERGE_FAN_IN = 64
+_MERGE_FAN_IN = 8
 _SEQUENCES_PER_BATCH = 256
 
 
@@ -78,7 +78,7 @@ def pack_sequences(
 
     Every id lies in exactly one piece. A null or empty text is the end id alone, and a text longer
     than a sequence is cut. Rows with null or repeated ids are packed like any other, and an empty
-    table gives no sequence. Of the sequences that 64 tasks make, at most one has a gap of more than
+    table gives no sequence. Of the sequences that 8 tasks make, at most one has a gap of more than
     ``max_padding``. Which documents share a sequence depends on how the input is partitioned.
     """
 
