@@ -1,15 +1,18 @@
 """The arithmetic of a hashed maximum-entropy language model with a class-factored softmax.
 
 See Goodman, "Classes for Fast Maximum Entropy Training" (2001), and Mikolov et al., "Strategies for
-Training Large Scale Neural Network Language Models" (2011). One softmax picks a frequency class and
-a second a slot in it. The commonest words have a slot each; rarer ones share a slot in proportion
-to their counts. Both softmaxes start from the unigram distribution, so with zero weights the model
-is that distribution, and a prediction costs ``2 * WIDTH`` outputs whatever the vocabulary's size.
+Training Large Scale Neural Network Language Models" (2011). Words of similar frequency form classes
+of ``WIDTH``, and these form classes in turn. A word's probability is the product of one small
+softmax for each class that it lies in, so every word has an output of its own, and yet a prediction
+costs only a few dozen outputs. Each softmax starts from the unigram distribution, so with zero
+weights the model is that distribution.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,13 +20,28 @@ from ordermill.llm.core.hashing import GOLDEN, buckets
 from ordermill.llm.core.ragged import Ragged
 from ordermill.llm.scoring.vocabulary import END
 
-# The number of classes, and of slots in a class.
-WIDTH = 16
+# The number of members of a class. A *place* is a class's number followed by a member's.
+_MEMBER_BITS = 4
+WIDTH = 1 << _MEMBER_BITS
+_NO_PLACE = -1
 
 _BATCH_TOKENS = 1 << 12
 _MAX_LOGIT = 30.0
 # A row of weights that has been updated n times takes steps of _STEP / (n + _DAMPING).
-_STEP, _DAMPING = 8.0, 200.0
+_STEP, _DAMPING = 6.0, 80.0
+
+
+class _Choices(NamedTuple):
+    """Each entry is one softmax: its token, the place it must choose, and its rows of weights."""
+
+    tokens: np.ndarray
+    places: np.ndarray
+    rows: np.ndarray
+
+    @property
+    def chosen(self) -> np.ndarray:
+        """Where the right members lie in a flat array that has ``WIDTH`` outputs per softmax."""
+        return np.arange(0, WIDTH * len(self.places), WIDTH) + (self.places & (WIDTH - 1))
 
 
 class FactoredSoftmax:
@@ -36,11 +54,11 @@ class FactoredSoftmax:
     def __init__(self, unigram: np.ndarray, bits: int) -> None:
         """``unigram`` has the probability of each listed word, and last that of all others."""
         self._bits = bits
-        self._slot_of_entry = _frequency_slots(unigram)
-        mass = np.bincount(self._slot_of_entry, unigram, WIDTH**2).reshape(WIDTH, WIDTH)
-        of_class = mass.sum(axis=1, keepdims=True)
-        self._class_prior = of_class.T.astype(np.float32)
-        self._slot_prior = (mass / np.where(of_class > 0, of_class, 1)).astype(np.float32)
+        members, masses = frequency_classes(unigram)
+        places = np.full(len(masses), _NO_PLACE)
+        places[members.ravel()] = np.arange(members.size)
+        self._place_of_entry, self._place_of_class = np.split(places, [-len(members)])
+        self._prior = np.float32(masses[members] / masses[-len(members) :, None])
 
     def untrained(self) -> np.ndarray:
         """Parameters under which the context makes no difference."""
@@ -51,42 +69,77 @@ class FactoredSoftmax:
     ) -> np.ndarray:
         """For each token, log10 of its probability in context over its unigram probability."""
         gains = np.zeros(len(entries))
-        for part, rows, prior, targets in self._decisions(tokens, entries):
-            factors = self._factors(parameters, rows, prior)
-            gains[part] += np.log10(factors[np.arange(len(targets)), targets])
+        for choices in self._choices(tokens, entries):
+            odds, totals = self._odds(parameters, choices)
+            factors = odds.take(choices.chosen) / (totals * self._prior.take(choices.places))
+            np.add.at(gains, choices.tokens, np.log10(factors).astype(np.float64))
         return gains
 
     def learn(self, parameters: np.ndarray, tokens: Ragged, entries: np.ndarray) -> None:
         """Follow the gradient of the tokens' log likelihood, in place, touching only their rows."""
-        updates = parameters[WIDTH << self._bits :]
-        for _, rows, prior, targets in self._decisions(tokens, entries):
-            gradient = -prior * self._factors(parameters, rows, prior)
-            gradient[np.arange(len(targets)), targets] += 1
-            for row in rows:
-                np.add.at(updates, row, np.float32(1))
-                change = gradient * (_STEP / (updates.take(row) + _DAMPING))[:, None]
-                cells = row[:, None] * WIDTH + np.arange(WIDTH)
-                np.add.at(parameters, cells.ravel(), change.ravel())
-
-    def _decisions(
-        self, tokens: Ragged, entries: np.ndarray
-    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per batch and softmax: its tokens, their rows of weights, its prior and its outcomes."""
+        weights, updates = self._parts(parameters)
+        for choices in self._choices(tokens, entries):
+            errors, totals = self._odds(parameters, choices)
+            errors.ravel()[choices.chosen] -= totals
+            rows = choices.rows.ravel()
+            np.add.at(updates, rows, np.float32(1))
+            steps = np.complex64(-_STEP / ((updates.take(choices.rows) + _DAMPING) * totals))
+            # Taken as complex numbers, the weights are scattered two at a time.
+            pairs = zip(weights.view(np.complex64).T, errors.view(np.complex64).T.copy())
+            for pair, error in pairs:
+                np.add.at(pair, rows, (steps * error).ravel())
+
+    def _parts(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights, updates = np.split(parameters, [WIDTH << self._bits])
+        return weights.reshape(-1, WIDTH), updates
+
+    def _choices(self, tokens: Ragged, entries: np.ndarray) -> Iterator[_Choices]:
+        """For each batch of tokens, the choices from their own classes out to the outermost."""
         contexts = buckets(_context_features(tokens), self._bits)
         for low in range(0, len(entries), _BATCH_TOKENS):
-            part = slice(low, low + _BATCH_TOKENS)
-            classes, slots = np.divmod(self._slot_of_entry.take(entries[part]), WIDTH)
-            yield part, contexts[:, part], self._class_prior, classes
-            within = (contexts[:, part] + 1 + classes) & (1 << self._bits) - 1
-            yield part, within, self._slot_prior.take(classes, axis=0), slots
-
-    def _factors(self, parameters: np.ndarray, rows: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        """What the context multiplies each outcome's prior by, after normalising."""
-        weights = parameters[: WIDTH << self._bits].reshape(-1, WIDTH)
-        logits = weights.take(rows, axis=0).sum(axis=0)
-        factors = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-        factors /= ((factors * prior) @ np.ones(WIDTH, np.float32))[:, None]
-        return factors
+            places = self._place_of_entry.take(entries[low : low + _BATCH_TOKENS])
+            numbers, levels = np.arange(low, low + len(places)), []
+            while len(places):
+                levels.append((numbers, places))
+                outer = self._place_of_class.take(places >> _MEMBER_BITS)
+                going = np.flatnonzero(outer != _NO_PLACE)
+                numbers, places = numbers.take(going), outer.take(going)
+            numbers, places = map(np.concatenate, zip(*levels))
+            rows = contexts.take(numbers, axis=1)
+            rows += places >> _MEMBER_BITS
+            rows &= (1 << self._bits) - 1
+            yield _Choices(numbers, places, rows)
+
+    def _odds(self, parameters: np.ndarray, choices: _Choices) -> tuple[np.ndarray, np.ndarray]:
+        """Each member's probability before normalising, and their sum per softmax."""
+        weights, _ = self._parts(parameters)
+        logits = weights.take(choices.rows[0], axis=0)
+        for rows in choices.rows[1:]:
+            logits += weights.take(rows, axis=0)
+        odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+        odds *= self._prior.take(choices.places >> _MEMBER_BITS, axis=0)
+        return odds, odds @ np.ones(WIDTH, np.float32)
+
+
+def frequency_classes(unigram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``WIDTH`` members of each class, and the probability of every node.
+
+    Nodes are numbered through: the words, a few impossible ones that fill the rarest class, and
+    then the classes, of which the last holds everything. The lightest nodes are joined first, as in
+    Huffman's code, which gives the fewest softmaxes per token.
+    """
+    n_classes = max(1, math.ceil((len(unigram) - 1) / (WIDTH - 1)))
+    masses = np.pad(unigram, (0, n_classes * (WIDTH - 1) + 1 - len(unigram)))
+    waiting, members = np.arange(len(masses)), []
+    while len(waiting) > 1:
+        waiting = waiting[np.argsort(masses[waiting], kind="stable")]
+        # Nodes that weigh no more than the next class would be joined before it, so all go at once.
+        light = np.searchsorted(masses[waiting], masses[waiting[:WIDTH]].sum(), "right")
+        joined, waiting = np.split(waiting, [light - light % WIDTH])
+        members.append(joined.reshape(-1, WIDTH))
+        waiting = np.append(waiting, len(masses) + np.arange(len(members[-1])))
+        masses = np.append(masses, masses[members[-1]].sum(axis=1))
+    return np.concatenate(members), masses
 
 
 def _context_features(tokens: Ragged) -> np.ndarray:
@@ -94,18 +147,3 @@ def _context_features(tokens: Ragged) -> np.ndarray:
     last = np.roll(tokens.values, 1)
     before = np.where(last == END, END, np.roll(last, 1))
     return np.stack([last, before * GOLDEN + last, ~before])
-
-
-def _frequency_slots(unigram: np.ndarray) -> np.ndarray:
-    """Give each slot in turn an equal share of the remaining probability, commonest words first."""
-    last = WIDTH**2 - 1
-    order = np.argsort(-unigram[:-1], kind="stable")
-    before = np.append(0, np.cumsum(unigram[order]))
-    slots = np.full(len(unigram), last, np.min_scalar_type(last))
-    low = 0
-    for slot in range(last):
-        goal = before[low] + (before[-1] - before[low]) / (last - slot)
-        high = min(max(low + 1, np.searchsorted(before, goal)), len(order))
-        slots[order[low:high]] = slot
-        low = high
-    return slots

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from ordermill.llm import queries
 from ordermill.llm.scoring.language_model import score_likelihood, train_language_model
+from ordermill.llm.scoring.maxent import WIDTH, frequency_classes
 from ordermill.llm.scoring.vocabulary import tokens_of
 from tests.llm.corpora import odd_rows, plain_words, ragged, table
 
@@ -70,6 +75,33 @@ def test_the_model_learns_from_adjacent_and_skipped_words(spark, gap):
     assert right.score > max(wrong.score, backwards.score) + 5
 
 
+def test_each_of_thousands_of_words_is_predicted_in_its_own_right(spark):
+    rng = random.Random(0)
+    rows = [
+        (number, " ".join(f"a{n} z{n}" for n in rng.choices(range(2_000), k=100)))
+        for number in range(900)
+    ]
+    model = train_language_model(table(spark, rows))
+    for wanted in (3, 700, 1_999):
+        tokens = tokens_of(ragged(f"a{wanted} z{n}" for n in range(2_000)))
+        entries = model.vocabulary.shortlist.entries(tokens.values)
+        gains = model.softmax.log10_gains(model.parameters, tokens, entries)[tokens.starts + 1]
+        assert gains[wanted] > np.delete(gains, wanted).max()
+
+
+@given(st.lists(st.integers(1, 3) | st.integers(1, 10**6), min_size=1), st.integers(1, 30))
+def test_the_classes_need_as_few_softmaxes_as_a_huffman_code(counts, copies):
+    members, masses = frequency_classes(np.array(counts * copies))
+    assert sorted(members.ravel()) == list(range(len(masses) - 1))
+    assert masses[-1] == sum(counts) * copies
+
+    heap, softmaxes = sorted(masses[: -len(members)]), 0
+    while len(heap) > 1:
+        heapq.heappush(heap, joined := sum(heapq.heappop(heap) for _ in range(WIDTH)))
+        softmaxes += joined
+    assert masses[-len(members) :].sum() == softmaxes
+
+
 def test_the_probabilities_after_any_context_add_up_to_one(spark):
     texts = [echoing(n % 300, 1) for n in range(600)]
     model = train_language_model(table(spark, list(enumerate(texts))))
