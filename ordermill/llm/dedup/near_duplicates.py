@@ -7,7 +7,8 @@
 3. Each pivot is compared with the rest of its bucket on their full sets. That takes linear work and
    connects most groups of copies, however large they are.
 4. Where a bucket still holds several groups, the documents outside its largest group are compared
-   with all the rest. No bucket is cut short, so no candidate link is lost.
+   with the rest. If they are many, each first meets a small part of the bucket, and only those that
+   find no partner go on to larger parts and at last to all of it. So no candidate link is lost.
 5. Union-find turns the links into groups.
 """
 
@@ -32,6 +33,9 @@ from ordermill.llm.dedup.verification import could_link, verified_links
 from ordermill.operators.joins import id_list, join_totals
 from ordermill.workspace import release
 
+# From pass to pass, the parts in which a crowded bucket is searched grow by this factor.
+_PART_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -100,15 +104,12 @@ def _groups(rows: DataFrame, similarity: Similarity) -> DataFrame:
     stars = members.selectExpr("*", "key AS group", "key = bucket AS probe")
     links = verified_links(stars, sets, similarity.percent, similarity.tile_shingles)
     roots = group_roots(links, similarity.links_per_task)
-
-    unsettled = _unsettled(members, roots, sets, similarity)
-    further = verified_links(unsettled, sets, similarity.percent, similarity.tile_shingles)
-    roots = group_roots(further.union(roots), similarity.links_per_task)
+    roots = _settle(members.where("key != bucket"), roots, sets, similarity)
 
     class_roots = classes.join(roots, "key", "left").selectExpr("digest", "nvl(root, key) AS root")
     groups = sketches.join(class_roots, "digest", "left")
     groups = store(groups.selectExpr("key", "doc_id", "size", "nvl(root, key) AS root"), "groups")
-    release(sketches, classes, members, sets, links, unsettled, further)
+    release(sketches, classes, members, sets, links)
     return groups
 
 
@@ -151,31 +152,49 @@ def _full_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return store(sets, "shingles")
 
 
-def _unsettled(
+def _settle(
     members: DataFrame, roots: DataFrame, sets: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The members of buckets that hold several groups. Those outside the largest are probes."""
-    others = members.where("key != bucket").join(roots, "key", "left")
-    others = others.selectExpr("bucket", "key", "size", "nvl(root, key) AS group")
+    """``roots`` once every link between two groups that share a bucket has been followed.
+
+    Comparing all probes with all members is quadratic, so a crowded bucket is divided at random and
+    its parts are searched on their own. Every link found there leaves fewer probes for the next
+    pass, which has larger parts. A bucket is finished only when it has been searched undivided.
+    """
+    part_shingles, crowded, going_on = similarity.tile_shingles, F.col("parts") > 1, True
+    while going_on:
+        unsettled = _unsettled(members, roots, part_shingles)
+        searched, members = unsettled.where(~crowded), unsettled.where(crowded)
+        if going_on := not members.isEmpty():
+            members = store(could_link(members, sets, similarity.percent), "crowded")
+            part = F.pmod(F.xxhash64("bucket", "key", "parts"), F.col("parts"))
+            divided = members.withColumn("bucket", F.xxhash64("bucket", part))
+            searched = searched.unionByName(divided)
+        links = verified_links(searched, sets, similarity.percent, similarity.tile_shingles)
+        roots = group_roots(links.union(roots), similarity.links_per_task)
+        release(unsettled, links)
+        part_shingles *= _PART_GROWTH
+    return roots
+
+
+def _unsettled(members: DataFrame, roots: DataFrame, part_shingles: int) -> DataFrame:
+    """The members of buckets that hold several groups. Those outside the largest are probes.
+
+    ``parts`` tells how often a bucket's probes fill ``part_shingles``.
+    """
+    grouped = members.join(roots, "key", "left")
+    grouped = grouped.selectExpr("bucket", "key", "size", "nvl(root, key) AS group")
     weight = F.col("weight")
     mixed = (
-        others.groupBy("bucket", "group")
+        grouped.groupBy("bucket", "group")
         .agg(F.sum("size").alias("weight"), F.min("size").alias("smallest"))
         .groupBy("bucket")
         .agg(
             F.max_by("group", F.struct(weight, "group")).alias("largest"),
-            (F.sum(weight) - F.max(weight)).alias("outside"),
+            F.ceil((F.sum(weight) - F.max(weight)) / part_shingles).alias("parts"),
             F.min("smallest").alias("smallest"),
         )
-        .where("outside > 0")
+        .where("parts > 0")
     )
-    unsettled = join_totals(others, mixed, "bucket").selectExpr("*", "group != largest AS probe")
-    unsettled = store(unsettled, "unsettled")
-
-    crowded = F.col("outside") > similarity.tile_shingles
-    if unsettled.where(crowded).isEmpty():
-        return unsettled
-    hopeful = could_link(unsettled.where(crowded), sets, similarity.percent)
-    thinned = store(unsettled.where(~crowded).unionByName(hopeful), "unsettled")
-    release(unsettled)
-    return thinned
+    unsettled = join_totals(grouped, mixed, "bucket").selectExpr("*", "group != largest AS probe")
+    return store(unsettled, "unsettled")

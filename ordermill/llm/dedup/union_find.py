@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from ordermill.llm.core.tasks import Columns, map_partitions, store, to_numpy
 from ordermill.operators.components import connected_components
+from ordermill.workspace import release
 
 
 def group_roots(links: DataFrame, links_per_task: int) -> DataFrame:
@@ -30,7 +31,9 @@ def group_roots(links: DataFrame, links_per_task: int) -> DataFrame:
     forests = store(forests, "forests")
     if tasks == 1:
         return forests
-    return connected_components(forests, "key", "root").withColumnRenamed("node", "key")
+    roots = connected_components(forests, "key", "root")
+    release(forests)
+    return roots.withColumnRenamed("node", "key")
 
 
 def unite(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.core.ragged import Ragged, run_starts
 from ordermill.llm.core.tasks import Columns, chunks, map_partitions, store, to_numpy, whole_groups
+from ordermill.llm.dedup.differences import Differences
 from ordermill.operators.joins import join_totals
 from ordermill.workspace import release
 
@@ -103,19 +104,17 @@ def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
 def _spanning_links(
     sets: Ragged, groups: np.ndarray, probes: np.ndarray, percent: int
 ) -> Iterator[tuple[int, int]]:
-    _, numbers, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
-    shared = sets.with_values(numbers).keep(holders[numbers] > 1)
-    sizes, groups = sets.lengths, groups.copy()
-    hopeful = 100 * shared.lengths >= percent * sizes
+    differences, sizes, groups = Differences(sets), sets.lengths, groups.copy()
+    hopeful = 100 * (sizes - differences.unshared) >= percent * sizes
 
     for probe in np.flatnonzero(probes & hopeful):
         apart = hopeful & (groups != groups[probe])
         if not apart.any():
             return
-        in_probe = np.zeros(len(holders), dtype=bool)
-        in_probe[shared[probe]] = True
-        common = shared.sums(in_probe.take(shared.values), np.int64)
-        similar = 100 * common >= percent * (sizes + sizes[probe] - common)
-        joined = np.unique(groups[apart & similar])
-        yield from ((int(groups[probe]), group) for group in joined.tolist())
-        groups[np.isin(groups, joined)] = groups[probe]
+        # Less what differs, two sizes are twice the intersection; with it, twice the union.
+        both, differing = sizes + sizes[probe], differences.to(probe)
+        similar = apart & (100 * (both - differing) >= percent * (both + differing))
+        if similar.any():
+            joined = np.unique(groups[similar])
+            yield from ((int(groups[probe]), group) for group in joined.tolist())
+            groups[np.isin(groups, joined)] = groups[probe]

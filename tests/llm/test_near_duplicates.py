@@ -13,6 +13,8 @@ from hypothesis import strategies as st
 
 from ordermill.llm import queries
 from ordermill.llm.core.ragged import Ragged
+from ordermill.llm.dedup import verification
+from ordermill.llm.dedup.differences import Differences
 from ordermill.llm.dedup.near_duplicates import (
     Similarity,
     near_duplicate_groups,
@@ -89,6 +91,15 @@ def test_union_find(links):
     assert dict(zip(nodes, roots)) == smallest_reachable(nodes, links)
 
 
+@given(st.lists(st.sets(st.integers(0, 12)), min_size=1, max_size=9))
+def test_differences_from_departures_are_exact(sets):
+    differences = Differences(Ragged.of_rows([np.uint64(sorted(own)) for own in sets], np.uint64))
+    for number, own in enumerate(sets):
+        assert differences.to(number).tolist() == [len(own ^ other) for other in sets]
+        others = sets[:number] + sets[number + 1 :]
+        assert differences.unshared[number] == len(own.difference(*others))
+
+
 @pytest.mark.parametrize(
     "similarity", [Similarity(), Similarity(4, tile_shingles=500, links_per_task=40)]
 )
@@ -98,6 +109,26 @@ def test_no_link_is_lost_however_buckets_are_divided(spark, similarity):
     assert sorted(found) == brute_force(rows, similarity.shingle_words)
 
 
+def test_a_crowd_that_pivots_do_not_connect_is_not_compared_all_with_all(spark, monkeypatch):
+    def variant(number):
+        """Similar only to the one variant in twenty that is edited in two of the same places."""
+        rng, edited = random.Random(number), words(2, 200)
+        for place in rng.sample(range(5, 195, 10), 3):
+            edited[place] = f"edit{number}"
+        return " ".join(edited)
+
+    def counting_tiles(members, tile_shingles, tiles=verification._tiles):
+        seats.append(tiles(members, tile_shingles).count())
+        return tiles(members, tile_shingles)
+
+    rows, seats = [(number, variant(number)) for number in range(400)], []
+    monkeypatch.setattr(verification, "_tiles", counting_tiles)
+    found = near_duplicate_groups(table(spark, rows), Similarity(tile_shingles=2_000)).collect()
+    assert sorted(found) == brute_force(rows, 5)
+    with_pivots, *further = seats
+    assert len(further) > 1 and sum(further) < 4 * with_pivots
+
+
 def test_exactly_the_threshold_is_a_link(spark):
     def run(letter, count):
         return " ".join(f"{letter}{number}" for number in range(count + 4))
