@@ -28,30 +28,35 @@ class Containment:
     """When a document contains an item: when it has ``percent`` of the item's distinct shingles.
 
     A shingle is a run of ``shingle_words`` words. The case of A-Z is ignored, and words end at
-    ASCII white space and punctuation. The benchmark is measured and divided into blocks of about
-    ``block_bytes``; each is indexed (in about five times that), broadcast and searched in one pass.
+    ASCII white space and punctuation. An item too short for a shingle is found wherever all its
+    words stand in a row. Fewer than ``phrase_words`` words do that by chance in clean texts, so
+    such an item is found only in documents that consist of nothing else.
+
+    The benchmark is measured and divided into blocks of about ``block_bytes``; each is indexed (in
+    about five times that), broadcast and searched in one pass.
     """
 
     shingle_words: int = 5
     percent: int = 80
     block_bytes: int = 1 << 24
+    phrase_words: int = 3
 
     def __post_init__(self) -> None:
         if min(vars(self).values()) < 1 or self.percent > 100:
             raise ValueError("all settings must be positive, and percent at most 100")
 
-    def shingles(self, texts: Ragged) -> Ragged:
-        """The shingle hashes of each text."""
-        return shingle_hashes(word_hashes(texts, AT_PUNCTUATION), self.shingle_words)
+    def widths(self, n_words: np.ndarray) -> np.ndarray:
+        """The number of words in the shingles by which items of these lengths are searched for."""
+        is_phrase = (self.phrase_words <= n_words) & (n_words < self.shingle_words)
+        return np.where(is_phrase, n_words, self.shingle_words)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """One row per document: ``doc_id`` and ``leaks``, a list of ``item_id`` and ``containment``.
 
     ``items`` has ``item_id`` and ``text``. Repeated item rows count once, and a null item id is
-    reported as null. An item with too few words for a shingle is found only in documents that
-    consist of just those words. Null and blank texts match nothing, on either side. Rows with null
-    or repeated document ids are searched like any other; without items, all lists are empty.
+    reported as null. Null and blank texts match nothing, on either side. Rows with null or repeated
+    document ids are searched like any other; without items, all lists are empty.
     """
     rows = keyed(docs)
     leak = F.struct("item_id", "containment")
@@ -80,27 +85,47 @@ def _matches(rows: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
 
 
 def _search(texts: DataFrame, block: DataFrame, rule: Containment) -> DataFrame:
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch, content in chunks(batches):
-            yield {"item_id": batch["item_id"], "set": distinct(rule.shingles(content)).to_arrow()}
-
-    items = map_partitions(block, shingle, "item_id long, set binary").toArrow()
-    sets = Ragged.from_arrow(items["set"].combine_chunks(), np.uint64)
-    shared = texts.sparkSession.sparkContext.broadcast(
-        (ContainmentIndex(sets), items["item_id"].combine_chunks())
-    )
+    shared = texts.sparkSession.sparkContext.broadcast(list(_indexes(block, rule)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        index, item_ids = shared.value
         for batch, content in chunks(batches):
-            for row, numbers, shares in index.search(rule.shingles(content), rule.percent):
-                yield {
-                    "key": pa.repeat(batch["key"][row], len(numbers)),
-                    "item_id": item_ids.take(numbers),
-                    "containment": shares,
-                }
+            words = word_hashes(content, AT_PUNCTUATION)
+            for width, index, item_ids in shared.value:
+                if found := list(index.search(shingle_hashes(words, width), rule.percent)):
+                    rows, numbers, shares = zip(*found)
+                    yield {
+                        "key": batch["key"].take(np.repeat(rows, list(map(len, numbers)))),
+                        "item_id": item_ids.take(np.concatenate(numbers)),
+                        "containment": np.concatenate(shares),
+                    }
 
     matches = map_partitions(texts, search, "key long, item_id long, containment double")
     matches = store(matches, "leaks")
     shared.destroy()
     return matches
+
+
+def _indexes(
+    block: DataFrame, rule: Containment
+) -> Iterator[tuple[int, ContainmentIndex, pa.Array]]:
+    """For each width of shingles that the block's items need: it, their index and their ids."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch, content in chunks(batches):
+            words = word_hashes(content, AT_PUNCTUATION)
+            widths = rule.widths(words.lengths)
+            for width, rows in _rows_by_value(widths):
+                yield {
+                    "item_id": batch["item_id"].take(rows),
+                    "width": widths[rows],
+                    "set": distinct(shingle_hashes(words.take(rows), width)).to_arrow(),
+                }
+
+    items = map_partitions(block, shingle, "item_id long, width long, set binary").toArrow()
+    for width, rows in _rows_by_value(items["width"].to_numpy()):
+        item_ids, sets = (items[name].take(rows).combine_chunks() for name in ("item_id", "set"))
+        yield width, ContainmentIndex(Ragged.from_arrow(sets, np.uint64)), item_ids
+
+
+def _rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    return ((value, np.flatnonzero(values == value)) for value in np.unique(values).tolist())

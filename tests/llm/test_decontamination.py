@@ -17,13 +17,13 @@ _NO_PUNCTUATION = str.maketrans(string.punctuation, " " * len(string.punctuation
 
 
 def brute_force(rows, items, percent=80):
-    def shingles(text):
-        return plain_shingles(plain_words((text or "").translate(_NO_PUNCTUATION)), 5)
+    def shingles(text, width=5):
+        return plain_shingles(plain_words((text or "").translate(_NO_PUNCTUATION)), width)
 
     wanted = [(item_id, own) for item_id, text in set(items) if (own := shingles(text))]
     results = Counter()
     for doc_id, text in rows:
-        held = shingles(text)
+        held = shingles(text) | shingles(text, 4) | shingles(text, 3)
         leaks = frozenset(
             (item_id, len(own & held) / len(own))
             for item_id, own in wanted
@@ -54,6 +54,23 @@ def test_whole_partial_and_retyped_items_of_all_sizes(spark, rule):
     assert search(spark, rows, items, rule) == expected
 
 
+def test_items_too_short_for_a_shingle_are_found_as_whole_phrases(spark):
+    items = [(2, "red fox"), (3, "the red fox"), (4, "Who saw the fox?"), (9, prose(9, 9))]
+    rows = [
+        (1, f"{prose(1, 4_000)} The red fox, {prose(9, 9)}"),
+        (2, f"who saw the fox {prose(2, 50)}"),
+        (3, "who saw the grey fox, or a red fox"),
+        (4, "Red fox!"),
+    ]
+
+    def leaked(rule):
+        found = search(spark, rows, items, rule)
+        return {doc_id: sorted(item_id for item_id, _ in leaks) for doc_id, leaks in found}
+
+    assert leaked(Containment()) == {1: [3, 9], 2: [4], 3: [], 4: [2]}
+    assert leaked(Containment(phrase_words=1)) == {1: [2, 3, 9], 2: [4], 3: [2], 4: [2]}
+
+
 def test_a_weaker_bound_gets_a_more_generous_banding():
     assert [band_rows_for(jaccard) for jaccard in (1.0, 0.6, 0.2, 0.1)] == [4, 2, 1, None]
 
