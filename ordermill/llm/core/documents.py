@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.core.tasks import store
+from ordermill.workspace import release
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -18,11 +19,13 @@ def keyed(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("key"), F.struct("*").alias("row"))
     if rows.groupBy("key").count().where("key IS NULL OR count > 1").isEmpty():
         return rows
-    # The last sort key lets the sort divide a row that is repeated very often among tasks.
-    ordered = rows.withColumn("copy", F.monotonically_increasing_id()).orderBy(
-        F.asc_nulls_last("key"), F.xxhash64("row.text"), "copy"
-    )
-    return store(ordered.select(F.monotonically_increasing_id().alias("key"), "row"), "keyed")
+    # Numbers let the sort divide a row that is repeated very often among tasks. They are stored
+    # first, as a task that is run again might number its rows otherwise and so lose or double some.
+    numbered = store(rows.withColumn("copy", F.monotonically_increasing_id()), "numbered")
+    ordered = numbered.orderBy(F.asc_nulls_last("key"), F.xxhash64("row.text"), "copy")
+    rows = store(ordered.select(F.monotonically_increasing_id().alias("key"), "row"), "keyed")
+    release(numbered)
+    return rows
 
 
 def key_cuts(rows: DataFrame, parts: int) -> np.ndarray:
