@@ -7,17 +7,24 @@ separate documents, and an empty table passes through every stage.
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.core.tasks import store
+from ordermill import files
+from ordermill.llm.core.stages import stored_once
 from ordermill.llm.dedup.decontamination import remove_leaks
 from ordermill.llm.dedup.near_duplicates import remove_near_duplicates
 from ordermill.llm.dedup.repeats import remove_repeats
 from ordermill.llm.queries import SEQUENCE_END_ID, default_tokenizer, read_corpus_table
 from ordermill.llm.scoring.language_id import remove_rejected, train_language_classifier
 from ordermill.llm.tokens.packing import pack_sequences, pieces_of
-from ordermill.workspace import release
+from ordermill.session import build_session
+from ordermill.workspace import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,11 +67,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored as Parquet and read by the next."""
-    docs = read_corpus_table(spark, sf_dir)
-    for number, (name, stage) in enumerate(STAGES):
-        earlier, docs = docs, store(stage(spark, docs, sf_dir), name)
-        if number:
-            release(earlier)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is stored as Parquet and read by the next.
+
+    In an ``output`` folder all results stay, and a later call with the same unchanged tables goes
+    on after the last finished stage. Without one they lie in the shared checkpoint folder, where
+    each is freed once the next is stored.
+    """
+    root = output.rstrip("/") if output else scratch_folder(spark, "pipeline")
+    docs, earlier = read_corpus_table(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = f"{root}/{name}"
+        docs = stored_once(spark, folder, sf_dir.rstrip("/"), partial(stage, spark, docs, sf_dir))
+        if earlier and not output:
+            files.remove_own(spark, earlier)
+        earlier = folder
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and log the place and size of each stage's result."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the results; give it again to resume")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("ordermill").setLevel(logging.INFO)
+    run(build_session(), options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -6,6 +6,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -45,15 +46,21 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
-def store(rows: DataFrame, label: str, **writer_options: str) -> DataFrame:
-    """Like ``materialize``, but free the shuffle files at once, as they may hold the corpus."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each query in the block free its shuffle files at once, as they may hold the corpus."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, label, **writer_options)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def store(rows: DataFrame, label: str, **writer_options: str) -> DataFrame:
+    """Like ``materialize``, but free the shuffle files at once."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows, label, **writer_options)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

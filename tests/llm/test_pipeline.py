@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
-from ordermill.workspace import materialize
+from ordermill import files
+from ordermill.workspace import materialize, shared_root
 from tests.llm.corpora import odd_rows, prose, with_clashing_columns
 
 ITEM = prose(500, 30)
@@ -60,6 +62,31 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, plain_ids, tmp
     assert packed == {doc_id: [*plain_ids(text), 1] for doc_id, text in expected.items()}
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def keeping(condition):
+        def stage(spark, docs, sf_dir):
+            calls.append(condition)
+            return materialize(docs, "of-a-stage").where(condition)
+
+        return stage
+
+    def run(second_condition, tables):
+        stages = [("first", keeping("doc_id > 0")), ("second", keeping(second_condition))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        kept = corpus_pipeline.run(spark, tables, str(tmp_path / "output"))
+        return sorted(row.doc_id for row in kept.collect())
+
+    calls = []
+    tables = write_tables(spark, tmp_path, [(n, prose(n, 9), "ka") for n in range(4)])
+    with pytest.raises(Exception, match="stopped"):
+        run("assert_true(doc_id < 3, 'stopped') IS NULL", tables)
+    assert run("doc_id < 3", tables) == run("doc_id < 3", tables) == [1, 2]
+    assert calls.count("doc_id > 0") == calls.count("doc_id < 3") == 1
+    assert not files.find(spark, f"{shared_root(spark)}/of-a-stage-*")
+    with pytest.raises(ValueError, match="was made from"):
+        run("doc_id < 3", write_tables(spark, tmp_path / "other", []))
+
+
 def test_odd_rows(spark, tmp_path):
     folder = write_tables(spark, tmp_path, [(*row, "ka") for row in odd_rows()])
     firsts = corpus_pipeline.run(spark, folder).where("start = 0").collect()
