@@ -2,7 +2,8 @@
 
 No join here carries a broadcast hint, because the customers grow with the shop. Spark broadcasts
 them while their measured size allows it; beyond that, adaptive execution splits the partition of
-a hot account. Callers that group by customer do so before joining.
+a hot account, and whole orders pass a hash table of customers instead of being sorted. Callers that
+group by customer do so before joining.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import midnight
 from ordermill.functions.rules import has_name, is_completed
+from ordermill.operators.joins import join_lookup
 from ordermill.schemas import CUSTOMERS, EXTRACT_COLUMNS, ORDERS, require_columns
 
 DEFAULT_DAYS_BACK = 30
@@ -60,7 +62,7 @@ def with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     require_columns(orders, ORDERS.names)
     accounts = require_columns(customers, CUSTOMERS.names).select(CUSTOMERS.names)
     extras = [name for name in orders.columns if name not in EXTRACT_COLUMNS]
-    return orders.join(accounts, "customer_id", "left").select(*EXTRACT_COLUMNS, *extras)
+    return join_lookup(orders, accounts, "customer_id").select(*EXTRACT_COLUMNS, *extras)
 
 
 def with_country(rows: DataFrame, customers: DataFrame) -> DataFrame:

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # This many ids make a hash table of about 200 MB.
 MAX_BROADCAST_IDS = 5_000_000
 
+# Sizes as the planner estimates them. Rows from Parquet take about ten times as much in memory.
+_CHEAP_SORT_BYTES = 16 * 2**20
+_MAX_HASHED_BYTES_PER_TASK = 32 * 2**20
+
 
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -31,6 +35,31 @@ def join_totals(
     return rows.join(totals.hint("rebalance"), key, how)
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left-join rows that may have a hot ``key`` to a smaller table with about one row per key.
+
+    Where it cannot broadcast, Spark sorts both sides, and a task holds all rows of a hot key. With
+    a hash join it holds only its share of ``lookup``, and the rows stream past. A hash table cannot
+    spill, so a lookup that is too large for that, or of unknown size, is left to the sort.
+    """
+    if not (rows.isStreaming or lookup.isStreaming) and _is_worth_hashing(rows, lookup):
+        lookup = lookup.hint("shuffle_hash")
+    return rows.join(lookup, key, "left")
+
+
+def _is_worth_hashing(rows: DataFrame, lookup: DataFrame) -> bool:
+    conf = rows.sparkSession._jsparkSession.sessionState().conf()
+    size, room = _estimated_bytes(lookup), conf.numShufflePartitions() * _MAX_HASHED_BYTES_PER_TASK
+    if not conf.autoBroadcastJoinThreshold() < size <= room:
+        return False
+    return _estimated_bytes(rows) > max(size, _CHEAP_SORT_BYTES)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    # A DataFrame keeps its plan once it is optimized, so a copy is asked. No row is read.
+    return int(rows.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def id_list(rows: DataFrame, column: str, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
     """The distinct ids in a column, for picking rows out of a much larger table.
 

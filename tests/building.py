@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -71,6 +72,13 @@ def orders(spark: SparkSession, *differences: dict) -> DataFrame:
     return usual_rows(spark, ORDERS, *differences)
 
 
+def many_orders(spark: SparkSession, count: int, **difference) -> DataFrame:
+    """Ordinary orders, changed by values or by expressions over ``id``, which counts from 1."""
+    values = _USUAL | {"order_id": F.col("id")} | difference
+    columns = [F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in ORDERS]
+    return spark.range(1, count + 1, numPartitions=8).select(columns)
+
+
 def customers(spark: SparkSession, *differences: dict) -> DataFrame:
     return usual_rows(spark, CUSTOMERS, *differences)
 

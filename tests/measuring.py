@@ -38,6 +38,12 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(read["Records Read"] for read in inputs if read["Bytes Read"])
 
 
+def task_memory(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most bytes that one task held for sorting and hashing."""
+    tasks = [event["Task Metrics"] for event in events_of(spark, action) if "Task Metrics" in event]
+    return max(task["Peak On Heap Execution Memory"] for task in tasks)
+
+
 def jobs_run(spark: SparkSession, action: Callable[[], object]) -> int:
     """The number of Spark jobs."""
     return sum(event["Event"] == "SparkListenerJobStart" for event in events_of(spark, action))

@@ -5,13 +5,16 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from ordermill import LakeDataset
+from ordermill import LakeDataset, with_customers
 from ordermill.plans import quarantine
 from ordermill.schemas import EXTRACT
 from ordermill.sources.dumps import HEADER, parse_dump_lines, read_dump_lines
-from tests.building import extract, table
+from tests.building import customers, extract, many_orders, table
 from tests.comparing import rows_of
+from tests.measuring import task_memory
 
 # Made-up dump lines, the second one corrupted on purpose.
 GOOD_LINE = '1,2,"Quill, Ada",PL,2026-07-01 10:00:00,completed,5'
@@ -92,6 +95,33 @@ def test_every_order_is_either_valid_or_quarantined(spark, tmp_path):
     assert rows_of(spark.read.parquet(uri), *EXTRACT.names) == rows_of(rows)
 
 
+def test_a_task_needs_no_more_memory_for_more_orders(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def memory_for(count: int) -> int:
+        placed = many_orders(spark, count, customer_id=F.when(F.col("id") % 4 > 0, 1))
+        rows, uri = with_customers(placed, customers(spark, {})), str(tmp_path / str(count))
+        memory = task_memory(spark, lambda: quarantine.quarantine_invalid(rows, uri))
+        assert rows_of(spark.read.parquet(uri).groupBy("verdict", "reasons").count()) == [
+            ("quarantined", "no_customer_id,no_name", count // 4),
+            ("valid", "", count - count // 4),
+        ]
+        return memory
+
+    assert memory_for(1_600_000) <= memory_for(800_000)
+
+
+@pytest.mark.parametrize("chosen", [None, "0", "9"])
+def test_quarantining_leaves_the_session_as_it_was(spark, configure, tmp_path, chosen):
+    setting, uri = "spark.sql.maxConcurrentOutputFileWriters", str(tmp_path / "split")
+    if chosen:
+        configure(setting, chosen)
+    quarantine.quarantine_invalid(extract(spark, {}), uri)
+    with pytest.raises(AnalysisException, match="already exists"):
+        quarantine.quarantine_invalid(extract(spark, {}), uri)
+    assert spark.conf.get(setting, None) == chosen
+
+
 def test_a_held_day_is_released_once_it_is_repaired(spark, lake):
     held = LakeDataset(spark, lake.root, prefix="held")
     broken = {"total_amount": None}

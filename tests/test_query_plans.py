@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import ordermill as om
 from ordermill.operators.joins import id_list, join_totals
 from ordermill.reports import queries
+from tests import building
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -65,6 +68,37 @@ def test_the_hot_account_is_split_in_the_join_to_customers(big_shop, final_plan)
     assert "SortMergeJoin(skew=true)" in final_plan(summary)
 
 
+@pytest.fixture
+def million_orders(spark):
+    """Account 1 has seven orders in ten; accounts 2 and 3 and no account have one each."""
+    digit = F.col("id") % 10
+    account = F.when(digit > 3, 1).when(digit > 0, digit)
+    return building.many_orders(spark, 10**6, customer_id=account)
+
+
+@pytest.mark.usefixtures("big_shop")
+def test_many_orders_meet_their_customers_unsorted(spark, million_orders, final_plan):
+    accounts = building.customers(
+        spark, {}, {"country": "DE"}, {"customer_id": 2, "country": "FR"}, {"customer_id": None}
+    )
+    counts = om.with_customers(million_orders, accounts).groupBy("country").count()
+    plan = final_plan(counts)
+    assert "ShuffledHashJoin(skew=true)" in plan and "Sort" not in plan
+    expected = [("PL", 700_000), ("DE", 100_000), ("FR", 100_000), (None, 200_000)]
+    assert_same_rows(counts.collect(), expected)
+
+
+@pytest.mark.parametrize(
+    ("accounts", "join"),
+    [(10, "BroadcastHashJoin"), (700_000, "ShuffledHashJoin"), (10**8, "SortMergeJoin")],
+)
+def test_customers_are_hashed_only_while_they_fit(spark, capsys, accounts, join):
+    orders = building.many_orders(spark, 10**9, customer_id=F.col("id") % accounts)
+    columns = "id AS customer_id", "string(id) AS full_name", "'PL' AS country"
+    om.with_customers(orders, spark.range(accounts).selectExpr(*columns)).explain()
+    assert join in capsys.readouterr().out
+
+
 def test_the_hot_account_is_split_in_a_join_to_its_own_totals(big_shop, final_plan):
     orders, _ = big_shop
     totals = orders.groupBy("customer_id").count()
